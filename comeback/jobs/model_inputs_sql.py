@@ -93,7 +93,8 @@ ANOVA_RANKING = f"""{_STEPS}, deviations AS (
     ), scores AS (
         SELECT feature, CASE WHEN g < 2 OR n = g OR variants = 1 THEN NULL
                              WHEN class_variants = g THEN 'infinity'::DOUBLE
-                             ELSE (across / (g - 1)) / (inside / (n - g)) END AS f_score
+                             ELSE printf('%.10e', (across / (g - 1)) / (inside / (n - g)))::DOUBLE
+                        END AS f_score
         FROM squares
     )
     SELECT *, (row_number() OVER (ORDER BY f_score DESC NULLS LAST, feature))::INT AS f_rank,

@@ -10,18 +10,19 @@ from comeback.concurrency import run_concurrently
 from comeback.config import Switches
 from comeback.functions.sql import double, text
 from comeback.models import elimination, tuning
-from comeback.models.boosting import Booster, fit_trees
-from comeback.models.cross_validation import cross_validate, fit_fold, refit_on_selected
+from comeback.models.boosting import Booster, Trainer
+from comeback.models.cross_validation import cross_validate, refit_on_selected
+from comeback.models.early_stopping import fit_until_stalled
 from comeback.models.resumable import ResumableRun
 from comeback.models.settings import QUICK_EFFORT, Effort
 from comeback.models.training_set import TrainingSet
 from comeback.operators import metrics
 from comeback.operators.frames import pick, small_table
-from comeback.plans import experiments
+from comeback.plans import experiments, prediction
 from comeback.plans.model_inputs import InputRecipe
-from comeback.plans.prediction import predict_repeat_buyers
 from comeback.plans.preparation import Prepared, prepare
 from comeback.schemas import PAIR
+from comeback.sources.delivery import ingest_inputs
 from comeback.sources.matrices import read_training_vectors
 from comeback.sources.tables import read_inputs, read_table
 from comeback.sources.workspace import new_folder, write_table
@@ -40,7 +41,7 @@ def repeat_buyer_submission(
 ) -> DataFrame:
     """The whole default run: a written repeat-purchase probability for every test pair."""
     output_dir = output_dir or new_folder(spark, "run")
-    return predict_repeat_buyers(spark, data_dir, output_dir, Switches(), effort).predictions
+    return prediction.run(read_inputs(spark, data_dir), output_dir, Switches(), effort).predictions
 
 
 def tuned_submission(
@@ -49,7 +50,17 @@ def tuned_submission(
     """The whole run with recursive elimination and a random search before the final models."""
     output_dir = output_dir or new_folder(spark, "tuned-run")
     switches = Switches(apply_rfe=True, do_hyperparam_tuning=True)
-    return predict_repeat_buyers(spark, data_dir, output_dir, switches, effort).predictions
+    return prediction.run(read_inputs(spark, data_dir), output_dir, switches, effort).predictions
+
+
+def delivery_submission(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: Effort = QUICK_EFFORT
+) -> DataFrame:
+    """The whole default run straight from a raw CSV delivery, with its bad lines set aside."""
+    output_dir = output_dir or new_folder(spark, "delivery-run")
+    inputs, rejected = ingest_inputs(read_table(spark, data_dir, "csv_lines"))
+    write_table(rejected, f"{output_dir}/rejected_lines")
+    return prediction.run(inputs, output_dir, Switches(), effort).predictions
 
 
 def switch_sweep(
@@ -88,7 +99,7 @@ def boosted_trees_fit(
     """Fit one class-weighted model on all train rows, save it, and score all pairs with the copy."""
     folder = f"{output_dir or new_folder(spark, 'fit')}/model"
     prepared, settings = _prepared(spark, data_dir), effort.scaled()
-    fit_trees(prepared.training_set().weighted(), settings).save(spark, folder)
+    Trainer(prepared.training_set().weighted()).fit(settings).save(spark, folder)
     prepared.recipe.save(spark, folder)
 
     vectors = InputRecipe.load(spark, folder).vectors(prepared.table)
@@ -103,7 +114,7 @@ def early_stopping_curve(
     """The AUC on fold 1 after each tree. The model up to the best tree is saved."""
     folder = f"{output_dir or new_folder(spark, 'early-stop')}/model"
     prepared, settings = _prepared(spark, data_dir), effort.scaled()
-    fit = fit_fold(prepared.training_set().weighted(), 1, settings)
+    fit = fit_until_stalled(Trainer(prepared.training_set().weighted()), 1, settings)
     fit.booster.save(spark, folder)
     prepared.recipe.save(spark, folder)
     rows = [

@@ -17,7 +17,7 @@ from comeback.models.settings import TreeSettings
 from comeback.models.training_set import TrainingSet
 from comeback.operators.sampling import add_weights
 from comeback.sources import files
-from comeback.sources.workspace import shared_folder
+from comeback.sources.workspace import checkpoint
 
 MIN_ROWS_PER_LEAF = 20
 
@@ -25,6 +25,9 @@ MIN_ROWS_PER_LEAF = 20
 _LEAST_ROWS_PER_TASK = 25_000
 _MOST_ROWS_PER_TASK = 500_000
 
+# MLlib cuts the lineage of its residuals this often, which bounds the work a lost executor costs.
+_TREES_PER_CHECKPOINT = 20
+
 _SPLIT_INPUT = re.compile(r"If \(feature (\d+) ")
 _LEAF_VALUE = re.compile(r"Predict: (\S+)")
 
@@ -122,32 +125,40 @@ def _task_count(training: TrainingSet) -> int:
     return max(worthwhile, math.ceil(training.size / _MOST_ROWS_PER_TASK))
 
 
-def fit_trees(training: TrainingSet, settings: TreeSettings) -> Booster:
-    """Fit ``settings.trees`` trees with log loss on all rows of ``training``.
-
-    MLlib grows trees by level. They get the least depth that holds ``settings.leaves``, and every
-    leaf must carry its share of the weight, which keeps the number of leaves within that limit.
-    """
-    if not training.size:
-        raise ValueError("There are no training rows to fit a model on.")
-    # With a checkpoint folder, MLlib cuts the lineage of its residuals every few trees.
-    shared_folder(training.spark)
-    # MLlib refuses an input that has more categories than there are rows.
-    layout = training.layout if training.size >= MAX_BINS else training.layout.as_numbers()
-    # MLlib samples by partition and position, so a fixed arrangement makes fits repeatable.
-    arranged = training.rows.repartition(_task_count(training), "row_no")
-    arranged = arranged.sortWithinPartitions("row_no", "label")
-    learner = GBTClassifier(
-        weightCol="weight",
-        maxIter=settings.trees,
-        stepSize=settings.learning_rate,
-        maxDepth=math.ceil(math.log2(settings.leaves)),
-        minWeightFractionPerNode=1 / (settings.leaves + 0.5),
-        minInstancesPerNode=MIN_ROWS_PER_LEAF,
-        featureSubsetStrategy=str(float(settings.column_share)),
-        subsamplingRate=settings.row_share,
-        maxBins=MAX_BINS,
-        seed=settings.seed,
-    )
-    rows = layout.assemble(add_weights(arranged, training.positive_weight))
-    return Booster(learner.fit(rows), layout)
+class Trainer:
+    """Fits models on a training set, which it assembles and checkpoints once for all of them."""
+
+    def __init__(self, training: TrainingSet):
+        if training.size < 2:
+            raise ValueError("There are too few training rows to fit a model on.")
+        self.training = training
+        # MLlib refuses an input that has more categories than a fit has rows.
+        has_rows_for_codes = training.size >= 2 * MAX_BINS
+        self._layout = training.layout if has_rows_for_codes else training.layout.as_numbers()
+        # MLlib samples by partition and position, so a fixed arrangement makes fits repeatable.
+        arranged = training.rows.repartition(_task_count(training), "row_no")
+        arranged = arranged.sortWithinPartitions("row_no", "label")
+        rows = self._layout.assemble(add_weights(arranged, training.positive_weight))
+        self._rows = checkpoint(rows.selectExpr("features", "label", "weight", "fold"))
+
+    def fit(self, settings: TreeSettings, without_fold: int | None = None) -> Booster:
+        """Fit ``settings.trees`` trees with log loss, on all rows or on those outside a fold.
+
+        MLlib grows trees by level. They get the least depth that holds ``settings.leaves``, and
+        every leaf must carry so much of the weight that there is no room for one more.
+        """
+        learner = GBTClassifier(
+            weightCol="weight",
+            maxIter=settings.trees,
+            stepSize=settings.learning_rate,
+            maxDepth=math.ceil(math.log2(settings.leaves)),
+            minWeightFractionPerNode=1 / (settings.leaves + 0.5),
+            minInstancesPerNode=MIN_ROWS_PER_LEAF,
+            featureSubsetStrategy=str(float(settings.column_share)),
+            subsamplingRate=settings.row_share,
+            maxBins=MAX_BINS,
+            checkpointInterval=_TREES_PER_CHECKPOINT,
+            seed=settings.seed,
+        )
+        rows = self._rows.where(f"fold <> {without_fold}") if without_fold else self._rows
+        return Booster(learner.fit(rows), self._layout)

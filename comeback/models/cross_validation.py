@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback.concurrency import map_concurrently
-from comeback.models.boosting import Booster, score_with
-from comeback.models.early_stopping import StoppedFit, fit_until_stalled
+from comeback.models.boosting import Booster, Trainer, score_with
+from comeback.models.early_stopping import fit_until_stalled
 from comeback.models.settings import TreeSettings
 from comeback.models.training_set import TrainingSet
 from comeback.operators.frames import pick, small_table, union_all
@@ -71,15 +71,11 @@ class FoldModels:
         return cls(dict(zip(folds, loaded)))
 
 
-def fit_fold(training: TrainingSet, fold: int, settings: TreeSettings) -> StoppedFit:
-    """Fit on the other folds, stopping early on this one."""
-    return fit_until_stalled(training.without(fold), training.held_out(fold), settings)
-
-
 def cross_validate(training: TrainingSet, settings: TreeSettings) -> FoldModels:
     """Fit all fold models side by side."""
+    trainer = Trainer(training)
     fits = map_concurrently(
-        training.spark, lambda fold: fit_fold(training, fold, settings), training.folds
+        training.spark, lambda fold: fit_until_stalled(trainer, fold, settings), training.folds
     )
     return FoldModels({fold: fit.booster for fold, fit in zip(training.folds, fits)})
 

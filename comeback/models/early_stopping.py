@@ -8,9 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comeback.models.boosting import Booster, fit_trees
+from comeback.models.boosting import Booster, Trainer
 from comeback.models.settings import TreeSettings
-from comeback.models.training_set import TrainingSet
 from comeback.operators.metrics import CHANCE_AUC, roc_auc
 
 # The first attempt fits this many times the patience.
@@ -57,16 +56,17 @@ def stopping_point(curve: Sequence[float], patience: int) -> tuple[int, int | No
     return best, None
 
 
-def fit_until_stalled(training: TrainingSet, valid: DataFrame, settings: TreeSettings) -> StoppedFit:
-    """Fit until ``patience`` trees in a row bring no better AUC, or up to the tree limit.
+def fit_until_stalled(trainer: Trainer, fold: int, settings: TreeSettings) -> StoppedFit:
+    """Fit on the other folds until ``patience`` trees in a row bring no better AUC on this one.
 
     MLlib can neither watch AUC nor continue a fit. Its fits are repeatable, though, so the tree
-    count is doubled until the curve shows the stop, for at most twice the work of the last fit.
+    count is doubled until the curve shows the stop or the tree limit is reached. That costs about
+    twice the work of the last fit.
     """
     trees = min(settings.trees, _FIRST_ATTEMPT_PATIENCES * settings.patience)
     while True:
-        booster = fit_trees(training, replace(settings, trees=trees))
-        curve = auc_curve(booster, valid)
+        booster = trainer.fit(replace(settings, trees=trees), without_fold=fold)
+        curve = auc_curve(booster, trainer.training.held_out(fold))
         best, stop = stopping_point(curve, settings.patience)
         if stop or trees == settings.trees:
             return StoppedFit(booster.first_trees(best), curve[:stop])

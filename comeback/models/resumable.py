@@ -6,8 +6,9 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback.concurrency import map_concurrently
-from comeback.models.boosting import Booster
-from comeback.models.cross_validation import FoldModels, fit_fold
+from comeback.models.boosting import Booster, Trainer
+from comeback.models.cross_validation import FoldModels
+from comeback.models.early_stopping import fit_until_stalled
 from comeback.models.layout import InputLayout
 from comeback.models.settings import TreeSettings
 from comeback.models.training_set import TrainingSet
@@ -55,10 +56,11 @@ class ResumableRun:
             return []
         attempt = len(files.matching(self.spark, f"{self.path}/attempt-*.json")) + 1
         files.write_text(self.spark, f"{self.path}/attempt-{attempt}.json", json.dumps(pending))
+        trainer = Trainer(training)
 
         def finish(fold: int) -> None:
             folder = f"{self.path}/{unique_name(f'fold-{fold}')}"
-            booster = fit_fold(training, fold, settings).booster
+            booster = fit_until_stalled(trainer, fold, settings).booster
             booster.save(self.spark, f"{folder}/model")
             scores = booster.score(training.held_out(fold))
             scores = scores.selectExpr(*PAIR, "label", "fold", f"{attempt} AS attempt", "prob")

@@ -32,7 +32,8 @@ def anova_ranking(train: DataFrame, columns: Sequence[str], k: int = BEST_K) ->
     """Rank the columns by their one-way ANOVA F against ``label`` and keep the best ``k``.
 
     The score is null for a constant column, a single class or one row per class, and infinite for
-    a column that is constant within each class. Nulls rank last and ties go by name.
+    a column that is constant within each class. Nulls rank last and ties go by name. Scores
+    keep eleven digits, so that the order of summation cannot decide a tie.
     """
     cells = melt(replace_non_finite(train, columns), columns, keep=["label"])
     moments = {
@@ -51,7 +52,7 @@ def anova_ranking(train: DataFrame, columns: Sequence[str], k: int = BEST_K) ->
     f_score = f"""
         CASE WHEN count(*) < 2 OR sum(n) = count(*) OR min(low) = max(high) THEN NULL
              WHEN sum(squares) = 0 THEN {double(float("inf"))}
-             ELSE ({between}) / ({within}) END"""
+             ELSE CAST(format_string('%.10e', ({between}) / ({within})) AS DOUBLE) END"""
     scores = for_every_feature(aggregate(classes, ["feature"], {"f_score": f_score}), columns)
     rank = f"row_number() {over([], 'f_score DESC NULLS LAST, feature')}"
     return scores.selectExpr("*", f"{rank} AS f_rank").selectExpr("*", f"f_rank <= {k} AS kept")

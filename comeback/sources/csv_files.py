@@ -36,6 +36,11 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return spark.read.csv(path, schema, header=True, enforceSchema=False, inferSchema=schema is None)
 
 
+def scan_text_fields(spark: SparkSession, path: str) -> DataFrame:
+    """Read headed CSV with every field left as text."""
+    return spark.read.csv(path, header=True, enforceSchema=False)
+
+
 def _typed(name: str, field: str, kind: str) -> str:
     if name == "line_no":
         return field
@@ -55,7 +60,7 @@ def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """
     if not files.matching(spark, path):
         raise FileNotFoundError(f"The input {table} is missing: {path}")
-    fields = spark.read.csv(path, header=True, enforceSchema=False)
+    fields = scan_text_fields(spark, path)
     if "line_no" in TABLES[table]:
         position = "CAST(line_no AS BIGINT)" if "line_no" in fields.columns else _LINE_POSITION
         others = (quoted(name) for name in fields.columns if name != "line_no")

@@ -8,7 +8,7 @@ from comeback.operators import columns
 from comeback.operators.frames import pick
 from comeback.operators.joins import attach
 from comeback.schemas import PAIR
-from comeback.sources.csv_files import scan_csv, write_csv
+from comeback.sources.csv_files import scan_csv, scan_text_fields, write_csv
 
 _PAIR_DDL = "user_id bigint, merchant_id bigint"
 
@@ -39,7 +39,7 @@ def read_training_vectors(spark: SparkSession, folder: str) -> tuple[DataFrame,
     Repeats of a pair share their inputs but not always their label, so each label row looks up
     one copy of its pair's inputs.
     """
-    names = columns.feature_columns(spark.read.csv(f"{folder}/train_x", header=True))
+    names = columns.feature_columns(scan_text_fields(spark, f"{folder}/train_x"))
     ddl = ", ".join([_PAIR_DDL, *(f"{quoted(name)} double" for name in names)])
     inputs = columns.to_vectors(scan_csv(spark, f"{folder}/train_x", ddl), names)
     labels = scan_csv(spark, f"{folder}/train_y", f"{_PAIR_DDL}, label int")

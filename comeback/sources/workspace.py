@@ -1,7 +1,7 @@
 """Intermediate tables in the folder that all machines of the cluster share.
 
 A written table cuts the lineage, survives the loss of any executor, and tells the optimizer its
-true size. Nothing here deletes files: give the shared folder a retention rule.
+true size.
 """
 
 import tempfile
@@ -9,6 +9,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from comeback.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -46,5 +48,15 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``df`` once, for a caller that reads it several times."""
-    return write_table(df, new_folder(df.sparkSession, purpose))
+    """Compute ``df`` once, into a new table of its own that is removed when the application ends."""
+    own_folder = new_folder(df.sparkSession, f"scratch-{purpose}")
+    stored = write_table(df, own_folder)
+    file_system, location = files.locate(df.sparkSession, own_folder)
+    file_system.deleteOnExit(location)
+    return stored
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared folder, keeping its partitions and their order."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()

@@ -29,6 +29,10 @@ class RecentActivity:
         """The sink for a stream of cleaned events."""
         return once_per_batch(pick(events, _WINDOW_EVENT), self.features, self._take_in)
 
+    def read(self) -> DataFrame:
+        """One row per shopper with an event in the longest window."""
+        return self.features.read()
+
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         batch_end = day_span(batch).last
         if not self.features.versions():
