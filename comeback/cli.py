@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -57,15 +57,17 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _effort(arguments: argparse.Namespace) -> Effort:
-    return Effort(arguments.tree_share, arguments.elimination_trees)
+def _effort(arguments: argparse.Namespace, default: Effort) -> Effort:
+    given = {field.name: getattr(arguments, field.name) for field in fields(Effort)}
+    return replace(default, **{name: value for name, value in given.items() if value is not None})
 
 
 def _run(arguments: argparse.Namespace) -> None:
     spark = build_session()
-    switches = Switches(**{field.name: getattr(arguments, field.name) for field in fields(Switches)})
+    switches = Switches(**{each.name: getattr(arguments, each.name) for each in fields(Switches)})
+    effort = _effort(arguments, FULL_EFFORT)
     result = predict_repeat_buyers(
-        spark, arguments.input, arguments.output, switches, _effort(arguments), arguments.format
+        spark, arguments.input, arguments.output, switches, effort, arguments.format
     )
     if arguments.publish:
         Scorer(spark, arguments.output).publish(result.models, result.prepared.vectors)
@@ -79,8 +81,11 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 def _job(arguments: argparse.Namespace) -> None:
     job = all_jobs()[arguments.name]
-    offered = {"output_dir": arguments.output, "effort": _effort(arguments)}
-    options = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
+    parameters, options = inspect.signature(job).parameters, {}
+    if "output_dir" in parameters:
+        options["output_dir"] = arguments.output
+    if "effort" in parameters:
+        options["effort"] = _effort(arguments, parameters["effort"].default)
     result = job(build_session(), arguments.input, **options)
     if arguments.save_result:
         result = write_table(result, arguments.save_result)
@@ -115,18 +120,8 @@ def _receive(arguments: argparse.Namespace) -> None:
 
 
 def _add_effort(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument(
-        "--tree-share",
-        type=Fraction,
-        default=FULL_EFFORT.tree_share,
-        help="share of the full tree counts to fit, such as 1/100 (default: all)",
-    )
-    parser.add_argument(
-        "--elimination-trees",
-        type=int,
-        default=FULL_EFFORT.elimination_trees,
-        help="trees per step of recursive elimination (default: %(default)s)",
-    )
+    parser.add_argument("--tree-share", type=Fraction, help="share of all tree counts, like 1/100")
+    parser.add_argument("--elimination-trees", type=int, help="trees per step of elimination")
 
 
 def _add_switches(parser: argparse.ArgumentParser) -> None:
@@ -141,7 +136,9 @@ def _add_switches(parser: argparse.ArgumentParser) -> None:
 
 def _add_stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("inbox", help="folder in which Parquet files arrive")
-    parser.add_argument("output", help="folder for the table and its checkpoint; reuse it to resume")
+    parser.add_argument(
+        "output", help="folder for the table and its checkpoint; reuse it to resume"
+    )
     parser.add_argument("--every", help="such as '1 minute' (default: stop once caught up)")
     parser.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
 

@@ -5,17 +5,20 @@ One boosted fit is a long chain of short jobs, which leaves a cluster mostly idl
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+R = TypeVar("R")
+
 # Each running fit caches its own binned copy of the training rows; lower this if memory is short.
 CONCURRENCY_SETTING = "spark.comeback.concurrency"
 DEFAULT_CONCURRENCY = 8
 
 
-def map_concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
+def map_concurrently(spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Apply ``work`` to each item in threads that share the caller's job group and tags."""
     threads = int(spark.conf.get(CONCURRENCY_SETTING, str(DEFAULT_CONCURRENCY)))
     pool = ThreadPoolExecutor(threads)

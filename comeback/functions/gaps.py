@@ -4,8 +4,6 @@
 steps between those days. The event count and the sorted steps therefore determine every statistic.
 """
 
-STATISTICS = ("mean", "median", "std", "min", "max")
-
 
 def gap_statistics(events: str, steps: str) -> dict[str, str]:
     """Mean, exact median, sample standard deviation, minimum and maximum; null where undefined."""

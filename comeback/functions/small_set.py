@@ -37,7 +37,11 @@ class SmallSet:
 
     def steps(self) -> str:
         """The differences between neighbouring members, as an ascending array."""
-        words = (f"lpad(bin({word}), {_WORD_BITS}, '0')" for word in reversed(self._words))
-        # In the written-out bits, a step is a 1 with the 0s that lead up to the next 1.
-        runs = f"regexp_extract_all(concat({', '.join(words)}), '10*+(?=1)', 0)"
-        return f"IF({self.size()} < 2, array(), sort_array(transform({runs}, run -> length(run))))"
+        digits = ", ".join(
+            f"repeat('0', {_WORD_BITS} - octet_length(bin({word}))), bin({word})"
+            for word in reversed(self._words)
+        )
+        # In the written-out bits, a step is one longer than the run of 0s between two 1s.
+        runs = f"slice(split(concat({digits}), '1'), 2, CAST({self.size()} - 1 AS INT))"
+        steps = f"transform({runs}, run -> octet_length(run) + 1)"
+        return f"IF({self.size()} < 2, array(), sort_array({steps}))"

@@ -92,5 +92,5 @@ def merchant_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_merchant_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per merchant: visitors, buyers and items to about 1%, from sketches instead of a full shuffle."""
+    """Per merchant: visitors, buyers and items to about 1%, from small sketches."""
     return estimates.merchant_reach(_events(spark, data_dir))

@@ -3,7 +3,13 @@
 from comeback.jobs.ingestion_sql import CLEAN_LOG
 
 _WINDOWS = (7, 15, 30)
-_GAP_STATISTICS = {"mean": "avg", "median": "median", "std": "stddev_samp", "min": "min", "max": "max"}
+_GAP_STATISTICS = {
+    "mean": "avg",
+    "median": "median",
+    "std": "stddev_samp",
+    "min": "min",
+    "max": "max",
+}
 _PAIR = "user_id, merchant_id"
 
 
@@ -72,7 +78,8 @@ _USER_ACTION_MIX = f"""
     FROM events GROUP BY user_id"""
 
 _USER_ENTROPY = """
-    SELECT user_id, IF(count(DISTINCT cat_id) > 1, entropy(cat_id) * ln(2), NULL) AS user_cat_entropy
+    SELECT user_id,
+           IF(count(DISTINCT cat_id) > 1, entropy(cat_id) * ln(2), NULL) AS user_cat_entropy
     FROM events GROUP BY user_id"""
 
 _USER_BUY_INTERVALS = _gaps("user_id", "u_{}_buy_interval", 3, "action_type = 2")

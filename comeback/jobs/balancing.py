@@ -44,7 +44,7 @@ def approx_minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The train vectors, with synthetic minority rows added until both classes are equally large."""
+    """The train vectors, with synthetic minority rows added until the classes match."""
     prepared = prepare(read_inputs(spark, data_dir))
     recipe = prepared.recipe
     places = [place for place, name in enumerate(recipe.inputs) if name in recipe.categorical]

@@ -29,7 +29,9 @@ def _run_tag() -> str:
 
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: its tag and five held-out metrics. A run without scores gets 0.5 and zeros."""
-    runs = read_table(spark, data_dir, "past_runs").selectExpr("run_id", f"{_run_tag()} AS strategy")
+    runs = read_table(spark, data_dir, "past_runs").selectExpr(
+        "run_id", f"{_run_tag()} AS strategy"
+    )
     cards = runs.join(metrics.scorecard(_scores(spark, data_dir), _RUN), "run_id", "left")
     unscored = dict.fromkeys(metrics.METRIC_NAMES, 0.0) | {"oof_auc": metrics.CHANCE_AUC}
     return pick(cards, ["run_id", "strategy", *metrics.METRIC_NAMES]).fillna(unscored)

@@ -1,7 +1,8 @@
 """The results of the evaluation jobs in DuckDB SQL."""
 
 _SCORES = """
-    SELECT * REPLACE (coalesce(label = 1, false)::INT AS label), (prob > 0.5)::INT AS predicted_label
+    SELECT * REPLACE (coalesce(label = 1, false)::INT AS label),
+           (prob > 0.5)::INT AS predicted_label
     FROM past_scores WHERE NOT isnan(prob)"""
 
 

@@ -38,7 +38,7 @@ def feature_table(spark: SparkSession, data_dir: str, switches: Switches = Switc
 
 
 def lean_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table without its optional blocks, and with late starters flagged, not removed."""
+    """The feature table without its optional blocks; late starters are flagged, not removed."""
     return feature_table(spark, data_dir, LEAN_SWITCHES)
 
 

@@ -35,7 +35,8 @@ CANDIDATE_PAIRS = f"""
 # Every line with the texts of its feed's needed fields, in a fixed order, and its verdict.
 _JUDGED_LINES = r"""
     WITH split AS (
-        SELECT *, [nullif(trim(f, ' ' || chr(13)), '') FOR f IN string_split(line_text, ',')] AS cells
+        SELECT *, [nullif(trim(f, ' ' || chr(13)), '') FOR f IN string_split(line_text, ',')]
+                      AS cells
         FROM csv_lines
     ), headers AS (
         SELECT feed, file_name, len(cells) AS width,

@@ -37,7 +37,8 @@ _STEPS = f"""
         SELECT feature, var_pop(value) FILTER (origin = 'train') AS train_variance
         FROM cells WHERE NOT categorical GROUP BY feature
     ), screen AS (
-        SELECT *, coalesce(train_variance > 0.01 OR max(train_variance) OVER () <= 0.01, true) AS kept
+        SELECT *, coalesce(train_variance > 0.01 OR max(train_variance) OVER () <= 0.01, true)
+                      AS kept
         FROM variances
     ), statuses AS (
         SELECT feature, categorical,
@@ -60,7 +61,8 @@ BIN_EDGES = f"""{_STEPS}
 
 BINNED_COUNTS = f"""{_STEPS}
     SELECT origin, user_id, merchant_id,
-           {", ".join(f"max(value) FILTER (feature = '{n}')::BIGINT AS {n}" for n in BINNED_FEATURES)},
+           {", ".join(f"max(value) FILTER (feature = '{n}')::BIGINT AS {n}"
+                      for n in BINNED_FEATURES)},
            {", ".join(f"max(value) FILTER (feature = '{n}_binned')::INT AS {n}_binned"
                       for n in BINNED_FEATURES)}
     FROM cells GROUP BY row_id, origin, user_id, merchant_id"""
@@ -88,7 +90,8 @@ ANOVA_RANKING = f"""{_STEPS}, deviations AS (
     ), squares AS (
         SELECT feature, count(*) AS n, count(DISTINCT label) AS g,
                count(DISTINCT value) AS variants, count(DISTINCT (label, value)) AS class_variants,
-               sum((class_mean - grand_mean) ** 2) AS across, sum((value - class_mean) ** 2) AS inside
+               sum((class_mean - grand_mean) ** 2) AS across,
+               sum((value - class_mean) ** 2) AS inside
         FROM deviations GROUP BY feature
     ), scores AS (
         SELECT feature, CASE WHEN g < 2 OR n = g OR variants = 1 THEN NULL

@@ -1,6 +1,6 @@
 """Jobs that fit models.
 
-They default to ``QUICK_EFFORT``, which lowers the tree counts and nothing else. Pass
+They default to a small ``effort``, which lowers the tree counts and nothing else. Pass
 ``FULL_EFFORT`` for the 3,000 trees of a production run.
 """
 
@@ -14,7 +14,7 @@ from comeback.models.boosting import Booster, Trainer
 from comeback.models.cross_validation import cross_validate, refit_on_selected
 from comeback.models.early_stopping import fit_until_stalled
 from comeback.models.resumable import ResumableRun
-from comeback.models.settings import QUICK_EFFORT, Effort
+from comeback.models.settings import QUICK_EFFORT, SWEEP_EFFORT, Effort
 from comeback.models.training_set import TrainingSet
 from comeback.operators import metrics
 from comeback.operators.frames import pick, small_table
@@ -64,7 +64,7 @@ def delivery_submission(
 
 
 def switch_sweep(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: Effort = QUICK_EFFORT
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: Effort = SWEEP_EFFORT
 ) -> DataFrame:
     """Repeat every archived experiment on this season's data; one row of metrics per run."""
     output_dir = output_dir or new_folder(spark, "sweep")
@@ -96,7 +96,7 @@ def cross_validation_report(
 def boosted_trees_fit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: Effort = QUICK_EFFORT
 ) -> DataFrame:
-    """Fit one class-weighted model on all train rows, save it, and score all pairs with the copy."""
+    """Fit one class-weighted model on all train rows, and score all pairs with it as saved."""
     folder = f"{output_dir or new_folder(spark, 'fit')}/model"
     prepared, settings = _prepared(spark, data_dir), effort.scaled()
     Trainer(prepared.training_set().weighted()).fit(settings).save(spark, folder)
@@ -142,7 +142,9 @@ def fold_average_scores(
     return models.score(prepared.test_vectors).drop("origin", "label", "inputs")
 
 
-def fold_importances(spark: SparkSession, data_dir: str, effort: Effort = QUICK_EFFORT) -> DataFrame:
+def fold_importances(
+    spark: SparkSession, data_dir: str, effort: Effort = QUICK_EFFORT
+) -> DataFrame:
     """Per input and fold, how often that fold's model splits on the input."""
     return cross_validate(_weighted_training(spark, data_dir), effort.scaled()).importances(spark)
 
@@ -174,8 +176,9 @@ def retrain_on_selected(
 def recursive_feature_elimination(
     spark: SparkSession, data_dir: str, effort: Effort = QUICK_EFFORT
 ) -> DataFrame:
-    """Per input: whether it is among the 50 that survive repeated refits, or when it was dropped."""
-    survivors, dropped = elimination.eliminate(_prepared(spark, data_dir).training_set(), effort=effort)
+    """Per input: whether it is among the 50 that survive repeated refits, or when it went."""
+    training = _prepared(spark, data_dir).training_set()
+    survivors, dropped = elimination.eliminate(training, effort=effort)
     final_splits = elimination.count_splits(survivors, effort)
     rows = [(name, True, None, splits) for name, splits in final_splits.items()]
     rows += [(name, False, *fate) for name, fate in dropped.items()]

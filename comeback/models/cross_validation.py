@@ -58,16 +58,20 @@ class FoldModels:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the models in a new folder. The list of folds comes last and marks it complete."""
-        map_concurrently(
-            spark, lambda fold: self.boosters[fold].save(spark, f"{path}/fold-{fold}"), self.boosters
-        )
+
+        def save_fold(fold: int) -> None:
+            self.boosters[fold].save(spark, f"{path}/fold-{fold}")
+
+        map_concurrently(spark, save_fold, self.boosters)
         files.write_text(spark, f"{path}/folds.txt", " ".join(map(str, self.boosters)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FoldModels":
         """The models that :meth:`save` stored."""
         folds = [int(fold) for fold in files.read_text(spark, f"{path}/folds.txt").split()]
-        loaded = map_concurrently(spark, lambda fold: Booster.load(spark, f"{path}/fold-{fold}"), folds)
+        loaded = map_concurrently(
+            spark, lambda fold: Booster.load(spark, f"{path}/fold-{fold}"), folds
+        )
         return cls(dict(zip(folds, loaded)))
 
 
@@ -89,7 +93,7 @@ class Refit:
 
 
 def refit_on_selected(training: TrainingSet, first: FoldModels, settings: TreeSettings) -> Refit:
-    """Cross-validate again, with the same folds, on the inputs that carry most of the importance."""
+    """Cross-validate again, with the same folds, on the most important inputs."""
     selection = select_by_importance(first.importances(training.spark))
     kept = kept_features(selection)
     if len(kept) == len(training.layout.used):

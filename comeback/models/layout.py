@@ -16,14 +16,16 @@ MAX_BINS = 64
 
 @dataclass(frozen=True)
 class InputLayout:
-    """The ``names`` of the array's elements, those ``used``, and the categorical ones' ``codes``."""
+    """The elements' ``names``, those that are ``used``, and the categorical ones' ``codes``."""
 
     names: list[str]
     used: list[str]
     codes: dict[str, list[float]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, names: Sequence[str], categorical: Collection[str]) -> "InputLayout":
+    def fit(
+        cls, rows: DataFrame, names: Sequence[str], categorical: Collection[str]
+    ) -> "InputLayout":
         """Learn the codes of the categorical inputs from training rows.
 
         MLlib wants categories numbered from 0, and real codes can be stray or negative. The most
@@ -33,10 +35,10 @@ class InputLayout:
         codes = {name: [] for name in coded}
         if coded:
             cells = melt(rows.selectExpr(*named(coded)), list(coded))
-            counts = aggregate(cells, ["feature", "value"], {"uses": "count(*)"})
-            rank = f"row_number() {over(['feature'], 'uses DESC, value')} AS place"
+            counts = aggregate(cells, ["feature_no", "value"], {"uses": "count(*)"})
+            rank = f"row_number() {over(['feature_no'], 'uses DESC, value')} AS place"
             for row in counts.selectExpr("*", rank).where(f"place < {MAX_BINS}").collect():
-                codes[row.feature].append(row.value)
+                codes[list(coded)[row.feature_no]].append(row.value)
         return cls(list(names), list(names), {name: sorted(each) for name, each in codes.items()})
 
     @property
@@ -58,7 +60,9 @@ class InputLayout:
         for index, name in enumerate(self.used):
             value, attribute = f"inputs[{self.names.index(name)}]", {"idx": index, "name": name}
             if codes := self.codes.get(name):
-                values.append(f"CAST(array_position({array(map(double, codes))}, {value}) AS DOUBLE)")
+                values.append(
+                    f"CAST(array_position({array(map(double, codes))}, {value}) AS DOUBLE)"
+                )
                 attributes["nominal"].append({**attribute, "num_vals": len(codes) + 1})
             else:
                 values.append(value)

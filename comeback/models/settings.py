@@ -46,3 +46,6 @@ FULL_EFFORT = Effort()
 
 # For interactive use: 12 trees instead of 3,000.
 QUICK_EFFORT = Effort(tree_share=Fraction(1, 250), elimination_trees=8)
+
+# For a first look at many runs at once: 3 trees.
+SWEEP_EFFORT = Effort(tree_share=Fraction(1, 1000), elimination_trees=3)

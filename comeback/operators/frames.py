@@ -33,22 +33,25 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def melt(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and column: the ``keep`` columns, ``feature`` and a double ``value``."""
-    names = f"CAST({array(map(text, columns))} AS ARRAY<STRING>)"
+    """One row per input row and column, with the ``keep`` columns and a double ``value``.
+
+    ``feature_no`` is the column's place in ``columns``. It groups much faster than a name would.
+    """
     values = array(f"CAST({quoted(name)} AS DOUBLE)" for name in columns)
-    cells = f"arrays_zip({names}, CAST({values} AS ARRAY<DOUBLE>))"
-    return df.selectExpr(*map(quoted, keep), f"inline({cells}) AS (feature, value)")
+    cells = f"posexplode(CAST({values} AS ARRAY<DOUBLE>)) AS (feature_no, value)"
+    return df.selectExpr(*map(quoted, keep), cells)
 
 
-def per_feature(df: DataFrame, columns: Sequence[str], statistics: Mapping[str, str]) -> DataFrame:
-    """One row per column with aggregates of its ``value``; they are null if ``df`` is empty."""
-    return for_every_feature(aggregate(melt(df, columns), ["feature"], statistics), columns)
+def name_features(statistics: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Turn ``feature_no`` into ``feature``. A column that has no row gets one full of nulls."""
+    names = f"CAST({array(map(text, columns))} AS ARRAY<STRING>)"
+    listed = statistics.sparkSession.sql(f"SELECT posexplode({names}) AS (feature_no, feature)")
+    return listed.join(statistics, "feature_no", "left").drop("feature_no")
 
 
-def for_every_feature(statistics: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Complete a table keyed by ``feature``, so that it lists every one of ``columns``."""
-    listed = small_table(statistics.sparkSession, [(name,) for name in columns], "feature string")
-    return listed.join(statistics, "feature", "left")
+def per_feature(df: DataFrame, columns: Sequence[str], statistics: Mapping[str, str]) -> DataFrame:
+    """One row per column with aggregates of its ``value``; they are null if ``df`` is empty."""
+    return name_features(aggregate(melt(df, columns), ["feature_no"], statistics), columns)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], ddl: str) -> DataFrame:

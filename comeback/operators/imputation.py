@@ -36,7 +36,7 @@ def fill_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def replace_non_finite(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace infinite and missing values by the median of the column's finite ones, or by 0."""
     flawed_cells = melt(df, columns).where(f"{finite_or_null('value')} IS NULL")
-    flawed = [row.feature for row in flawed_cells.select("feature").distinct().collect()]
+    flawed = [columns[at] for (at,) in flawed_cells.select("feature_no").distinct().collect()]
     if not flawed:
         return df
     return fill_median(assign(df, {name: finite_or_null(quoted(name)) for name in flawed}), flawed)

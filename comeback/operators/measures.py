@@ -1,14 +1,16 @@
 """What can be measured about a group of events, and the aggregation that measures it.
 
-No step gathers a group's events in one task, so a crawler or a giant merchant does no harm:
+No step gathers a large group's events in one task, so a crawler or a giant merchant does no harm:
 
 * Counts, spans and sets of days have a fixed-size state that is combined before the shuffle.
 * Items, categories, brands, merchants and users have no small range. They are first reduced to
   one row per group *and value*, which spreads a large group over the cluster, and then counted.
+* Ordinary shoppers do not need spreading. Their events go through the same two aggregations after
+  a single shuffle by group, which moves less than half as much data.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from enum import IntEnum
 
 from pyspark.sql import DataFrame
@@ -18,6 +20,7 @@ from comeback.functions.gaps import gap_statistics
 from comeback.functions.small_set import SmallSet
 from comeback.functions.sql import named, smoothed_ratio
 from comeback.operators.frames import aggregate, pick
+from comeback.operators.skew import hot_values, is_among
 from comeback.schemas import BUY, UNKNOWN_BRAND
 
 
@@ -112,9 +115,8 @@ def entropy(dimension: Dimension) -> Measure:
     name = f"entropy_{dimension.name.lower()}"
     events = f"IF(dimension = {dimension:d}, occurrences, NULL)"
     nats = f"ln(sum({events})) - sum({events} * ln({events})) / sum({events})"
-    return replace(
-        count, sql=f"IF({count.sql} > 1, {name}, NULL)", over_values={**count.over_values, name: nats}
-    )
+    spread = Measure(name, over_values={name: nats})
+    return combine(f"IF({count.sql} > 1, {name}, NULL)", count, spread)
 
 
 def _days(name: str) -> SmallSet:
@@ -160,23 +162,50 @@ def distinct_values(
     )
 
 
+def _measure_values(
+    events: DataFrame,
+    keys: Sequence[str],
+    needs: Measure,
+    wanted: DataFrame | None,
+    hot_users: Collection[int] | None,
+) -> DataFrame:
+    """The aggregates over distinct values, for at least the ``wanted`` groups."""
+
+    def measure(part: DataFrame) -> DataFrame:
+        return aggregate(distinct_values(part, keys, needs.dimensions), keys, needs.over_values)
+
+    if "user_id" not in keys:
+        return measure(events)
+    if hot_users is None:
+        hot_users = hot_values(events, "user_id")
+    is_hot = is_among("user_id", hot_users)
+    ordinary = events.where(f"NOT ({is_hot})")
+    if wanted is not None:
+        ordinary = ordinary.join(wanted, list(keys), "left_semi")
+    measured = measure(ordinary.repartition(*keys))
+    return measured.unionByName(measure(events.where(is_hot))) if hot_users else measured
+
+
 def summarize(
     events: DataFrame,
     keys: Sequence[str],
     measures: Mapping[str, Measure],
     only: DataFrame | None = None,
+    hot_users: Collection[int] | None = None,
 ) -> DataFrame:
     """One row per group with an event, and one column per measure.
 
-    ``only`` restricts the result to the groups that occur in it. Measures that need no
+    ``only`` restricts the result to the groups that occur in it. A caller that already knows the
+    ``hot_users`` saves the search for them; they never change the result. Measures that need no
     dimension also work on a stream.
     """
     needs = combine("", *measures.values())
     summary = aggregate(events, keys, needs.totals or LOGS.totals)
-    if only is not None:
-        summary = summary.join(pick(only, keys).distinct(), list(keys), "left_semi")
+    wanted = None if only is None else pick(only, keys).distinct()
+    if wanted is not None:
+        summary = summary.join(wanted, list(keys))
     if needs.dimensions:
-        values = distinct_values(events, keys, needs.dimensions)
-        summary = summary.join(aggregate(values, keys, needs.over_values), list(keys), "left")
+        values = _measure_values(events, keys, needs, wanted, hot_users)
+        summary = summary.join(values, list(keys), "left")
     results = {name: measure.sql for name, measure in measures.items()}
     return summary.selectExpr("*", *named(needs.derived)).selectExpr(*keys, *named(results))

@@ -130,7 +130,9 @@ def threshold_sweep(
     """
     percents = sorted(percents)
     passed = " + ".join(f"CAST({predicts_repeat('prob', p / 100)} AS INT)" for p in percents)
-    bands = aggregate(scored.selectExpr("*", f"{passed} AS passed"), [*keys, "passed"], CLASS_COUNTS)
+    bands = aggregate(
+        scored.selectExpr("*", f"{passed} AS passed"), [*keys, "passed"], CLASS_COUNTS
+    )
     fanned = bands.selectExpr("*", f"posexplode({array(percents)}) AS (place, threshold_pct)")
     cells = {
         "tp": "sum(IF(passed > place, positives, 0))",

@@ -87,7 +87,9 @@ def _meet(
     return both.applyInArrow(lambda left, right: work(left.drop_columns("salt"), right), schema)
 
 
-def _descend(rows: DataFrame, boxes: DataFrame, ids: Sequence[str], reach: float | None) -> DataFrame:
+def _descend(
+    rows: DataFrame, boxes: DataFrame, ids: Sequence[str], reach: float | None
+) -> DataFrame:
     def work(visitors: pa.Table, children: pa.Table) -> pa.Table:
         return neighbor_cells.descend(visitors, children, reach)
 
@@ -110,7 +112,9 @@ def _place_in_cells(
             return residents, levels
         drawn = f"{random_share(SEED, 'cell', [*ids, 'cell'])} * size < {_SAMPLE_PER_CELL}"
         sample = attach(residents, crowded, ["cell"], "inner").where(drawn)
-        boxes = materialize(sample.groupBy("cell").applyInArrow(split, box_schema), "neighbor-boxes")
+        boxes = materialize(
+            sample.groupBy("cell").applyInArrow(split, box_schema), "neighbor-boxes"
+        )
         if boxes.isEmpty():
             return residents, levels
         residents = _descend(residents, boxes, ids, reach=None)
@@ -149,7 +153,9 @@ def _search(visitors: DataFrame, residents: DataFrame, ids: Sequence[str], k: in
     )
 
 
-def _answer_surplus(points: DataFrame, searchable: DataFrame, ids: Sequence[str], k: int) -> DataFrame:
+def _answer_surplus(
+    points: DataFrame, searchable: DataFrame, ids: Sequence[str], k: int
+) -> DataFrame:
     """Neighbours of the points that were left out of the search: ``k`` twins at distance 0."""
     identity = f"struct({', '.join(ids)})"
     places = aggregate(searchable, ["inputs"], {"twins": f"sort_array(collect_list({identity}))"})

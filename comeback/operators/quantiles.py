@@ -13,14 +13,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from comeback.functions.sql import array, double, text
+from comeback.functions.sql import array, double
 from comeback.operators.frames import aggregate, melt, over, slice_by_range
 
 
 class _Slice(NamedTuple):
     """A range of one column's values, which occupies the ranks from ``start`` to ``stop - 1``."""
 
-    feature: str
+    feature_no: int
     low: float
     high: float
     start: int
@@ -31,23 +31,23 @@ def _count_values(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     return aggregate(cells, [*keys, "value"], {"copies": "count(*)"})
 
 
-def _slices(cells: DataFrame) -> dict[str, list[_Slice]]:
+def _slices(cells: DataFrame) -> dict[int, list[_Slice]]:
     """Each column's slices in value order: about one per shuffle partition, over all columns."""
-    sliced = slice_by_range(_count_values(cells, ["feature"]), ["feature", "value"])
+    sliced = slice_by_range(_count_values(cells, ["feature_no"]), ["feature_no", "value"])
     extent = {"low": "min(value)", "high": "max(value)", "size": "sum(copies)"}
-    rows = aggregate(sliced, ["feature", "slice_no"], extent).collect()
+    rows = aggregate(sliced, ["feature_no", "slice_no"], extent).collect()
     slices = defaultdict(list)
     for row in sorted(rows, key=lambda row: row.low):
-        earlier = slices[row.feature]
+        earlier = slices[row.feature_no]
         start = earlier[-1].stop if earlier else 0
-        earlier.append(_Slice(row.feature, row.low, row.high, start, start + row.size))
+        earlier.append(_Slice(row.feature_no, row.low, row.high, start, start + row.size))
     return dict(slices)
 
 
-def _values_at(cells: DataFrame, wanted: dict[_Slice, list[int]]) -> dict[tuple[str, int], float]:
+def _values_at(cells: DataFrame, wanted: dict[_Slice, list[int]]) -> dict[tuple[int, int], float]:
     """The value at each wanted rank, by column and rank."""
     cases = " ".join(
-        f"WHEN feature = {text(part.feature)} "
+        f"WHEN feature_no = {part.feature_no} "
         f"AND value >= {double(part.low)} AND value <= {double(part.high)} THEN {number}"
         for number, part in enumerate(wanted)
     )
@@ -56,12 +56,12 @@ def _values_at(cells: DataFrame, wanted: dict[_Slice, list[int]]) -> dict[tuple[
     ranks = array(array(f"{rank}L" for rank in each) for each in wanted.values())
     stop = f"{starts}[slice_no] + sum(copies) {over(['slice_no'], 'value')}"
     found = (
-        _count_values(inside, ["feature", "slice_no"])
+        _count_values(inside, ["feature_no", "slice_no"])
         .selectExpr("*", f"{stop} AS stop")
         .selectExpr("*", f"explode({ranks}[slice_no]) AS rank")
         .where("rank >= stop - copies AND rank < stop")
     )
-    return {(row.feature, row.rank): row.value for row in found.collect()}
+    return {(row.feature_no, row.rank): row.value for row in found.collect()}
 
 
 def _interpolate(below: float, above: float, share: Fraction) -> float:
@@ -81,22 +81,22 @@ def exact_quantiles(
     cells = melt(df, columns).where("NOT isnan(value) AND value IS NOT NULL")
     slices = _slices(cells) if columns else {}
     positions = {
-        name: [share * (parts[-1].stop - 1) for share in shares] for name, parts in slices.items()
+        column: [share * (parts[-1].stop - 1) for share in shares]
+        for column, parts in sorted(slices.items())
     }
     wanted = {}
-    for name, parts in slices.items():
-        ranks = sorted({side(at) for at in positions[name] for side in (math.floor, math.ceil)})
-        for part in parts:
+    for column, places in positions.items():
+        ranks = sorted({side(at) for at in places for side in (math.floor, math.ceil)})
+        for part in slices[column]:
             if inside := [rank for rank in ranks if part.start <= rank < part.stop]:
                 wanted[part] = inside
     values = _values_at(cells, wanted) if wanted else {}
     return {
-        name: [
-            _interpolate(values[name, math.floor(at)], values[name, math.ceil(at)], at % 1)
-            for at in positions[name]
+        columns[column]: [
+            _interpolate(values[column, math.floor(at)], values[column, math.ceil(at)], at % 1)
+            for at in places
         ]
-        for name in columns
-        if name in positions
+        for column, places in positions.items()
     }
 
 

@@ -103,4 +103,5 @@ def random_undersample(df: DataFrame, seed: int = SEED) -> DataFrame:
     smallest = min(sizes.values(), default=0)
     report_shares("before undersampling", sizes)
     report_shares("after undersampling", dict.fromkeys(sizes, smallest))
-    return shuffle_within_class(df, "undersample", seed).where(f"row_no < {smallest}").drop("row_no")
+    shuffled = shuffle_within_class(df, "undersample", seed)
+    return shuffled.where(f"row_no < {smallest}").drop("row_no")

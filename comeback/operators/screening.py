@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from comeback.functions.sql import double, nan_as_null
-from comeback.operators.frames import aggregate, for_every_feature, melt, over, per_feature
+from comeback.operators.frames import aggregate, melt, name_features, over, per_feature
 from comeback.operators.imputation import replace_non_finite
 
 VARIANCE_THRESHOLD = 0.01
@@ -43,8 +43,8 @@ def anova_ranking(train: DataFrame, columns: Sequence[str], k: int = BEST_K) ->
         "low": "min(value)",
         "high": "max(value)",
     }
-    feature = over(["feature"])
-    classes = aggregate(cells, ["feature", "label"], moments).selectExpr(
+    feature = over(["feature_no"])
+    classes = aggregate(cells, ["feature_no", "label"], moments).selectExpr(
         "*", f"sum(n * mean) {feature} / sum(n) {feature} AS grand_mean"
     )
     between = "sum(n * pow(mean - grand_mean, 2)) / (count(*) - 1)"
@@ -53,7 +53,7 @@ def anova_ranking(train: DataFrame, columns: Sequence[str], k: int = BEST_K) ->
         CASE WHEN count(*) < 2 OR sum(n) = count(*) OR min(low) = max(high) THEN NULL
              WHEN sum(squares) = 0 THEN {double(float("inf"))}
              ELSE CAST(format_string('%.10e', ({between}) / ({within})) AS DOUBLE) END"""
-    scores = for_every_feature(aggregate(classes, ["feature"], {"f_score": f_score}), columns)
+    scores = name_features(aggregate(classes, ["feature_no"], {"f_score": f_score}), columns)
     rank = f"row_number() {over([], 'f_score DESC NULLS LAST, feature')}"
     return scores.selectExpr("*", f"{rank} AS f_rank").selectExpr("*", f"f_rank <= {k} AS kept")
 

@@ -13,6 +13,7 @@ from comeback.operators.features import Block, DaySpan
 from comeback.operators.frames import per_feature, pick
 from comeback.operators.joins import attach
 from comeback.operators.measures import summarize
+from comeback.operators.skew import hot_values
 from comeback.schemas import MERCHANT, PAIR, USER
 from comeback.sources.tables import RawInputs
 from comeback.sources.workspace import materialize
@@ -80,12 +81,15 @@ def join_features(
     if window_end is not None:
         user_block = user_block | features.user_windows(window_end, null_if_empty=True)
         pair_block = pair_block | features.pair_windows(window_end, null_if_empty=True)
+    user_block, pair_block = _among(user_block, needed), _among(pair_block, needed)
+    counts_values = any(measure.dimensions for measure in (user_block | pair_block).values())
+    hot_users = hot_values(events, "user_id") if counts_values else ()
 
     joined, profile_columns = pairs, []
-    if block := _among(pair_block, needed):
-        joined = attach(joined, summarize(events, PAIR, block, only=pairs), PAIR)
-    if (block := _among(user_block, needed)) or profiles is not None:
-        users = summarize(events, USER, block)
+    if pair_block:
+        joined = attach(joined, summarize(events, PAIR, pair_block, pairs, hot_users), PAIR)
+    if user_block or profiles is not None:
+        users = summarize(events, USER, user_block, hot_users=hot_users)
         if profiles is not None:
             profile_columns = list(UNKNOWN_PROFILE)
             users = users.join(pick(profiles, [*USER, *profile_columns]), list(USER), "full")

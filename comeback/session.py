@@ -21,7 +21,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("comeback")
     if master:

@@ -3,7 +3,7 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import IntegralType, StructType
 
 from comeback.functions.parsing import trimmed_field, whole_number
@@ -22,23 +22,28 @@ FALLBACK_ROWS_PER_FILE = 1_000_000
 _SIZE_ALLOWANCE = 1.1
 _FILE_COUNT_ALLOWANCE = 1.5
 
+# Quotes are doubled, as in RFC 4180, and spaces belong to their field.
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 # Orders the lines of a delivery without numbering them: by file, by split, then as read.
 _LINE_POSITION = (
     "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
 )
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read headed CSV, with inferred types unless a schema is given.
+def _reader(spark: SparkSession) -> DataFrameReader:
+    """Spark binds columns by position, so a file whose header differs must be an error."""
+    return spark.read.options(header=True, enforceSchema=False, **_DIALECT)
 
-    Spark binds columns by position, so a file whose header differs from the rest is an error.
-    """
-    return spark.read.csv(path, schema, header=True, enforceSchema=False, inferSchema=schema is None)
+
+def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read headed CSV, with inferred types unless a schema is given."""
+    return _reader(spark).csv(path, schema, inferSchema=schema is None)
 
 
 def scan_text_fields(spark: SparkSession, path: str) -> DataFrame:
     """Read headed CSV with every field left as text."""
-    return spark.read.csv(path, header=True, enforceSchema=False)
+    return _reader(spark).csv(path)
 
 
 def _typed(name: str, field: str, kind: str) -> str:
@@ -77,9 +82,8 @@ def read_csv_inputs(spark: SparkSession, data_dir: str) -> RawInputs:
 
 def write_csv(df: DataFrame, path: str, rows_per_file: int = 0) -> DataFrame:
     """Write a new folder of headed UTF-8 files and return their rows as read back."""
-    df.write.option("maxRecordsPerFile", rows_per_file).csv(
-        path, header=True, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    writer = df.write.options(maxRecordsPerFile=rows_per_file, **_DIALECT)
+    writer.csv(path, header=True, lineSep="\n")
     return scan_csv(df.sparkSession, path, df.schema)
 
 
@@ -110,8 +114,8 @@ def measure_csv(df: DataFrame) -> CsvSize:
         digits = (f"coalesce(octet_length(CAST({quoted(n)} AS STRING)), 0)" for n in df.columns)
         line_bytes = f"{' + '.join(digits)} + {len(df.columns)}"
     else:
-        verbatim = "map('ignoreLeadingWhiteSpace', 'false', 'ignoreTrailingWhiteSpace', 'false')"
-        line_bytes = f"octet_length(to_csv(struct(*), {verbatim})) + 1"
+        dialect = ", ".join(text(each) for option in _DIALECT.items() for each in option)
+        line_bytes = f"octet_length(to_csv(struct(*), map({dialect}))) + 1"
     lines = df.selectExpr(f"{line_bytes} AS bytes")
     measured = lines.selectExpr("count(*)", "coalesce(sum(bytes), 0)", "coalesce(max(bytes), 0)")
     return CsvSize(len(",".join(df.columns).encode()) + 1, *measured.first())
@@ -125,8 +129,11 @@ def _arrange_for_size(df: DataFrame, size: CsvSize, target_bytes: int) -> tuple[
     spare_files = allowed_files - math.ceil(size.rows / sure_to_fit)
     if spare_files >= 0:
         # No shuffle is needed. Each task leaves one short file, which limits the number of tasks.
-        return df.coalesce(spare_files + 1), sure_to_fit
-    # Row sizes vary too much to plan for the longest, so mix the rows evenly over the files.
+        as_read = df.coalesce(spare_files + 1)
+        # The first task writes a file even if it has no rows.
+        if not as_read.where("spark_partition_id() = 0").isEmpty():
+            return as_read, sure_to_fit
+    # Mixed evenly over the files, rows of very different sizes average out.
     rows_per_file = size.rows_per_file(target_bytes)
     most_rows = max(1, math.floor(room / size.mean_row_bytes))
     return df.repartition(math.ceil(size.rows / rows_per_file)), most_rows
@@ -139,4 +146,6 @@ def write_sized_csv(df: DataFrame, path: str, target_bytes: int = TARGET_FILE_BY
     written = write_csv(arranged, path, rows_per_file).selectExpr(
         "_metadata.file_name AS file_name", "_metadata.file_size AS file_size"
     )
-    return aggregate(written, ["file_name"], {"row_count": "count(*)", "size_bytes": "max(file_size)"})
+    return aggregate(
+        written, ["file_name"], {"row_count": "count(*)", "size_bytes": "max(file_size)"}
+    )

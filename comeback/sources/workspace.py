@@ -48,7 +48,7 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``df`` once, into a new table of its own that is removed when the application ends."""
+    """Compute ``df`` once, into a table of its own that goes when the application ends."""
     own_folder = new_folder(df.sparkSession, f"scratch-{purpose}")
     stored = write_table(df, own_folder)
     file_system, location = files.locate(df.sparkSession, own_folder)

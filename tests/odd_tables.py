@@ -8,7 +8,7 @@ GIANT_MERCHANT = -7
 
 _USERS = [-(2**63), -1, 0, *range(1, 38), CRAWLER]
 _MERCHANTS = [GIANT_MERCHANT, *range(6)]
-_EDGE_STAMPS = [None, -1, 0, 499, 500, 599, 631, 700, 701, 899, 1099, 1200, 20311111]
+_EDGE_STAMPS = [None, -1, 0, 499, 500, 599, 631, 700, 701, 899, 1042, 1200, 20311111]
 
 
 def _actions(rng: random.Random, count: int, stamps: list[int | None]) -> list[tuple]:
@@ -46,7 +46,9 @@ def _logs(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
 
 def _pairs(rng: random.Random, count: int, third_column: list) -> list[tuple]:
     users, merchants = [*_USERS, 100, 101, 102, 103, 104, 999], [*_MERCHANTS, 9, 77]
-    rows = [(rng.choice(users), rng.choice(merchants), rng.choice(third_column)) for _ in range(count)]
+    rows = [
+        (rng.choice(users), rng.choice(merchants), rng.choice(third_column)) for _ in range(count)
+    ]
     return rows + rows[:8]
 
 
@@ -77,12 +79,24 @@ _DELIVERY = {
         "1,2,3,4,5,508,0" * 800,
     ],
     ("user_log", "log_b.csv"): [
-        "merchant_id, note ,action_type,time_stamp,brand_id,seller_id,cat_id,item_id,user_id,user_id\r",
+        "merchant_id, note ,action_type,time_stamp,brand_id,seller_id,cat_id,item_id,"
+        "user_id,user_id\r",
         "junk,grüße,1,1111,5,44,3,2,1,junk\r",
     ],
-    ("user_log", "log_c.csv"): ["user_id,item_id,cat_id,merchant_id,brand_id,time_stamp,action_type"],
-    ("user_log", "log_d.csv"): ["User_Id,item_id,cat_id,seller_id,brand_id,time_stamp,action_type", ""],
-    ("user_info", "info_b.csv"): ["user_id,age_range,gender", "1,3,0", "4,8.0,1", "5,x,1", "5,-2,7"],
+    ("user_log", "log_c.csv"): [
+        "user_id,item_id,cat_id,merchant_id,brand_id,time_stamp,action_type"
+    ],
+    ("user_log", "log_d.csv"): [
+        "User_Id,item_id,cat_id,seller_id,brand_id,time_stamp,action_type",
+        "",
+    ],
+    ("user_info", "info_b.csv"): [
+        "user_id,age_range,gender",
+        "1,3,0",
+        "4,8.0,1",
+        "5,x,1",
+        "5,-2,7",
+    ],
     ("user_info", "info_B.csv"): ["gender,user_id,age_range", ",1,", "1,1,4", "0,2,7", "1,,3"],
     ("train", "train_a.csv"): [
         "label,user_id,merchant_id",
@@ -108,14 +122,26 @@ def _csv_lines() -> list[tuple]:
 def _past_scores(rng: random.Random) -> list[tuple]:
     def run(run_id: int, count: int, labels: list, score) -> list[tuple]:
         return [
-            (run_id, rng.randrange(30), rng.randrange(4), rng.randint(1, 5), rng.choice(labels), score())
+            (
+                run_id,
+                rng.randrange(30),
+                rng.randrange(4),
+                rng.randint(1, 5),
+                rng.choice(labels),
+                score(),
+            )
             for _ in range(count)
         ]
 
     mixed = [0, 0, 0, 1, 1, None, 2]
     return [
         *run(1, 300, mixed, rng.random),
-        *run(2, 200, mixed, lambda: rng.choice([0.0, -0.0, 0.15, 0.35, 0.5, 0.55, 1.0, None, math.nan])),
+        *run(
+            2,
+            200,
+            mixed,
+            lambda: rng.choice([0.0, -0.0, 0.15, 0.35, 0.5, 0.55, 1.0, None, math.nan]),
+        ),
         *run(3, 20, [0], lambda: rng.random() / 2),
         *run(4, 20, [1], lambda: 0.9),
         *run(5, 5, mixed, lambda: math.nan),
@@ -126,7 +152,10 @@ def _past_scores(rng: random.Random) -> list[tuple]:
 def _past_importances(rng: random.Random) -> list[tuple]:
     names = ["a", "A", "a ", "é", "\U0001f600", "～", *(f"f{i}" for i in range(35))]
     rows = [
-        (1, name, fold, rng.randrange(4)) for name in names for fold in (1, 2, 3) if rng.random() < 0.9
+        (1, name, fold, rng.randrange(4))
+        for name in names
+        for fold in (1, 2, 3)
+        if rng.random() < 0.9
     ]
     for run_id, splits in {2: (60, 30, 8, 2, 0), 3: (995, 5, 0), 4: (0, 0), 5: (33, 66, 1)}.items():
         rows += [(run_id, f"f{place}", 1, count) for place, count in enumerate(splits)]

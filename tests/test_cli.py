@@ -13,7 +13,7 @@ from comeback.streaming.scoring import scored_pairs
 
 @pytest.fixture(scope="module")
 def csv_dir(small_dir, tmp_path_factory) -> Path:
-    """The sample inputs as pandas writes them, with ``500.0`` in integer columns that hold nulls."""
+    """The sample inputs as pandas writes them, with ``500.0`` in columns that hold nulls."""
     folder = tmp_path_factory.mktemp("csv")
     for name in INPUT_TABLES:
         table = pd.read_parquet(f"{small_dir}/{name}.parquet")
@@ -23,17 +23,23 @@ def csv_dir(small_dir, tmp_path_factory) -> Path:
     return folder
 
 
-def test_a_run_from_csv_publishes_models_that_score_a_stream(spark, small_dir, csv_dir, tmp_path, capsys):
+def test_a_run_from_csv_publishes_models_that_score_a_stream(
+    spark, small_dir, csv_dir, tmp_path, capsys
+):
     options = "--format csv --tree-share 1/3000 --no-do-post-cv-feature-selection --publish"
     cli.main(["run", str(csv_dir), str(tmp_path / "run"), *options.split()])
     tag = json.loads(capsys.readouterr().out)["strategy"]
     assert tag.endswith("PostCV0")
 
     (tmp_path / "inbox").mkdir()
-    (tmp_path / "inbox" / "pairs.parquet").write_bytes(Path(small_dir, "test_pairs.parquet").read_bytes())
+    (tmp_path / "inbox" / "pairs.parquet").write_bytes(
+        Path(small_dir, "test_pairs.parquet").read_bytes()
+    )
     cli.main(["score", *(str(tmp_path / name) for name in ("run", "inbox", "scored"))])
     streamed = scored_pairs(spark, str(tmp_path / "scored")).read().toPandas()
-    written = pd.concat(map(pd.read_csv, (tmp_path / "run" / f"submission_{tag}.csv").glob("*.csv")))
+    written = pd.concat(
+        map(pd.read_csv, (tmp_path / "run" / f"submission_{tag}.csv").glob("*.csv"))
+    )
     assert sorted(streamed.prob) == pytest.approx(sorted(written.prob))
 
 
@@ -47,7 +53,9 @@ def test_split_keeps_every_line(spark, csv_dir, tmp_path):
 
 def test_received_files_can_be_ingested(spark, csv_dir, tmp_path):
     feeds = dict(zip(["--user-log", "--user-info", "--train", "--test"], INPUT_TABLES))
-    cli.main(["receive", str(tmp_path), *(f"{flag}={csv_dir}/{t}.csv" for flag, t in feeds.items())])
+    cli.main(
+        ["receive", str(tmp_path), *(f"{flag}={csv_dir}/{t}.csv" for flag, t in feeds.items())]
+    )
     cli.main(["job", "ingest_log_csv", str(tmp_path), "--save-result", str(tmp_path / "typed")])
     assert len(pd.read_parquet(tmp_path / "typed")) == len(pd.read_csv(csv_dir / "user_log.csv"))
 

@@ -9,10 +9,11 @@ from hypothesis import strategies as st
 from comeback.config import Switches
 from comeback.operators import cleaning, columns, narrowing
 from comeback.operators.frames import small_table
+from comeback.schemas import ddl
 from comeback.sources.tables import conform
 from tests.support import rows_of
 
-LOG_DDL = "user_id long, item_id long, cat_id long, {} long, brand_id long, time_stamp int, action_type int"
+LOG_DDL = ddl("user_log").replace("seller_id", "{}")
 
 
 @pytest.mark.parametrize("name", ["seller_id", "merchant_id"])
@@ -54,7 +55,10 @@ def test_alignment_goes_by_name_then_by_position_then_fails(spark):
     def aligned_with(ddl: str) -> list[list[str]]:
         return [df.columns for df in columns.align_features(train, small_table(spark, [], ddl))]
 
-    assert aligned_with("c int, b int, user_id long") == [["user_id", "label", "b"], ["user_id", "b"]]
+    assert aligned_with("c int, b int, user_id long") == [
+        ["user_id", "label", "b"],
+        ["user_id", "b"],
+    ]
     assert aligned_with("user_id long, x int, y int")[1] == ["user_id", "a", "b"]
     with pytest.raises(ValueError, match="Cannot align"):
         aligned_with("user_id long, x int")

@@ -20,14 +20,26 @@ def evaluate(spark, expression: str, values: list, kind: str) -> list:
 
 
 def test_day_of_season(spark):
-    days = {501: 1, 500: 0, 631: 62, 701: 62, 1111: 195, 1199: 283, 499: None, 1200: None, None: None}
+    days = {
+        501: 1,
+        500: 0,
+        631: 62,
+        701: 62,
+        1111: 195,
+        1199: 283,
+        499: None,
+        1200: None,
+        None: None,
+    }
     assert evaluate(spark, season.day_of_season("x"), list(days), "int") == list(days.values())
 
 
 @pytest.mark.parametrize("day", [-30, 0, 61, 62, 165, 252, 282, 283])
 def test_stamp_ranges_select_exactly_the_later_days(spark, day):
     stamps = list(range(450, 1250))
-    expected = evaluate(spark, f"coalesce({season.day_of_season('x')} > {day}, false)", stamps, "int")
+    expected = evaluate(
+        spark, f"coalesce({season.day_of_season('x')} > {day}, false)", stamps, "int"
+    )
     assert evaluate(spark, season.stamp_after_day("x", day), stamps, "int") == expected
 
 
@@ -39,7 +51,17 @@ def test_whole_numbers(spark):
 
 
 def test_text_labels(spark):
-    labels = {"1": 1, "1.7": 1, "-0.5": 0, "+2": 2, "-3.9": -3, "yes": 0, "NaN": 0, "1e0": 0, None: 0}
+    labels = {
+        "1": 1,
+        "1.7": 1,
+        "-0.5": 0,
+        "+2": 2,
+        "-3.9": -3,
+        "yes": 0,
+        "NaN": 0,
+        "1e0": 0,
+        None: 0,
+    }
     assert evaluate(spark, parsing.text_label("x"), list(labels), "string") == list(labels.values())
 
 
@@ -59,7 +81,9 @@ def test_only_finite_values_pass(spark):
 def test_draws_are_uniform_and_independent_between_purposes(spark):
     first, second = (draws.random_share(42, purpose, ["id"]) for purpose in ("first", "second"))
     drawn = spark.range(20_000).selectExpr(f"{first} AS a", f"{second} AS b")
-    low, high, mean, correlation = drawn.selectExpr("min(a)", "max(a)", "avg(a)", "corr(a, b)").first()
+    low, high, mean, correlation = drawn.selectExpr(
+        "min(a)", "max(a)", "avg(a)", "corr(a, b)"
+    ).first()
     assert 0 <= low < 0.001 and 0.999 < high < 1
     assert (mean, correlation) == approx((0.5, 0), abs=0.02)
 
@@ -77,6 +101,12 @@ def test_gap_statistics_equal_those_of_the_sorted_events(spark):
         spread = statistics.stdev(gaps) if len(gaps) > 1 else None
         expected = [None] * 5
         if gaps:
-            expected = [statistics.mean(gaps), statistics.median(gaps), spread, min(gaps), max(gaps)]
+            expected = [
+                statistics.mean(gaps),
+                statistics.median(gaps),
+                spread,
+                min(gaps),
+                max(gaps),
+            ]
         expected.append(len(set(groups[key])))
         assert actual == [each and approx(each, rel=1e-12) for each in expected]

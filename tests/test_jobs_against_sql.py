@@ -133,7 +133,8 @@ def test_on_empty_tables(spark, empty_dir, job):
 def test_fill_report_lists_every_feature_without_pairs(spark, empty_dir):
     report = feature_tables.feature_fill_report(spark, empty_dir).collect()
     assert len(report) == 81
-    assert {(r.row_count, r.missing, r.fill_value, r.max_value) for r in report} == {(0, 0, 0, None)}
+    figures = {(row.row_count, row.missing, row.fill_value, row.max_value) for row in report}
+    assert figures == {(0, 0, 0, None)}
 
 
 def test_empty_matrices_are_described_with_null_totals(spark, empty_dir):

@@ -14,7 +14,9 @@ SCORED = "label int, prob double"
 
 
 def test_scorecard_of_six_rows(spark):
-    scored = small_table(spark, [(1, 0.9), (0, 0.6), (1, 0.5), (0, 0.5), (0, 0.2), (0, 0.1)], SCORED)
+    scored = small_table(
+        spark, [(1, 0.9), (0, 0.6), (1, 0.5), (0, 0.5), (0, 0.2), (0, 0.1)], SCORED
+    )
     assert rows_of(metrics.scorecard(scored)) == [(2, 4, 1, 1, 1, 3, 0.8125, 0.5, 0.5, 0.5, 0.625)]
     assert rows_of(metrics.confusion_counts(scored, threshold=0.2)) == [(2, 2, 0, 2)]
 
@@ -30,7 +32,9 @@ def runs(spark):
     """Runs with smooth, tied and crowded scores, and each one's AUC from all its row pairs."""
     rng = np.random.default_rng(5)
     rows, aucs = [], {}
-    for run, shape in enumerate([lambda s: s, np.round, lambda s: 0.5 + s * 1e-13, lambda s: s > 1]):
+    for run, shape in enumerate(
+        [lambda s: s, np.round, lambda s: 0.5 + s * 1e-13, lambda s: s > 1]
+    ):
         labels = (rng.random(6000) < 0.3).astype(int)
         scores = shape(rng.normal(size=6000) + labels).astype(float)
         aucs[run] = (np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2

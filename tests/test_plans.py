@@ -5,9 +5,17 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from comeback.jobs import activity, balancing, evaluation, feature_tables
+from comeback.jobs import activity, activity_sql, balancing, evaluation, feature_tables
+from comeback.operators import features
+from comeback.operators.cleaning import clean_log
 from comeback.operators.frames import aggregate
 from comeback.operators.joins import attach
+from comeback.operators.measures import summarize
+from comeback.operators.skew import hot_values
+from comeback.schemas import USER
+from comeback.sources.tables import read_table
+from tests.odd_tables import CRAWLER
+from tests.support import assert_same_rows, run_sql
 
 
 def plan_of(df: DataFrame, capsys, mode: str = "simple") -> str:
@@ -30,13 +38,17 @@ def plan_of(df: DataFrame, capsys, mode: str = "simple") -> str:
 )
 def test_features_never_gather_a_key_s_events(spark, small_dir, capsys, job):
     plan = plan_of(job(spark, small_dir), capsys)
-    gathering = "Window|ObjectHashAggregate|SortAggregate|SinglePartition|Python|Cartesian|NestedLoop"
+    gathering = "Window|(ObjectHash|Sort)Aggregate|SinglePartition|Python|Cartesian|NestedLoop"
     assert not re.search(gathering, plan)
 
 
-@pytest.mark.parametrize("job", [evaluation.merchant_auc, evaluation.run_report, balancing.stratified_folds])
+@pytest.mark.parametrize(
+    "job", [evaluation.merchant_auc, evaluation.run_report, balancing.stratified_folds]
+)
 def test_ranking_needs_no_single_partition(spark, small_dir, capsys, job):
-    assert not re.search("SinglePartition|Cartesian|NestedLoop", plan_of(job(spark, small_dir), capsys))
+    assert not re.search(
+        "SinglePartition|Cartesian|NestedLoop", plan_of(job(spark, small_dir), capsys)
+    )
 
 
 def test_filters_and_columns_reach_the_scan(spark, small_dir, capsys, session_settings):
@@ -48,8 +60,12 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir, capsys, session_se
     assert "GreaterThanOrEqual(time_stamp,1013)" in recent
 
 
-def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, capsys, session_settings):
-    rows = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "hash(id) AS load")
+def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(
+    spark, capsys, session_settings
+):
+    rows = spark.range(0, 60_000, 1, 8).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS key", "hash(id) AS load"
+    )
     joined = attach(rows, aggregate(rows, ["key"], {"members": "count(*)"}), ["key"])
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -60,3 +76,15 @@ def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, cap
     with session_settings(as_if_large):
         assert joined.toArrow().num_rows == 60_000
         assert "skew=true" in plan_of(joined, capsys)
+
+
+def test_only_heavy_keys_are_found_hot(spark):
+    rows = spark.range(300_000).selectExpr("IF(id % 3 = 0, -5, id DIV 50) AS user_id")
+    assert hot_values(rows, "user_id") == [-5]
+
+
+def test_the_route_for_hot_users_gives_the_same_features(spark, odd_dir):
+    events = clean_log(read_table(spark, odd_dir, "user_log"))
+    block = features.USER_SEASON | features.user_windows(features.day_span(events).last)
+    spread = summarize(events, USER, block, hot_users=[CRAWLER, -(2**63), 100, 12345])
+    assert_same_rows(spread, run_sql(activity_sql.USER_FEATURES, odd_dir))

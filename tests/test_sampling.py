@@ -33,7 +33,9 @@ def test_positive_weight(sizes, weight):
 
 def test_copies_are_numbered_across_blocks(spark):
     numbered = sampling.number_copies(spark.range(250_001).selectExpr("1 AS same"))
-    extent = numbered.selectExpr("count(*)", "count(DISTINCT copy_no)", "min(copy_no)", "max(copy_no)")
+    extent = numbered.selectExpr(
+        "count(*)", "count(DISTINCT copy_no)", "min(copy_no)", "max(copy_no)"
+    )
     assert rows_of(extent) == [(250_001, 250_001, 0, 250_000)]
 
 
@@ -79,7 +81,8 @@ def all_distances(points: np.ndarray) -> np.ndarray:
 def searched_distances(spark, points: np.ndarray, **options) -> np.ndarray:
     """The distances that the search reports, after checking them against the named neighbours."""
     table = small_table(spark, enumerate(points.tolist()), "id long, inputs array<double>")
-    found = np.array(rows_of(nearest_neighbors(table, ["id"], **options))).reshape(len(points), -1, 4)
+    found = np.array(rows_of(nearest_neighbors(table, ["id"], **options)))
+    found = found.reshape(len(points), -1, 4)
     ids, numbers, neighbors = found[..., :3].astype(int).transpose(2, 0, 1)
     assert (ids == np.arange(len(points))[:, None]).all()
     assert (numbers == np.arange(1, numbers.shape[1] + 1)).all()
@@ -95,7 +98,9 @@ def test_exact_neighbors_over_several_levels_with_a_crowd_in_one_place(spark, mo
     points = lumpy_points(1200)
     points[800:] = points[5]
     expected = np.sort(all_distances(points))[:, :5]
-    np.testing.assert_allclose(searched_distances(spark, points, cell_size=64), expected, rtol=1e-12)
+    np.testing.assert_allclose(
+        searched_distances(spark, points, cell_size=64), expected, rtol=1e-12
+    )
 
 
 def test_approximate_neighbors_are_mostly_true_and_never_far(spark):
@@ -107,7 +112,8 @@ def test_approximate_neighbors_are_mostly_true_and_never_far(spark):
 
 
 def test_few_points_have_few_neighbors(spark):
-    assert searched_distances(spark, np.array([[0.0], [3.0], [3.0]])).tolist() == [[3, 3], [0, 3], [0, 3]]
+    three = np.array([[0.0], [3.0], [3.0]])
+    assert searched_distances(spark, three).tolist() == [[3, 3], [0, 3], [0, 3]]
     alone = small_table(spark, [(1, [0.0])], "id long, inputs array<double>")
     assert nearest_neighbors(alone, ["id"]).isEmpty()
 
@@ -122,7 +128,9 @@ def test_minority_neighbors_of_the_odd_tables_equal_brute_force(spark, odd_dir):
 def test_synthetic_rows_lie_between_near_neighbors(spark):
     points = lumpy_points(700)
     points[:, 11] = np.arange(700) % 4
-    table = small_table(spark, [(i, 7, int(i >= 60), p) for i, p in enumerate(points.tolist())], VECTORS)
+    table = small_table(
+        spark, [(i, 7, int(i >= 60), p) for i, p in enumerate(points.tolist())], VECTORS
+    )
     rows = smote(table, categorical_places=[11]).collect()
     assert Counter(row.label for row in rows) == {0: 640, 1: 640}
     assert sorted(row.user_id for row in rows if not row.synthetic) == list(range(700))

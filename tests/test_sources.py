@@ -37,7 +37,9 @@ def test_a_sized_export_reads_back_as_the_table(spark, small_dir, tmp_path):
 
 
 def test_a_sized_export_copes_with_rows_that_grow(spark, tmp_path):
-    rows = spark.range(4000).selectExpr("id", """repeat(' é,"', CAST(id / 100 AS INT) + 1) AS note""")
+    rows = spark.range(4000).selectExpr(
+        "id", """repeat(' é,"', CAST(id / 100 AS INT) + 1) AS note"""
+    )
     manifest = csv_files.write_sized_csv(rows, str(tmp_path / "out"), 100_000)
     assert_well_sized(manifest, tmp_path / "out", "id,note", 100_000)
     assert_same_rows(csv_files.scan_csv(spark, str(tmp_path / "out"), rows.schema), rows)
@@ -98,14 +100,17 @@ def test_exported_rows_keep_their_own_labels(spark, tmp_path):
     ddl = "user_id long, merchant_id long, label int, `a b` double, only_train int, note string"
     train = small_table(spark, [(1, 1, label, 1e-7, 0, "x") for label in (0, 1, 1)], ddl)
     written = matrices.export_matrices(train, train.drop("label", "only_train"), str(tmp_path))
-    assert written["train_x"].columns == written["test_x"].columns == ["user_id", "merchant_id", "a_b"]
+    assert written["train_x"].columns == written["test_x"].columns
+    assert written["train_x"].columns == ["user_id", "merchant_id", "a_b"]
     vectors, names = matrices.read_training_vectors(spark, str(tmp_path))
     assert (rows_of(vectors), names) == ([(1, 1, label, [1e-7]) for label in (0, 1, 1)], ["a_b"])
 
 
 def test_predictions_keep_repeats_and_fall_back_to_a_half(spark, tmp_path):
     pairs = small_table(spark, [(1, 1), (1, 1), (2, 2), (3, 3)], "user_id long, merchant_id long")
-    scores = pairs.where("user_id < 3").selectExpr("*", "IF(user_id = 1, 0.9D, double('nan')) AS prob")
+    scores = pairs.where("user_id < 3").selectExpr(
+        "*", "IF(user_id = 1, 0.9D, double('nan')) AS prob"
+    )
     written = predictions.write_predictions(pairs, scores, str(tmp_path), "a/b " + "c" * 100)
     assert rows_of(written) == [(1, 1, 0.9), (1, 1, 0.9), (2, 2, 0.5), (3, 3, 0.5)]
     assert predictions.write_predictions(pairs.limit(0), scores, str(tmp_path), "none").isEmpty()

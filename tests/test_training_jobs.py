@@ -29,7 +29,9 @@ def prepared(spark, medium_dir):
 @pytest.fixture(scope="module")
 def class_sizes(prepared) -> tuple[int, int]:
     """The positives and negatives among the training rows."""
-    return tuple(prepared.train_vectors.selectExpr("count_if(label = 1)", "count_if(label <> 1)").first())
+    return tuple(
+        prepared.train_vectors.selectExpr("count_if(label = 1)", "count_if(label <> 1)").first()
+    )
 
 
 @pytest.fixture
@@ -124,7 +126,8 @@ def test_each_imbalance_strategy_is_measured_on_its_own_rows(run, class_sizes, t
     assert sorted(rows.imbalance_strategy) == sorted(expected)
     for row in rows.itertuples():
         scores = pd.read_parquet(tmp_path / row.imbalance_strategy)
-        assert (row.positives, row.negatives, row.positive_weight) == expected[row.imbalance_strategy]
+        treated = row.positives, row.negatives, row.positive_weight
+        assert treated == expected[row.imbalance_strategy]
         assert 0.55 < row.oof_auc == approx(rank_auc(scores.label, scores.prob))
 
 
@@ -132,7 +135,10 @@ def test_resampling_inside_folds_leaves_the_held_out_rows_alone(run, class_sizes
     positives, negatives = class_sizes
     strategies = dict(list(run(training.resample_inside_folds).groupby("imbalance_strategy")))
     under, over = strategies["random_undersample"], strategies["smote"]
-    for rows, size in ((under, positives - under.held_positives), (over, negatives - over.held_negatives)):
+    for rows, size in (
+        (under, positives - under.held_positives),
+        (over, negatives - over.held_negatives),
+    ):
         assert (rows.held_positives.sum(), rows.held_negatives.sum()) == class_sizes
         assert list(rows.fit_positives) == list(rows.fit_negatives) == list(size)
         assert rows.auc.mean() > 0.55
@@ -141,7 +147,13 @@ def test_resampling_inside_folds_leaves_the_held_out_rows_alone(run, class_sizes
 def test_ablation_leaves_out_one_block_at_a_time(run, prepared):
     rows = run(training.feature_block_ablation).set_index("dropped_block")
     fewer = dict(len(prepared.recipe.inputs) - rows.input_count)
-    assert fewer == {"none": 0, "time_windows": 21, "conversion_rates": 2, "buy_intervals": 3, "entropy": 1}
+    assert fewer == {
+        "none": 0,
+        "time_windows": 21,
+        "conversion_rates": 2,
+        "buy_intervals": 3,
+        "entropy": 1,
+    }
     assert list(rows.auc_change) == approx(list(rows.oof_auc - rows.oof_auc["none"]))
     assert (rows.oof_auc > 0.55).all()
 
@@ -158,7 +170,9 @@ def test_a_sweep_does_each_distinct_run_once(spark, odd_dir, tmp_path):
         imbalance_strategy="smote",
     )
     plain = Switches(apply_feature_binning=False, imbalance_strategy="none")
-    archive = [(run_id, *vars(each).values()) for run_id, each in enumerate([flagged, plain, flagged])]
+    archive = [
+        (run_id, *vars(each).values()) for run_id, each in enumerate([flagged, plain, flagged])
+    ]
     inputs, runs = read_inputs(spark, odd_dir), small_table(spark, archive, ddl("past_runs"))
     results = rows_of(experiments.sweep_switches(inputs, runs, str(tmp_path), EFFORT))
     assert [row[:3] for row in results] == [

@@ -15,7 +15,9 @@ from tests.support import rows_of
 
 
 def doubles(spark, **columns):
-    return small_table(spark, zip(*columns.values()), ", ".join(f"{name} double" for name in columns))
+    return small_table(
+        spark, zip(*columns.values()), ", ".join(f"{name} double" for name in columns)
+    )
 
 
 def test_quantiles_equal_numpy_when_values_span_many_slices(spark, session_settings):
@@ -52,14 +54,16 @@ def test_median_fill_takes_the_mean_of_the_middle_two(spark):
 
 def test_infinities_become_the_median_of_the_finite_values(spark):
     table = doubles(spark, x=[1, 3, math.inf, math.inf, -math.inf, None])
-    assert [x for (x,) in rows_of(imputation.replace_non_finite(table, ["x"]))] == [1, 2, 2, 2, 2, 3]
+    replaced = imputation.replace_non_finite(table, ["x"])
+    assert [x for (x,) in rows_of(replaced)] == [1, 2, 2, 2, 2, 3]
 
 
 def test_equal_edges_merge_and_constant_columns_are_skipped(spark):
     table = doubles(spark, x=[0, 0, 0, 0, 1, 1, 2, 3, 5, 9], same=[4] * 10)
     edges = transforms.fit_bin_edges(table, ["x", "same", "absent"])
     assert edges == {"x": [0, 0.6, 1.4, 3.4, 9]}
-    assert [row[2] for row in rows_of(transforms.add_bins(table, edges))] == [0] * 4 + [1, 1, 2, 2, 3, 3]
+    binned = rows_of(transforms.add_bins(table, edges))
+    assert [row[2] for row in binned] == [0, 0, 0, 0, 1, 1, 2, 2, 3, 3]
     assert [row[4] for row in rows_of(transforms.bin_sizes(table, edges))] == [4, 2, 2, 2]
 
 
