@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from comeback.operators.frames import pick
 from comeback.sources.workspace import materialize
 
+MOST_BROADCAST_KEYS = 1_000_000
+
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a table with one row per key, keeping repeats of ``rows``.
@@ -20,10 +22,13 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
 
 
 def restrict(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose keys occur in ``wanted``, stored.
+    """The rows of a large table whose keys occur in ``wanted``.
 
-    Storing the keys first lets Spark check their size and, if they are few, filter during the
-    scan. Storing the result keeps a following aggregation from inheriting a hot key's partition.
+    The keys are counted. Few of them are broadcast, so that the table is filtered as it is scanned.
+    Many need a shuffle, whose result is stored: a following aggregation would otherwise keep Spark
+    from splitting a hot key's partition.
     """
     wanted_keys = materialize(pick(wanted, keys).distinct(), "wanted-keys")
+    if wanted_keys.count() <= MOST_BROADCAST_KEYS:
+        return rows.join(wanted_keys.hint("broadcast"), list(keys), "left_semi")
     return materialize(rows.join(wanted_keys, list(keys), "left_semi"), "wanted-rows")

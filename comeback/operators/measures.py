@@ -20,7 +20,7 @@ from comeback.functions.gaps import gap_statistics
 from comeback.functions.small_set import SmallSet
 from comeback.functions.sql import named, smoothed_ratio
 from comeback.operators.frames import aggregate, pick
-from comeback.operators.skew import hot_values, is_among
+from comeback.operators.skew import aggregate_by_route
 from comeback.schemas import BUY, UNKNOWN_BRAND
 
 
@@ -162,30 +162,6 @@ def distinct_values(
     )
 
 
-def _measure_values(
-    events: DataFrame,
-    keys: Sequence[str],
-    needs: Measure,
-    wanted: DataFrame | None,
-    hot_users: Collection[int] | None,
-) -> DataFrame:
-    """The aggregates over distinct values, for at least the ``wanted`` groups."""
-
-    def measure(part: DataFrame) -> DataFrame:
-        return aggregate(distinct_values(part, keys, needs.dimensions), keys, needs.over_values)
-
-    if "user_id" not in keys:
-        return measure(events)
-    if hot_users is None:
-        hot_users = hot_values(events, "user_id")
-    is_hot = is_among("user_id", hot_users)
-    ordinary = events.where(f"NOT ({is_hot})")
-    if wanted is not None:
-        ordinary = ordinary.join(wanted, list(keys), "left_semi")
-    measured = measure(ordinary.repartition(*keys))
-    return measured.unionByName(measure(events.where(is_hot))) if hot_users else measured
-
-
 def summarize(
     events: DataFrame,
     keys: Sequence[str],
@@ -200,12 +176,19 @@ def summarize(
     dimension also work on a stream.
     """
     needs = combine("", *measures.values())
+
+    def measure_values(part: DataFrame) -> DataFrame:
+        return aggregate(distinct_values(part, keys, needs.dimensions), keys, needs.over_values)
+
     summary = aggregate(events, keys, needs.totals or LOGS.totals)
     wanted = None if only is None else pick(only, keys).distinct()
     if wanted is not None:
         summary = summary.join(wanted, list(keys))
     if needs.dimensions:
-        values = _measure_values(events, keys, needs, wanted, hot_users)
+        if "user_id" in keys:
+            values = aggregate_by_route(events, keys, measure_values, hot_users, wanted)
+        else:
+            values = measure_values(events)
         summary = summary.join(values, list(keys), "left")
     results = {name: measure.sql for name, measure in measures.items()}
     return summary.selectExpr("*", *named(needs.derived)).selectExpr(*keys, *named(results))

@@ -1,6 +1,6 @@
-"""Finding the keys that have too many rows to go through one task."""
+"""Separate routes for ordinary keys and for those with too many rows for one task."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -16,9 +16,8 @@ _MOST_HOT_KEYS = 10_000
 def hot_values(df: DataFrame, column: str) -> list[int]:
     """The ids that have about ``HOT_KEY_ROWS`` rows or more, judged by one row in a thousand.
 
-    Callers send these ids down a route that spreads them out and all others down a cheaper one.
-    Both routes are exact, so a misjudged id costs time and never changes a result. Only the 10,000
-    heaviest are listed; any other holds less than a ten-thousandth of the rows.
+    The answer only chooses between two exact routes, so a misjudged id costs time and never changes
+    a result. The 10,000 heaviest are listed; any other has under a ten-thousandth of the rows.
     """
     probed = aggregate(df.select(column).sample(_PROBE_SHARE, SEED), [column], {"hits": "count(*)"})
     hot = probed.where(f"hits >= {round(HOT_KEY_ROWS * _PROBE_SHARE)} AND {column} IS NOT NULL")
@@ -26,7 +25,24 @@ def hot_values(df: DataFrame, column: str) -> list[int]:
     return sorted(value for value, _ in heaviest.collect())
 
 
-def is_among(column: str, ids: Collection[int]) -> str:
-    """The condition that the column holds one of the ids."""
-    listed = ", ".join(f"{value}L" for value in ids)
-    return f"{column} IN ({listed})" if ids else "false"
+def aggregate_by_route(
+    rows: DataFrame,
+    keys: Sequence[str],
+    aggregation: Callable[[DataFrame], DataFrame],
+    hot_users: Collection[int] | None = None,
+    wanted: DataFrame | None = None,
+) -> DataFrame:
+    """Apply a chain of aggregations whose groups all lie within ``keys``, which hold ``user_id``.
+
+    Ordinary users are shuffled by ``keys`` once, after which the chain needs no shuffle of its own.
+    Hot users skip that, so each aggregation combines their rows first and spreads them by its own,
+    finer groups. Ordinary users' groups outside ``wanted`` are left out.
+    """
+    if hot_users is None:
+        hot_users = hot_values(rows, "user_id")
+    is_hot = f"user_id IN ({', '.join(f'{user}L' for user in hot_users)})" if hot_users else "false"
+    ordinary = rows.where(f"NOT ({is_hot})")
+    if wanted is not None:
+        ordinary = ordinary.join(wanted, list(keys), "left_semi")
+    result = aggregation(ordinary.repartition(*keys))
+    return result.unionByName(aggregation(rows.where(is_hot))) if hot_users else result

@@ -43,4 +43,5 @@ def read_training_vectors(spark: SparkSession, folder: str) -> tuple[DataFrame,
     ddl = ", ".join([_PAIR_DDL, *(f"{quoted(name)} double" for name in names)])
     inputs = columns.to_vectors(scan_csv(spark, f"{folder}/train_x", ddl), names)
     labels = scan_csv(spark, f"{folder}/train_y", f"{_PAIR_DDL}, label int")
-    return attach(labels, inputs.dropDuplicates(list(PAIR)), PAIR), names
+    # Without the rebalance, a following aggregation by pair would keep a hot pair in one task.
+    return attach(labels, inputs.dropDuplicates(list(PAIR)), PAIR).hint("rebalance"), names
