@@ -25,7 +25,7 @@ from comeback.jobs import (
 from comeback.models.settings import FULL_EFFORT, Effort
 from comeback.operators.cleaning import clean_log
 from comeback.operators.frames import union_all
-from comeback.plans.prediction import INPUT_READERS, predict_repeat_buyers
+from comeback.plans.prediction import predict_repeat_buyers
 from comeback.session import build_session
 from comeback.sources import csv_files, delivery
 from comeback.sources.workspace import write_table
@@ -66,9 +66,7 @@ def _run(arguments: argparse.Namespace) -> None:
     spark = build_session()
     switches = Switches(**{each.name: getattr(arguments, each.name) for each in fields(Switches)})
     effort = _effort(arguments, FULL_EFFORT)
-    result = predict_repeat_buyers(
-        spark, arguments.input, arguments.output, switches, effort, arguments.format
-    )
+    result = predict_repeat_buyers(spark, arguments.input, arguments.output, switches, effort)
     if arguments.publish:
         Scorer(spark, arguments.output).publish(result.models, result.prepared.vectors)
     print(json.dumps({"strategy": switches.tag, **result.report["metrics"]}, indent=2))
@@ -156,7 +154,6 @@ def build_parser() -> argparse.ArgumentParser:
     run = command("run", _run, "predict a repeat purchase for every test pair")
     run.add_argument("input", help="folder with user_log, user_info, train_pairs and test_pairs")
     run.add_argument("output", help="new folder for matrices, predictions and the report")
-    run.add_argument("--format", choices=INPUT_READERS, default="parquet")
     run.add_argument("--publish", action="store_true", help="also store the models for 'score'")
     _add_effort(run)
     _add_switches(run)

@@ -1,6 +1,7 @@
 """The switches of a run."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, fields
 
 SEED = 42
 
@@ -47,6 +48,16 @@ class Switches:
         if self.tuning_method not in TUNING_METHODS:
             raise ValueError(f"tuning_method must be one of {TUNING_METHODS}.")
 
+    @classmethod
+    def from_archive(cls, row: Mapping[str, object]) -> "Switches":
+        """Archived switches. An unknown strategy means none, an unknown search the grid."""
+        values = {field.name: row[field.name] for field in fields(cls)}
+        if values["imbalance_strategy"] not in IMBALANCE_STRATEGIES:
+            values["imbalance_strategy"] = "none"
+        if values["tuning_method"] not in TUNING_METHODS:
+            values["tuning_method"] = "GridSearch"
+        return cls(**values)
+
     @property
     def tag(self) -> str:
         """A short name for the run, such as ``ObsP1_Filt1_Imbsca_Var1_KB1_RFE0_Tune0_PostCV1``."""

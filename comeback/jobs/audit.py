@@ -11,7 +11,10 @@ from comeback.sources.workspace import new_folder, write_table
 
 
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per input table, its rows and how many repeat an earlier row or key. Nothing is removed."""
+    """Per input table, its rows and how many repeat an earlier row or key. Nothing is removed.
+
+    The key is the user for profiles and the pair for train and test; the log has none.
+    """
     inputs = read_inputs(spark, data_dir)
     log = profiling.by_table({"user_log": profiling.count_repeats(inputs.user_log)})
     return log.unionByName(profiling.keyed_input_repeats(inputs))
@@ -31,7 +34,10 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def narrow_column_types(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the cleaned inputs in their smallest numeric types, and list old and new types."""
+    """Write the cleaned inputs in their smallest numeric types, and list old and new types.
+
+    Whole values and nulls are kept exactly. Fractional doubles become 32-bit floats.
+    """
     output_dir = output_dir or new_folder(spark, "narrow-tables")
     inputs = read_inputs(spark, data_dir)
     tables = {
@@ -72,7 +78,10 @@ def sized_csv_export(
     output_dir: str | None = None,
     target_bytes: int = csv_files.TARGET_FILE_BYTES,
 ) -> DataFrame:
-    """Write the raw log as headed CSV files of about the target size, and list them."""
+    """Write the raw log as headed CSV files of about the target size, and list them.
+
+    This is for handing the log to systems that limit the size of a file.
+    """
     output_dir = output_dir or new_folder(spark, "log-export")
     log = read_table(spark, data_dir, "user_log")
     return csv_files.write_sized_csv(log, f"{output_dir}/user_log.csv", target_bytes)

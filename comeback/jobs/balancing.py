@@ -44,7 +44,10 @@ def approx_minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The train vectors, with synthetic minority rows added until the classes match."""
+    """The train vectors, with synthetic minority rows added until the classes match.
+
+    A synthetic row has its base row's ids and lies ``step`` of the way to the named neighbour.
+    """
     prepared = prepare(read_inputs(spark, data_dir))
     recipe = prepared.recipe
     places = [place for place, name in enumerate(recipe.inputs) if name in recipe.categorical]

@@ -33,7 +33,10 @@ _ENGAGEMENT = (
 
 
 def feature_table(spark: SparkSession, data_dir: str, switches: Switches = Switches()) -> DataFrame:
-    """Per candidate pair: profile and all 81 features, filled, without late-starting train rows."""
+    """Per candidate pair: profile and all 81 features, filled, without late-starting train rows.
+
+    Repeated pairs stay, and only ``label`` can be null. Every model job starts from this table.
+    """
     return plan.build_feature_table(read_inputs(spark, data_dir), switches)
 
 
@@ -43,7 +46,11 @@ def lean_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feature: how often the joins left it missing, what filled it, and its range."""
+    """Per feature: how often the joins left it missing, what filled it, and its range.
+
+    It counts all pairs, before the observation filter. A window feature is missing when its window
+    holds no event.
+    """
     return plan.CandidateFeatures.build(read_inputs(spark, data_dir)).fill_report()
 
 
@@ -59,7 +66,10 @@ def candidate_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gap_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per candidate pair: the ten gap statistics, undefined ones filled with exact medians."""
+    """Per candidate pair: the ten gap statistics, undefined ones filled with exact medians.
+
+    The medians are taken over these rows. ``filled_count`` says how many fills a row got.
+    """
     gaps = materialize(_pairs_with(spark, data_dir, plan.MEDIAN_FILLED), "candidate-gaps")
     missing = " + ".join(f"CAST({name} IS NULL AS INT)" for name in plan.MEDIAN_FILLED)
     counted = gaps.selectExpr("*", f"{missing} AS filled_count")
@@ -69,7 +79,11 @@ def gap_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def short_observation_filter(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Flag the train pairs of late starters, and write the other train pairs and all test pairs."""
+    """Flag the train pairs of late starters, and write the other train pairs and all test pairs.
+
+    A shopper who first appears over 30 days after the log begins has had less time to build up
+    counts, which would mislead the model.
+    """
     output_dir = output_dir or new_folder(spark, "observed-pairs")
     flagged = materialize(plan.flagged_counts(read_inputs(spark, data_dir)), "flagged-pairs")
     train, test = split_by_origin(observation.drop_short_observation(flagged))

@@ -45,7 +45,11 @@ def ingest_pair_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def csv_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per delivered file, how many lines are usable and why the others are not."""
+    """Per delivered file, how many lines are usable and why the others are not.
+
+    A line counts under the first reason that applies: its file lacks a needed column, it is blank,
+    its width differs from the header's, a number is unreadable, or a required value is missing.
+    """
     return delivery.delivery_report(read_table(spark, data_dir, "csv_lines"))
 
 

@@ -37,20 +37,31 @@ def _weighted_training(spark: SparkSession, data_dir: str) -> TrainingSet:
 
 
 def repeat_buyer_submission(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: Effort = QUICK_EFFORT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    effort: Effort = QUICK_EFFORT,
+    switches: Switches = Switches(),
 ) -> DataFrame:
-    """The whole default run: a written repeat-purchase probability for every test pair."""
+    """The whole run: a written repeat-purchase probability for every test pair.
+
+    It reads Parquet or headed CSV. Beside the predictions it writes the three model matrices and a
+    report with the input audit, the held-out metrics and the most important inputs.
+    """
     output_dir = output_dir or new_folder(spark, "run")
-    return prediction.run(read_inputs(spark, data_dir), output_dir, Switches(), effort).predictions
+    result = prediction.predict_repeat_buyers(spark, data_dir, output_dir, switches, effort)
+    return result.predictions
 
 
 def tuned_submission(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: Effort = QUICK_EFFORT
 ) -> DataFrame:
-    """The whole run with recursive elimination and a random search before the final models."""
-    output_dir = output_dir or new_folder(spark, "tuned-run")
+    """The whole run with recursive elimination and a random search before the final models.
+
+    Its report also names the surviving inputs, and the best setting with its mean AUC.
+    """
     switches = Switches(apply_rfe=True, do_hyperparam_tuning=True)
-    return prediction.run(read_inputs(spark, data_dir), output_dir, switches, effort).predictions
+    return repeat_buyer_submission(spark, data_dir, output_dir, effort, switches)
 
 
 def delivery_submission(
@@ -66,7 +77,10 @@ def delivery_submission(
 def switch_sweep(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: Effort = SWEEP_EFFORT
 ) -> DataFrame:
-    """Repeat every archived experiment on this season's data; one row of metrics per run."""
+    """Repeat every archived experiment on this season's data; one row of metrics per run.
+
+    A run's predictions, matrices and report go to its ``run_folder`` under ``output_dir``.
+    """
     output_dir = output_dir or new_folder(spark, "sweep")
     runs = read_table(spark, data_dir, "past_runs")
     return experiments.sweep_switches(read_inputs(spark, data_dir), runs, output_dir, effort)
@@ -96,7 +110,11 @@ def cross_validation_report(
 def boosted_trees_fit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: Effort = QUICK_EFFORT
 ) -> DataFrame:
-    """Fit one class-weighted model on all train rows, and score all pairs with it as saved."""
+    """Fit one class-weighted model on all train rows, and score all pairs with it as saved.
+
+    ``model/`` holds the trees, their input names and the recipe with its bin edges. The train rows'
+    scores are in-sample; :func:`out_of_fold_scores` gives fair ones.
+    """
     folder = f"{output_dir or new_folder(spark, 'fit')}/model"
     prepared, settings = _prepared(spark, data_dir), effort.scaled()
     Trainer(prepared.training_set().weighted()).fit(settings).save(spark, folder)
@@ -145,7 +163,10 @@ def fold_average_scores(
 def fold_importances(
     spark: SparkSession, data_dir: str, effort: Effort = QUICK_EFFORT
 ) -> DataFrame:
-    """Per input and fold, how often that fold's model splits on the input."""
+    """Per input and fold, how often that fold's model splits on the input.
+
+    ``trees`` and ``leaves`` give the size of the model, which ends at its best tree.
+    """
     return cross_validate(_weighted_training(spark, data_dir), effort.scaled()).importances(spark)
 
 
@@ -187,7 +208,10 @@ def recursive_feature_elimination(
 
 
 def grid_search(spark: SparkSession, data_dir: str, effort: Effort = QUICK_EFFORT) -> DataFrame:
-    """Three-fold AUCs of eight combinations of tree count, learning rate and leaves."""
+    """Three-fold AUCs of eight combinations of tree count, learning rate and leaves.
+
+    ``trees_fitted`` is the tree count after ``effort`` has lowered it.
+    """
     trials = tuning.search(_weighted_training(spark, data_dir), tuning.grid_settings(), effort)
     return tuning.trial_table(spark, trials, tuning.GRID).drop("trial")
 
@@ -201,7 +225,11 @@ def random_search(spark: SparkSession, data_dir: str, effort: Effort = QUICK_EFF
 def imbalance_strategy_comparison(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: Effort = QUICK_EFFORT
 ) -> DataFrame:
-    """Held-out metrics under each of the four treatments of class imbalance."""
+    """Held-out metrics under each of the four treatments of class imbalance.
+
+    Each treatment's held-out scores are written. Resampling comes before the folds, as in a whole
+    run, so class sizes and metrics describe the resampled rows.
+    """
     output_dir = output_dir or new_folder(spark, "strategy-scores")
     training = _prepared(spark, data_dir).training_set()
     return experiments.compare_imbalance_strategies(training, effort.scaled(), output_dir)

@@ -51,7 +51,7 @@ def anova_ranking(train: DataFrame, columns: Sequence[str], k: int = BEST_K) ->
     within = "sum(squares) / (sum(n) - count(*))"
     f_score = f"""
         CASE WHEN count(*) < 2 OR sum(n) = count(*) OR min(low) = max(high) THEN NULL
-             WHEN sum(squares) = 0 THEN {double(float("inf"))}
+             WHEN bool_and(low = high) THEN {double(float("inf"))}
              ELSE CAST(format_string('%.10e', ({between}) / ({within})) AS DOUBLE) END"""
     scores = name_features(aggregate(classes, ["feature_no"], {"f_score": f_score}), columns)
     rank = f"row_number() {over([], 'f_score DESC NULLS LAST, feature')}"

@@ -6,12 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import IntegralType, StructType
 
+from comeback.concurrency import map_concurrently
 from comeback.functions.parsing import trimmed_field, whole_number
 from comeback.functions.sql import named, quoted, text
 from comeback.operators.frames import aggregate
 from comeback.schemas import TABLES
 from comeback.sources import files
-from comeback.sources.tables import INPUT_TABLES, RawInputs, source_columns
+from comeback.sources.tables import INPUT_TABLES, RawInputs, read_table, source_columns
 
 TARGET_FILE_BYTES = 99 * 1024 * 1024
 
@@ -63,8 +64,6 @@ def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     through :mod:`comeback.sources.delivery` instead. A profile's ``line_no`` is a value that sorts
     in file order, not a count.
     """
-    if not files.matching(spark, path):
-        raise FileNotFoundError(f"The input {table} is missing: {path}")
     fields = scan_text_fields(spark, path)
     if "line_no" in TABLES[table]:
         position = "CAST(line_no AS BIGINT)" if "line_no" in fields.columns else _LINE_POSITION
@@ -75,9 +74,20 @@ def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     return fields.selectExpr(*named(typed))
 
 
-def read_csv_inputs(spark: SparkSession, data_dir: str) -> RawInputs:
-    """The four inputs from the files, or folders of parts, ``<data_dir>/<table>.csv``."""
-    return RawInputs(*(read_csv_table(spark, f"{data_dir}/{t}.csv", t) for t in INPUT_TABLES))
+def find_inputs(spark: SparkSession, data_dir: str) -> RawInputs:
+    """Each of the four inputs from ``<table>.parquet`` or, failing that, from ``<table>.csv``.
+
+    Either may be a file or a folder of parts. A missing input is an error.
+    """
+
+    def find(table: str) -> DataFrame:
+        if files.exists(spark, f"{data_dir}/{table}.parquet"):
+            return read_table(spark, data_dir, table)
+        if files.exists(spark, f"{data_dir}/{table}.csv"):
+            return read_csv_table(spark, f"{data_dir}/{table}.csv", table)
+        raise FileNotFoundError(f"{data_dir} has neither {table}.parquet nor {table}.csv.")
+
+    return RawInputs(*map_concurrently(spark, find, INPUT_TABLES))
 
 
 def write_csv(df: DataFrame, path: str, rows_per_file: int = 0) -> DataFrame:

@@ -8,7 +8,9 @@ import pytest
 
 from comeback import cli
 from comeback.sources.tables import INPUT_TABLES
+from comeback.streaming.log_tables import LOG_TABLES
 from comeback.streaming.scoring import scored_pairs
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +28,7 @@ def csv_dir(small_dir, tmp_path_factory) -> Path:
 def test_a_run_from_csv_publishes_models_that_score_a_stream(
     spark, small_dir, csv_dir, tmp_path, capsys
 ):
-    options = "--format csv --tree-share 1/3000 --no-do-post-cv-feature-selection --publish"
+    options = "--tree-share 1/3000 --no-do-post-cv-feature-selection --publish"
     cli.main(["run", str(csv_dir), str(tmp_path / "run"), *options.split()])
     tag = json.loads(capsys.readouterr().out)["strategy"]
     assert tag.endswith("PostCV0")
@@ -60,6 +62,12 @@ def test_received_files_can_be_ingested(spark, csv_dir, tmp_path):
     assert len(pd.read_parquet(tmp_path / "typed")) == len(pd.read_csv(csv_dir / "user_log.csv"))
 
 
+def test_a_stream_stops_once_it_has_caught_up(spark, tmp_path):
+    inbox = write_tables(tmp_path / "inbox", user_log=[(1, 1, 1, 7, None, 501, 0)] * 2)
+    cli.main(["stream", "events", inbox, str(tmp_path / "out")])
+    assert LOG_TABLES["events"](spark, str(tmp_path / "out")).read().count() == 2
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     cli.main(["jobs"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

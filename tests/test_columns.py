@@ -90,3 +90,7 @@ def test_switches_make_a_tag_and_reject_unknown_choices():
     assert "Imbsmo_Var1_KB1_RFE1" in Switches(imbalance_strategy="smote", apply_rfe=True).tag
     with pytest.raises(ValueError, match="imbalance_strategy"):
         Switches(imbalance_strategy="oversample")
+    archived = vars(Switches()) | {"imbalance_strategy": "?", "tuning_method": "?", "run_id": 1}
+    assert Switches.from_archive(archived) == Switches(
+        imbalance_strategy="none", tuning_method="GridSearch"
+    )

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from comeback.jobs import activity, activity_sql
+from comeback.jobs import activity, activity_sql, evaluation, evaluation_sql
 from comeback.operators import estimates, importance, metrics
 from comeback.operators.frames import small_table
 from comeback.operators.screening import kept_features
@@ -55,6 +55,11 @@ def test_estimated_auc_keeps_its_bound(runs):
     assert {row.run: row.auc_estimate for row in found} == approx(aucs | {0: 0.5}, abs=0.002)
 
 
+def test_estimated_auc_of_the_odd_runs(spark, odd_dir):
+    exact = run_sql(f"{evaluation_sql.RUN_AUC} ORDER BY run_id", odd_dir).to_pandas().to_numpy()
+    assert np.array(rows_of(evaluation.approx_roc_auc(spark, odd_dir))) == approx(exact, abs=0.002)
+
+
 def test_estimated_reach_is_close_to_the_exact_counts(spark, medium_dir):
     found = activity.approx_merchant_reach(spark, medium_dir).toPandas()
     exact = run_sql(activity_sql.MERCHANT_FEATURES, medium_dir).to_pandas()

@@ -1,8 +1,10 @@
 """Weights, undersampling, folds, neighbours and synthetic rows."""
 
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pytest
 from pytest import approx
 
@@ -11,6 +13,8 @@ from comeback.operators import sampling
 from comeback.operators.frames import small_table
 from comeback.operators.neighbors import APPROXIMATE_SLACK, nearest_neighbors
 from comeback.operators.smote import smote
+from comeback.plans.preparation import prepare
+from comeback.sources.tables import read_inputs
 from tests.support import rows_of, run_sql
 
 VECTORS = "user_id long, merchant_id long, label int, inputs array<double>"
@@ -118,11 +122,39 @@ def test_few_points_have_few_neighbors(spark):
     assert nearest_neighbors(alone, ["id"]).isEmpty()
 
 
-def test_minority_neighbors_of_the_odd_tables_equal_brute_force(spark, odd_dir):
-    sql = f"SELECT DISTINCT * FROM ({model_inputs_sql.INPUT_VECTORS}) WHERE label = 1 ORDER BY ALL"
-    points = np.array(run_sql(sql, odd_dir)["inputs"].to_pylist())
-    found = [row[-1] for row in rows_of(balancing.minority_neighbors(spark, odd_dir))]
-    assert found == approx(np.sort(all_distances(points))[:, :5].ravel(), rel=1e-9)
+@pytest.fixture(scope="module")
+def odd_vectors(spark, odd_dir) -> Iterator[pd.DataFrame]:
+    """The odd tables' train vectors by SQL. Meanwhile the jobs share one preparation."""
+    prepared = prepare(read_inputs(spark, odd_dir))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("comeback.jobs.balancing.prepare", lambda _: prepared)
+        vectors = run_sql(model_inputs_sql.INPUT_VECTORS, odd_dir).to_pandas()
+        yield vectors[vectors.origin == "train"].sort_values(["user_id", "merchant_id"])
+
+
+@pytest.mark.parametrize("job", [balancing.minority_neighbors, balancing.approx_minority_neighbors])
+def test_neighbors_in_the_odd_tables_equal_brute_force(spark, odd_dir, odd_vectors, job):
+    minority = odd_vectors[odd_vectors.label == 1].drop_duplicates(["user_id", "merchant_id"])
+    expected = np.sort(all_distances(np.stack(minority.inputs)))[:, :5]
+    assert [row[-1] for row in rows_of(job(spark, odd_dir))] == approx(expected.ravel(), rel=1e-9)
+
+
+def test_oversampling_the_odd_tables_keeps_their_rows(spark, odd_dir, odd_vectors):
+    rows = balancing.smote_oversample(spark, odd_dir).collect()
+    positives, negatives = (odd_vectors.label == 1).sum(), (odd_vectors.label != 1).sum()
+    assert Counter((row.label, row.synthetic) for row in rows) == {
+        (0, False): negatives,
+        (1, False): positives,
+        (1, True): negatives - positives,
+    }
+
+
+def test_null_labels_join_class_zero_and_stray_labels_are_a_class(spark, odd_dir):
+    labels = run_sql("SELECT coalesce(label, 0) AS label FROM train_pairs", odd_dir)["label"]
+    sizes = Counter(labels.to_pylist())
+    assert sampling.class_sizes(balancing.stratified_folds(spark, odd_dir)) == sizes
+    drawn = sampling.class_sizes(balancing.random_undersample(spark, odd_dir))
+    assert drawn == dict.fromkeys([0, 1, 2], min(sizes.values()))
 
 
 def test_synthetic_rows_lie_between_near_neighbors(spark):

@@ -62,7 +62,7 @@ def test_csv_inputs_are_read_by_name(spark, tmp_path):
     with pytest.raises(Exception, match="user_id is not a whole number: 1.5"):
         read("test_pairs", "merchant_id,user_id\n2,1.5\n")
     with pytest.raises(FileNotFoundError, match="user_log"):
-        csv_files.read_csv_inputs(spark, str(tmp_path))
+        csv_files.find_inputs(spark, str(tmp_path))
 
 
 def test_the_first_profile_line_wins_across_files_and_splits(spark, tmp_path, session_settings):

@@ -9,15 +9,15 @@ from pytest import approx
 
 from comeback.config import Switches
 from comeback.jobs import incremental, training
+from comeback.jobs.ingestion_sql import DELIVERY_REPORT, INGESTED_PAIRS
 from comeback.models.settings import Effort
-from comeback.operators.frames import small_table
-from comeback.plans import experiments
 from comeback.plans.preparation import prepare
-from comeback.schemas import ddl
 from comeback.sources.tables import read_inputs
-from tests.support import rank_auc, rows_of
+from tests import odd_tables
+from tests.support import assert_same_rows, rank_auc, rows_of, run_sql, write_tables
 
-EFFORT = Effort(Fraction(1, 2000), elimination_trees=1)
+# The learner itself is tested in test_models.py; one tree per model is enough to drive the jobs.
+ONE_TREE = Effort(Fraction(1, 3000), elimination_trees=1)
 PAIR = ["user_id", "merchant_id"]
 
 
@@ -39,7 +39,11 @@ def run(spark, medium_dir, prepared, monkeypatch):
     """Runs a job on the one preparation that all these tests share."""
     for module in ("jobs.training", "jobs.incremental", "plans.prediction"):
         monkeypatch.setattr(f"comeback.{module}.prepare", lambda *_: prepared)
-    return lambda job, **options: job(spark, medium_dir, effort=EFFORT, **options).toPandas()
+
+    def run_job(job, effort: Effort = ONE_TREE, **options) -> pd.DataFrame:
+        return job(spark, medium_dir, effort=effort, **options).toPandas()
+
+    return run_job
 
 
 def assert_scores_the_test_pairs(scores: pd.DataFrame, prepared) -> None:
@@ -86,11 +90,35 @@ def test_the_saved_model_scores_every_pair(run, prepared, tmp_path):
 
 
 def test_the_curve_marks_its_best_tree(run):
-    curve = run(training.early_stopping_curve)
+    curve = run(training.early_stopping_curve, Effort(Fraction(2, 3000)))
     assert list(curve.round_no) == [1, 2] and list(curve.tree_limit) == [2, 2]
     assert list(curve.index[curve.is_best]) == [curve.valid_auc.idxmax()]
 
 
+def test_a_resumed_cross_validation_gives_the_scores_of_an_unbroken_one(run, class_sizes):
+    order = [*PAIR, "label", "fold"]
+    unbroken = run(training.out_of_fold_scores).sort_values(order, ignore_index=True)
+    resumed = run(training.resume_cross_validation).sort_values(order, ignore_index=True)
+    assert len(unbroken) == sum(class_sizes)
+    assert 0.55 < rank_auc(unbroken.label, unbroken.prob) < 0.95
+    assert ((resumed.attempt == 1) == (resumed.fold <= 2)).all()
+    pd.testing.assert_frame_equal(resumed.drop(columns="attempt"), unbroken)
+
+
+def test_test_pairs_get_the_mean_of_five_different_models(run, prepared):
+    scores = run(training.fold_average_scores)
+    by_fold = scores.filter(like="prob_")
+    assert_scores_the_test_pairs(scores, prepared)
+    assert by_fold.sum().nunique() == 5 and list(scores.prob) == approx(list(by_fold.mean(axis=1)))
+
+
+def test_a_fold_s_splits_add_up_to_its_leaves(run, prepared):
+    for _, fold in run(training.fold_importances).groupby("fold"):
+        assert sorted(fold.feature) == prepared.recipe.inputs
+        assert set(fold.leaves - fold.trees) == {fold.importance.sum()}
+        assert fold.importance[fold.feature.str.startswith("um_")].any()
+
+
 def test_retraining_keeps_the_inputs_within_the_share(run, prepared, tmp_path):
     rows = run(training.retrain_on_selected, output_dir=str(tmp_path))
     assert sorted(rows.feature) == prepared.recipe.inputs
@@ -107,9 +135,10 @@ def test_elimination_drops_a_tenth_at_a_time_down_to_fifty(run):
     assert rows[rows.kept].feature.str.startswith("um_").any()
 
 
-def test_the_grid_has_one_best_setting(run):
-    rows = run(training.grid_search)
-    assert len(rows.drop_duplicates(["trees", "learning_rate", "leaves"])) == 8
+@pytest.mark.parametrize("job, trials", [(training.grid_search, 8), (training.random_search, 10)])
+def test_a_search_has_one_best_setting(run, job, trials):
+    rows = run(job)
+    assert len(rows.drop_duplicates(["trees", "learning_rate", "leaves"])) == trials
     assert list(rows.mean_auc) == approx(list(rows[["auc_1", "auc_2", "auc_3"]].mean(axis=1)))
     assert list(rows[rows.is_best].mean_auc) == [rows.mean_auc.max()] and rows.mean_auc.max() > 0.55
 
@@ -173,8 +202,9 @@ def test_a_sweep_does_each_distinct_run_once(spark, odd_dir, tmp_path):
     archive = [
         (run_id, *vars(each).values()) for run_id, each in enumerate([flagged, plain, flagged])
     ]
-    inputs, runs = read_inputs(spark, odd_dir), small_table(spark, archive, ddl("past_runs"))
-    results = rows_of(experiments.sweep_switches(inputs, runs, str(tmp_path), EFFORT))
+    tables = odd_tables.build() | {"past_runs": archive}
+    data_dir = write_tables(tmp_path / "data", **tables)
+    results = rows_of(training.switch_sweep(spark, data_dir, str(tmp_path), ONE_TREE))
     assert [row[:3] for row in results] == [
         (0, flagged.tag, "run-0"),
         (1, plain.tag, "run-1"),
@@ -183,4 +213,13 @@ def test_a_sweep_does_each_distinct_run_once(spark, odd_dir, tmp_path):
     used = json.loads((tmp_path / "run-0" / "report.json").read_text())["inputs"]
     assert "is_short_observation_train_user" in used and "u_logs_last_7d" not in used
     written = spark.read.csv(str(tmp_path / "run-1" / f"submission_{plain.tag}.csv"), header=True)
-    assert written.count() == inputs.test_pairs.count()
+    assert written.count() == len(tables["test_pairs"])
+
+
+def test_a_raw_delivery_is_scored_from_its_usable_lines(spark, small_dir, tmp_path):
+    scores = training.delivery_submission(spark, small_dir, str(tmp_path), ONE_TREE)
+    tested = f"SELECT user_id, merchant_id FROM ({INGESTED_PAIRS}) WHERE origin = 'test'"
+    assert_same_rows(scores.select(*PAIR), run_sql(tested, small_dir))
+    files = run_sql(DELIVERY_REPORT, small_dir).to_pandas()
+    rejected = pd.read_parquet(tmp_path / "rejected_lines")
+    assert len(rejected) == (files.data_lines - files.accepted).sum() > 0

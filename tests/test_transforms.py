@@ -7,11 +7,12 @@ import numpy as np
 from pytest import approx
 
 from comeback.config import Switches
+from comeback.jobs import feature_tables_sql, model_inputs
 from comeback.operators import estimates, imputation, screening, transforms
 from comeback.operators.frames import small_table
 from comeback.operators.quantiles import exact_quantiles
 from comeback.plans.model_inputs import InputRecipe, fit_recipe
-from tests.support import rows_of
+from tests.support import rows_of, run_sql
 
 
 def doubles(spark, **columns):
@@ -46,6 +47,15 @@ def test_estimated_percentiles_are_close_in_rank(spark):
     assert estimates.percentiles(doubles(spark, x=[]), ["x"], (20,)).isEmpty()
 
 
+def test_estimated_bin_edges_of_the_odd_tables_split_their_rows(spark, odd_dir):
+    table = run_sql(feature_tables_sql.FEATURE_TABLE, odd_dir).to_pandas()
+    edges = model_inputs.approx_bin_edges(spark, odd_dir).collect()
+    assert len(edges) == 16
+    for feature, percent, edge, row_count in edges:
+        below, up_to = (table[feature] < edge).sum(), (table[feature] <= edge).sum()
+        assert row_count == len(table) and below - 1 <= percent / 100 * row_count <= up_to + 1
+
+
 def test_median_fill_takes_the_mean_of_the_middle_two(spark):
     table = doubles(spark, x=[1, 2, 3, 10, None, math.nan], blank=[None] * 6)
     filled = rows_of(imputation.fill_median(table, ["x", "blank"]))
@@ -103,6 +113,8 @@ def test_f_scores_cover_constant_and_perfect_columns(spark):
         ("useful", approx(2.613333), 2, True),
         ("with_infinity", approx(2.613333), 3, False),
     ]
+    split_up = spark.range(0, 999, 1, 7).selectExpr("id % 2 AS label", "id % 2 + 0.1D AS perfect")
+    assert screening.anova_ranking(split_up, ["perfect"]).first().f_score == math.inf
     one_class = screening.anova_ranking(table.where("label = 0"), ["useful"])
     assert rows_of(one_class) == [("useful", None, 1, True)]
 
