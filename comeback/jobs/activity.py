@@ -9,7 +9,7 @@ from comeback.operators.measures import summarize
 from comeback.schemas import MERCHANT, PAIR, USER
 from comeback.sources.stored_table import StoredTable
 from comeback.sources.tables import read_table
-from comeback.sources.workspace import new_folder
+from comeback.sources.workspace import output_folder
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def user_feature_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store all 46 features of every shopper. A rerun replaces the table in one step."""
-    output_dir = output_dir or new_folder(spark, "user-store")
+    output_dir = output_folder(spark, output_dir, "user-store")
     events = _events(spark, data_dir)
     store = StoredTable(spark, f"{output_dir}/user_features", USER)
     store.replace(features.user_features(events, features.day_span(events).last))

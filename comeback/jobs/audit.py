@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from comeback.concurrency import map_concurrently
 from comeback.operators import cleaning, narrowing, profiling
-from comeback.operators.frames import small_table
+from comeback.operators.frames import small_table, union_named
 from comeback.sources import csv_files
 from comeback.sources.tables import read_inputs, read_table
-from comeback.sources.workspace import new_folder, write_table
+from comeback.sources.workspace import output_folder, write_table
 
 
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +16,7 @@ def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     The key is the user for profiles and the pair for train and test; the log has none.
     """
     inputs = read_inputs(spark, data_dir)
-    log = profiling.by_table({"user_log": profiling.count_repeats(inputs.user_log)})
+    log = union_named({"user_log": profiling.count_repeats(inputs.user_log)}, "table_name")
     return log.unionByName(profiling.keyed_input_repeats(inputs))
 
 
@@ -28,7 +28,8 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, filled values and range of every column of the raw inputs."""
     tables = read_inputs(spark, data_dir).by_name()
-    return profiling.by_table({name: profiling.profile_columns(df) for name, df in tables.items()})
+    profiles = {name: profiling.profile_columns(df) for name, df in tables.items()}
+    return union_named(profiles, "table_name")
 
 
 def narrow_column_types(
@@ -38,7 +39,7 @@ def narrow_column_types(
 
     Whole values and nulls are kept exactly. Fractional doubles become 32-bit floats.
     """
-    output_dir = output_dir or new_folder(spark, "narrow-tables")
+    output_dir = output_folder(spark, output_dir, "narrow-tables")
     inputs = read_inputs(spark, data_dir)
     tables = {
         "clean_log": cleaning.clean_log(inputs.user_log),
@@ -82,6 +83,6 @@ def sized_csv_export(
 
     This is for handing the log to systems that limit the size of a file.
     """
-    output_dir = output_dir or new_folder(spark, "log-export")
+    output_dir = output_folder(spark, output_dir, "log-export")
     log = read_table(spark, data_dir, "user_log")
     return csv_files.write_sized_csv(log, f"{output_dir}/user_log.csv", target_bytes)

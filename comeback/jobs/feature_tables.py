@@ -10,7 +10,7 @@ from comeback.operators import features, imputation, observation
 from comeback.operators.cleaning import clean_log, split_by_origin
 from comeback.plans import feature_table as plan
 from comeback.sources.tables import read_inputs
-from comeback.sources.workspace import materialize, new_folder, write_table
+from comeback.sources.workspace import materialize, output_folder, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -84,7 +84,7 @@ def short_observation_filter(
     A shopper who first appears over 30 days after the log begins has had less time to build up
     counts, which would mislead the model.
     """
-    output_dir = output_dir or new_folder(spark, "observed-pairs")
+    output_dir = output_folder(spark, output_dir, "observed-pairs")
     flagged = materialize(plan.flagged_counts(read_inputs(spark, data_dir)), "flagged-pairs")
     train, test = split_by_origin(observation.drop_short_observation(flagged))
     before, after, _ = run_concurrently(

@@ -8,14 +8,14 @@ from comeback.concurrency import run_concurrently
 from comeback.operators import cleaning
 from comeback.sources import delivery
 from comeback.sources.tables import read_table
-from comeback.sources.workspace import new_folder, write_table
+from comeback.sources.workspace import output_folder, write_table
 
 logger = logging.getLogger(__name__)
 
 
 def _store(ingested: delivery.Ingested, name: str, output_dir: str | None) -> DataFrame:
     spark = ingested.table.sparkSession
-    output_dir = output_dir or new_folder(spark, "ingested")
+    output_dir = output_folder(spark, output_dir, "ingested")
     table, _ = run_concurrently(
         spark,
         lambda: write_table(ingested.table, f"{output_dir}/{name}"),
@@ -55,7 +55,7 @@ def csv_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the log's in-season rows with their day number and month."""
-    output_dir = output_dir or new_folder(spark, "clean-log")
+    output_dir = output_folder(spark, output_dir, "clean-log")
     events = cleaning.clean_log(read_table(spark, data_dir, "user_log"))
     return write_table(events, f"{output_dir}/clean_log")
 

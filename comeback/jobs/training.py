@@ -25,7 +25,7 @@ from comeback.schemas import PAIR
 from comeback.sources.delivery import ingest_inputs
 from comeback.sources.matrices import read_training_vectors
 from comeback.sources.tables import read_inputs, read_table
-from comeback.sources.workspace import new_folder, write_table
+from comeback.sources.workspace import output_folder, write_table
 
 
 def _prepared(spark: SparkSession, data_dir: str) -> Prepared:
@@ -48,7 +48,7 @@ def repeat_buyer_submission(
     It reads Parquet or headed CSV. Beside the predictions it writes the three model matrices and a
     report with the input audit, the held-out metrics and the most important inputs.
     """
-    output_dir = output_dir or new_folder(spark, "run")
+    output_dir = output_folder(spark, output_dir, "run")
     result = prediction.predict_repeat_buyers(spark, data_dir, output_dir, switches, effort)
     return result.predictions
 
@@ -68,7 +68,7 @@ def delivery_submission(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: Effort = QUICK_EFFORT
 ) -> DataFrame:
     """The whole default run straight from a raw CSV delivery, with its bad lines set aside."""
-    output_dir = output_dir or new_folder(spark, "delivery-run")
+    output_dir = output_folder(spark, output_dir, "delivery-run")
     inputs, rejected = ingest_inputs(read_table(spark, data_dir, "csv_lines"))
     write_table(rejected, f"{output_dir}/rejected_lines")
     return prediction.run(inputs, output_dir, Switches(), effort).predictions
@@ -81,7 +81,7 @@ def switch_sweep(
 
     A run's predictions, matrices and report go to its ``run_folder`` under ``output_dir``.
     """
-    output_dir = output_dir or new_folder(spark, "sweep")
+    output_dir = output_folder(spark, output_dir, "sweep")
     runs = read_table(spark, data_dir, "past_runs")
     return experiments.sweep_switches(read_inputs(spark, data_dir), runs, output_dir, effort)
 
@@ -90,7 +90,7 @@ def cross_validation_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: Effort = QUICK_EFFORT
 ) -> DataFrame:
     """Export the matrices, cross-validate from those files alone, and write scores and metrics."""
-    output_dir = output_dir or new_folder(spark, "cross-validation")
+    output_dir = output_folder(spark, output_dir, "cross-validation")
     matrices = f"{output_dir}/matrices"
     _prepared(spark, data_dir).export(matrices)
 
@@ -115,7 +115,7 @@ def boosted_trees_fit(
     ``model/`` holds the trees, their input names and the recipe with its bin edges. The train rows'
     scores are in-sample; :func:`out_of_fold_scores` gives fair ones.
     """
-    folder = f"{output_dir or new_folder(spark, 'fit')}/model"
+    folder = f"{output_folder(spark, output_dir, 'fit')}/model"
     prepared, settings = _prepared(spark, data_dir), effort.scaled()
     Trainer(prepared.training_set().weighted()).fit(settings).save(spark, folder)
     prepared.recipe.save(spark, folder)
@@ -130,7 +130,7 @@ def early_stopping_curve(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: Effort = QUICK_EFFORT
 ) -> DataFrame:
     """The AUC on fold 1 after each tree. The model up to the best tree is saved."""
-    folder = f"{output_dir or new_folder(spark, 'early-stop')}/model"
+    folder = f"{output_folder(spark, output_dir, 'early-stop')}/model"
     prepared, settings = _prepared(spark, data_dir), effort.scaled()
     fit = fit_until_stalled(Trainer(prepared.training_set().weighted()), 1, settings)
     fit.booster.save(spark, folder)
@@ -177,7 +177,7 @@ def retrain_on_selected(
 
     The written test scores are the second pass's whenever there is one.
     """
-    output_dir = output_dir or new_folder(spark, "refit")
+    output_dir = output_folder(spark, output_dir, "refit")
     prepared, settings = _prepared(spark, data_dir), effort.scaled()
     training = prepared.training_set().weighted()
     first = cross_validate(training, settings)
@@ -230,7 +230,7 @@ def imbalance_strategy_comparison(
     Each treatment's held-out scores are written. Resampling comes before the folds, as in a whole
     run, so class sizes and metrics describe the resampled rows.
     """
-    output_dir = output_dir or new_folder(spark, "strategy-scores")
+    output_dir = output_folder(spark, output_dir, "strategy-scores")
     training = _prepared(spark, data_dir).training_set()
     return experiments.compare_imbalance_strategies(training, effort.scaled(), output_dir)
 
@@ -261,7 +261,7 @@ def resume_cross_validation(
 
     Given the folder of a stopped run, it goes straight to finishing that run.
     """
-    output_dir = output_dir or new_folder(spark, "resumable")
+    output_dir = output_folder(spark, output_dir, "resumable")
     first = ResumableRun(spark, output_dir)
     if not first.is_prepared:
         first.prepare(_weighted_training(spark, data_dir), effort.scaled())

@@ -102,6 +102,7 @@ def _apply(
     model: GBTClassificationModel, rows: DataFrame, probability: str = "", leaves: str = ""
 ) -> DataFrame:
     """Run the model for the named outputs only."""
+    # MLlib warns unless it has a probability column. An unused one is pruned and never computed.
     outputs = {
         model.probabilityCol: probability or "unused_probability",
         model.leafCol: leaves,

@@ -32,6 +32,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def union_named(frames: Mapping[str, DataFrame], column: str) -> DataFrame:
+    """All rows of all frames, each with its frame's name in a leading ``column``."""
+    return union_all(df.selectExpr(f"{text(name)} AS {column}", "*") for name, df in frames.items())
+
+
 def melt(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and column, with the ``keep`` columns and a double ``value``.
 

@@ -80,6 +80,7 @@ def _meet(
     salted = attach(visitors, groups, ["cell"]).selectExpr(
         *visitors.columns, f"pmod(xxhash64({', '.join(ids)}), salts) AS salt"
     )
+    # Both sides may stem from one table, so the hosts' columns get fresh aliases.
     copied = attach(hosts, groups, ["cell"], "inner").selectExpr(
         *(f"{name} AS {name}" for name in hosts.columns), "explode(sequence(0L, salts - 1)) AS salt"
     )

@@ -4,6 +4,7 @@ A written table cuts the lineage, survives the loss of any executor, and tells t
 true size.
 """
 
+import logging
 import tempfile
 import uuid
 
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from comeback.sources import files
 
+logger = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -36,11 +39,20 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex}"
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
+def _new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a folder that does not exist yet, inside the shared folder."""
     return f"{shared_folder(spark)}/comeback/{unique_name(purpose)}"
 
 
+def output_folder(spark: SparkSession, given: str | None, purpose: str) -> str:
+    """Where a job writes: the given folder, or else a new one whose path is logged."""
+    if given:
+        return given
+    folder = _new_folder(spark, purpose)
+    logger.info("Writing to %s", folder)
+    return folder
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return its rows as stored. An existing path is an error."""
     df.write.parquet(path)
@@ -49,7 +61,7 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once, into a table of its own that goes when the application ends."""
-    own_folder = new_folder(df.sparkSession, f"scratch-{purpose}")
+    own_folder = _new_folder(df.sparkSession, f"scratch-{purpose}")
     stored = write_table(df, own_folder)
     file_system, location = files.locate(df.sparkSession, own_folder)
     file_system.deleteOnExit(location)

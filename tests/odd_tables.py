@@ -52,7 +52,7 @@ def _pairs(rng: random.Random, count: int, third_column: list) -> list[tuple]:
     return rows + rows[:8]
 
 
-# Deliberately corrupted CSV text, by feed and file name.
+# Deliberately corrupted CSV text, made up for the tests, by feed and file name.
 _DELIVERY = {
     ("user_log", "log_a.csv"): [
         "user_id,item_id,cat_id,seller_id,brand_id,time_stamp,action_type",

@@ -45,6 +45,7 @@ def test_stamp_ranges_select_exactly_the_later_days(spark, day):
 
 def test_whole_numbers(spark):
     accepted = {"500": 500, "0500": 500, "500.00": 500, "-7": -7, "999999999": 999_999_999}
+    # Malformed numbers, made up for the test.
     refused = ["", "+1", "1.", "1.5", "1e3", "1234567890", "１２", "1\n", "1 ", "- 1", None]
     parsed = evaluate(spark, parsing.whole_number("x", "int"), [*accepted, *refused], "string")
     assert parsed == [*accepted.values(), *[None] * len(refused)]

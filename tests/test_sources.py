@@ -56,6 +56,7 @@ def test_csv_inputs_are_read_by_name(spark, tmp_path):
         path.write_text(content)
         return rows_of(csv_files.read_csv_table(spark, str(path), table))
 
+    # Messy CSV text, made up for the test.
     train = "label,note,merchant_id,user_id\r\n1.7,x,500.0,1\r\nyes,y,0508,2\r\n"
     assert read("train_pairs", train) == [(1, 500, 1), (2, 508, None)]
     assert read("test_pairs", "merchant_id,user_id\n2,1\n") == [(1, 2, None)]
