@@ -1,7 +1,7 @@
 """The switches of a run."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 
 SEED = 42
 
@@ -21,6 +21,15 @@ TAG_PARTS = {
 }
 TAG_STRATEGY_LETTERS = 3
 
+# The switches that act only after the model inputs have been prepared.
+_MODEL_SWITCHES = (
+    "apply_rfe",
+    "do_post_cv_feature_selection",
+    "do_hyperparam_tuning",
+    "imbalance_strategy",
+    "tuning_method",
+)
+
 
 @dataclass(frozen=True)
 class Switches:
@@ -58,6 +67,11 @@ class Switches:
             values["tuning_method"] = "GridSearch"
         return cls(**values)
 
+    @property
+    def preparation(self) -> "Switches":
+        """The switches with all model choices reset. Runs that agree in it have the same inputs."""
+        return replace(self, **{name: getattr(Switches, name) for name in _MODEL_SWITCHES})
+
     @property
     def tag(self) -> str:
         """A short name for the run, such as ``ObsP1_Filt1_Imbsca_Var1_KB1_RFE0_Tune0_PostCV1``."""

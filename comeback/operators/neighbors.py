@@ -1,7 +1,7 @@
 """The k nearest neighbours of every point, without comparing all pairs.
 
 1. Space is cut into boxes, level by level, until no cell holds more than a few thousand points.
-   The boxes are a table like any other, so nothing is collected or broadcast.
+   The boxes are a table like any other and are never collected.
 2. Each point measures a radius, the distance to its k-th neighbour within its own cell.
 3. It then visits the cells whose box comes within that radius, and keeps its k best finds.
 
@@ -18,9 +18,9 @@ from pyspark.sql.types import StructType
 
 from comeback.config import SEED
 from comeback.functions.draws import random_share
-from comeback.functions.sql import double
+from comeback.functions.sql import double, named
 from comeback.operators import neighbor_cells
-from comeback.operators.frames import aggregate, assign, over, pick
+from comeback.operators.frames import aggregate, assign, over
 from comeback.operators.joins import attach
 from comeback.sources.workspace import materialize
 
@@ -31,11 +31,16 @@ NEIGHBORS = 5
 APPROXIMATE_SLACK = 1.0
 CELL_SIZE = 2048
 
+# A crowded cell is cut into about _FAN_OUT children, along boundaries fitted on a sample of it.
 _SAMPLE_PER_CELL = 16_384
 _FAN_OUT = 256
+
 _VISITORS_PER_GROUP = 16_384
 _ROOT = "'root'"
 
+# A 128-bit fingerprint of a point's position, which sorts and joins far faster than the vector.
+_POSITION = {"position_a": "xxhash64(1, inputs)", "position_b": "xxhash64(2, inputs)"}
+
 
 def nearest_neighbors(
     points: DataFrame,
@@ -49,15 +54,15 @@ def nearest_neighbors(
     ``points`` has unique ``ids`` and a finite vector ``inputs``. The result has the ids,
     ``neighbor_no`` from 1, the neighbour's ids prefixed with ``neighbor_``, and ``distance``.
     """
-    points = pick(points, [*ids, "inputs"])
+    points = points.selectExpr(*ids, "inputs", *named(_POSITION))
     # Of many points in one place, only the first k + 1 can be anyone's neighbours. Spark applies
     # this limit before the shuffle; the others are answered by _answer_surplus.
-    twin_no = f"row_number() {over(['inputs'], ', '.join(ids))}"
+    twin_no = f"row_number() {over(list(_POSITION), ', '.join(ids))}"
     numbered = points.selectExpr("*", f"{_ROOT} AS cell", f"{twin_no} AS twin_no")
     searchable = materialize(numbered.where(f"twin_no <= {k + 1}"), "neighbor-points")
     count, most_twins = searchable.selectExpr("count(*)", "coalesce(max(twin_no), 0)").first()
 
-    residents = searchable.drop("twin_no")
+    residents = searchable.drop("twin_no", *_POSITION)
     visitors = residents.selectExpr("*", f"{double(float('inf'))} AS radius")
     if count > cell_size:
         residents, levels = _place_in_cells(residents, ids, k, cell_size)
@@ -159,9 +164,11 @@ def _answer_surplus(
 ) -> DataFrame:
     """Neighbours of the points that were left out of the search: ``k`` twins at distance 0."""
     identity = f"struct({', '.join(ids)})"
-    places = aggregate(searchable, ["inputs"], {"twins": f"sort_array(collect_list({identity}))"})
+    position = list(_POSITION)
+    # The searchable points hold at most k + 1 per position, so these lists are short.
+    places = aggregate(searchable, position, {"twins": f"sort_array(collect_list({identity}))"})
     return (
-        attach(points, places.where(f"size(twins) > {k}"), ["inputs"], "inner")
+        attach(points, places.where(f"size(twins) > {k}"), position, "inner")
         .where(f"NOT array_contains(twins, {identity})")
         .selectExpr(*ids, f"posexplode(slice(twins, 1, {k})) AS (place, twin)")
         .selectExpr(
