@@ -1,5 +1,8 @@
 """Every job whose result SQL can state, compared with that SQL on DuckDB."""
 
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from comeback.jobs import (
@@ -87,11 +90,20 @@ def _name(job) -> str:
     return job.__name__
 
 
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_dir) -> Iterator[dict]:
+    """The selected jobs' future results. Tiny jobs mostly wait, so several run at a time."""
+    tests = [item for item in request.session.items if item.function is test_on_odd_rows]
+    jobs = [item.callspec.params["job"] for item in tests]
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(lambda job: job(spark, odd_dir).toArrow(), job) for job in jobs}
+
+
 @pytest.mark.parametrize("job", SQL_OF_JOB, ids=_name)
-def test_on_odd_rows(spark, odd_dir, job):
+def test_on_odd_rows(odd_results, odd_dir, job):
     expected = run_sql(SQL_OF_JOB[job], odd_dir)
     assert expected.num_rows > 0
-    assert_same_rows(job(spark, odd_dir), expected)
+    assert_same_rows(odd_results[job].result(), expected)
 
 
 @pytest.mark.parametrize(
