@@ -22,6 +22,14 @@ def assign(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     return df.selectExpr(*named({name: quoted(name) for name in df.columns} | dict(expressions)))
 
 
+def unused_name(wish: str, *frames: DataFrame) -> str:
+    """A name for a working column that clashes with no column of the frames."""
+    taken = {name.lower() for df in frames for name in df.columns}
+    while wish.lower() in taken:
+        wish += "_"
+    return wish
+
+
 def aggregate(df: DataFrame, keys: Sequence[str], expressions: Mapping[str, str]) -> DataFrame:
     """One row per value of ``keys`` with the named aggregates."""
     return df.groupBy(*map(quoted, keys)).agg(*map(F.expr, named(expressions)))

@@ -4,10 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from comeback.operators.frames import pick
+from comeback.operators.frames import pick, unused_name
 from comeback.sources.workspace import materialize
 
-MOST_BROADCAST_KEYS = 1_000_000
+SALTS = 256
+
+BROADCAST_BYTES_SETTING = "spark.comeback.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -21,6 +24,32 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(lookup.hint("rebalance"), list(keys), how)
 
 
+def attach_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str
+) -> DataFrame:
+    """Left-join ``rows`` to a table with one row per key, dealing each key over many tasks.
+
+    ``spread_by`` is an expression that differs among the rows of a key. A lookup row is copied only
+    to the salts that its key really has, so ordinary keys cost no copies. ``rows`` is read twice.
+    """
+    salt = unused_name("salt", rows, lookup)
+    salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {SALTS}) AS {salt}")
+    copies = pick(salted, [*keys, salt]).distinct().join(lookup, list(keys))
+    return salted.join(copies, [*keys, salt], "left").drop(salt)
+
+
+def fits_broadcast(table: DataFrame, row_bytes: str = "64") -> bool:
+    """Whether a stored table is within the broadcast limit, given each row's size in memory."""
+    conf = table.sparkSession.conf
+    limit = int(conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
+
+
+def broadcast_if_small(table: DataFrame, row_bytes: str = "64") -> DataFrame:
+    """A stored table as the side of a join: broadcast if its size allows that, else shuffled."""
+    return table.hint("broadcast") if fits_broadcast(table, row_bytes) else table
+
+
 def restrict(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large table whose keys occur in ``wanted``.
 
@@ -29,6 +58,6 @@ def restrict(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     from splitting a hot key's partition.
     """
     wanted_keys = materialize(pick(wanted, keys).distinct(), "wanted-keys")
-    if wanted_keys.count() <= MOST_BROADCAST_KEYS:
+    if fits_broadcast(wanted_keys):
         return rows.join(wanted_keys.hint("broadcast"), list(keys), "left_semi")
     return materialize(rows.join(wanted_keys, list(keys), "left_semi"), "wanted-rows")

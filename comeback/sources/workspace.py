@@ -7,6 +7,9 @@ true size.
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,13 +62,53 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """The intermediate tables of one step. It only ever removes folders that it wrote itself."""
+
+    def __init__(self, outer: "Scratch | None") -> None:
+        self._outer = outer
+        self._own_folders: list[tuple[SparkSession, str]] = []
+
+    def store(self, df: DataFrame, purpose: str) -> DataFrame:
+        """Write ``df`` to a new folder that belongs to this step."""
+        own_folder = _new_folder(df.sparkSession, f"scratch-{purpose}")
+        stored = write_table(df, own_folder)
+        file_system, location = files.locate(df.sparkSession, own_folder)
+        file_system.deleteOnExit(location)
+        self._own_folders.append((df.sparkSession, own_folder))
+        return stored
+
+    def result(self, df: DataFrame, purpose: str) -> DataFrame:
+        """Write what the step hands on. That table belongs to the enclosing step."""
+        return self._outer.store(df, purpose)
+
+    def release(self) -> None:
+        """Remove the step's tables."""
+        while self._own_folders:
+            file_system, location = files.locate(*self._own_folders.pop())
+            file_system.cancelDeleteOnExit(location)
+            file_system.delete(location, True)
+
+
+# The outermost scratch is never released; its tables go when the application ends.
+_current_scratch = ContextVar("scratch", default=Scratch(outer=None))
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Scratch]:
+    """Remove the tables that are materialized inside the block as soon as it ends."""
+    scratch = Scratch(outer=_current_scratch.get())
+    token = _current_scratch.set(scratch)
+    try:
+        yield scratch
+    finally:
+        _current_scratch.reset(token)
+        scratch.release()
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``df`` once, into a table of its own that goes when the application ends."""
-    own_folder = _new_folder(df.sparkSession, f"scratch-{purpose}")
-    stored = write_table(df, own_folder)
-    file_system, location = files.locate(df.sparkSession, own_folder)
-    file_system.deleteOnExit(location)
-    return stored
+    """Compute ``df`` once, into a table that goes with its scratch scope or the application."""
+    return _current_scratch.get().store(df, purpose)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

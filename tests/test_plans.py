@@ -9,7 +9,7 @@ from comeback.jobs import activity, activity_sql, balancing, evaluation, feature
 from comeback.operators import features
 from comeback.operators.cleaning import clean_log
 from comeback.operators.frames import aggregate
-from comeback.operators.joins import attach, restrict
+from comeback.operators.joins import BROADCAST_BYTES_SETTING, attach, restrict
 from comeback.operators.measures import summarize
 from comeback.operators.skew import hot_values
 from comeback.schemas import USER
@@ -90,10 +90,10 @@ def test_the_route_for_hot_users_gives_the_same_features(spark, odd_dir):
     assert_same_rows(spread, run_sql(activity_sql.USER_FEATURES, odd_dir))
 
 
-@pytest.mark.parametrize("most_broadcast_keys", [2, 3])
-def test_keys_are_broadcast_only_up_to_the_limit(spark, capsys, monkeypatch, most_broadcast_keys):
-    monkeypatch.setattr("comeback.operators.joins.MOST_BROADCAST_KEYS", most_broadcast_keys)
+@pytest.mark.parametrize("most_keys", [2, 3])
+def test_keys_are_broadcast_only_up_to_a_limit(spark, capsys, session_settings, most_keys):
     rows = spark.range(100).selectExpr("id % 10 AS key")
-    kept = restrict(rows, rows.where("key < 3"), ["key"])
+    with session_settings({BROADCAST_BYTES_SETTING: str(64 * most_keys)}):
+        kept = restrict(rows, rows.where("key < 3"), ["key"])
     assert kept.count() == 30
-    assert ("Broadcast" in plan_of(kept, capsys)) == (most_broadcast_keys == 3)
+    assert ("Broadcast" in plan_of(kept, capsys)) == (most_keys == 3)
