@@ -16,6 +16,7 @@ from comeback.operators import measures as m
 from comeback.operators.frames import assign
 from comeback.operators.joins import attach
 from comeback.operators.measures import Dimension, Measure, summarize
+from comeback.operators.skew import HotUsers, probe_users
 from comeback.schemas import ACTIONS, BUY, CART, CLICK, FAVOURITE, PAIR, USER
 
 Block = dict[str, Measure]
@@ -124,8 +125,8 @@ def _window(days: int, end: int | str) -> Block:
     inside = f"abs_day > {end} - {days}"
     seen_inside = f"last_seen > {end} - {days}"
     return {
-        "logs": m.total(f"logs_{days}", f"count(IF({inside}, item_id, NULL))"),
-        "buys": m.total(f"buys_{days}", f"sum(IF({inside} AND action_type = {BUY}, 1, 0))"),
+        "logs": m.count(f"logs_{days}", f"{inside} AND item_id IS NOT NULL"),
+        "buys": m.count(f"buys_{days}", f"{inside} AND action_type = {BUY}"),
         "cats": m.distinct(Dimension.CATEGORY, str(days), seen_inside),
         "items": m.distinct(Dimension.ITEM, str(days), seen_inside),
         "active_days": m.small_distinct(
@@ -173,6 +174,12 @@ def day_span(events: DataFrame) -> DaySpan:
     return DaySpan(*events.selectExpr(*ends).first())
 
 
+def probe_log(events: DataFrame) -> tuple[DaySpan, HotUsers]:
+    """The days that the events cover and their hot shoppers, from one pass over two columns."""
+    probe = probe_users(events, {"ends": "array(min(abs_day), max(abs_day))"})
+    return day_span(probe.selectExpr("explode(ends) AS abs_day")), HotUsers.from_probe(probe)
+
+
 def buys(events: DataFrame) -> DataFrame:
     """The purchases among the events."""
     return events.where(f"action_type = {BUY}")

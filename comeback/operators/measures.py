@@ -6,10 +6,13 @@ No step gathers a large group's events in one task, so a crawler or a giant merc
 * Items, categories, brands, merchants and users have no small range. They are first reduced to
   one row per group *and value*, which spreads a large group over the cluster, and then counted.
 * Ordinary shoppers do not need spreading. Their events go through the same two aggregations after
-  a single shuffle by group, which moves less than half as much data.
+  a single shuffle by shopper, which moves less than half as much data.
+* When both kinds are wanted, what the counts need of an event travels as one more value, so that
+  the events are read only once.
 """
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+import re
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import IntEnum
 
@@ -20,7 +23,7 @@ from comeback.functions.gaps import gap_statistics
 from comeback.functions.small_set import SmallSet
 from comeback.functions.sql import named, smoothed_ratio
 from comeback.operators.frames import aggregate, pick
-from comeback.operators.skew import aggregate_by_route
+from comeback.operators.skew import HotUsers, aggregate_by_route
 from comeback.schemas import BUY, UNKNOWN_BRAND
 
 
@@ -34,12 +37,17 @@ class Dimension(IntEnum):
     VISITOR = 4
     BUYER = 5
     DAY = 6
+    OCCASION = 7
 
     @property
     def sql(self) -> str:
         """An event's value in this dimension, null if it is unknown or does not apply."""
         return f"CAST({_DIMENSION_VALUES[self]} AS BIGINT)"
 
+    def reads(self, column: str) -> bool:
+        """Whether the value depends on this column of the events."""
+        return column in re.findall(r"\w+", _DIMENSION_VALUES[self])
+
 
 _DIMENSION_VALUES = {
     Dimension.ITEM: "item_id",
@@ -49,6 +57,19 @@ _DIMENSION_VALUES = {
     Dimension.VISITOR: "user_id",
     Dimension.BUYER: f"IF(action_type = {BUY}, user_id, NULL)",
     Dimension.DAY: "abs_day",
+    Dimension.OCCASION: "(coalesce(action_type, -1L) << 32) | (abs_day << 16) | (time_stamp << 1)"
+    " | IF(item_id IS NULL, 0, 1)",
+}
+
+# The event columns that totals may use, from the bits of an occasion. Of the item, only its
+# presence is kept.
+_UNPACKED_OCCASION = {
+    "action_type": "occasion >> 32",
+    "abs_day": "CAST((occasion >> 16) & 65535 AS INT)",
+    "time_stamp": "CAST((occasion & 65535) >> 1 AS INT)",
+    "month": season.month_of("((occasion & 65535) >> 1)"),
+    "item_id": "nullif(occasion & 1, 0)",
+    "weight": "IF(occasion IS NULL, 0L, occurrences)",
 }
 
 
@@ -56,9 +77,9 @@ _DIMENSION_VALUES = {
 class Measure:
     """One number per group: ``sql`` over the intermediate columns that the other fields name.
 
-    ``totals`` aggregate the group's events. ``over_values`` aggregate its rows of
-    :func:`distinct_values` for ``dimensions``. ``derived`` are computed once from the totals.
-    Measures that name the same intermediate column share it.
+    ``totals`` aggregate the group's events, each of which stands for ``weight`` equal ones.
+    ``over_values`` aggregate its rows of :func:`distinct_values` for ``dimensions``. ``derived``
+    are computed once from the totals. Measures that name the same intermediate column share it.
     """
 
     sql: str
@@ -84,9 +105,14 @@ def total(name: str, how: str) -> Measure:
     return Measure(name, totals={name: how})
 
 
+def count(name: str, where: str) -> Measure:
+    """The number of events that satisfy ``where``."""
+    return total(name, f"sum(IF({where}, weight, 0L))")
+
+
 def action_count(action: int) -> Measure:
     """Events of one action type, with or without an item."""
-    return total(f"actions_{action}", f"sum(IF(action_type = {action}, 1, 0))")
+    return count(f"actions_{action}", f"action_type = {action}")
 
 
 def ratio(numerator: Measure, denominator: Measure) -> Measure:
@@ -111,12 +137,12 @@ def distinct(dimension: Dimension, suffix: str = "all", where: str = "true") ->
 
 def entropy(dimension: Dimension) -> Measure:
     """Shannon entropy, in nats, of the events over the known values; null below two values."""
-    count = distinct(dimension)
+    values = distinct(dimension)
     name = f"entropy_{dimension.name.lower()}"
     events = f"IF(dimension = {dimension:d}, occurrences, NULL)"
     nats = f"ln(sum({events})) - sum({events} * ln({events})) / sum({events})"
     spread = Measure(name, over_values={name: nats})
-    return combine(f"IF({count.sql} > 1, {name}, NULL)", count, spread)
+    return combine(f"IF({values.sql} > 1, {name}, NULL)", values, spread)
 
 
 def _days(name: str) -> SmallSet:
@@ -126,7 +152,7 @@ def _days(name: str) -> SmallSet:
 def gaps(name: str, where: str = "true") -> dict[str, Measure]:
     """The statistics of the days between consecutive events that satisfy ``where``."""
     days = _days(name)
-    totals = {f"{name}_count": f"sum(IF({where}, 1, 0))", **days.collect("abs_day", where)}
+    totals = {**count(f"{name}_count", where).totals, **days.collect("abs_day", where)}
     derived = {f"{name}_steps": days.steps()}
     return {
         statistic: Measure(sql, totals=totals, derived=derived)
@@ -134,7 +160,7 @@ def gaps(name: str, where: str = "true") -> dict[str, Measure]:
     }
 
 
-LOGS = total("logs", "count(item_id)")
+LOGS = count("logs", "item_id IS NOT NULL")
 FIRST_DAY = total("first_day", "min(abs_day)")
 LAST_DAY = total("final_day", "max(abs_day)")
 ACTIVE_DAYS = small_distinct(_days("event"), "abs_day")
@@ -152,14 +178,38 @@ def event_values(events: DataFrame, dimensions: Iterable[Dimension]) -> DataFram
 
 
 def distinct_values(
-    events: DataFrame, keys: Sequence[str], dimensions: Iterable[Dimension]
+    events: DataFrame,
+    keys: Sequence[str],
+    dimensions: Collection[Dimension],
+    then: Callable[[DataFrame], DataFrame] = lambda values: values,
+    only: DataFrame | None = None,
+    hot_users: HotUsers | None = None,
 ) -> DataFrame:
-    """One row per group, dimension and value, with its ``occurrences`` and ``last_seen`` day."""
-    return aggregate(
-        event_values(events, dimensions),
-        [*keys, "dimension", "value"],
-        {"occurrences": "count(*)", "last_seen": "max(abs_day)"},
-    )
+    """One row per group, dimension and value, with its ``occurrences`` and ``last_seen`` day.
+
+    ``then`` may aggregate these rows by ``keys``, which for ordinary shoppers costs no shuffle.
+    """
+    needed = [
+        name
+        for name in events.columns
+        if name in (*keys, "abs_day") or any(dimension.reads(name) for dimension in dimensions)
+    ]
+
+    def tally(weighted: DataFrame) -> DataFrame:
+        seen = {"occurrences": "sum(weight)", "last_seen": "max(abs_day)"}
+        group = [*keys, "dimension", "value"]
+        return then(aggregate(event_values(weighted, dimensions), group, seen))
+
+    def narrow(by_user: DataFrame) -> DataFrame:
+        if only is None:
+            return by_user
+        wanted = only.selectExpr("user_id", "merchant_id AS wanted").distinct()
+        # Written as an equality, the merchant would become a join key and force another shuffle.
+        return by_user.join(wanted, "user_id").where("(merchant_id ^ wanted) = 0")
+
+    if "user_id" not in keys:
+        return tally(events.selectExpr("*", "1L AS weight"))
+    return aggregate_by_route(pick(events, needed), tally, hot_users, narrow)
 
 
 def summarize(
@@ -167,28 +217,26 @@ def summarize(
     keys: Sequence[str],
     measures: Mapping[str, Measure],
     only: DataFrame | None = None,
-    hot_users: Collection[int] | None = None,
+    hot_users: HotUsers | None = None,
 ) -> DataFrame:
     """One row per group with an event, and one column per measure.
 
-    ``only`` restricts the result to the groups that occur in it. A caller that already knows the
-    ``hot_users`` saves the search for them; they never change the result. Measures that need no
-    dimension also work on a stream.
+    If the groups are pairs, those that do not occur in ``only`` may be left out. A caller that
+    already knows the ``hot_users`` saves the search for them; they never change the result.
+    Measures that need no dimension also work on a stream.
     """
     needs = combine("", *measures.values())
+    dimensions = needs.dimensions | {Dimension.OCCASION}
 
-    def measure_values(part: DataFrame) -> DataFrame:
-        return aggregate(distinct_values(part, keys, needs.dimensions), keys, needs.over_values)
+    def measure(values: DataFrame) -> DataFrame:
+        occasion = f"IF(dimension = {Dimension.OCCASION:d}, value, NULL) AS occasion"
+        unpacked = values.selectExpr("*", occasion).selectExpr("*", *named(_UNPACKED_OCCASION))
+        return aggregate(unpacked, keys, {**needs.totals, **needs.over_values})
 
-    summary = aggregate(events, keys, needs.totals or LOGS.totals)
-    wanted = None if only is None else pick(only, keys).distinct()
-    if wanted is not None:
-        summary = summary.join(wanted, list(keys))
     if needs.dimensions:
-        if "user_id" in keys:
-            values = aggregate_by_route(events, keys, measure_values, hot_users, wanted)
-        else:
-            values = measure_values(events)
-        summary = summary.join(values, list(keys), "left")
-    results = {name: measure.sql for name, measure in measures.items()}
+        summary = distinct_values(events, keys, dimensions, measure, only, hot_users)
+    else:
+        weighted = events.selectExpr("*", "1L AS weight")
+        summary = aggregate(weighted, keys, needs.totals or LOGS.totals)
+    results = {name: each.sql for name, each in measures.items()}
     return summary.selectExpr("*", *named(needs.derived)).selectExpr(*keys, *named(results))

@@ -1,48 +1,64 @@
-"""Separate routes for ordinary keys and for those with too many rows for one task."""
+"""Separate routes for ordinary shoppers and for those with too many rows for one task."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from comeback.config import SEED
-from comeback.operators.frames import aggregate
+from comeback.operators.frames import aggregate, assign
+from comeback.operators.joins import broadcast_if_small
+from comeback.schemas import USER
+from comeback.sources.workspace import materialize
 
 HOT_KEY_ROWS = 10_000
 
 _PROBE_SHARE = 0.001
-_MOST_HOT_KEYS = 10_000
 
 
-def hot_values(df: DataFrame, column: str) -> list[int]:
-    """The ids that have about ``HOT_KEY_ROWS`` rows or more, judged by one row in a thousand.
+def probe_users(rows: DataFrame, totals: Mapping[str, str] | None = None) -> DataFrame:
+    """Each shopper's ``hits`` among one row in a thousand, stored.
 
-    The answer only chooses between two exact routes, so a misjudged id costs time and never changes
-    a result. The 10,000 heaviest are listed; any other has under a ten-thousandth of the rows.
+    All other rows form one more group, so further ``totals`` cover the whole table in this pass.
     """
-    probed = aggregate(df.select(column).sample(_PROBE_SHARE, SEED), [column], {"hits": "count(*)"})
-    hot = probed.where(f"hits >= {round(HOT_KEY_ROWS * _PROBE_SHARE)} AND {column} IS NOT NULL")
-    heaviest = hot.orderBy("hits", ascending=False).limit(_MOST_HOT_KEYS)
-    return sorted(value for value, _ in heaviest.collect())
+    drawn = assign(rows, {"user_id": f"IF(rand({SEED}) < {_PROBE_SHARE}, user_id, NULL)"})
+    probe = aggregate(drawn, USER, {"hits": "count(user_id)", **(totals or {})})
+    return materialize(probe, "user-probe")
+
+
+@dataclass(frozen=True)
+class HotUsers:
+    """A table of all shoppers with about ``HOT_KEY_ROWS`` rows or more, if there is any.
+
+    It only chooses between two exact routes, so a misjudged id never changes a result.
+    """
+
+    ids: DataFrame | None
+
+    @classmethod
+    def from_probe(cls, probe: DataFrame) -> "HotUsers":
+        """The shoppers that :func:`probe_users` hit often."""
+        hot = probe.where(f"hits >= {round(HOT_KEY_ROWS * _PROBE_SHARE)}").select(*USER)
+        return cls(None if hot.isEmpty() else broadcast_if_small(hot))
 
 
 def aggregate_by_route(
     rows: DataFrame,
-    keys: Sequence[str],
     aggregation: Callable[[DataFrame], DataFrame],
-    hot_users: Collection[int] | None = None,
-    wanted: DataFrame | None = None,
+    hot_users: HotUsers | None = None,
+    narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Apply a chain of aggregations whose groups all lie within ``keys``, which hold ``user_id``.
+    """Apply a chain of aggregations whose groups all lie within one shopper.
 
-    Ordinary users are shuffled by ``keys`` once, after which the chain needs no shuffle of its own.
-    Hot users skip that, so each aggregation combines their rows first and spreads them by its own,
-    finer groups. Ordinary users' groups outside ``wanted`` are left out.
+    The chain gets rows with a ``weight``, the number of equal rows that each stands for. Ordinary
+    shoppers are shuffled once, after which neither ``narrow``, which may drop unwanted groups, nor
+    the chain needs another shuffle. Hot shoppers' rows are combined first and then spread by each
+    aggregation's own, finer groups. Calls on the same rows share their scans and first shuffles.
     """
-    if hot_users is None:
-        hot_users = hot_values(rows, "user_id")
-    is_hot = f"user_id IN ({', '.join(f'{user}L' for user in hot_users)})" if hot_users else "false"
-    ordinary = rows.where(f"NOT ({is_hot})")
-    if wanted is not None:
-        ordinary = ordinary.join(wanted, list(keys), "left_semi")
-    result = aggregation(ordinary.repartition(*keys))
-    return result.unionByName(aggregation(rows.where(is_hot))) if hot_users else result
+    hot = (hot_users or HotUsers.from_probe(probe_users(rows))).ids
+    ordinary = rows if hot is None else rows.join(hot, list(USER), "left_anti")
+    result = aggregation(narrow(ordinary.repartition(*USER)).selectExpr("*", "1L AS weight"))
+    if hot is None:
+        return result
+    heavy = aggregate(rows.join(hot, list(USER), "left_semi"), rows.columns, {"weight": "count(*)"})
+    return result.unionByName(aggregation(heavy))

@@ -9,11 +9,12 @@ from comeback.config import Switches
 from comeback.functions.sql import double, text
 from comeback.operators import cleaning, features, imputation, observation
 from comeback.operators.cleaning import CANDIDATE_COLUMNS, UNKNOWN_PROFILE
+from comeback.operators.copies import once_per_distinct_row
 from comeback.operators.features import Block, DaySpan
 from comeback.operators.frames import per_feature, pick
 from comeback.operators.joins import attach
 from comeback.operators.measures import summarize
-from comeback.operators.skew import hot_values
+from comeback.operators.skew import HotUsers, probe_users
 from comeback.schemas import MERCHANT, PAIR, USER
 from comeback.sources.tables import RawInputs
 from comeback.sources.workspace import materialize
@@ -68,11 +69,13 @@ def join_features(
     names: Sequence[str],
     window_end: int | None = None,
     profiles: DataFrame | None = None,
+    hot_users: HotUsers | None = None,
 ) -> DataFrame:
     """Add the named features to ``pairs``, null where there is nothing to measure.
 
     Only what the names need is computed, and each level is joined once. Window features need
     ``window_end``. Cleaned ``profiles`` travel with the user level and add age band and gender.
+    The user and pair levels share one shuffle of the log, and a repeated pair is joined only once.
     """
     needed = set(names)
     if features.ACTIVE_DAY_SHARE in needed:
@@ -83,22 +86,27 @@ def join_features(
         pair_block = pair_block | features.pair_windows(window_end, null_if_empty=True)
     user_block, pair_block = _among(user_block, needed), _among(pair_block, needed)
     counts_values = any(measure.dimensions for measure in (user_block | pair_block).values())
-    hot_users = hot_values(events, "user_id") if counts_values else ()
-
-    joined, profile_columns = pairs, []
-    if pair_block:
-        joined = attach(joined, summarize(events, PAIR, pair_block, pairs, hot_users), PAIR)
-    if user_block or profiles is not None:
-        users = summarize(events, USER, user_block, hot_users=hot_users)
-        if profiles is not None:
-            profile_columns = list(UNKNOWN_PROFILE)
-            users = users.join(pick(profiles, [*USER, *profile_columns]), list(USER), "full")
-        joined = attach(joined, users, USER)
-    if block := _among(features.MERCHANT_FEATURES, needed):
-        joined = attach(joined, summarize(events, MERCHANT, block), MERCHANT)
+    if counts_values and hot_users is None:
+        hot_users = HotUsers.from_probe(probe_users(events))
+    # The joins would infer one of these filters for each level, whose scans would then differ.
+    events = events.where("user_id IS NOT NULL AND merchant_id IS NOT NULL")
+
+    def add_levels(joined: DataFrame) -> DataFrame:
+        if pair_block:
+            joined = attach(joined, summarize(events, PAIR, pair_block, pairs, hot_users), PAIR)
+        if user_block or profiles is not None:
+            users = summarize(events, USER, user_block, hot_users=hot_users)
+            if profiles is not None:
+                users = users.join(pick(profiles, [*USER, *UNKNOWN_PROFILE]), list(USER), "full")
+            joined = attach(joined, users, USER)
+        if block := _among(features.MERCHANT_FEATURES, needed):
+            joined = attach(joined, summarize(events, MERCHANT, block), MERCHANT)
+        return joined
+
+    joined = once_per_distinct_row(pairs, add_levels)
     if features.ACTIVE_DAY_SHARE in needed:
         joined = features.with_active_day_share(joined)
-    return pick(joined, [*pairs.columns, *profile_columns, *names])
+    return pick(joined, [*pairs.columns, *(() if profiles is None else UNKNOWN_PROFILE), *names])
 
 
 def candidate_pairs(inputs: RawInputs) -> DataFrame:
@@ -134,9 +142,9 @@ class CandidateFeatures:
         """Compute the named features. The observation rule's first day is always among them."""
         names = tuple(dict.fromkeys([*names, "user_first_abs_day"]))
         events = cleaning.clean_log(inputs.user_log)
-        span = features.day_span(events)
+        span, hot = features.probe_log(events)
         profiles = cleaning.clean_profiles(inputs.user_info)
-        joined = join_features(candidate_pairs(inputs), events, names, span.last, profiles)
+        joined = join_features(candidate_pairs(inputs), events, names, span.last, profiles, hot)
         rows = materialize(joined.fillna(UNKNOWN_PROFILE), "candidate-features")
         medians = imputation.median_fills(rows, [name for name in names if name in MEDIAN_FILLED])
         return cls(rows, names, span, medians)

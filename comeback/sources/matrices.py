@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from comeback.concurrency import map_concurrently
 from comeback.functions.sql import quoted
 from comeback.operators import columns
+from comeback.operators.copies import once_per_distinct_row
 from comeback.operators.frames import pick
 from comeback.operators.joins import attach
 from comeback.schemas import PAIR
@@ -43,5 +44,5 @@ def read_training_vectors(spark: SparkSession, folder: str) -> tuple[DataFrame,
     ddl = ", ".join([_PAIR_DDL, *(f"{quoted(name)} double" for name in names)])
     inputs = columns.to_vectors(scan_csv(spark, f"{folder}/train_x", ddl), names)
     labels = scan_csv(spark, f"{folder}/train_y", f"{_PAIR_DDL}, label int")
-    # Without the rebalance, a following aggregation by pair would keep a hot pair in one task.
-    return attach(labels, inputs.dropDuplicates(list(PAIR)), PAIR).hint("rebalance"), names
+    per_pair = inputs.dropDuplicates(list(PAIR))
+    return once_per_distinct_row(labels, lambda rows: attach(rows, per_pair, PAIR)), names

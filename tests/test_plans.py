@@ -6,16 +6,17 @@ import pytest
 from pyspark.sql import DataFrame
 
 from comeback.jobs import activity, activity_sql, balancing, evaluation, feature_tables
-from comeback.operators import features
+from comeback.operators import features, sampling
 from comeback.operators.cleaning import clean_log
-from comeback.operators.frames import aggregate
+from comeback.operators.frames import aggregate, small_table
 from comeback.operators.joins import BROADCAST_BYTES_SETTING, attach, restrict
 from comeback.operators.measures import summarize
-from comeback.operators.skew import hot_values
-from comeback.schemas import USER
-from comeback.sources.tables import read_table
+from comeback.operators.skew import HotUsers, probe_users
+from comeback.plans.feature_table import ALL_FEATURES, candidate_pairs, join_features
+from comeback.schemas import PAIR, USER
+from comeback.sources.tables import read_inputs, read_table
 from tests.odd_tables import CRAWLER
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql
 
 
 def plan_of(df: DataFrame, capsys, mode: str = "simple") -> str:
@@ -80,13 +81,55 @@ def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(
 
 def test_only_heavy_keys_are_found_hot(spark):
     rows = spark.range(300_000).selectExpr("IF(id % 3 = 0, -5, id DIV 50) AS user_id")
-    assert hot_values(rows, "user_id") == [-5]
+    assert rows_of(HotUsers.from_probe(probe_users(rows)).ids) == [(-5,)]
+
+
+def test_any_number_of_users_can_be_hot(spark):
+    probe = spark.range(30_000).selectExpr("id AS user_id", "50 AS hits")
+    assert HotUsers.from_probe(probe).ids.count() == 30_000
+
+
+def declared_hot(spark, *users: int) -> HotUsers:
+    return HotUsers(small_table(spark, zip(users), "user_id long").hint("broadcast"))
+
+
+def test_the_feature_joins_scan_the_log_twice_or_with_hot_users_thrice(spark, odd_dir, capsys):
+    inputs = read_inputs(spark, odd_dir)
+    events, results = clean_log(inputs.user_log), []
+    for hot_users, scans in ((HotUsers(None), 2), (declared_hot(spark, CRAWLER, 100), 3)):
+        joined = join_features(candidate_pairs(inputs), events, ALL_FEATURES, 195, None, hot_users)
+        results.append(joined.toArrow())
+        executed = plan_of(joined, capsys).partition("== Initial Plan ==")[0]
+        assert len(re.findall(r"FileScan parquet \[[^]]*time_stamp", executed)) == scans
+    assert_same_rows(*results)
+
+
+def test_a_pair_that_is_a_third_of_the_candidates_is_spread(spark, odd_dir, session_settings):
+    pairs = spark.range(1_500_000).selectExpr("IF(id % 3 = 0, -1, id)", "1L").toDF(*PAIR)
+    events = clean_log(read_table(spark, odd_dir, "user_log"))
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(as_if_large):
+        joined = join_features(pairs, events, ["um_log_count"])
+        placed = joined.selectExpr("*", "spark_partition_id() AS task").where("user_id = -1")
+        loads = [load for _, load in placed.groupBy("task").count().collect()]
+    assert sum(loads) == 500_000 and len(loads) >= 3
+
+
+def test_no_shuffle_of_the_folds_is_keyed_on_vectors(spark, capsys):
+    vectors = spark.range(50).selectExpr("id % 20 AS id", "1 AS label", "array(id % 20) AS inputs")
+    dealt = sampling.stratified_folds(vectors)
+    assert not re.search(r"partitioning\([^)]*inputs", plan_of(dealt, capsys))
+    assert rows_of(dealt.drop("row_no", "fold")) == rows_of(vectors)
 
 
 def test_the_route_for_hot_users_gives_the_same_features(spark, odd_dir):
     events = clean_log(read_table(spark, odd_dir, "user_log"))
     block = features.USER_SEASON | features.user_windows(features.day_span(events).last)
-    spread = summarize(events, USER, block, hot_users=[CRAWLER, -(2**63), 100, 12345])
+    hot_users = declared_hot(spark, CRAWLER, -(2**63), 100, 12345)
+    spread = summarize(events, USER, block, hot_users=hot_users)
     assert_same_rows(spread, run_sql(activity_sql.USER_FEATURES, odd_dir))
 
 
