@@ -4,26 +4,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from comeback.operators import sampling
 from comeback.operators.cleaning import binary_label, coerce_label
-from comeback.operators.neighbors import APPROXIMATE_SLACK, nearest_neighbors
+from comeback.operators.neighbors import APPROXIMATE_RECALL, nearest_neighbors
 from comeback.operators.smote import minority_label, smote
 from comeback.plans.preparation import prepare
 from comeback.schemas import PAIR
 from comeback.sources.tables import read_inputs, read_table
+from comeback.sources.workspace import output_folder, write_report, write_table
 
 
 def _labelled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return coerce_label(read_table(spark, data_dir, "train_pairs"))
 
 
+def _write_resampled(before: DataFrame, after: DataFrame, output_dir: str | None) -> DataFrame:
+    """Write resampled rows, with a report of the label shares as counted before and after."""
+    output_dir = output_folder(before.sparkSession, output_dir, "resampled")
+    written = write_table(after, f"{output_dir}/rows")
+    shares = {"before": sampling.class_shares(before), "after": sampling.class_shares(written)}
+    write_report(before.sparkSession, output_dir, shares)
+    return written
+
+
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every train pair with a weight that makes both classes count equally."""
     pairs = _labelled_pairs(spark, data_dir)
     return sampling.add_weights(pairs, sampling.positive_weight(sampling.class_sizes(pairs)))
 
 
-def random_undersample(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_undersample(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The train pairs with every class cut, at random, to the size of the smallest."""
-    return sampling.random_undersample(_labelled_pairs(spark, data_dir))
+    pairs = _labelled_pairs(spark, data_dir)
+    return _write_resampled(pairs, sampling.random_undersample(pairs), output_dir)
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,19 +44,21 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.stratified_folds(_labelled_pairs(spark, data_dir)).drop("row_no")
 
 
-def minority_neighbors(spark: SparkSession, data_dir: str, slack: float = 0.0) -> DataFrame:
+def minority_neighbors(spark: SparkSession, data_dir: str, recall: float = 1.0) -> DataFrame:
     """Each minority-class pair's five nearest fellows in the space of model inputs, exactly."""
     train = binary_label(prepare(read_inputs(spark, data_dir)).train_vectors)
     minority = train.where(f"label = {minority_label(sampling.class_sizes(train))}")
-    return nearest_neighbors(minority.dropDuplicates(list(PAIR)), PAIR, slack=slack)
+    return nearest_neighbors(minority.dropDuplicates(list(PAIR)), PAIR, recall=recall)
 
 
 def approx_minority_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly the same neighbours, found by searching only the closest cells."""
-    return minority_neighbors(spark, data_dir, APPROXIMATE_SLACK)
+    return minority_neighbors(spark, data_dir, APPROXIMATE_RECALL)
 
 
-def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
+def smote_oversample(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The train vectors, with synthetic minority rows added until the classes match.
 
     A synthetic row has its base row's ids and lies ``step`` of the way to the named neighbour.
@@ -51,4 +66,5 @@ def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = prepare(read_inputs(spark, data_dir))
     recipe = prepared.recipe
     places = [place for place, name in enumerate(recipe.inputs) if name in recipe.categorical]
-    return smote(binary_label(prepared.train_vectors.drop("origin")), places)
+    train = binary_label(prepared.train_vectors.drop("origin"))
+    return _write_resampled(train, smote(train, places), output_dir)

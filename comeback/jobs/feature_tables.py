@@ -1,7 +1,5 @@
 """Jobs that put features beside the train and test pairs."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback.concurrency import run_concurrently
@@ -10,9 +8,7 @@ from comeback.operators import features, imputation, observation
 from comeback.operators.cleaning import clean_log, split_by_origin
 from comeback.plans import feature_table as plan
 from comeback.sources.tables import read_inputs
-from comeback.sources.workspace import materialize, output_folder, write_table
-
-logger = logging.getLogger(__name__)
+from comeback.sources.workspace import materialize, output_folder, write_report, write_table
 
 LEAN_SWITCHES = Switches(
     add_time_window_features=False,
@@ -93,5 +89,5 @@ def short_observation_filter(
         lambda: write_table(train, f"{output_dir}/train").count(),
         lambda: write_table(test, f"{output_dir}/test"),
     )
-    logger.info("Training rows: %d before the observation filter, %d after.", before, after)
+    write_report(spark, output_dir, {"train_rows_before": before, "train_rows_after": after})
     return flagged

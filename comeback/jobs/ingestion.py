@@ -1,16 +1,12 @@
 """Jobs that turn raw deliveries and raw tables into clean ones."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback.concurrency import run_concurrently
 from comeback.operators import cleaning
 from comeback.sources import delivery
 from comeback.sources.tables import read_table
-from comeback.sources.workspace import output_folder, write_table
-
-logger = logging.getLogger(__name__)
+from comeback.sources.workspace import output_folder, write_report, write_table
 
 
 def _store(ingested: delivery.Ingested, name: str, output_dir: str | None) -> DataFrame:
@@ -60,12 +56,13 @@ def clean_log(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return write_table(events, f"{output_dir}/clean_log")
 
 
-def clean_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's first profile line, cleaned. The number of dropped repeats is logged."""
+def clean_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write each user's first profile line, cleaned, and report how many repeats were dropped."""
+    output_dir = output_folder(spark, output_dir, "clean-profiles")
     raw = read_table(spark, data_dir, "user_info")
-    (repeats,) = raw.selectExpr("count(*) - count(DISTINCT user_id)").first()
-    logger.info("Dropped %d repeated profile rows.", repeats)
-    return cleaning.clean_profiles(raw).drop("line_no")
+    cleaned = write_table(cleaning.clean_profiles(raw).drop("line_no"), f"{output_dir}/profiles")
+    write_report(spark, output_dir, {"dropped_repeats": raw.count() - cleaned.count()})
+    return cleaned
 
 
 def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

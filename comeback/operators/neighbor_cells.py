@@ -9,6 +9,9 @@ import pyarrow as pa
 _ROOM = 1 + 1e-9
 _QUERIES_PER_BLOCK = 128
 
+_POINTS_PER_CENTROID = 16
+_MEAN_STEPS = 4
+
 
 def _matrix(table: pa.Table, column: str = "inputs") -> np.ndarray:
     return table[column].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
@@ -108,6 +111,26 @@ def _nearest(queries: np.ndarray, points: np.ndarray, count: int) -> tuple[np.nd
     return np.concatenate(found), np.concatenate(distances)
 
 
+def fit_centroids(sample: pa.Table, count: int, k: int) -> np.ndarray:
+    """Up to ``count`` k-means centres of a shuffled sample, each nearest to over ``k`` points."""
+    points = _matrix(sample)
+    centroids = points[: max(1, min(count, len(points) // _POINTS_PER_CENTROID))]
+    for step in range(_MEAN_STEPS + 1):
+        home = _nearest(points, centroids, 1)[0][:, 0]
+        members = np.bincount(home, minlength=len(centroids))
+        if step < _MEAN_STEPS:
+            sums = np.stack([np.bincount(home, axis, len(centroids)) for axis in points.T], axis=1)
+            centroids = sums / members.clip(1)[:, None]
+        centroids = centroids[(members > k) | (members == members.max())]
+    return centroids
+
+
+def nearest_centroids(inputs: pa.Array, centroids: np.ndarray, count: int) -> pa.Array:
+    """The numbers of each vector's ``count`` nearest centroids, nearest first."""
+    found, _ = _nearest(_matrix(pa.table({"inputs": inputs})), centroids, count)
+    return pa.ListArray.from_arrays(np.arange(len(found) + 1) * count, found.ravel())
+
+
 def add_radius(residents: pa.Table, k: int) -> pa.Table:
     """Add each point's distance to its k-th neighbour at home; no true neighbour lies farther."""
     points = _matrix(residents)

@@ -7,17 +7,24 @@
 
 This is exact. With ``slack``, a point skips cells beyond ``radius / (1 + slack)``; no neighbour is
 then more than ``1 + slack`` times as far as the true one (Arya et al., JACM 45(6), 1998).
+
+Boxes prune well only if a few axes dominate. With a ``recall`` below 1, cells are instead formed
+around centroids, and a point visits the cells of its nearest few. How many that takes is measured
+on a sample of points whose true neighbours are searched for among all.
 """
 
 from collections.abc import Callable, Sequence
+from math import isqrt
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from comeback.config import SEED
-from comeback.functions.draws import random_share
+from comeback.functions.draws import random_bits, random_share
 from comeback.functions.sql import double, named
 from comeback.operators import neighbor_cells
 from comeback.operators.frames import aggregate, assign, over
@@ -28,13 +35,17 @@ from comeback.sources.workspace import materialize
 cloudpickle.register_pickle_by_value(neighbor_cells)
 
 NEIGHBORS = 5
-APPROXIMATE_SLACK = 1.0
+APPROXIMATE_RECALL = 0.95
 CELL_SIZE = 2048
 
 # A crowded cell is cut into about _FAN_OUT children, along boundaries fitted on a sample of it.
 _SAMPLE_PER_CELL = 16_384
 _FAN_OUT = 256
 
+# Centroids are fitted on this many points, and the first few of those check the recall.
+_CENTROID_SAMPLE = 65_536
+_CHECKED_POINTS = 400
+
 _VISITORS_PER_GROUP = 16_384
 _ROOT = "'root'"
 
@@ -48,6 +59,7 @@ def nearest_neighbors(
     k: int = NEIGHBORS,
     slack: float = 0.0,
     cell_size: int = CELL_SIZE,
+    recall: float = 1.0,
 ) -> DataFrame:
     """Each point's ``k`` nearest other points by Euclidean distance, or all if there are fewer.
 
@@ -64,7 +76,9 @@ def nearest_neighbors(
 
     residents = searchable.drop("twin_no", *_POSITION)
     visitors = residents.selectExpr("*", f"{double(float('inf'))} AS radius")
-    if count > cell_size:
+    if count > cell_size and recall < 1:
+        visitors, residents = visit_near_centroids(residents, ids, k, recall, cell_size)
+    elif count > cell_size:
         residents, levels = _place_in_cells(residents, ids, k, cell_size)
         visitors = _send_to_cells(residents, levels, ids, k, reach=1 / (1 + slack))
     found = _search(visitors, residents, ids, k)
@@ -143,6 +157,45 @@ def _send_to_cells(
     return visitors
 
 
+def visit_near_centroids(
+    points: DataFrame, ids: Sequence[str], k: int, recall: float, cell_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The visitors and the residents of each ``cell``, such that about ``recall`` is reached."""
+    drawn = points.orderBy(F.expr(random_bits(SEED, "centroids", ids))).limit(_CENTROID_SAMPLE)
+    sample = drawn.select(*ids, "inputs").toArrow()
+    centroids = neighbor_cells.fit_centroids(sample, isqrt(points.count()), k)
+
+    def near(rows: DataFrame, count: int) -> DataFrame:
+        @F.arrow_udf("array<long>")
+        def nearest(inputs: pa.Array) -> pa.Array:
+            return neighbor_cells.nearest_centroids(inputs, centroids, count)
+
+        ranked = F.posexplode(nearest("inputs")).alias("rank", "centroid")
+        return rows.select(*ids, "inputs", ranked)
+
+    homes = materialize(near(points, 1), "neighbor-homes")
+    # A crowded centroid has several cells, all of which its visitors go to. There are fewer
+    # centroids than sampled points, so this table is always small.
+    sizes = aggregate(homes, ["centroid"], {"cells": f"ceil(count(*) / {cell_size})"})
+    sizes = materialize(sizes, "neighbor-cell-counts").hint("broadcast")
+    own_cell = f"concat(centroid, '.', pmod(xxhash64({', '.join(ids)}), cells)) AS cell"
+    residents = homes.join(sizes, "centroid").selectExpr(*ids, "inputs", own_cell)
+
+    def visits(rows: DataFrame, count: int) -> DataFrame:
+        cells = "explode(transform(sequence(0L, cells - 1), n -> concat(centroid, '.', n))) AS cell"
+        radius = f"{double(float('inf'))} AS radius"
+        return near(rows, count).join(sizes, "centroid").selectExpr(*ids, "inputs", cells, radius)
+
+    checked = points.sparkSession.createDataFrame(sample[:_CHECKED_POINTS])
+    true = _search(visits(checked, len(centroids)), residents, ids, k)
+    their_homes = homes.selectExpr(*(f"{name} AS neighbor_{name}" for name in ids), "centroid")
+    ranked = true.join(their_homes, their_homes.columns[:-1]).join(
+        near(checked, len(centroids)), [*ids, "centroid"]
+    )
+    needed = np.quantile(ranked.select("rank").toArrow()["rank"], recall, method="higher") + 1
+    return visits(points, int(needed)), residents
+
+
 def _search(visitors: DataFrame, residents: DataFrame, ids: Sequence[str], k: int) -> DataFrame:
     def work(guests: pa.Table, hosts: pa.Table) -> pa.Table:
         return neighbor_cells.search(guests, hosts, ids, k)

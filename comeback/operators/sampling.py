@@ -4,7 +4,6 @@ The random choices are exact in their counts, and the same for the same seed and
 rows are ordered or split. ``label`` must not be null.
 """
 
-import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -12,14 +11,16 @@ from pyspark.sql import DataFrame
 from comeback.config import SEED
 from comeback.functions.draws import random_bits
 from comeback.functions.sql import double, quoted
-from comeback.operators.frames import aggregate, over
-
-logger = logging.getLogger(__name__)
+from comeback.operators.copies import number_copies
+from comeback.operators.frames import aggregate, over, pick
+from comeback.operators.joins import attach_salted
+from comeback.sources.workspace import materialize
 
 FOLDS = 5
+MOST_CLASSES = 10_000
 
-# Copies of one row are numbered in blocks of this size, which different tasks expand.
-_COPIES_PER_BLOCK = 100_000
+# This many copies of one row share a copy of its vector.
+_COPIES_PER_VECTOR = 1_000
 
 # The leading bits of a row's draw choose one of 65,536 buckets within its class.
 _BUCKET_BITS = 16
@@ -27,14 +28,17 @@ _BUCKET_BITS = 16
 
 def class_sizes(df: DataFrame) -> dict[int, int]:
     """The number of rows of each label."""
-    return dict(sorted(df.groupBy("label").count().collect()))
+    sizes = df.groupBy("label").count().orderBy("label").take(MOST_CLASSES + 1)
+    if len(sizes) > MOST_CLASSES:
+        raise ValueError(f"label has over {MOST_CLASSES} values, so it cannot be a class.")
+    return dict(sizes)
 
 
-def report_shares(stage: str, sizes: Mapping[int, int]) -> None:
-    """Log the size and share of each class."""
+def class_shares(df: DataFrame) -> list[dict[str, float]]:
+    """The counted ``rows`` and the ``share`` of each ``label``, for a report."""
+    sizes = class_sizes(df)
     rows = sum(sizes.values())
-    shares = ", ".join(f"{label}: {size} ({size / rows:.2%})" for label, size in sizes.items())
-    logger.info("Labels %s: %s", stage, shares or "no rows")
+    return [{"label": label, "rows": size, "share": size / rows} for label, size in sizes.items()]
 
 
 def positive_weight(sizes: Mapping[int, int]) -> float:
@@ -49,42 +53,33 @@ def add_weights(df: DataFrame, weight_of_positives: float) -> DataFrame:
     return df.selectExpr("*", f"IF(label = 1, {double(weight_of_positives)}, 1D) AS weight")
 
 
-def identity_columns(df: DataFrame) -> list[str]:
-    """The columns that tell rows apart: all but ``inputs``, which follows from the others."""
-    return [quoted(name) for name in df.columns if name != "inputs"]
-
-
-def number_copies(df: DataFrame) -> DataFrame:
-    """Add ``copy_no``, from 0, which tells equal rows apart.
-
-    Equal rows are counted and then written out again, so they never meet in one task.
-    """
-    blocks = aggregate(df, df.columns, {"copies": "count(*)"}).selectExpr(
-        "*", f"explode(sequence(0L, copies - 1, {_COPIES_PER_BLOCK}L)) AS first_copy"
-    )
-    numbers = f"sequence(first_copy, least(first_copy + {_COPIES_PER_BLOCK}, copies) - 1)"
-    spread = blocks.repartition(*identity_columns(df), "first_copy")
-    return spread.selectExpr(*map(quoted, df.columns), f"explode({numbers}) AS copy_no")
-
-
 def shuffle_within_class(df: DataFrame, purpose: str, seed: int = SEED) -> DataFrame:
     """Add ``row_no``: the row's place, from 0, in a random order of its class.
 
     A window over the label would sort a whole class in one task. Rows are instead numbered within
-    buckets of their draw, and the sizes of the earlier buckets are added.
+    buckets of their draw, and the sizes of the earlier buckets are added. A vector ``inputs`` must
+    follow from the other columns. It takes no part in the numbering and is attached afterwards.
     """
     df = df.drop("row_no")
-    draw = random_bits(seed, purpose, [*identity_columns(df), "copy_no"])
-    drawn = number_copies(df).selectExpr(
+    ids = [quoted(name) for name in df.columns if name != "inputs"]
+    draw = random_bits(seed, purpose, [*ids, "copy_no"])
+    drawn = number_copies(df.drop("inputs")).selectExpr(
         "*", f"{draw} AS draw", f"shiftright({draw}, {64 - _BUCKET_BITS}) AS bucket"
     )
     bucket = ["label", "bucket"]
     starts = aggregate(drawn, bucket, {"members": "count(*)"}).selectExpr(
         *bucket, f"sum(members) {over(['label'], 'bucket')} - members AS bucket_start"
     )
-    order = ", ".join(["draw", *map(quoted, df.columns)])
-    row_no = f"bucket_start + row_number() {over(bucket, order)} - 1"
-    return drawn.join(starts, bucket).selectExpr(*map(quoted, df.columns), f"{row_no} AS row_no")
+    row_no = f"bucket_start + row_number() {over(bucket, ', '.join(['draw', *ids]))} - 1"
+    numbered = drawn.join(starts, bucket).selectExpr(*ids, "copy_no", f"{row_no} AS row_no")
+    if "inputs" in df.columns:
+        # Unlike plain columns, structs are equal even where both hold a null.
+        identity = f"struct({', '.join(ids)}) AS identity"
+        vectors = df.selectExpr(identity, "inputs").dropDuplicates(["identity"])
+        numbered = materialize(numbered, "row-numbers").selectExpr("*", identity)
+        spread_by = f"copy_no DIV {_COPIES_PER_VECTOR}"
+        numbered = attach_salted(numbered, vectors, ["identity"], spread_by)
+    return pick(numbered, [*df.columns, "row_no"])
 
 
 def fold_of_row(folds: int) -> str:
@@ -99,9 +94,6 @@ def stratified_folds(df: DataFrame, folds: int = FOLDS, seed: int = SEED) -> Dat
 
 def random_undersample(df: DataFrame, seed: int = SEED) -> DataFrame:
     """From every class, as many rows as the smallest has, drawn without replacement."""
-    sizes = class_sizes(df)
-    smallest = min(sizes.values(), default=0)
-    report_shares("before undersampling", sizes)
-    report_shares("after undersampling", dict.fromkeys(sizes, smallest))
+    smallest = min(class_sizes(df).values(), default=0)
     shuffled = shuffle_within_class(df, "undersample", seed)
     return shuffled.where(f"row_no < {smallest}").drop("row_no")

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from comeback.config import SEED
 from comeback.functions.draws import random_below, random_share
 from comeback.functions.sql import array
-from comeback.operators.neighbors import APPROXIMATE_SLACK, NEIGHBORS, nearest_neighbors
-from comeback.operators.sampling import class_sizes, report_shares, shuffle_within_class
+from comeback.operators.neighbors import APPROXIMATE_RECALL, NEIGHBORS, nearest_neighbors
+from comeback.operators.sampling import class_sizes, shuffle_within_class
 from comeback.schemas import PAIR
 from comeback.sources.workspace import materialize
 
@@ -22,7 +22,7 @@ def smote(
     rows: DataFrame,
     categorical_places: Collection[int] = (),
     k: int = NEIGHBORS,
-    slack: float = APPROXIMATE_SLACK,
+    recall: float = APPROXIMATE_RECALL,
     seed: int = SEED,
 ) -> DataFrame:
     """Add minority rows between near neighbours until both classes are equally large.
@@ -42,15 +42,14 @@ def smote(
     label = minority_label(sizes)
     present = sizes.get(label, 0)
     missing = sizes.get(1 - label, 0) - present if present >= 2 else 0
-    report_shares("before oversampling", sizes)
-    report_shares("after oversampling", sizes | ({label: present + missing} if missing else {}))
     if not missing:
         return originals
 
     minority = rows.where(f"label = {label}").selectExpr(*PAIR, "label", "inputs")
     minority = materialize(shuffle_within_class(minority, "smote", seed), "minority")
     k = min(k, present - 1)
-    neighbors = materialize(nearest_neighbors(minority, ["row_no"], k, slack), "minority-neighbors")
+    neighbors = nearest_neighbors(minority, ["row_no"], k, recall=recall)
+    neighbors = materialize(neighbors, "minority-neighbors")
     draws = rows.sparkSession.range(missing).selectExpr(
         f"{random_below(present, seed, 'base', ['id'])} AS row_no",
         f"CAST({random_below(k, seed, 'neighbor', ['id'])} + 1 AS INT) AS neighbor_no",

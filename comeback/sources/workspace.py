@@ -4,10 +4,11 @@ A written table cuts the lineage, survives the loss of any executor, and tells t
 true size.
 """
 
+import json
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -62,6 +63,11 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_report(spark: SparkSession, folder: str, report: Mapping[str, object]) -> None:
+    """Write a job's findings beside its output, as ``report.json``."""
+    files.write_text(spark, f"{folder}/report.json", json.dumps(report, indent=2))
+
+
 class Scratch:
     """The intermediate tables of one step. It only ever removes folders that it wrote itself."""
 

@@ -1,5 +1,6 @@
 """Weights, undersampling, folds, neighbours and synthetic rows."""
 
+import json
 from collections import Counter
 from collections.abc import Iterator
 
@@ -10,8 +11,9 @@ from pytest import approx
 
 from comeback.jobs import balancing, model_inputs_sql
 from comeback.operators import sampling
+from comeback.operators.copies import number_copies
 from comeback.operators.frames import small_table
-from comeback.operators.neighbors import APPROXIMATE_SLACK, nearest_neighbors
+from comeback.operators.neighbors import APPROXIMATE_RECALL, nearest_neighbors, visit_near_centroids
 from comeback.operators.smote import smote
 from comeback.plans.preparation import prepare
 from comeback.sources.tables import read_inputs
@@ -36,7 +38,7 @@ def test_positive_weight(sizes, weight):
 
 
 def test_copies_are_numbered_across_blocks(spark):
-    numbered = sampling.number_copies(spark.range(250_001).selectExpr("1 AS same"))
+    numbered = number_copies(spark.range(250_001).selectExpr("1 AS same"))
     extent = numbered.selectExpr(
         "count(*)", "count(DISTINCT copy_no)", "min(copy_no)", "max(copy_no)"
     )
@@ -57,14 +59,12 @@ def test_folds_are_even_shuffled_and_independent_of_the_layout(pairs):
     assert rows_of(sampling.stratified_folds(pairs, seed=1).drop("row_no")) != folds
 
 
-def test_undersampling_is_exact_fair_and_repeatable(pairs, caplog):
-    with caplog.at_level("INFO", "comeback"):
-        drawn = rows_of(sampling.random_undersample(pairs))
+def test_undersampling_is_exact_fair_and_repeatable(pairs):
+    drawn = rows_of(sampling.random_undersample(pairs))
     assert Counter(label for *_, label in drawn) == {0: 301, 1: 301, 2: 301}
     assert not Counter(drawn) - Counter(rows_of(pairs))
     assert drawn.count((-1, -1, 0)) == approx(301 * 1100 / 2702, rel=0.2)
     assert rows_of(sampling.random_undersample(pairs.repartition(5))) == drawn
-    assert "before undersampling: 0: 2702" in caplog.text and "0: 301 (33.33%)" in caplog.text
 
 
 def lumpy_points(count: int) -> np.ndarray:
@@ -110,9 +110,28 @@ def test_exact_neighbors_over_several_levels_with_a_crowd_in_one_place(spark, mo
 def test_approximate_neighbors_are_mostly_true_and_never_far(spark):
     points = lumpy_points(2000)
     expected = np.sort(all_distances(points))[:, :5] * (1 + 1e-12)
-    found = searched_distances(spark, points, cell_size=128, slack=APPROXIMATE_SLACK)
+    found = searched_distances(spark, points, cell_size=128, slack=1.0)
     assert (found <= expected[:, [4]]).mean() >= 0.9
-    assert (found <= expected * (1 + APPROXIMATE_SLACK)).all()
+    assert (found <= expected * 2).all()
+
+
+def test_without_dominant_axes_a_falling_share_of_pairs_finds_the_neighbors(spark):
+    shares = []
+    for count in (1000, 16_000):
+        points = np.random.default_rng(count).normal(size=(count, 30))
+        table = small_table(spark, enumerate(points.tolist()), "id long, inputs array<double>")
+        visitors, residents = visit_near_centroids(table, ["id"], 5, APPROXIMATE_RECALL, 2048)
+        sizes = residents.groupBy("cell").count()
+        shares.append(visitors.join(sizes, "cell").groupBy().sum("count").first()[0] / count**2)
+    assert shares[1] < 0.7 * shares[0]
+
+
+@pytest.mark.parametrize(
+    "points", [np.random.default_rng(1).normal(size=(2000, 30)), lumpy_points(2000)]
+)
+def test_the_centroid_search_reaches_its_recall(spark, points):
+    found = searched_distances(spark, points, cell_size=50, recall=APPROXIMATE_RECALL)
+    assert (found <= np.sort(all_distances(points))[:, [4]] * (1 + 1e-12)).mean() >= 0.9
 
 
 def test_few_points_have_few_neighbors(spark):
@@ -139,22 +158,28 @@ def test_neighbors_in_the_odd_tables_equal_brute_force(spark, odd_dir, odd_vecto
     assert [row[-1] for row in rows_of(job(spark, odd_dir))] == approx(expected.ravel(), rel=1e-9)
 
 
-def test_oversampling_the_odd_tables_keeps_their_rows(spark, odd_dir, odd_vectors):
-    rows = balancing.smote_oversample(spark, odd_dir).collect()
+def test_oversampling_the_odd_tables_keeps_their_rows(spark, odd_dir, odd_vectors, tmp_path):
+    rows = balancing.smote_oversample(spark, odd_dir, str(tmp_path)).collect()
     positives, negatives = (odd_vectors.label == 1).sum(), (odd_vectors.label != 1).sum()
     assert Counter((row.label, row.synthetic) for row in rows) == {
         (0, False): negatives,
         (1, False): positives,
         (1, True): negatives - positives,
     }
+    report = json.loads((tmp_path / "report.json").read_text())
+    assert [each["rows"] for each in report["before"]] == [negatives, positives]
+    assert [each["share"] for each in report["after"]] == [0.5, 0.5]
 
 
-def test_null_labels_join_class_zero_and_stray_labels_are_a_class(spark, odd_dir):
+def test_null_labels_join_class_zero_and_stray_labels_are_a_class(spark, odd_dir, tmp_path):
     labels = run_sql("SELECT coalesce(label, 0) AS label FROM train_pairs", odd_dir)["label"]
     sizes = Counter(labels.to_pylist())
     assert sampling.class_sizes(balancing.stratified_folds(spark, odd_dir)) == sizes
-    drawn = sampling.class_sizes(balancing.random_undersample(spark, odd_dir))
+    drawn = sampling.class_sizes(balancing.random_undersample(spark, odd_dir, str(tmp_path)))
     assert drawn == dict.fromkeys([0, 1, 2], min(sizes.values()))
+    report = json.loads((tmp_path / "report.json").read_text())
+    counted = {when: {row["label"]: row["rows"] for row in rows} for when, rows in report.items()}
+    assert counted == {"before": sizes, "after": drawn}
 
 
 def test_synthetic_rows_lie_between_near_neighbors(spark):
