@@ -5,6 +5,8 @@ One boosted fit is a long chain of short jobs, which leaves a cluster mostly idl
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from threading import BoundedSemaphore
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,14 +19,28 @@ R = TypeVar("R")
 CONCURRENCY_SETTING = "spark.comeback.concurrency"
 DEFAULT_CONCURRENCY = 8
 
+_fit_slots: dict[int, BoundedSemaphore] = {}
+
+
+def _limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(CONCURRENCY_SETTING, str(DEFAULT_CONCURRENCY)))
+
+
+def fit_slot(spark: SparkSession) -> BoundedSemaphore:
+    """Hold this around a fit. All threads share the limit, however deeply they are nested."""
+    limit = _limit(spark)
+    return _fit_slots.setdefault(limit, BoundedSemaphore(limit))
+
 
 def map_concurrently(spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
-    """Apply ``work`` to each item in threads that share the caller's job group and tags."""
-    threads = int(spark.conf.get(CONCURRENCY_SETTING, str(DEFAULT_CONCURRENCY)))
-    pool = ThreadPoolExecutor(threads)
+    """Apply ``work`` to each item in threads that share the caller's job tags and scratch."""
+    pool = ThreadPoolExecutor(_limit(spark))
     try:
         # Wrapping per item gives each thread its own copy of Spark's thread-local properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

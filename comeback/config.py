@@ -1,7 +1,7 @@
 """The switches of a run."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, fields
 
 SEED = 42
 
@@ -31,6 +31,14 @@ _MODEL_SWITCHES = (
 )
 
 
+def _tag_of(switches: Mapping[str, object]) -> str:
+    values = {prefix: switches[switch] for prefix, switch in TAG_PARTS.items()}
+    return "_".join(
+        f"{prefix}{value[:TAG_STRATEGY_LETTERS] if isinstance(value, str) else int(value)}"
+        for prefix, value in values.items()
+    )
+
+
 @dataclass(frozen=True)
 class Switches:
     """Which stages a run goes through. The names are the columns of the experiment archive."""
@@ -57,26 +65,35 @@ class Switches:
         if self.tuning_method not in TUNING_METHODS:
             raise ValueError(f"tuning_method must be one of {TUNING_METHODS}.")
 
-    @classmethod
-    def from_archive(cls, row: Mapping[str, object]) -> "Switches":
-        """Archived switches. An unknown strategy means none, an unknown search the grid."""
-        values = {field.name: row[field.name] for field in fields(cls)}
+    @staticmethod
+    def from_archive(row: Mapping[str, object]) -> "Switches":
+        """Archived switches. An unknown strategy acts as none, an unknown search as the grid."""
+        values = {field.name: row[field.name] for field in fields(Switches)}
         if values["imbalance_strategy"] not in IMBALANCE_STRATEGIES:
             values["imbalance_strategy"] = "none"
         if values["tuning_method"] not in TUNING_METHODS:
             values["tuning_method"] = "GridSearch"
-        return cls(**values)
+        return ArchivedSwitches(**values, archived_tag=_tag_of(row))
 
     @property
     def preparation(self) -> "Switches":
         """The switches with all model choices reset. Runs that agree in it have the same inputs."""
-        return replace(self, **{name: getattr(Switches, name) for name in _MODEL_SWITCHES})
+        names = (field.name for field in fields(Switches) if field.name not in _MODEL_SWITCHES)
+        return Switches(**{name: getattr(self, name) for name in names})
 
     @property
     def tag(self) -> str:
         """A short name for the run, such as ``ObsP1_Filt1_Imbsca_Var1_KB1_RFE0_Tune0_PostCV1``."""
-        values = {prefix: getattr(self, switch) for prefix, switch in TAG_PARTS.items()}
-        return "_".join(
-            f"{prefix}{value[:TAG_STRATEGY_LETTERS] if isinstance(value, str) else int(value)}"
-            for prefix, value in values.items()
-        )
+        return _tag_of(vars(self))
+
+
+@dataclass(frozen=True)
+class ArchivedSwitches(Switches):
+    """Switches that keep the tag of their archived run, even if its strategy is unknown here."""
+
+    archived_tag: str = ""
+
+    @property
+    def tag(self) -> str:
+        """The name under which the run was archived."""
+        return self.archived_tag

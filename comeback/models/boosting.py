@@ -5,14 +5,15 @@ import math
 import re
 from collections import Counter
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
-from comeback.models.layout import MAX_BINS, InputLayout
+from comeback.concurrency import fit_slot
+from comeback.models.layout import InputLayout
 from comeback.models.settings import TreeSettings
 from comeback.models.training_set import TrainingSet
 from comeback.operators.sampling import add_weights
@@ -20,24 +21,32 @@ from comeback.sources import files
 from comeback.sources.workspace import checkpoint
 
 MIN_ROWS_PER_LEAF = 20
+HISTOGRAM_BINS = 64
 
 # A fit runs one job per tree level, so tasks need enough rows to outweigh their scheduling.
 _LEAST_ROWS_PER_TASK = 25_000
 _MOST_ROWS_PER_TASK = 500_000
+_MOST_SMALL_TASKS = 256
 
 # MLlib cuts the lineage of its residuals this often, which bounds the work a lost executor costs.
 _TREES_PER_CHECKPOINT = 20
 
+_SPLIT = re.compile(r" *If \(.*")
 _SPLIT_INPUT = re.compile(r"If \(feature (\d+) ")
 _LEAF_VALUE = re.compile(r"Predict: (\S+)")
 
 
 @dataclass(frozen=True)
 class Booster:
-    """A fitted model together with the layout of the inputs that it expects."""
+    """A fitted model with the layout of its inputs and the ``settings`` that it was fitted under.
+
+    If it was stopped early, ``curve`` is the held-out AUC after each round up to the stop.
+    """
 
     model: GBTClassificationModel
     layout: InputLayout
+    settings: TreeSettings
+    curve: tuple[float, ...] = ()
 
     @cached_property
     def _tree_texts(self) -> list[str]:
@@ -61,21 +70,32 @@ class Booster:
             for tree, weight in zip(self._tree_texts, self.model.treeWeights, strict=True)
         ]
 
+    def begins_with(self, other: "Booster") -> bool:
+        """Whether this model's first trees split exactly as all of the other's do."""
+        pairs = zip(self._tree_texts, other._tree_texts)
+        return all(_SPLIT.findall(own) == _SPLIT.findall(theirs) for own, theirs in pairs)
+
     def first_trees(self, count: int) -> "Booster":
         """The model as it stood after ``count`` trees."""
-        if count >= self.tree_count:
+        return self.trees_between(0, count)
+
+    def trees_between(self, start: int, end: int) -> "Booster":
+        """The model that consists of the trees from ``start`` up to, but without, ``end``."""
+        if start == 0 and end >= self.tree_count:
             return self
         # PySpark does not wrap the model's constructor, so it is called on the JVM side.
         whole = self.model._java_obj
         shortened = self.model._new_java_obj(
             whole.getClass().getName(),
             whole.uid(),
-            whole.trees()[:count],
-            whole.treeWeights()[:count],
+            whole.trees()[start:end],
+            whole.treeWeights()[start:end],
             whole.numFeatures(),
             whole.numClasses(),
         )
-        return Booster(GBTClassificationModel(shortened), self.layout)
+        model = GBTClassificationModel(shortened.copy(whole.extractParamMap()))
+        model._transfer_params_from_java()
+        return replace(self, model=model)
 
     def with_leaves(self, rows: DataFrame) -> DataFrame:
         """Add ``leaves``: for each tree, the number of the leaf that the row falls into."""
@@ -87,15 +107,18 @@ class Booster:
         return score_with({"prob": self}, rows)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model and its input layout in a new folder."""
+        """Store the model with its input layout, settings and curve in a new folder."""
         self.model.write().session(spark).save(f"{path}/trees")
-        files.write_text(spark, f"{path}/layout.json", json.dumps(asdict(self.layout)))
+        fit = {"layout": asdict(self.layout), "settings": asdict(self.settings)}
+        files.write_text(spark, f"{path}/fit.json", json.dumps(fit | {"curve": self.curve}))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Booster":
         """The model that :meth:`save` stored."""
-        layout = InputLayout(**json.loads(files.read_text(spark, f"{path}/layout.json")))
-        return cls(GBTClassificationModel.read().session(spark).load(f"{path}/trees"), layout)
+        fit = json.loads(files.read_text(spark, f"{path}/fit.json"))
+        model = GBTClassificationModel.read().session(spark).load(f"{path}/trees")
+        layout, settings = InputLayout(**fit["layout"]), TreeSettings(**fit["settings"])
+        return cls(model, layout, settings, tuple(fit["curve"]))
 
 
 def _apply(
@@ -120,10 +143,10 @@ def score_with(boosters: Mapping[str, Booster], rows: DataFrame) -> DataFrame:
     return scored.withColumns({c: vector_to_array(c)[1] for c in boosters}).drop("features")
 
 
-def _task_count(training: TrainingSet) -> int:
-    cores = training.spark.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(training.size / _LEAST_ROWS_PER_TASK))
-    return max(worthwhile, math.ceil(training.size / _MOST_ROWS_PER_TASK))
+def task_count(rows: int) -> int:
+    """The partitions of a fit. MLlib samples by partition, so the cluster must have no say here."""
+    small_tasks = min(math.ceil(rows / _LEAST_ROWS_PER_TASK), _MOST_SMALL_TASKS)
+    return max(small_tasks, math.ceil(rows / _MOST_ROWS_PER_TASK))
 
 
 class Trainer:
@@ -133,33 +156,35 @@ class Trainer:
         if training.size < 2:
             raise ValueError("There are too few training rows to fit a model on.")
         self.training = training
-        # MLlib refuses an input that has more categories than a fit has rows.
-        has_rows_for_codes = training.size >= 2 * MAX_BINS
-        self._layout = training.layout if has_rows_for_codes else training.layout.as_numbers()
         # MLlib samples by partition and position, so a fixed arrangement makes fits repeatable.
-        arranged = training.rows.repartition(_task_count(training), "row_no")
+        arranged = training.rows.repartition(task_count(training.size), "row_no")
         arranged = arranged.sortWithinPartitions("row_no", "label")
-        rows = self._layout.assemble(add_weights(arranged, training.positive_weight))
+        rows = training.layout.assemble(add_weights(arranged, training.positive_weight))
         self._rows = checkpoint(rows.selectExpr("features", "label", "weight", "fold"))
 
     def fit(self, settings: TreeSettings, without_fold: int | None = None) -> Booster:
         """Fit ``settings.trees`` trees with log loss, on all rows or on those outside a fold.
 
-        MLlib grows trees by level. They get the least depth that holds ``settings.leaves``, and
-        every leaf must carry so much of the weight that there is no room for one more.
+        MLlib grows trees by level, so they get the least depth that holds ``settings.leaves``.
         """
+        layout, rows, size = self.training.layout, self._rows, self.training.size
+        if without_fold:
+            rows = rows.where(f"fold <> {without_fold}")
+            size -= sum(self.training.held_out_sizes(without_fold).values())
+        # MLlib refuses fewer rows than categories. Repeating every row alike changes no tree.
+        repeats = math.ceil(layout.most_categories / max(size, 1))
+        rows = rows.selectExpr("*", f"explode(sequence(1, {repeats})) AS repeat_no")
         learner = GBTClassifier(
             weightCol="weight",
             maxIter=settings.trees,
             stepSize=settings.learning_rate,
             maxDepth=math.ceil(math.log2(settings.leaves)),
-            minWeightFractionPerNode=1 / (settings.leaves + 0.5),
-            minInstancesPerNode=MIN_ROWS_PER_LEAF,
+            minInstancesPerNode=MIN_ROWS_PER_LEAF * repeats,
             featureSubsetStrategy=str(float(settings.column_share)),
             subsamplingRate=settings.row_share,
-            maxBins=MAX_BINS,
+            maxBins=max(HISTOGRAM_BINS, layout.most_categories),
             checkpointInterval=_TREES_PER_CHECKPOINT,
             seed=settings.seed,
         )
-        rows = self._rows.where(f"fold <> {without_fold}") if without_fold else self._rows
-        return Booster(learner.fit(rows), self._layout)
+        with fit_slot(self.training.spark):
+            return Booster(learner.fit(rows), layout, settings)

@@ -30,6 +30,11 @@ class FoldModels:
         """The inputs that the models were fitted on."""
         return next(iter(self.boosters.values())).layout.used
 
+    @property
+    def settings(self) -> TreeSettings:
+        """The settings that the models were fitted under."""
+        return next(iter(self.boosters.values())).settings
+
     def held_out_scores(self, training: TrainingSet) -> DataFrame:
         """Every training row with the ``prob`` of the model that did not train on it."""
         return union_all(
@@ -81,7 +86,7 @@ def cross_validate(training: TrainingSet, settings: TreeSettings) -> FoldModels:
     fits = map_concurrently(
         training.spark, lambda fold: fit_until_stalled(trainer, fold, settings), training.folds
     )
-    return FoldModels({fold: fit.booster for fold, fit in zip(training.folds, fits)})
+    return FoldModels(dict(zip(training.folds, fits)))
 
 
 @dataclass(frozen=True)

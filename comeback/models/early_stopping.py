@@ -1,7 +1,7 @@
 """Boosting until the AUC on held-out rows stops improving."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -11,38 +11,46 @@ from pyspark.sql import functions as F
 from comeback.models.boosting import Booster, Trainer
 from comeback.models.settings import TreeSettings
 from comeback.operators.metrics import CHANCE_AUC, roc_auc
+from comeback.sources.workspace import materialize, scratch_scope
 
 # The first attempt fits this many times the patience.
 _FIRST_ATTEMPT_PATIENCES = 4
 
+# Rounds are scored this many at a time, which bounds the rows of any stage.
+_ROUNDS_PER_BLOCK = 100
 
-@dataclass(frozen=True)
-class StoppedFit:
-    """The model up to its best tree, and the held-out AUC after each tree until the stop."""
 
-    booster: Booster
-    curve: list[float]
+class HeldOutCurve:
+    """The exact, unweighted AUC on some rows after each round of a growing model.
 
-
-def auc_curve(booster: Booster, rows: DataFrame) -> list[float]:
-    """The exact, unweighted AUC on ``rows`` of the first tree, the first two trees, and so on.
-
-    Each row passes through the trees once; its margins are the running sums of its leaves.
+    The rows are stored with their margin so far, so each passes through each tree only once.
     """
-    margins = booster.leaf_margins()
-    flat = np.concatenate(margins)
-    tree_starts = np.cumsum([0, *map(len, margins[:-1])])
-
-    @F.arrow_udf("array<double>")
-    def running_margins(leaves: pa.Array) -> pa.Array:
-        numbers = leaves.flatten().to_numpy().reshape(-1, len(tree_starts)).astype(int)
-        sums = flat[numbers + tree_starts].cumsum(axis=1)
-        return pa.ListArray.from_arrays(np.arange(len(leaves) + 1) * len(tree_starts), sums.ravel())
 
-    staged = booster.with_leaves(rows).select("label", running_margins("leaves").alias("margins"))
-    scored = staged.selectExpr("label", "posexplode(margins) AS (tree, margin)")
-    found = {row.tree: row.auc for row in roc_auc(scored, ["tree"], "margin").collect()}
-    return [found.get(tree, CHANCE_AUC) for tree in range(booster.tree_count)]
+    def __init__(self, rows: DataFrame):
+        self.aucs: list[float] = []
+        self._rows = rows.selectExpr("label", "inputs", "0D AS margin")
+
+    def advance(self, booster: Booster) -> None:
+        """Score the next block of the model's rounds."""
+        done = len(self.aucs)
+        block = booster.trees_between(done, min(done + _ROUNDS_PER_BLOCK, booster.tree_count))
+        per_tree = block.leaf_margins()
+        flat, rounds = np.concatenate(per_tree), len(per_tree)
+        tree_starts = np.cumsum([0, *map(len, per_tree[:-1])])
+
+        @F.arrow_udf("array<double>")
+        def running_margins(so_far: pa.Array, leaves: pa.Array) -> pa.Array:
+            numbers = leaves.flatten().to_numpy().reshape(-1, rounds).astype(int)
+            sums = np.column_stack([so_far, flat[numbers + tree_starts]]).cumsum(axis=1)[:, 1:]
+            return pa.ListArray.from_arrays(np.arange(len(leaves) + 1) * rounds, sums.ravel())
+
+        margins = running_margins("margin", "leaves").alias("margins")
+        staged = block.with_leaves(self._rows).select("label", "inputs", margins)
+        staged = materialize(staged, "held-out-margins")
+        scored = staged.selectExpr("label", "posexplode(margins) AS (tree, margin)")
+        found = {row.tree: row.auc for row in roc_auc(scored, ["tree"], "margin").collect()}
+        self.aucs += [found.get(tree, CHANCE_AUC) for tree in range(rounds)]
+        self._rows = staged.selectExpr("label", "inputs", "element_at(margins, -1) AS margin")
 
 
 def stopping_point(curve: Sequence[float], patience: int) -> tuple[int, int | None]:
@@ -56,18 +64,26 @@ def stopping_point(curve: Sequence[float], patience: int) -> tuple[int, int | No
     return best, None
 
 
-def fit_until_stalled(trainer: Trainer, fold: int, settings: TreeSettings) -> StoppedFit:
+def fit_until_stalled(trainer: Trainer, fold: int, settings: TreeSettings) -> Booster:
     """Fit on the other folds until ``patience`` trees in a row bring no better AUC on this one.
 
-    MLlib can neither watch AUC nor continue a fit. Its fits are repeatable, though, so the tree
-    count is doubled until the curve shows the stop or the tree limit is reached. That costs about
-    twice the work of the last fit.
+    The result ends at its best tree. MLlib can neither watch AUC nor continue a fit. Its fits are
+    repeatable, though, so the tree count is doubled until the curve shows the stop or the limit is
+    reached. That costs about twice the last fit. Only new rounds are scored, up to the stop.
     """
-    trees = min(settings.trees, _FIRST_ATTEMPT_PATIENCES * settings.patience)
-    while True:
-        booster = trainer.fit(replace(settings, trees=trees), without_fold=fold)
-        curve = auc_curve(booster, trainer.training.held_out(fold))
-        best, stop = stopping_point(curve, settings.patience)
-        if stop or trees == settings.trees:
-            return StoppedFit(booster.first_trees(best), curve[:stop])
-        trees = min(settings.trees, 2 * trees)
+    held_out = trainer.training.held_out(fold)
+    first_attempt = _FIRST_ATTEMPT_PATIENCES * settings.patience
+    curve, booster, trees = HeldOutCurve(held_out), None, 0
+    with scratch_scope():
+        while True:
+            if len(curve.aucs) == trees:
+                trees = min(settings.trees, max(first_attempt, 2 * trees))
+                shorter, booster = booster, trainer.fit(replace(settings, trees=trees), fold)
+                # Sums that arrive in another order can tip a tie between two splits.
+                if shorter and not booster.begins_with(shorter):
+                    curve = HeldOutCurve(held_out)
+            curve.advance(booster)
+            best, stop = stopping_point(curve.aucs, settings.patience)
+            if stop or len(curve.aucs) == settings.trees:
+                watched = tuple(curve.aucs[:stop])
+                return replace(booster.first_trees(best), settings=settings, curve=watched)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comeback.functions.sql import array, double, named
-from comeback.operators.frames import aggregate, melt, over
+from comeback.operators.frames import melt
 
-# Histogram bins per input. A categorical input needs one per code, plus one for all other codes.
-MAX_BINS = 64
+# Every code costs a histogram bin in every node, so an input with more cannot be categorical.
+MOST_CODES = 4096
 
 
 @dataclass(frozen=True)
@@ -28,17 +28,17 @@ class InputLayout:
     ) -> "InputLayout":
         """Learn the codes of the categorical inputs from training rows.
 
-        MLlib wants categories numbered from 0, and real codes can be stray or negative. The most
-        frequent codes get a category each; rarer and unseen ones share category 0.
+        MLlib wants categories numbered from 0, and real codes can be stray or negative. Every code
+        gets a category of its own, and those that were never seen share category 0.
         """
         coded = {name: f"inputs[{at}]" for at, name in enumerate(names) if name in categorical}
         codes = {name: [] for name in coded}
         if coded:
             cells = melt(rows.selectExpr(*named(coded)), list(coded))
-            counts = aggregate(cells, ["feature_no", "value"], {"uses": "count(*)"})
-            rank = f"row_number() {over(['feature_no'], 'uses DESC, value')} AS place"
-            for row in counts.selectExpr("*", rank).where(f"place < {MAX_BINS}").collect():
+            for row in cells.distinct().take(len(coded) * MOST_CODES + 1):
                 codes[list(coded)[row.feature_no]].append(row.value)
+        if crowded := [name for name, own in codes.items() if len(own) > MOST_CODES]:
+            raise ValueError(f"{crowded[0]} has over {MOST_CODES} codes; it is no category.")
         return cls(list(names), list(names), {name: sorted(each) for name, each in codes.items()})
 
     @property
@@ -46,6 +46,11 @@ class InputLayout:
         """Where the categorical inputs stand in the array."""
         return [self.names.index(name) for name in self.codes]
 
+    @property
+    def most_categories(self) -> int:
+        """The largest number of categories that a used input has; 1 if none is categorical."""
+        return 1 + max((len(self.codes.get(name, ())) for name in self.used), default=0)
+
     def using(self, inputs: Collection[str]) -> "InputLayout":
         """The layout of a model that sees only some of the inputs. The rows need not change."""
         return replace(self, used=[name for name in self.used if name in inputs])

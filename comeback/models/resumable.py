@@ -60,7 +60,7 @@ class ResumableRun:
 
         def finish(fold: int) -> None:
             folder = f"{self.path}/{unique_name(f'fold-{fold}')}"
-            booster = fit_until_stalled(trainer, fold, settings).booster
+            booster = fit_until_stalled(trainer, fold, settings)
             booster.save(self.spark, f"{folder}/model")
             scores = booster.score(training.held_out(fold))
             scores = scores.selectExpr(*PAIR, "label", "fold", f"{attempt} AS attempt", "prob")

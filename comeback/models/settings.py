@@ -25,6 +25,10 @@ class TreeSettings:
     patience: int = 100
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        if self.trees < 1 or self.patience < 1 or self.leaves < 2:
+            raise ValueError("A model needs at least one tree, two leaves and a patience of one.")
+
 
 @dataclass(frozen=True)
 class Effort:
@@ -43,9 +47,3 @@ class Effort:
 
 
 FULL_EFFORT = Effort()
-
-# For interactive use: 12 trees instead of 3,000.
-QUICK_EFFORT = Effort(tree_share=Fraction(1, 250), elimination_trees=8)
-
-# For a first look at many runs at once: 3 trees.
-SWEEP_EFFORT = Effort(tree_share=Fraction(1, 1000), elimination_trees=3)

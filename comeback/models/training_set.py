@@ -29,17 +29,21 @@ class TrainingSet:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, names: Sequence[str], categorical: Collection[str] = ()
+        cls,
+        vectors: DataFrame,
+        names: Sequence[str],
+        categorical: Collection[str] = (),
+        fold_count: int = sampling.FOLDS,
     ) -> "TrainingSet":
         """Deal labelled vectors into stratified folds and store them. Labels but 1 become 0."""
         labelled = binary_label(pick(vectors, [*PAIR, "label", "inputs"]))
-        rows = materialize(sampling.stratified_folds(labelled), "training-rows")
+        rows = materialize(sampling.stratified_folds(labelled, fold_count), "training-rows")
         layout, sizes = run_concurrently(
             rows.sparkSession,
             lambda: InputLayout.fit(rows, names, categorical),
             lambda: sampling.class_sizes(rows),
         )
-        return cls(rows, layout, sizes)
+        return cls(rows, layout, sizes, fold_count=fold_count)
 
     @property
     def spark(self) -> SparkSession:
