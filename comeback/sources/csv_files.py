@@ -1,18 +1,23 @@
 """Headed CSV files: reading them by column name, and writing them in parts of a given size."""
 
+import csv
 import math
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from comeback.concurrency import map_concurrently
 from comeback.functions.parsing import trimmed_field, whole_number
 from comeback.functions.sql import named, quoted, text
-from comeback.operators.frames import aggregate
+from comeback.operators.frames import aggregate, union_all, union_named
 from comeback.schemas import TABLES
 from comeback.sources import files
-from comeback.sources.tables import INPUT_TABLES, RawInputs, read_table, source_columns
+from comeback.sources.delivery import Ingested
+from comeback.sources.tables import INPUT_TABLES, RawInputs, conform, source_columns
 
 TARGET_FILE_BYTES = 99 * 1024 * 1024
 
@@ -26,6 +31,8 @@ _FILE_COUNT_ALLOWANCE = 1.5
 # Quotes are doubled, as in RFC 4180, and spaces belong to their field.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+_IDS = ("user_id", "seller_id", "merchant_id")
+
 # Orders the lines of a delivery without numbering them: by file, by split, then as read.
 _LINE_POSITION = (
     "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
@@ -48,8 +55,6 @@ def scan_text_fields(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _typed(name: str, field: str, kind: str) -> str:
-    if name == "line_no":
-        return field
     value = trimmed_field(field)
     if name in ("label", "prob"):
         return f"try_cast(try_cast({value} AS DOUBLE) AS {kind})"
@@ -57,37 +62,95 @@ def _typed(name: str, field: str, kind: str) -> str:
     return f"IF({value} IS NULL, NULL, coalesce({whole_number(value, kind)}, {complaint}))"
 
 
-def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """An input table from well-formed CSV, by column name. ``500.0`` is accepted for 500.
+def _files_by_header(lines: DataFrame) -> dict[str, list[str]]:
+    """The first line of each file, read from its first split, with the files that begin so."""
+    starts = lines.where("_metadata.file_block_start = 0").selectExpr(
+        "_metadata.file_path AS file", "value", "monotonically_increasing_id() AS read_no"
+    )
+    found = defaultdict(list)
+    for file, header in aggregate(starts, ["file"], {"header": "min_by(value, read_no)"}).collect():
+        found[header].append(file)
+    return found
+
+
+def _parse_lines(lines: DataFrame, header: str, table: str) -> Ingested:
+    """The lines of the files that share one header."""
+    names = [name.strip() for name in next(csv.reader([header]))]
+    ddl = ", ".join(f"{name} string" for name in (*(f"f{n}" for n in range(len(names))), "misfit"))
+    options = _DIALECT | {"columnNameOfCorruptRecord": "misfit"}
+    parsed = lines.where(F.col("value") != header).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("value").alias("line_text"),
+        F.from_csv("value", F.lit(ddl), options).alias("fields"),
+        *([F.expr(_LINE_POSITION).alias("position")] if "line_no" in TABLES[table] else []),
+    )
+    fields = {name: f"fields.f{names.index(name)}" for name in names}
+    sources = source_columns({"line_no": "position"} | fields, table)
+    typed = {
+        name: "position" if sources[name] == "position" else _typed(name, sources[name], kind)
+        for name, kind in TABLES[table].items()
+    }
+    lacks_id = " OR ".join(f"{trimmed_field(sources[n])} IS NULL" for n in sources if n in _IDS)
+    reason = f"IF(fields.misfit IS NOT NULL, 'wrong_width', IF({lacks_id}, 'no_id', NULL))"
+    # A generator keeps the filters below from parsing each line once for every field they use.
+    judged = parsed.selectExpr("*", f"explode(array({reason})) AS reason")
+    return Ingested(
+        judged.where("reason IS NULL").selectExpr(*named(typed)),
+        judged.where("reason IS NOT NULL").select("file_name", "reason", "line_text"),
+    )
+
 
-    An unreadable label becomes null, and any other unreadable number fails the job; dirty files go
-    through :mod:`comeback.sources.delivery` instead. A profile's ``line_no`` is a value that sorts
-    in file order, not a count.
+def read_csv_input(spark: SparkSession, path: str, table: str) -> Ingested:
+    """An input table from a headed file or a folder of parts, each part by its own header.
+
+    Lines of the wrong width or without an id are set aside; blank ones are skipped. ``500.0`` is
+    accepted for 500. An unreadable label becomes null, and any other unreadable number fails the
+    job; dirtier files go through :mod:`comeback.sources.delivery`. Without a column of that name,
+    a profile's ``line_no`` is a value that sorts in file order, not a count.
     """
-    fields = scan_text_fields(spark, path)
-    if "line_no" in TABLES[table]:
-        position = "CAST(line_no AS BIGINT)" if "line_no" in fields.columns else _LINE_POSITION
-        others = (quoted(name) for name in fields.columns if name != "line_no")
-        fields = fields.selectExpr(*others, f"{position} AS line_no")
-    sources = source_columns(fields, table)
-    typed = {name: _typed(name, sources[name], kind) for name, kind in TABLES[table].items()}
-    return fields.selectExpr(*named(typed))
+    lines = spark.read.text(path).where("trim(value) <> ''")
+    groups = _files_by_header(lines)
+    if not groups:
+        raise ValueError(f"{path} holds no header line for {table}.")
+    parts = [
+        _parse_lines(lines.where(F.col("_metadata.file_path").isin(own_files)), header, table)
+        for header, own_files in sorted(groups.items())
+    ]
+    return Ingested(union_all(p.table for p in parts), union_all(p.rejected for p in parts))
+
+
+def input_paths(
+    spark: SparkSession, data_dir: str, tables: Iterable[str] = INPUT_TABLES
+) -> dict[str, str]:
+    """Where a folder has each input: as ``<table>.parquet`` or, failing that, ``<table>.csv``."""
+
+    def find(table: str) -> str:
+        for path in (f"{data_dir}/{table}.parquet", f"{data_dir}/{table}.csv"):
+            if files.exists(spark, path):
+                return path
+        raise FileNotFoundError(f"{data_dir} has neither {table}.parquet nor {table}.csv.")
 
+    return {table: find(table) for table in tables}
 
-def find_inputs(spark: SparkSession, data_dir: str) -> RawInputs:
-    """Each of the four inputs from ``<table>.parquet`` or, failing that, from ``<table>.csv``.
 
-    Either may be a file or a folder of parts. A missing input is an error.
+def open_inputs(
+    spark: SparkSession, paths: Mapping[str, str]
+) -> tuple[RawInputs, DataFrame | None]:
+    """The four inputs from a path each, and the lines set aside if any of them is CSV.
+
+    A path is Parquet if its name, or that of a file in it, ends in ``.parquet``, and else CSV.
     """
 
-    def find(table: str) -> DataFrame:
-        if files.exists(spark, f"{data_dir}/{table}.parquet"):
-            return read_table(spark, data_dir, table)
-        if files.exists(spark, f"{data_dir}/{table}.csv"):
-            return read_csv_table(spark, f"{data_dir}/{table}.csv", table)
-        raise FileNotFoundError(f"{data_dir} has neither {table}.parquet nor {table}.csv.")
+    def open_input(table: str) -> tuple[DataFrame, DataFrame | None]:
+        path = paths[table].rstrip("/")
+        if path.endswith(".parquet") or files.matching(spark, f"{path}/*.parquet"):
+            return conform(spark.read.parquet(path), table), None
+        parsed = read_csv_input(spark, path, table)
+        return parsed.table, parsed.rejected
 
-    return RawInputs(*map_concurrently(spark, find, INPUT_TABLES))
+    tables, rejected = zip(*map_concurrently(spark, open_input, INPUT_TABLES))
+    set_aside = {name: df for name, df in zip(INPUT_TABLES, rejected) if df is not None}
+    return RawInputs(*tables), union_named(set_aside, "input") if set_aside else None
 
 
 def write_csv(df: DataFrame, path: str, rows_per_file: int = 0) -> DataFrame:

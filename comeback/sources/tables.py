@@ -1,5 +1,6 @@
 """The input tables, from Parquet or from headed CSV."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, fields
 from functools import partial
 
@@ -27,15 +28,14 @@ class RawInputs:
 INPUT_TABLES = tuple(field.name for field in fields(RawInputs))
 
 
-def source_columns(df: DataFrame, table: str) -> dict[str, str]:
-    """Where each declared column of ``table`` is found in ``df``. A missing one is an error."""
-    present = set(df.columns)
+def source_columns(present: Mapping[str, str], table: str) -> dict[str, str]:
+    """Of the ``present`` names' expressions, that for each column. A missing one is an error."""
     sources = {}
     for name in TABLES[table]:
         if name in present:
-            sources[name] = quoted(name)
+            sources[name] = present[name]
         elif ALTERNATIVE_NAMES.get(name) in present:
-            sources[name] = quoted(ALTERNATIVE_NAMES[name])
+            sources[name] = present[ALTERNATIVE_NAMES[name]]
         elif (table, name) in OPTIONAL_COLUMNS:
             sources[name] = "NULL"
         else:
@@ -45,7 +45,7 @@ def source_columns(df: DataFrame, table: str) -> dict[str, str]:
 
 def conform(df: DataFrame, table: str) -> DataFrame:
     """The declared columns of ``table``, taken by name and cast to their declared types."""
-    sources = source_columns(df, table)
+    sources = source_columns({name: quoted(name) for name in df.columns}, table)
     casts = {name: f"CAST({sources[name]} AS {kind})" for name, kind in TABLES[table].items()}
     return df.selectExpr(*named(casts))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from comeback.operators.features import day_span, recent_events, user_recent_activity
+from comeback.operators.features import WINDOW_DAYS, day_span, recent_events, user_recent_activity
 from comeback.operators.frames import pick
 from comeback.operators.joins import restrict
 from comeback.schemas import USER
@@ -17,13 +17,14 @@ class RecentActivity:
     """The window features under ``path``, and the last 30 days of events that they rest on.
 
     A new latest day changes the windows of shoppers who did nothing, which keyed streaming state
-    would not notice. So the state is a table: a batch within the known days recomputes only its
-    own shoppers, and one that brings a new day expires old events and recomputes everyone.
+    would not notice. So the state is a table of events by day, to which a batch only adds its own.
+    A batch within the known days recomputes its own shoppers, and one with a new day everyone. Days
+    that leave the window are never read again, and go when the table is next compacted.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.features = StoredTable(spark, f"{path}/features", USER)
-        self.events = StoredTable(spark, f"{path}/window-events")
+        self.events = StoredTable(spark, f"{path}/window-events", part="abs_day")
 
     def sink(self, events: DataFrame) -> DataStreamWriter:
         """The sink for a stream of cleaned events."""
@@ -33,20 +34,20 @@ class RecentActivity:
         """One row per shopper with an event in the longest window."""
         return self.features.read()
 
+    def window_events(self) -> DataFrame:
+        """The events of the longest window."""
+        return self.events.read(parts=_window(max(self.events.parts(), default=0)))
+
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
-        batch_end = day_span(batch).last
-        if not self.features.versions():
-            self._move_window(batch, batch_end, batch_id)
-            return
-        earlier = self.events.read(before=batch_id)
-        end = day_span(earlier).last
-        if batch_end > end:
-            self._move_window(earlier.unionByName(batch), batch_end, batch_id)
-            return
-        self.events.upsert(recent_events(batch, end), batch_id)
-        touched = restrict(self.events.read(), self.events.written_in(batch_id), USER)
-        self.features.upsert(user_recent_activity(touched, end), batch_id)
-
-    def _move_window(self, events: DataFrame, end: int, batch_id: int) -> None:
-        self.events.replace(recent_events(events, end), batch_id)
-        self.features.replace(user_recent_activity(self.events.read(), end), batch_id)
+        old_end = max(self.events.parts(before=batch_id), default=-1)
+        end = max(old_end, day_span(batch).last)
+        self.events.upsert(recent_events(batch, end), batch_id, keep=_window(end))
+        if end > old_end:
+            self.features.replace(user_recent_activity(self.window_events(), end), batch_id)
+        else:
+            touched = restrict(self.window_events(), self.events.written_in(batch_id), USER)
+            self.features.upsert(user_recent_activity(touched, end), batch_id)
+
+
+def _window(end: int) -> range:
+    return range(end - max(WINDOW_DAYS) + 1, end + 1)

@@ -1,15 +1,17 @@
 """CSV files, deliveries, matrices, predictions, stored tables and the shared folder."""
 
+import json
 import math
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from comeback.jobs import activity, audit, ingestion
+from comeback.concurrency import run_concurrently
+from comeback.jobs import activity, audit, feature_tables, ingestion
 from comeback.operators.cleaning import clean_profiles
 from comeback.operators.frames import small_table
-from comeback.sources import csv_files, delivery, matrices, predictions, workspace
+from comeback.sources import csv_files, delivery, files, matrices, predictions, workspace
 from comeback.sources.stored_table import StoredTable
 from comeback.sources.tables import read_table
 from tests.support import assert_same_rows, rows_of
@@ -33,7 +35,7 @@ def test_a_sized_export_reads_back_as_the_table(spark, small_dir, tmp_path):
     manifest = audit.sized_csv_export(spark, small_dir, str(tmp_path / "new"), target_bytes=50_000)
     folder = tmp_path / "new" / "user_log.csv"
     assert_well_sized(manifest, folder, ",".join(log.columns), 50_000)
-    assert_same_rows(csv_files.read_csv_table(spark, str(folder), "user_log"), log)
+    assert_same_rows(csv_files.read_csv_input(spark, str(folder), "user_log").table, log)
 
 
 def test_a_sized_export_copes_with_rows_that_grow(spark, tmp_path):
@@ -54,7 +56,7 @@ def test_csv_inputs_are_read_by_name(spark, tmp_path):
     def read(table: str, content: str) -> list[tuple]:
         path = tmp_path / f"{len(content)}.csv"
         path.write_text(content)
-        return rows_of(csv_files.read_csv_table(spark, str(path), table))
+        return rows_of(csv_files.read_csv_input(spark, str(path), table).table)
 
     # Messy CSV text, made up for the test.
     train = "label,note,merchant_id,user_id\r\n1.7,x,500.0,1\r\nyes,y,0508,2\r\n"
@@ -63,7 +65,44 @@ def test_csv_inputs_are_read_by_name(spark, tmp_path):
     with pytest.raises(Exception, match="user_id is not a whole number: 1.5"):
         read("test_pairs", "merchant_id,user_id\n2,1.5\n")
     with pytest.raises(FileNotFoundError, match="user_log"):
-        csv_files.find_inputs(spark, str(tmp_path))
+        csv_files.input_paths(spark, str(tmp_path))
+
+
+def test_each_part_is_read_by_its_own_header_and_bad_lines_are_set_aside(spark, tmp_path):
+    # Broken CSV lines, made up for the test.
+    parts = {
+        "a b.csv": "user_id,merchant_id,label\n1,2,1\n7\n,5,1\n8,9,1,99\n\n3,4,\n",
+        "b.csv": '\ufefflabel,note,merchant_id,user_id\n0,"x,y",20,10\n1,z,,11\n',
+        "c.csv": "merchant_id,user_id,label\n",
+    }
+    for name, content in parts.items():
+        (tmp_path / name).write_text(content)
+    parsed = csv_files.read_csv_input(spark, str(tmp_path), "train_pairs")
+    assert rows_of(parsed.table) == [(1, 2, 1), (3, 4, None), (10, 20, 0)]
+    assert rows_of(parsed.rejected.drop("file_name")) == [
+        ("no_id", ",5,1"),
+        ("no_id", "1,z,,11"),
+        ("wrong_width", "7"),
+        ("wrong_width", "8,9,1,99"),
+    ]
+    (tmp_path / "d.csv").write_text("user_id,label\n1,1\n")
+    with pytest.raises(ValueError, match="lacks the column merchant_id"):
+        csv_files.read_csv_input(spark, str(tmp_path), "train_pairs")
+
+
+def test_dropped_profile_repeats_are_reported(spark, odd_dir, tmp_path):
+    ingestion.clean_profiles(spark, odd_dir, str(tmp_path))
+    users = [row.user_id for row in read_table(spark, odd_dir, "user_info").collect()]
+    report = json.loads((tmp_path / "report.json").read_text())
+    assert report["dropped_repeats"] == len(users) - len(set(users)) > 0
+
+
+def test_the_observation_filter_writes_both_outputs_and_its_counts(spark, odd_dir, tmp_path):
+    flagged = rows_of(feature_tables.short_observation_filter(spark, odd_dir, str(tmp_path)))
+    test, train = (rows_of(spark.read.parquet(f"{tmp_path}/{name}")) for name in ("test", "train"))
+    assert test + train == [row[:-1] for row in flagged if not row[-1]]
+    before, after = json.loads((tmp_path / "report.json").read_text()).values()
+    assert len(flagged) - len(test) == before > after == len(train)
 
 
 def test_the_first_profile_line_wins_across_files_and_splits(spark, tmp_path, session_settings):
@@ -71,7 +110,7 @@ def test_the_first_profile_line_wins_across_files_and_splits(spark, tmp_path, se
     (tmp_path / "a.csv").write_text("user_id,age_range,gender\n" + lines)
     (tmp_path / "b.csv").write_text("user_id,age_range,gender\n7,3,0\n")
     with session_settings(SMALL_SPLITS):
-        profiles = clean_profiles(csv_files.read_csv_table(spark, str(tmp_path), "user_info"))
+        profiles = clean_profiles(csv_files.read_csv_input(spark, str(tmp_path), "user_info").table)
         assert [row.age_range for row in profiles.collect()] == [1] * 150
 
 
@@ -143,6 +182,22 @@ def test_a_stored_table_upserts_compacts_and_ignores_replays(spark, tmp_path, mo
     assert (table.versions(), len(table.superseded_folders())) == ([0, 1, 5, 10], 4)
 
 
+def test_a_stored_table_never_removes_what_an_earlier_writer_left(spark, tmp_path):
+    StoredTable(spark, str(tmp_path)).replace(spark.range(1))
+    table = StoredTable(spark, str(tmp_path))
+    for _ in range(4):
+        table.replace(spark.range(2))
+    assert table.versions() == [0, 3, 4]
+
+
+def test_a_scratch_scope_removes_its_tables_but_not_its_result(spark):
+    with workspace.scratch_scope() as scratch:
+        (inner,) = run_concurrently(spark, lambda: workspace.materialize(spark.range(3), "inner"))
+        result = scratch.result(inner, "result")
+    assert result.count() == 3
+    assert not any(files.exists(spark, path) for path in inner.inputFiles())
+
+
 def test_a_half_written_version_is_invisible_and_written_again(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.upsert(spark.range(2), 0)
