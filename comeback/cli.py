@@ -5,8 +5,9 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields, replace
+from dataclasses import fields
 from fractions import Fraction
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
@@ -22,16 +23,21 @@ from comeback.jobs import (
     model_inputs,
     training,
 )
-from comeback.models.settings import FULL_EFFORT, Effort
+from comeback.models.settings import Effort, TreeSettings
 from comeback.operators.cleaning import clean_log
 from comeback.operators.frames import union_all
-from comeback.plans.prediction import predict_repeat_buyers
+from comeback.operators.sampling import FOLDS
+from comeback.plans.prediction import RunConfig, predict_repeat_buyers
+from comeback.plans.saved_run import SavedRun
 from comeback.session import build_session
 from comeback.sources import csv_files, delivery
+from comeback.sources.tables import INPUT_TABLES
 from comeback.sources.workspace import write_table
 from comeback.streaming import inbox
 from comeback.streaming.log_tables import LOG_TABLES
-from comeback.streaming.scoring import Scorer
+from comeback.streaming.scoring import scoring_sink
+
+T = TypeVar("T")
 
 _JOB_MODULES = (
     ingestion,
@@ -57,19 +63,28 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _effort(arguments: argparse.Namespace, default: Effort) -> Effort:
-    given = {field.name: getattr(arguments, field.name) for field in fields(Effort)}
-    return replace(default, **{name: value for name, value in given.items() if value is not None})
+def _from_options(kind: type[T], arguments: argparse.Namespace) -> T:
+    """A settings object from the options that are named like its fields, where they were given."""
+    given = {field.name: getattr(arguments, field.name, None) for field in fields(kind)}
+    return kind(**{name: value for name, value in given.items() if value is not None})
 
 
 def _run(arguments: argparse.Namespace) -> None:
     spark = build_session()
-    switches = Switches(**{each.name: getattr(arguments, each.name) for each in fields(Switches)})
-    effort = _effort(arguments, FULL_EFFORT)
-    result = predict_repeat_buyers(spark, arguments.input, arguments.output, switches, effort)
+    config = RunConfig(
+        _from_options(Switches, arguments),
+        _from_options(TreeSettings, arguments),
+        arguments.folds,
+        _from_options(Effort, arguments),
+        arguments.keep_models,
+    )
+    paths = {table: path for table in INPUT_TABLES if (path := getattr(arguments, table))}
+    paths |= csv_files.input_paths(spark, arguments.input, set(INPUT_TABLES) - set(paths))
+    result = predict_repeat_buyers(spark, paths, arguments.output, config)
     if arguments.publish:
-        Scorer(spark, arguments.output).publish(result.models, result.prepared.vectors)
-    print(json.dumps({"strategy": switches.tag, **result.report["metrics"]}, indent=2))
+        inputs, _ = csv_files.open_inputs(spark, paths)
+        SavedRun(spark, arguments.output).publish(inputs, result.prepared, result.models)
+    print(json.dumps({"strategy": config.switches.tag, **result.report["metrics"]}, indent=2))
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
@@ -83,7 +98,7 @@ def _job(arguments: argparse.Namespace) -> None:
     if "output_dir" in parameters:
         options["output_dir"] = arguments.output
     if "effort" in parameters:
-        options["effort"] = _effort(arguments, parameters["effort"].default)
+        options["effort"] = _from_options(Effort, arguments)
     result = job(build_session(), arguments.input, **options)
     if arguments.save_result:
         result = write_table(result, arguments.save_result)
@@ -100,7 +115,7 @@ def _stream(arguments: argparse.Namespace) -> None:
 def _score(arguments: argparse.Namespace) -> None:
     spark = build_session()
     pairs = inbox.read_inbox(spark, arguments.inbox, "test_pairs", arguments.files_per_batch)
-    sink = Scorer(spark, arguments.scorer).sink(pairs, arguments.output)
+    sink = scoring_sink(SavedRun(spark, arguments.run), pairs, arguments.output)
     inbox.start(sink, arguments.output, arguments.every).awaitTermination()
 
 
@@ -122,6 +137,15 @@ def _add_effort(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--elimination-trees", type=int, help="trees per step of elimination")
 
 
+def _add_learner(parser: argparse.ArgumentParser) -> None:
+    group = parser.add_argument_group("learner")
+    group.add_argument("--folds", type=int, default=FOLDS, help="default: %(default)s")
+    for name in ("trees", "learning_rate", "leaves", "column_share", "row_share", "patience"):
+        default = getattr(TreeSettings, name)
+        option = "--" + name.replace("_", "-")
+        group.add_argument(option, type=type(default), default=default, help="default: %(default)s")
+
+
 def _add_switches(parser: argparse.ArgumentParser) -> None:
     choices = {"imbalance_strategy": IMBALANCE_STRATEGIES, "tuning_method": TUNING_METHODS}
     group = parser.add_argument_group("switches")
@@ -154,7 +178,11 @@ def build_parser() -> argparse.ArgumentParser:
     run = command("run", _run, "predict a repeat purchase for every test pair")
     run.add_argument("input", help="folder with user_log, user_info, train_pairs and test_pairs")
     run.add_argument("output", help="new folder for matrices, predictions and the report")
-    run.add_argument("--publish", action="store_true", help="also store the models for 'score'")
+    run.add_argument("--publish", action="store_true", help="also store all that 'score' needs")
+    run.add_argument("--keep-models", action="store_true", help="write each pass's fold models")
+    for table in INPUT_TABLES:
+        run.add_argument("--" + table.replace("_", "-"), metavar="PATH", help="if it is elsewhere")
+    _add_learner(run)
     _add_effort(run)
     _add_switches(run)
 
@@ -171,7 +199,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_stream_options(stream)
 
     score = command("score", _score, "score pairs as their files arrive")
-    score.add_argument("scorer", help="output folder of 'run --publish'")
+    score.add_argument("run", help="output folder of 'run --publish'")
     _add_stream_options(score)
 
     split = command("split", _split, "rewrite a large CSV file as headed parts")

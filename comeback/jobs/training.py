@@ -1,12 +1,14 @@
 """Jobs that fit models.
 
-They default to a small ``effort``, which lowers the tree counts and nothing else. Pass
-``FULL_EFFORT`` for the 3,000 trees of a production run.
+They fit up to 3,000 trees per model. A smaller ``effort`` lowers the tree counts and nothing else;
+:mod:`comeback.jobs.previews` has a suitable one for each job.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from comeback.concurrency import run_concurrently
+from comeback.concurrency import map_concurrently, run_concurrently
 from comeback.config import Switches
 from comeback.functions.sql import double, text
 from comeback.models import elimination, tuning
@@ -14,19 +16,26 @@ from comeback.models.boosting import Booster, Trainer
 from comeback.models.cross_validation import cross_validate, refit_on_selected
 from comeback.models.early_stopping import fit_until_stalled
 from comeback.models.resumable import ResumableRun
-from comeback.models.settings import QUICK_EFFORT, SWEEP_EFFORT, Effort
-from comeback.models.training_set import TrainingSet
+from comeback.models.settings import FULL_EFFORT, Effort, TreeSettings
+from comeback.models.training_set import RESAMPLING_STRATEGIES, TrainingSet
 from comeback.operators import metrics
 from comeback.operators.frames import pick, small_table
-from comeback.plans import experiments, prediction
+from comeback.plans import accounting, experiments, prediction
 from comeback.plans.model_inputs import InputRecipe
+from comeback.plans.prediction import RunConfig
 from comeback.plans.preparation import Prepared, prepare
 from comeback.schemas import PAIR
+from comeback.sources.csv_files import input_paths
 from comeback.sources.delivery import ingest_inputs
 from comeback.sources.matrices import read_training_vectors
 from comeback.sources.tables import read_inputs, read_table
 from comeback.sources.workspace import output_folder, write_table
 
+# Larger steps, smaller trees and fewer folds let early stopping end a run much sooner.
+BRISK_RUN = RunConfig(
+    settings=TreeSettings(trees=500, learning_rate=0.05, leaves=20, patience=10), folds=3
+)
+
 
 def _prepared(spark: SparkSession, data_dir: str) -> Prepared:
     return prepare(read_inputs(spark, data_dir))
@@ -40,7 +49,7 @@ def repeat_buyer_submission(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    effort: Effort = QUICK_EFFORT,
+    effort: Effort = FULL_EFFORT,
     switches: Switches = Switches(),
 ) -> DataFrame:
     """The whole run: a written repeat-purchase probability for every test pair.
@@ -49,12 +58,36 @@ def repeat_buyer_submission(
     report with the input audit, the held-out metrics and the most important inputs.
     """
     output_dir = output_folder(spark, output_dir, "run")
-    result = prediction.predict_repeat_buyers(spark, data_dir, output_dir, switches, effort)
-    return result.predictions
+    config = RunConfig(switches, effort=effort)
+    return prediction.predict_repeat_buyers(spark, data_dir, output_dir, config).predictions
+
+
+def configured_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: RunConfig = BRISK_RUN
+) -> DataFrame:
+    """The whole run under the caller's settings, with a row for each fold model that it saved."""
+    output_dir = output_folder(spark, output_dir, "configured-run")
+    paths = input_paths(spark, data_dir)
+    prediction.predict_repeat_buyers(spark, paths, output_dir, replace(config, keep_models=True))
+    return prediction.describe_kept_models(spark, output_dir)
+
+
+def run_row_accounting(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Count the rows and label shares before and after each stage, under both resamplings."""
+    output_dir = output_folder(spark, output_dir, "row-account")
+    inputs = read_inputs(spark, data_dir)
+    prepared = prepare(inputs)
+    resampled = map_concurrently(spark, prepared.training_set().balanced, RESAMPLING_STRATEGIES)
+    by_strategy = dict(zip(RESAMPLING_STRATEGIES, resampled))
+    counts = accounting.count_preparation(inputs, prepared.candidates)
+    counts += accounting.count_training(prepared, Switches(), by_strategy)
+    return write_table(accounting.account_table(spark, counts), f"{output_dir}/row_account")
 
 
 def tuned_submission(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: Effort = QUICK_EFFORT
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: Effort = FULL_EFFORT
 ) -> DataFrame:
     """The whole run with recursive elimination and a random search before the final models.
 
@@ -65,17 +98,17 @@ def tuned_submission(
 
 
 def delivery_submission(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: Effort = QUICK_EFFORT
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: Effort = FULL_EFFORT
 ) -> DataFrame:
     """The whole default run straight from a raw CSV delivery, with its bad lines set aside."""
     output_dir = output_folder(spark, output_dir, "delivery-run")
     inputs, rejected = ingest_inputs(read_table(spark, data_dir, "csv_lines"))
     write_table(rejected, f"{output_dir}/rejected_lines")
-    return prediction.run(inputs, output_dir, Switches(), effort).predictions
+    return prediction.run(inputs, output_dir, RunConfig(effort=effort)).predictions
 
 
 def switch_sweep(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: Effort = SWEEP_EFFORT
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: Effort = FULL_EFFORT
 ) -> DataFrame:
     """Repeat every archived experiment on this season's data; one row of metrics per run.
 
@@ -87,7 +120,7 @@ def switch_sweep(
 
 
 def cross_validation_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: Effort = QUICK_EFFORT
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: Effort = FULL_EFFORT
 ) -> DataFrame:
     """Export the matrices, cross-validate from those files alone, and write scores and metrics."""
     output_dir = output_folder(spark, output_dir, "cross-validation")
@@ -108,7 +141,7 @@ def cross_validation_report(
 
 
 def boosted_trees_fit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: Effort = QUICK_EFFORT
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: Effort = FULL_EFFORT
 ) -> DataFrame:
     """Fit one class-weighted model on all train rows, and score all pairs with it as saved.
 
@@ -127,16 +160,16 @@ def boosted_trees_fit(
 
 
 def early_stopping_curve(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: Effort = QUICK_EFFORT
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: Effort = FULL_EFFORT
 ) -> DataFrame:
     """The AUC on fold 1 after each tree. The model up to the best tree is saved."""
     folder = f"{output_folder(spark, output_dir, 'early-stop')}/model"
     prepared, settings = _prepared(spark, data_dir), effort.scaled()
     fit = fit_until_stalled(Trainer(prepared.training_set().weighted()), 1, settings)
-    fit.booster.save(spark, folder)
+    fit.save(spark, folder)
     prepared.recipe.save(spark, folder)
     rows = [
-        (trees, auc, trees == fit.booster.tree_count, settings.trees)
+        (trees, auc, trees == fit.tree_count, settings.trees)
         for trees, auc in enumerate(fit.curve, start=1)
     ]
     ddl = "round_no int, valid_auc double, is_best boolean, tree_limit int"
@@ -144,7 +177,7 @@ def early_stopping_curve(
 
 
 def out_of_fold_scores(
-    spark: SparkSession, data_dir: str, effort: Effort = QUICK_EFFORT
+    spark: SparkSession, data_dir: str, effort: Effort = FULL_EFFORT
 ) -> DataFrame:
     """Every train pair, scored by the fold model that did not train on it."""
     training = _weighted_training(spark, data_dir)
@@ -152,7 +185,7 @@ def out_of_fold_scores(
 
 
 def fold_average_scores(
-    spark: SparkSession, data_dir: str, effort: Effort = QUICK_EFFORT
+    spark: SparkSession, data_dir: str, effort: Effort = FULL_EFFORT
 ) -> DataFrame:
     """Every test pair with the probabilities of all five fold models and their mean."""
     prepared = _prepared(spark, data_dir)
@@ -161,7 +194,7 @@ def fold_average_scores(
 
 
 def fold_importances(
-    spark: SparkSession, data_dir: str, effort: Effort = QUICK_EFFORT
+    spark: SparkSession, data_dir: str, effort: Effort = FULL_EFFORT
 ) -> DataFrame:
     """Per input and fold, how often that fold's model splits on the input.
 
@@ -171,7 +204,7 @@ def fold_importances(
 
 
 def retrain_on_selected(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: Effort = QUICK_EFFORT
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: Effort = FULL_EFFORT
 ) -> DataFrame:
     """Keep the inputs that carry 99% of the importance, refit, and compare the two passes' AUCs.
 
@@ -195,7 +228,7 @@ def retrain_on_selected(
 
 
 def recursive_feature_elimination(
-    spark: SparkSession, data_dir: str, effort: Effort = QUICK_EFFORT
+    spark: SparkSession, data_dir: str, effort: Effort = FULL_EFFORT
 ) -> DataFrame:
     """Per input: whether it is among the 50 that survive repeated refits, or when it went."""
     training = _prepared(spark, data_dir).training_set()
@@ -207,7 +240,7 @@ def recursive_feature_elimination(
     return small_table(spark, rows, ddl)
 
 
-def grid_search(spark: SparkSession, data_dir: str, effort: Effort = QUICK_EFFORT) -> DataFrame:
+def grid_search(spark: SparkSession, data_dir: str, effort: Effort = FULL_EFFORT) -> DataFrame:
     """Three-fold AUCs of eight combinations of tree count, learning rate and leaves.
 
     ``trees_fitted`` is the tree count after ``effort`` has lowered it.
@@ -216,14 +249,14 @@ def grid_search(spark: SparkSession, data_dir: str, effort: Effort = QUICK_EFFOR
     return tuning.trial_table(spark, trials, tuning.GRID).drop("trial")
 
 
-def random_search(spark: SparkSession, data_dir: str, effort: Effort = QUICK_EFFORT) -> DataFrame:
+def random_search(spark: SparkSession, data_dir: str, effort: Effort = FULL_EFFORT) -> DataFrame:
     """Three-fold AUCs of ten settings drawn from 20,480."""
     trials = tuning.search(_weighted_training(spark, data_dir), tuning.random_settings(), effort)
     return tuning.trial_table(spark, trials, tuning.RANDOM_SPACE)
 
 
 def imbalance_strategy_comparison(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: Effort = QUICK_EFFORT
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, effort: Effort = FULL_EFFORT
 ) -> DataFrame:
     """Held-out metrics under each of the four treatments of class imbalance.
 
@@ -236,7 +269,7 @@ def imbalance_strategy_comparison(
 
 
 def resample_inside_folds(
-    spark: SparkSession, data_dir: str, effort: Effort = QUICK_EFFORT
+    spark: SparkSession, data_dir: str, effort: Effort = FULL_EFFORT
 ) -> DataFrame:
     """Unbiased fold AUCs of undersampling and SMOTE: the held-out rows are never resampled."""
     training = _prepared(spark, data_dir).training_set()
@@ -244,7 +277,7 @@ def resample_inside_folds(
 
 
 def feature_block_ablation(
-    spark: SparkSession, data_dir: str, effort: Effort = QUICK_EFFORT
+    spark: SparkSession, data_dir: str, effort: Effort = FULL_EFFORT
 ) -> DataFrame:
     """What each optional feature block adds to the held-out AUC."""
     return experiments.ablate_feature_blocks(_weighted_training(spark, data_dir), effort.scaled())
@@ -254,7 +287,7 @@ def resume_cross_validation(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    effort: Effort = QUICK_EFFORT,
+    effort: Effort = FULL_EFFORT,
     first_attempt_folds: int = 2,
 ) -> DataFrame:
     """Cross-validate in two attempts, the second knowing only what the first has stored.

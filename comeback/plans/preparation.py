@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from comeback.config import Switches
 from comeback.models.training_set import TrainingSet
 from comeback.operators.cleaning import split_by_origin
-from comeback.plans.feature_table import build_feature_table
+from comeback.operators.sampling import FOLDS
+from comeback.plans.feature_table import CandidateFeatures, feature_names
 from comeback.plans.model_inputs import InputRecipe, fit_recipe
 from comeback.sources.matrices import export_matrices
 from comeback.sources.tables import RawInputs
@@ -16,11 +17,18 @@ from comeback.sources.tables import RawInputs
 
 @dataclass(frozen=True)
 class Prepared:
-    """A feature table and the recipe that turns it into model inputs."""
+    """Unfilled features, the table made of them, and the recipe that turns it into inputs."""
 
+    candidates: CandidateFeatures
     table: DataFrame
     recipe: InputRecipe
 
+    @classmethod
+    def fit(cls, candidates: CandidateFeatures, switches: Switches) -> "Prepared":
+        """Fill and filter the features as the switches say, and fit the recipe on them."""
+        table = candidates.table(switches)
+        return cls(candidates, table, fit_recipe(table, switches))
+
     @cached_property
     def vectors(self) -> DataFrame:
         """Origin, ids, label and ``inputs`` of every row."""
@@ -36,9 +44,10 @@ class Prepared:
         """The vectors to score."""
         return split_by_origin(self.vectors)[1]
 
-    def training_set(self) -> TrainingSet:
+    def training_set(self, folds: int = FOLDS) -> TrainingSet:
         """The train rows, dealt into folds and stored."""
-        return TrainingSet.build(self.train_vectors, self.recipe.inputs, self.recipe.categorical)
+        recipe = self.recipe
+        return TrainingSet.build(self.train_vectors, recipe.inputs, recipe.categorical, folds)
 
     def export(self, folder: str) -> dict[str, DataFrame]:
         """Write the three CSV matrices, with the recipe beside them."""
@@ -48,5 +57,4 @@ class Prepared:
 
 def prepare(inputs: RawInputs, switches: Switches = Switches()) -> Prepared:
     """Build the feature table from the raw inputs and fit the recipe on it."""
-    table = build_feature_table(inputs, switches)
-    return Prepared(table, fit_recipe(table, switches))
+    return Prepared.fit(CandidateFeatures.build(inputs, feature_names(switches)), switches)

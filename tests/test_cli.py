@@ -28,10 +28,12 @@ def csv_dir(small_dir, tmp_path_factory) -> Path:
 def test_a_run_from_csv_publishes_models_that_score_a_stream(
     spark, small_dir, csv_dir, tmp_path, capsys
 ):
-    options = "--tree-share 1/3000 --no-do-post-cv-feature-selection --publish"
+    options = "--trees 2 --folds 2 --learning-rate 0.3 --no-do-post-cv-feature-selection --publish"
+    options += f" --train-pairs {small_dir}/train_pairs.parquet"
     cli.main(["run", str(csv_dir), str(tmp_path / "run"), *options.split()])
     tag = json.loads(capsys.readouterr().out)["strategy"]
-    assert tag.endswith("PostCV0")
+    report = json.loads((tmp_path / "run" / "report.json").read_text())
+    assert tag.endswith("PostCV0") and report["settings"]["learning_rate"] == 0.3
 
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "pairs.parquet").write_bytes(

@@ -22,6 +22,8 @@ from comeback.jobs import (
     ingestion_sql,
     model_inputs,
     model_inputs_sql,
+    training,
+    training_sql,
 )
 from tests.support import assert_same_rows, run_sql
 
@@ -83,6 +85,7 @@ SQL_OF_JOB = {
     incremental.stream_recent_activity: activity_sql.USER_RECENT_ACTIVITY,
     incremental.late_pair_merge: incremental_sql.PAIRS_WITH_LATE_EVENTS,
     incremental.late_user_refresh: incremental_sql.USERS_WITH_LATE_EVENTS,
+    training.run_row_accounting: training_sql.ROW_ACCOUNT,
 }
 
 
@@ -135,6 +138,8 @@ def test_on_sample_tables(spark, small_dir, job):
         incremental.stream_clean_log,
         incremental.stream_pair_counters,
         incremental.late_pair_merge,
+        incremental.stream_recent_activity,
+        training.run_row_accounting,
     ],
     ids=_name,
 )

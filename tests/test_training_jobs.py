@@ -8,9 +8,10 @@ import pytest
 from pytest import approx
 
 from comeback.config import Switches
-from comeback.jobs import incremental, training
+from comeback.jobs import incremental, previews, training
 from comeback.jobs.ingestion_sql import DELIVERY_REPORT, INGESTED_PAIRS
-from comeback.models.settings import Effort
+from comeback.models.settings import Effort, TreeSettings
+from comeback.plans.prediction import RunConfig
 from comeback.plans.preparation import prepare
 from comeback.sources.tables import read_inputs
 from tests import odd_tables
@@ -54,6 +55,48 @@ def assert_scores_the_test_pairs(scores: pd.DataFrame, prepared) -> None:
     assert scores.prob.corr(test.um_log_count) > 0
 
 
+def test_the_default_run_with_several_trees(run, prepared, class_sizes, tmp_path):
+    effort = Effort(Fraction(5, 3000))
+    scores = run(training.repeat_buyer_submission, effort, output_dir=str(tmp_path))
+    assert_scores_the_test_pairs(scores, prepared)
+    report = json.loads((tmp_path / "report.json").read_text())
+    assert report["strategy"] == "ObsP1_Filt1_Imbsca_Var1_KB1_RFE0_Tune0_PostCV1"
+    assert report["settings"]["trees"] == 5 and max(report["best_rounds"][0]) > 1
+    assert report["metrics"]["oof_auc"] > 0.55
+    account = pd.read_parquet(tmp_path / "row_account").set_index("stage")
+    last_stage = account.loc["observation_filter"]
+    assert (last_stage.positives_out, last_stage.rows_out) == (class_sizes[0], sum(class_sizes))
+
+
+def test_given_settings_reach_the_saved_models(spark, medium_dir, run, class_sizes, tmp_path):
+    settings = TreeSettings(trees=6, learning_rate=0.5, leaves=4, patience=1)
+    config = RunConfig(settings=settings, folds=2)
+    models = training.configured_run(spark, medium_dir, str(tmp_path), config).toPandas()
+    assert list(zip(models.pass_no, models.fold)) == [(1, 1), (1, 2), (2, 1), (2, 2)]
+    assert models.held_positives.sum() == 2 * class_sizes[0]
+    for row in models.itertuples():
+        assert (row.tree_limit, row.learning_rate, row.leaves, row.patience) == (6, 0.5, 4, 1)
+        assert row.last_round == min(row.best_round + 1, 6)
+        scores = pd.read_parquet(tmp_path / f"pass-{row.pass_no}" / "held_out_scores")
+        held = scores[scores.fold == row.fold]
+        assert row.valid_auc == approx(rank_auc(held.label, held.prob))
+
+
+def test_a_preview_states_its_tree_count(spark, monkeypatch):
+    def stand_in(spark, data_dir, effort):
+        return spark.sql(f"SELECT {effort.scaled().trees} AS trees")
+
+    monkeypatch.setattr(training, "out_of_fold_scores", stand_in)
+    result = previews.out_of_fold_scores(spark, "unused")
+    assert result.first().trees == result.schema["trees"].metadata["tree_limit"] < 3000
+
+
+def test_an_unknown_archived_strategy_acts_as_none_but_keeps_its_tag():
+    switches = Switches.from_archive(vars(Switches()) | {"imbalance_strategy": "adasyn"})
+    assert switches.imbalance_strategy == "none" and "_Imbada_" in switches.tag
+    assert switches.preparation == Switches()
+
+
 def test_the_tuned_run_writes_and_reports_everything(run, prepared, class_sizes, tmp_path):
     scores = run(training.tuned_submission, output_dir=str(tmp_path))
     assert_scores_the_test_pairs(scores, prepared)
