@@ -27,10 +27,9 @@ to endorse or promote products derived from this software without specific prior
 permission."""
 
 # Pieces of a template over one-letter words, each with the regular expression that it means.
+PLAIN_PIECES = {"a": "a", "b": "b", "<<a|b c>>": "(a|bc)", "<<x:0-2>>": ".{0,2}", "<<x:1-1>>": "."}
 PIECES = st.recursive(
-    st.sampled_from(
-        [("a", "a"), ("b", "b"), ("<<a|b c>>", "(a|bc)"), ("<<x:0-2>>", ".{0,2}"), ("<<x:1-1>>", ".")]
-    ),
+    st.sampled_from(list(PLAIN_PIECES.items())),
     lambda inner: st.tuples(inner, inner).map(
         lambda two: (f"[[{two[0][0]} {two[1][0]} ]]", f"({two[0][1]}{two[1][1]})?")
     ),

@@ -35,7 +35,8 @@ def test_shared_lines_stay_in_one_document(spark, session_settings):
     assert len(result) == len(rows)
     assert {row.doc_id: row.text for row in result} == expected
     counts = {row.doc_id: (row.n_lines, row.n_dropped) for row in result}
-    assert [counts[n] for n in (1, 3, 4, 10, 99)] == [(1, 0), (1, 1), (50_001, 50_000), (4, 1), (3, 0)]
+    assert [counts[n] for n in (1, 3, 10, 99)] == [(1, 0), (1, 1), (4, 1), (3, 0)]
+    assert counts[4] == (50_001, 50_000)
     assert all(row.n_chars == len(row.text) and row.edits == "edits" for row in result if row.text)
 
 

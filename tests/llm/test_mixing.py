@@ -37,7 +37,8 @@ def test_a_rate_too_large_for_plain_exponentials(spark, docs):
 
 
 def test_the_mix_meets_the_target_weights(spark, docs):
-    weights = [("big", 1.0), ("small", 1.0), ("small", 1.0), (None, 1.0), ("gone", 9.0), ("big", nan)]
+    weights = [("big", 1.0), ("small", 1.0), ("small", 1.0), (None, 1.0)]
+    weights += [("gone", 9.0), ("big", nan)]
     targets = small_table(spark, weights, "source string, weight double")
     mixed = mix_sources(docs, repetition_rates(source_sizes(docs), targets, epochs=2))
     sizes = dict(mixed.groupBy("source").count().collect())
@@ -52,12 +53,13 @@ def test_the_order_is_random_and_the_same_on_any_layout(docs, session_settings,
     assert (np.diff(first["shuffle_key"]) >= 0).all()
     assert abs(np.corrcoef(first["doc_id"], range(len(first)))[0, 1]) < 0.03
     mixed.explain()
-    assert not {"Python", "Arrow", "Pandas"} & set(re.findall("[A-Z][a-z]+", capsys.readouterr().out))
+    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
 
 
 def test_odd_rows_are_copied_like_others(spark):
     rows = [(1, None, "a"), (2, "", "a"), (3, "x" * 300_000, "a"), (None, "y", "a")]
-    odd = small_table(spark, [*rows, *[(4, "z", "a")] * 2], "doc_id long, text string, source string")
+    rows += [(4, "z", "a")] * 2
+    odd = small_table(spark, rows, "doc_id long, text string, source string")
     odd = with_extras(odd, "key", "copies", "poisson", "p", "salt", "copy_no")
     mixed = mix_sources(odd, small_table(spark, [("a", 20.0)], RATES)).collect()
     numbers = Counter((row.doc_id, row.copy_no) for row in mixed)

@@ -27,9 +27,9 @@ from tests.llm.support import (
 ALL_BITS = 2**64 - 1
 
 
-def within(distance: int, prints: dict[int, int]) -> set[tuple[int, int]]:
+def within(bits: int, prints: dict[int, int]) -> set[tuple[int, int]]:
     pairs = itertools.combinations(sorted(prints, reverse=True), 2)
-    return {(a, b) for a, b in pairs if ((prints[a] ^ prints[b]) & ALL_BITS).bit_count() <= distance}
+    return {(a, b) for a, b in pairs if ((prints[a] ^ prints[b]) & ALL_BITS).bit_count() <= bits}
 
 
 def clustered_prints(fixed_bits: int = 0) -> dict[int, int]:
@@ -76,7 +76,7 @@ def test_correlated_bits_share_a_partition_that_is_mostly_skipped(spark):
     assert sorted(np.concatenate([partition.bits for partition in partitions])) == list(range(64))
     assert set(range(20)) <= set(partitions[0].bits)
 
-    spread = spark.range(3000).selectExpr("id AS node", "shiftleft(xxhash64(id), 22) AS fingerprint")
+    spread = spark.range(3000).selectExpr("id AS node", "xxhash64(id) << 22 AS fingerprint")
     visits = bucket_visits(spread, plan_partitions(spread, 2))
     assert visits.where("part = 0 AND probes").isEmpty()
     assert visits.where("probes AND NOT resides").count() == 3000 * 21

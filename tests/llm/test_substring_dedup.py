@@ -122,4 +122,5 @@ def test_cutting_leaves_the_rest_as_it_was(docs, passages):
     assert after[4].text == between(4, [], []) and after[4].removed_words == 140
     assert after[11].text == ""
     for untouched in (1, 5, 8, 10, 12, 20, 21, None):
-        assert (after[untouched].text, after[untouched].removed_words) == (before[untouched].text, 0)
+        assert after[untouched].text == before[untouched].text
+        assert after[untouched].removed_words == 0
