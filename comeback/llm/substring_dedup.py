@@ -2,6 +2,11 @@
 
 Shared seeds are joined, chained per pair of documents, and only the stretches around chains are
 fetched and aligned. A passage that many documents share costs one alignment for each of them.
+
+A seed leads only to its first holder. If older documents hold the pieces of a passage, its seeds
+scatter over them and form no chain. Documents with many such loose anchors are therefore joined
+once more, on every window of a passage's least length, which finds their exact repeats. Only
+stretches that say one short phrase over and over can still slip through.
 """
 
 from dataclasses import dataclass
@@ -117,6 +122,50 @@ def _aligned(excerpts: DataFrame, rules: PassageRules) -> DataFrame:
     return excerpts.select("doc_id", "source_id", F.inline(found))
 
 
+def _with_loose_anchors(found: DataFrame, spans: DataFrame, rules: PassageRules) -> DataFrame:
+    """The documents that have, outside their ``spans``, as many anchors close by as a passage has.
+
+    That is a passage's seeds less the one that can point at its true source without a chain.
+    """
+    many = max((rules.least_words - 2 * rules.seed_words + 1) // rules.seed_spacing - 1, 1)
+    listed = aggregate(found, ["doc_id"], {"places": "sort_array(collect_set(position))"})
+    loose = f"filter(places, p -> NOT {_is_within_a_span('p', 'p + 1')}) AS loose"
+    crowded = f"filter(loose, (p, n) -> get(loose, n + {many - 1}) < p + {rules.least_words})"
+    return (
+        listed.where(f"size(places) >= {many}")
+        .join(spans, "doc_id", "left")
+        .selectExpr("doc_id", loose)
+        .selectExpr("doc_id", f"explode(slice({crowded}, 1, 1))")
+        .select("doc_id")
+    )
+
+
+def _is_within_a_span(start: str, end: str) -> str:
+    return f"coalesce(exists(spans, span -> span[0] <= {start} AND {end} <= span[1]), false)"
+
+
+def _spans(passages: DataFrame) -> DataFrame:
+    return aggregate(passages, ["doc_id"], {"spans": "collect_set(array(start, `end`))"})
+
+
+def _exact_repeats(texts: DataFrame, length: int) -> DataFrame:
+    """The passages in which every window of ``length`` words is in one earlier document."""
+    found = anchors(texts, length, spacing=1)
+    windows = found.selectExpr("*", "source_position - position AS shift")
+    in_order = "dense_rank() OVER (PARTITION BY doc_id ORDER BY source_id, shift, position)"
+    runs = aggregate(
+        windows.selectExpr("*", f"position - {in_order} AS run"),
+        ["doc_id", "source_id", "shift", "run"],
+        {"start": "min(position)", "end": f"max(position) + {length}"},
+    )
+    return runs.selectExpr(
+        "* EXCEPT (shift, run)",
+        "start + shift AS source_start",
+        "`end` + shift AS source_end",
+        "1D AS similarity",
+    )
+
+
 def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """The passages of each document that repeat one with a smaller id.
 
@@ -131,10 +180,16 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     texts = identified_texts(docs)
     with scratch_scope() as scratch:
         with scratch_scope() as seeding:
-            found = anchors(texts, rules.seed_words, rules.seed_spacing)
-            chained = seeding.result(_chains(found, rules), "chains")
+            found = seeding.result(anchors(texts, rules.seed_words, rules.seed_spacing), "anchors")
+        chained = materialize(_chains(found, rules), "chains")
         excerpts = _with_excerpts(chained, texts, margin=rules.least_words)
-        return scratch.result(_aligned(excerpts, rules).distinct(), "passages")
+        aligned = materialize(_aligned(excerpts, rules).distinct(), "aligned")
+
+        doubtful = materialize(_with_loose_anchors(found, _spans(aligned), rules), "doubtful")
+        again = texts.join(broadcast_if_small(doubtful), "doc_id", "left_semi")
+        exact = _exact_repeats(again, rules.least_words).join(_spans(aligned), "doc_id", "left")
+        further = exact.where(f"NOT {_is_within_a_span('start', '`end`')}").drop("spans")
+        return scratch.result(aligned.unionByName(further), "passages")
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -156,5 +211,5 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
                 offset, done, removed = borders[end], end, removed + end - start
         return b"".join([*kept, content[offset:]]).decode(), removed
 
-    edits = aggregate(passages, ["doc_id"], {"edits": "collect_set(array(start, `end`))"})
-    return rewrite_texts(docs, materialize(edits, "passage-spans"), cut, ["removed_words"])
+    edits = materialize(_spans(passages).toDF("doc_id", "edits"), "passage-spans")
+    return rewrite_texts(docs, edits, cut, ["removed_words"])

@@ -110,6 +110,16 @@ def test_planted_passages_are_found_to_the_word(passages):
     assert by_id(passages)[3].similarity == pytest.approx(1 - 4 / 81)
 
 
+@pytest.mark.parametrize("piece_length", [6, 45])
+def test_a_repeat_is_found_although_older_documents_hold_all_its_pieces(spark, piece_length):
+    repeats = {number: words(300 + number, 50) for number in range(6)}
+    pieces = [own[at : at + piece_length] for own in repeats.values() for at in range(0, 46, 2)]
+    texts = {number: between(number, piece) for number, piece in enumerate(pieces, start=1)}
+    texts |= {n + copy: between(n + copy, repeats[n]) for n in repeats for copy in (500, 600)}
+    found = repeated_passages(documents(spark, texts)).select("doc_id", "source_id", "start", "end")
+    assert sorted(map(tuple, found.collect())) == [(600 + n, 500 + n, 30, 80) for n in repeats]
+
+
 def test_passages_do_not_depend_on_layout_or_broadcasts(docs, passages, session_settings):
     with session_settings(NO_BROADCASTS | {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
         few = with_extras(docs.where("doc_id < 10").repartition(5), "seed", "words", "runs")
