@@ -125,5 +125,5 @@ def tuned_submission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def switch_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The job with 1/500 of the trees, and 20 for elimination."""
-    return _preview(training.switch_sweep, spark, data_dir, trees=6, elimination_trees=20)
+    """The job with 1/250 of the trees, and 20 for elimination."""
+    return _preview(training.switch_sweep, spark, data_dir, trees=12, elimination_trees=20)
