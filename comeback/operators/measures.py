@@ -64,12 +64,12 @@ _DIMENSION_VALUES = {
 # The event columns that totals may use, from the bits of an occasion. Of the item, only its
 # presence is kept.
 _UNPACKED_OCCASION = {
-    "action_type": "occasion >> 32",
-    "abs_day": "CAST((occasion >> 16) & 65535 AS INT)",
-    "time_stamp": "CAST((occasion & 65535) >> 1 AS INT)",
-    "month": season.month_of("((occasion & 65535) >> 1)"),
-    "item_id": "nullif(occasion & 1, 0)",
-    "weight": "IF(occasion IS NULL, 0L, occurrences)",
+    "action_type": "value >> 32",
+    "abs_day": "CAST((value >> 16) & 65535 AS INT)",
+    "time_stamp": "CAST((value & 65535) >> 1 AS INT)",
+    "month": season.month_of("((value & 65535) >> 1)"),
+    "item_id": "nullif(value & 1, 0)",
+    "weight": "occurrences",
 }
 
 
@@ -77,7 +77,7 @@ _UNPACKED_OCCASION = {
 class Measure:
     """One number per group: ``sql`` over the intermediate columns that the other fields name.
 
-    ``totals`` aggregate the group's events, each of which stands for ``weight`` equal ones.
+    ``totals`` are single aggregates of the group's events, each standing for ``weight`` equal ones.
     ``over_values`` aggregate its rows of :func:`distinct_values` for ``dimensions``. ``derived``
     are computed once from the totals. Measures that name the same intermediate column share it.
     """
@@ -229,9 +229,10 @@ def summarize(
     dimensions = needs.dimensions | {Dimension.OCCASION}
 
     def measure(values: DataFrame) -> DataFrame:
-        occasion = f"IF(dimension = {Dimension.OCCASION:d}, value, NULL) AS occasion"
-        unpacked = values.selectExpr("*", occasion).selectExpr("*", *named(_UNPACKED_OCCASION))
-        return aggregate(unpacked, keys, {**needs.totals, **needs.over_values})
+        of_occasions = f"FILTER (WHERE dimension = {Dimension.OCCASION:d})"
+        totals = {name: f"{how} {of_occasions}" for name, how in needs.totals.items()}
+        unpacked = values.selectExpr("*", *named(_UNPACKED_OCCASION))
+        return aggregate(unpacked, keys, {**totals, **needs.over_values})
 
     if needs.dimensions:
         summary = distinct_values(events, keys, dimensions, measure, only, hot_users)
