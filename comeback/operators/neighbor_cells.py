@@ -68,6 +68,12 @@ def split(sample: pa.Table, ids: Sequence[str], k: int, target_size: int, fan_ou
     return boxes if len(children) > 1 else boxes.slice(0, 0)
 
 
+def extent(residents: pa.Table) -> pa.Table:
+    """The smallest box that holds a cell's points."""
+    points, cell = _matrix(residents), residents["cell"][0].as_py()
+    return pa.table({"child": [cell], "lowest": [points.min(0)], "highest": [points.max(0)]})
+
+
 def descend(rows: pa.Table, boxes: pa.Table, reach: float | None) -> pa.Table:
     """Move rows from a cell to its children: to their own, or to all within ``reach`` radii."""
     if not rows.num_rows or not boxes.num_rows:

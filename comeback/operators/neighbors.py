@@ -42,11 +42,12 @@ CELL_SIZE = 2048
 _SAMPLE_PER_CELL = 16_384
 _FAN_OUT = 256
 
-# Centroids are fitted on this many points, and the first few of those check the recall.
+# Centroids are fitted on this many points. They start at the first; the last check the recall.
 _CENTROID_SAMPLE = 65_536
 _CHECKED_POINTS = 400
 
 _VISITORS_PER_GROUP = 16_384
+_EXTENT_SCHEMA = "child string, lowest array<double>, highest array<double>"
 _ROOT = "'root'"
 
 # A 128-bit fingerprint of a point's position, which sorts and joins far faster than the vector.
@@ -152,8 +153,13 @@ def _send_to_cells(
     schema = residents.selectExpr("*", "0D AS radius").schema
     measured = residents.groupBy("cell").applyInArrow(add_radius, schema)
     visitors = materialize(assign(measured, {"cell": _ROOT}), "neighbor-radii")
+    # A box that is not cut further shrinks to the extent of its points, so fewer radii reach it.
+    extents = residents.groupBy("cell").applyInArrow(neighbor_cells.extent, _EXTENT_SCHEMA)
+    extents = materialize(extents, "neighbor-extents")
+    tightened = {"low": "coalesce(lowest, low)", "high": "coalesce(highest, high)"}
     for boxes in levels:
-        visitors = _descend(visitors, boxes, ids, reach)
+        tight_boxes = assign(boxes.join(extents, "child", "left"), tightened)
+        visitors = _descend(visitors, tight_boxes, ids, reach)
     return visitors
 
 
@@ -186,7 +192,7 @@ def visit_near_centroids(
         radius = f"{double(float('inf'))} AS radius"
         return near(rows, count).join(sizes, "centroid").selectExpr(*ids, "inputs", cells, radius)
 
-    checked = points.sparkSession.createDataFrame(sample[:_CHECKED_POINTS])
+    checked = points.sparkSession.createDataFrame(sample[-_CHECKED_POINTS:])
     true = _search(visits(checked, len(centroids)), residents, ids, k)
     their_homes = homes.selectExpr(*(f"{name} AS neighbor_{name}" for name in ids), "centroid")
     ranked = true.join(their_homes, their_homes.columns[:-1]).join(
