@@ -35,8 +35,8 @@ def boosted_trees_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The job with 200 trees in place of 3,000."""
-    return _preview(training.early_stopping_curve, spark, data_dir, trees=200)
+    """The job with 300 trees in place of 3,000."""
+    return _preview(training.early_stopping_curve, spark, data_dir, trees=300)
 
 
 def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
