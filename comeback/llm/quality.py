@@ -35,9 +35,9 @@ class QualitySettings:
 
     hash_bits: int = 18
     longest_ngram: int = 2
-    alpha: float = 5.0
-    beta: float = 1.0
-    l1: float = 0.01
+    alpha: float = 10.0
+    beta: float = 0.1
+    l1: float = 0.2
     l2: float = 0.01
     epochs: int = 5
 
