@@ -33,11 +33,12 @@ LEAST_COSINE = 0.9
 RECALL = 0.995
 BLOCK_SIZE = 512
 
-# Clique centres are picked among this many vectors, where enough of these lie close together.
-# They only save comparisons: a group that gets no centre goes through the tiles.
-CENTRE_SAMPLE = 2048
+# This many vectors show where cliques are and how close unrelated vectors lie. That only saves
+# work: every vector is indexed, and a group that gets no clique goes through the tiles.
+SAMPLE_SIZE = 2048
 _LEAST_SAMPLED_MEMBERS = 4
 
+_COSINE_BINS = 100
 _NO_CLIQUE = -1
 _ROWS_PER_BATCH = 10_000
 _IS_USABLE = (
@@ -59,25 +60,44 @@ def _by_length(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return (batch.filter(lengths == length) for length in np.unique(lengths))
 
 
-def _clique_centres(nodes: DataFrame, within: float, seed: int) -> dict[int, np.ndarray]:
-    """The means of the dense spots of a sample, by vector length."""
-    sample = nodes.orderBy(F.expr(random_bits(seed, "centres", ["node"]))).limit(CENTRE_SAMPLE)
+def _sample(nodes: DataFrame, seed: int) -> list[np.ndarray]:
+    """Unit vectors drawn by a hash, as one matrix per vector length."""
+    drawn = nodes.orderBy(F.expr(random_bits(seed, "sample", ["node"]))).limit(SAMPLE_SIZE)
+    batches = drawn.select("embedding").toArrow().combine_chunks().to_batches()
+    return [_units(part["embedding"]) for batch in batches for part in _by_length(batch)]
+
+
+def _unrelated(sample: list[np.ndarray], size: int, least_cosine: float) -> dict[float, float]:
+    """An estimate of how many of ``size`` vectors lie at each cosine that does not link."""
+    edges = np.linspace(-1, least_cosine, _COSINE_BINS + 1)
+    pairs = np.zeros(_COSINE_BINS)
+    for units in sample:
+        pairs += np.histogram(units @ units.T, edges)[0] * (size / sum(map(len, sample)) ** 2)
+    return dict(zip((edges[:-1] + edges[1:]) / 2, pairs))
+
+
+def _clique_centres(sample: list[np.ndarray], within: float) -> dict[int, np.ndarray]:
+    """The means of the sample's dense spots, by vector length."""
     centres = defaultdict(list)
-    for batch in sample.select("embedding").toArrow().combine_chunks().to_batches():
-        for part in _by_length(batch):
-            units = _units(part["embedding"])
-            close = units @ units.T >= within
-            while (members := close[close.sum(axis=1).argmax()]).sum() >= _LEAST_SAMPLED_MEMBERS:
-                mean = units[members].mean(axis=0)
-                centres[units.shape[1]].append(mean / np.linalg.norm(mean))
-                close &= ~(members | (units @ mean >= within * np.linalg.norm(mean)))
+    for units in sample:
+        close = units @ units.T >= within
+        while (members := close[close.sum(axis=1).argmax()]).sum() >= _LEAST_SAMPLED_MEMBERS:
+            total = units[members].sum(axis=0)
+            centre = total / np.linalg.norm(total)
+            centres[units.shape[1]].append(centre)
+            close &= ~(members | (units @ centre >= within))
     return {length: np.array(own) for length, own in centres.items()}
 
 
-def _index(nodes: DataFrame, hashing: StableHashing, least_cosine: float) -> DataFrame:
-    """Add each vector's ``buckets``, one per table, and its ``clique``."""
+def _index(
+    nodes: DataFrame, least_cosine: float, recall: float, seed: int
+) -> tuple[DataFrame, StableHashing]:
+    """The vectors with their ``clique`` and ``buckets``, one per table, and the hashing used."""
+    sample = _sample(nodes, seed)
+    unrelated = _unrelated(sample, nodes.count(), least_cosine)
+    hashing = StableHashing.cheapest(unrelated, least_cosine, recall, seed)
     within = cos(acos(least_cosine) / 2) + 1e-9
-    centres = _clique_centres(nodes, within, hashing.seed)
+    centres = _clique_centres(sample, within)
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buckets_of = hashing.bucket_function()
@@ -86,13 +106,13 @@ def _index(nodes: DataFrame, hashing: StableHashing, least_cosine: float) -> Dat
             clique = np.full(len(units), _NO_CLIQUE)
             if (length := units.shape[1]) in centres:
                 near = units @ centres[length].T >= within
-                own = length * CENTRE_SAMPLE + near.argmax(axis=1)
+                own = length * SAMPLE_SIZE + near.argmax(axis=1)
                 clique = np.where(near.any(axis=1), own, _NO_CLIQUE)
             buckets = pa.array(list(buckets_of(units)))
             yield part.append_column("buckets", buckets).append_column("clique", pa.array(clique))
 
     schema = nodes.selectExpr("*", "array(0L, NULL) AS buckets", "0L AS clique").schema
-    return materialize(nodes.mapInArrow(place, schema), "vector-index")
+    return materialize(nodes.mapInArrow(place, schema), "vector-index"), hashing
 
 
 def _tiles(index: DataFrame, block_size: int) -> DataFrame:
@@ -153,7 +173,7 @@ def _check_tile(
 
 
 def _findings(
-    nodes: DataFrame, hashing: StableHashing, cosine: float, block_size: int
+    index: DataFrame, hashing: StableHashing, cosine: float, block_size: int
 ) -> DataFrame:
     """Rows of ``node``, ``root`` and ``links``. A node's links are the sum over its rows."""
 
@@ -163,7 +183,6 @@ def _findings(
         found = (rows for tile in tiles for rows in _check_tile(tile, cosine, buckets_of))
         return gathered(found, _ROWS_PER_BATCH)
 
-    index = _index(nodes, hashing, cosine)
     tiles = _tiles(index, block_size).repartition("tile").sortWithinPartitions("tile")
     in_tiles = tiles.mapInArrow(check, "node long, root long, links long")
 
@@ -206,9 +225,8 @@ def embedding_components(
         distinct = rows.where("usable").select(*_VALUE, "embedding").dropDuplicates(_VALUE)
         nodes = materialize(distinct.join(classes, list(_VALUE)), "distinct-vectors")
 
-        hashing = StableHashing.for_recall(nodes.count(), least_cosine, recall, seed)
-        found = _findings(nodes.drop(*_VALUE), hashing, least_cosine, block_size)
-        found = materialize(found, "vector-links")
+        index, hashing = _index(nodes.drop(*_VALUE), least_cosine, recall, seed)
+        found = materialize(_findings(index, hashing, least_cosine, block_size), "vector-links")
         per_value = (
             nodes.join(aggregate(found, ["node"], {"links": "sum(links)"}), "node", "left")
             .join(connected_components(found.select("node", "root")), "node", "left")

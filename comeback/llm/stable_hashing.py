@@ -5,7 +5,7 @@ a width. A table's bucket is several such numbers together. Unit vectors with co
 ``sqrt(2 - 2c)`` apart, so the chance that they share a bucket is known in advance.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cache
 from math import ceil, erf, exp, log, pi, sqrt
@@ -16,10 +16,10 @@ from comeback.llm.batches import scramble
 
 # The width in units of the largest distance that links; the paper finds 4 close to the best.
 _RELATIVE_WIDTH = 4.0
-# How many unrelated vectors one should meet in a bucket. A matrix product verifies this many in
-# about the time that it takes to shuffle the vector to one more table.
-_BUCKET_MATES = 256
-_LEAST_PROJECTIONS = 6
+# A matrix product verifies about this many candidates in the time that it takes to shuffle a
+# vector to one more table.
+_TABLE_COST = 1024
+_PROJECTIONS = range(6, 33)
 # Rounded to this grid, products add up exactly in any order, so all machines agree on the buckets.
 _GRID = 2.0**20
 
@@ -40,16 +40,25 @@ class StableHashing:
     seed: int
 
     @classmethod
-    def for_recall(cls, size: int, cosine: float, recall: float, seed: int) -> "StableHashing":
-        """An index of ``size`` vectors that finds a pair at ``cosine`` with chance ``recall``.
+    def cheapest(
+        cls, unrelated: Mapping[float, float], cosine: float, recall: float, seed: int
+    ) -> "StableHashing":
+        """The index with the least work that finds a pair at ``cosine`` with chance ``recall``.
 
-        More vectors get more projections, to keep buckets small, and more tables to make up for it.
+        ``unrelated`` says how many others a vector has at each lower cosine. More projections keep
+        more of those out of its buckets, and take more tables to reach the recall.
         """
         reach = max(sqrt(2 - 2 * cosine), 1e-3)
         width = _RELATIVE_WIDTH * reach
-        unrelated, related = collision_chance(sqrt(2), width), collision_chance(reach, width)
-        projections = max(_LEAST_PROJECTIONS, ceil(log(_BUCKET_MATES / max(size, 1), unrelated)))
-        return cls(ceil(log(1 - recall, 1 - related**projections)), projections, width, seed)
+        related = collision_chance(reach, width)
+        chances = [(collision_chance(sqrt(2 - 2 * c), width), n) for c, n in unrelated.items()]
+
+        def work(index: "StableHashing") -> float:
+            mates = sum(count * chance**index.projections for chance, count in chances)
+            return index.tables * (_TABLE_COST + mates)
+
+        shapes = (cls(ceil(log(1 - recall, 1 - related**k)), k, width, seed) for k in _PROJECTIONS)
+        return min(shapes, key=work)
 
     def bucket_function(self) -> Callable[[np.ndarray], np.ndarray]:
         """A function from unit vectors of one length to their bucket ids, a column per table."""

@@ -33,12 +33,17 @@ def brute_force(vectors: np.ndarray) -> dict[int, tuple[int, int]]:
 def test_the_index_keeps_its_recall_at_every_size(size):
     draw = np.random.default_rng(0)
     units = unit(draw.standard_normal((3000, 48)))
-    buckets_of = StableHashing.for_recall(size, 0.9, 0.95, seed=1).bucket_function()
+    buckets_of = StableHashing.cheapest({0.0: size}, 0.9, 0.95, seed=1).bucket_function()
     own = buckets_of(units)
     assert (own == buckets_of(at_cosine(units, 0.9, draw))).any(axis=1).mean() > 0.92
     assert (own == np.roll(own, 1, axis=0)).mean() * size < 500
 
 
+def test_vectors_that_all_lean_one_way_get_finer_buckets():
+    spread, leaning = (StableHashing.cheapest({c: 10**6}, 0.9, 0.95, seed=1) for c in (0.0, 0.5))
+    assert spread.projections < leaning.projections
+
+
 def test_links_at_the_threshold_are_found_and_none_below(spark):
     draw = np.random.default_rng(1)
     units = unit(draw.standard_normal((600, 32)))
