@@ -1,4 +1,4 @@
-"""The model jobs with fewer trees, for a first look that takes a minute or two on small data.
+"""The model jobs with fewer trees, for a first look that takes a few minutes on small data.
 
 MLlib runs a Spark job for each level of each tree, so 3,000 trees take long however few the rows
 are. Each preview names the count that replaces 3,000; searches shrink in proportion. Rows, inputs,
@@ -35,8 +35,8 @@ def boosted_trees_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The job with 300 trees in place of 3,000."""
-    return _preview(training.early_stopping_curve, spark, data_dir, trees=300)
+    """The job with 200 trees in place of 3,000."""
+    return _preview(training.early_stopping_curve, spark, data_dir, trees=200)
 
 
 def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,18 +80,18 @@ def late_submission_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retrain_on_selected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The job with 60 trees in place of 3,000."""
-    return _preview(training.retrain_on_selected, spark, data_dir, trees=60)
+    """The job with 40 trees in place of 3,000."""
+    return _preview(training.retrain_on_selected, spark, data_dir, trees=40)
 
 
 def repeat_buyer_submission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The job with 60 trees in place of 3,000."""
-    return _preview(training.repeat_buyer_submission, spark, data_dir, trees=60)
+    """The job with 40 trees in place of 3,000."""
+    return _preview(training.repeat_buyer_submission, spark, data_dir, trees=40)
 
 
 def delivery_submission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The job with 60 trees in place of 3,000."""
-    return _preview(training.delivery_submission, spark, data_dir, trees=60)
+    """The job with 40 trees in place of 3,000."""
+    return _preview(training.delivery_submission, spark, data_dir, trees=40)
 
 
 def resample_inside_folds(spark: SparkSession, data_dir: str) -> DataFrame:
