@@ -23,11 +23,13 @@ _ROUNDS_PER_BLOCK = 100
 class HeldOutCurve:
     """The exact, unweighted AUC on some rows after each round of a growing model.
 
-    The rows are stored with their margin so far, so each passes through each tree only once.
+    Until the ``last_round``, the rows are stored with their margin so far, so that each passes
+    through each tree only once.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, last_round: int | None = None):
         self.aucs: list[float] = []
+        self._last_round = last_round
         self._rows = rows.selectExpr("label", "inputs", "0D AS margin")
 
     def advance(self, booster: Booster) -> None:
@@ -46,7 +48,8 @@ class HeldOutCurve:
 
         margins = running_margins("margin", "leaves").alias("margins")
         staged = block.with_leaves(self._rows).select("label", "inputs", margins)
-        staged = materialize(staged, "held-out-margins")
+        if done + rounds != self._last_round:
+            staged = materialize(staged, "held-out-margins")
         scored = staged.selectExpr("label", "posexplode(margins) AS (tree, margin)")
         found = {row.tree: row.auc for row in roc_auc(scored, ["tree"], "margin").collect()}
         self.aucs += [found.get(tree, CHANCE_AUC) for tree in range(rounds)]
@@ -73,7 +76,7 @@ def fit_until_stalled(trainer: Trainer, fold: int, settings: TreeSettings) -> Bo
     """
     held_out = trainer.training.held_out(fold)
     first_attempt = _FIRST_ATTEMPT_PATIENCES * settings.patience
-    curve, booster, trees = HeldOutCurve(held_out), None, 0
+    curve, booster, trees = HeldOutCurve(held_out, settings.trees), None, 0
     with scratch_scope():
         while True:
             if len(curve.aucs) == trees:
@@ -81,7 +84,7 @@ def fit_until_stalled(trainer: Trainer, fold: int, settings: TreeSettings) -> Bo
                 shorter, booster = booster, trainer.fit(replace(settings, trees=trees), fold)
                 # Sums that arrive in another order can tip a tie between two splits.
                 if shorter and not booster.begins_with(shorter):
-                    curve = HeldOutCurve(held_out)
+                    curve = HeldOutCurve(held_out, settings.trees)
             curve.advance(booster)
             best, stop = stopping_point(curve.aucs, settings.patience)
             if stop or len(curve.aucs) == settings.trees:
