@@ -125,5 +125,5 @@ def tuned_submission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def switch_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The job with 1/500 of the trees, and 10 for elimination."""
-    return _preview(training.switch_sweep, spark, data_dir, trees=6, elimination_trees=10)
+    """The job with 1/1000 of the trees, and 3 for elimination."""
+    return _preview(training.switch_sweep, spark, data_dir, trees=3, elimination_trees=3)
