@@ -6,6 +6,7 @@ square. Of every ``spacing`` consecutive k-mers only the one with the smallest h
 """
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,17 @@ from comeback.sources.workspace import materialize
 _TANDEM_WORDS = 40
 
 
-def winnowed_seeds(texts: pa.Array, k: int, spacing: int) -> tuple[np.ndarray, ...]:
-    """The hash, text number and word position of each seed of the texts, in reading order."""
+class Seeds(NamedTuple):
+    """The seeds of several texts in reading order. A seed is an echo if its k-mer has just come."""
+
+    hashes: np.ndarray
+    text_no: np.ndarray
+    positions: np.ndarray
+    is_echo: np.ndarray
+
+
+def winnowed_seeds(texts: pa.Array, k: int, spacing: int) -> Seeds:
+    """The seeds of the texts, with their positions in words."""
     tokens = tokenize(texts)
     hashes, firsts = ngrams(tokens, k)
     text_no = tokens.text_no[firsts]
@@ -30,24 +40,26 @@ def winnowed_seeds(texts: pa.Array, k: int, spacing: int) -> tuple[np.ndarray, .
     order = np.argsort(hashes, kind="stable")
     far_apart = np.cumsum(np.diff(firsts[order], prepend=0) > _TANDEM_WORDS)
     stretches = run_starts(hashes[order], text_no[order], far_apart)
-    hashes[order] += places_in_runs(np.diff(stretches, append=len(order))).view(np.uint64)
-    hashes = scramble(hashes).view(np.int64)
+    numbers = np.empty_like(hashes)
+    numbers[order] = places_in_runs(np.diff(stretches, append=len(order)))
+    hashes = scramble(hashes + numbers).view(np.int64)
 
     chosen = np.zeros(len(hashes), bool)
     if len(hashes) >= spacing:
         smallest = sliding_window_view(hashes, spacing).argmin(axis=1)
         within_text = np.flatnonzero(text_no[: len(smallest)] == text_no[spacing - 1 :])
         chosen[within_text + smallest[within_text]] = True
-    return hashes[chosen], text_no[chosen], places_in_runs(tokens.per_text)[firsts[chosen]]
+    positions = places_in_runs(tokens.per_text)[firsts[chosen]]
+    return Seeds(hashes[chosen], text_no[chosen], positions, numbers[chosen] > 0)
 
 
-def _seed_table(texts: DataFrame, k: int, spacing: int) -> DataFrame:
+def seed_table(texts: DataFrame, k: int, spacing: int) -> DataFrame:
     """All seeds. Within a batch, a seed's first occurrence is the ``leader`` of the others."""
 
     def seeds_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in (batch[rows] for batch in batches for rows in pieces(batch["text"])):
             piece = piece.sort_by("doc_id")
-            seeds, text_no, positions = winnowed_seeds(piece["text"], k, spacing)
+            seeds, text_no, positions, is_echo = winnowed_seeds(piece["text"], k, spacing)
             doc_ids = piece["doc_id"].to_numpy()[text_no]
             _, first, group, sizes = np.unique(seeds, True, True, True)
             leads = first[group] == np.arange(len(seeds))
@@ -56,26 +68,28 @@ def _seed_table(texts: DataFrame, k: int, spacing: int) -> DataFrame:
                     "seed": seeds,
                     "doc_id": doc_ids,
                     "position": positions.astype(np.int32),
+                    "is_echo": is_echo,
                     "leader": pa.array(doc_ids[first[group]], mask=leads),
                     "is_followed": leads & (sizes[group] > 1),
                 }
             )
 
-    schema = "seed long, doc_id long, position int, leader long, is_followed boolean"
+    schema = (
+        "seed long, doc_id long, position int, is_echo boolean, leader long, is_followed boolean"
+    )
     return materialize(texts.mapInArrow(seeds_of, schema), "seeds")
 
 
-def anchors(texts: DataFrame, k: int, spacing: int) -> DataFrame:
+def anchors(seeds: DataFrame) -> DataFrame:
     """``doc_id`` and ``position`` of every seed that an earlier document holds too.
 
     ``source_id`` and ``source_position`` are the seed's first occurrence in the corpus. Only
     leaders are shuffled by seed, so a seed's group has at most one row per batch, however common it
     is. The others then get the answer from their own leader.
     """
-    seeds = _seed_table(texts, k, spacing)
     earliest = "OVER (PARTITION BY seed ORDER BY doc_id, position ROWS UNBOUNDED PRECEDING)"
     leaders = seeds.where("leader IS NULL").selectExpr(
-        "* EXCEPT (leader)",
+        "* EXCEPT (is_echo, leader)",
         f"first(doc_id) {earliest} AS source_id",
         f"first(position) {earliest} AS source_position",
     )

@@ -4,9 +4,9 @@ Shared seeds are joined, chained per pair of documents, and only the stretches a
 fetched and aligned. A passage that many documents share costs one alignment for each of them.
 
 A seed leads only to its first holder. If older documents hold the pieces of a passage, its seeds
-scatter over them and form no chain. Documents with many such loose anchors are therefore joined
-once more, on every window of a passage's least length, which finds their exact repeats. Only
-stretches that say one short phrase over and over can still slip through.
+scatter over them and form no chain. Nor need the seeds of a stretch that says one phrase over and
+over meet their like. Documents with many seeds of either kind are therefore joined once more, on
+every window of a passage's least length, which finds their exact repeats.
 """
 
 from dataclasses import dataclass
@@ -22,7 +22,7 @@ from comeback.llm.alignment import align_chain
 from comeback.llm.batches import pieces, text_function
 from comeback.llm.chaining import chains, merge_anchors
 from comeback.llm.rewriting import rewrite_texts
-from comeback.llm.seeds import anchors
+from comeback.llm.seeds import anchors, seed_table
 from comeback.llm.tables import identified_texts
 from comeback.llm.tokens import tokenize
 from comeback.operators.frames import aggregate
@@ -122,19 +122,27 @@ def _aligned(excerpts: DataFrame, rules: PassageRules) -> DataFrame:
     return excerpts.select("doc_id", "source_id", F.inline(found))
 
 
-def _with_loose_anchors(found: DataFrame, spans: DataFrame, rules: PassageRules) -> DataFrame:
-    """The documents that have, outside their ``spans``, as many anchors close by as a passage has.
+def _doubtful_documents(
+    found: DataFrame, echoes: DataFrame, aligned: DataFrame, rules: PassageRules
+) -> DataFrame:
+    """The documents that may repeat or lend a passage for which there is no chain.
 
-    That is a passage's seeds less the one that can point at its true source without a chain.
+    They have as many echoes and loose anchors close by as a passage has seeds, less the one that
+    can point at its true source without a chain. An anchor is loose unless it lies in a verbatim
+    passage: an edited one has wording of its own to lend.
     """
     many = max((rules.least_words - 2 * rules.seed_words + 1) // rules.seed_spacing - 1, 1)
-    listed = aggregate(found, ["doc_id"], {"places": "sort_array(collect_set(position))"})
-    loose = f"filter(places, p -> NOT {_is_within_a_span('p', 'p + 1')}) AS loose"
-    crowded = f"filter(loose, (p, n) -> get(loose, n + {many - 1}) < p + {rules.least_words})"
+    seeds = found.selectExpr("doc_id", "position AS anchor").unionByName(
+        echoes.selectExpr("doc_id", "position AS echo"), allowMissingColumns=True
+    )
+    places = {"anchors": "collect_set(anchor)", "echoes": "collect_set(echo)"}
+    loose = f"filter(anchors, p -> NOT {_is_within_a_span('p', 'p + 1')})"
+    crowded = f"filter(places, (p, n) -> get(places, n + {many - 1}) < p + {rules.least_words})"
     return (
-        listed.where(f"size(places) >= {many}")
-        .join(spans, "doc_id", "left")
-        .selectExpr("doc_id", loose)
+        aggregate(seeds, ["doc_id"], places)
+        .where(f"size(anchors) + size(echoes) >= {many}")
+        .join(_spans(aligned.where("similarity = 1")), "doc_id", "left")
+        .selectExpr("doc_id", f"sort_array(array_union({loose}, echoes)) AS places")
         .selectExpr("doc_id", f"explode(slice({crowded}, 1, 1))")
         .select("doc_id")
     )
@@ -150,7 +158,7 @@ def _spans(passages: DataFrame) -> DataFrame:
 
 def _exact_repeats(texts: DataFrame, length: int) -> DataFrame:
     """The passages in which every window of ``length`` words is in one earlier document."""
-    found = anchors(texts, length, spacing=1)
+    found = anchors(seed_table(texts, length, spacing=1))
     windows = found.selectExpr("*", "source_position - position AS shift")
     in_order = "dense_rank() OVER (PARTITION BY doc_id ORDER BY source_id, shift, position)"
     runs = aggregate(
@@ -180,12 +188,14 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     texts = identified_texts(docs)
     with scratch_scope() as scratch:
         with scratch_scope() as seeding:
-            found = seeding.result(anchors(texts, rules.seed_words, rules.seed_spacing), "anchors")
+            seeds = seed_table(texts, rules.seed_words, rules.seed_spacing)
+            found = seeding.result(anchors(seeds), "anchors")
+            echoes = seeding.result(seeds.where("is_echo").select("doc_id", "position"), "echoes")
         chained = materialize(_chains(found, rules), "chains")
         excerpts = _with_excerpts(chained, texts, margin=rules.least_words)
         aligned = materialize(_aligned(excerpts, rules).distinct(), "aligned")
 
-        doubtful = materialize(_with_loose_anchors(found, _spans(aligned), rules), "doubtful")
+        doubtful = materialize(_doubtful_documents(found, echoes, aligned, rules), "doubtful")
         again = texts.join(broadcast_if_small(doubtful), "doc_id", "left_semi")
         exact = _exact_repeats(again, rules.least_words).join(_spans(aligned), "doc_id", "left")
         further = exact.where(f"NOT {_is_within_a_span('start', '`end`')}").drop("spans")

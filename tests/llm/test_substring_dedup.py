@@ -1,5 +1,7 @@
 """Seeds, chains and alignments against brute force, and planted passages."""
 
+import random
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -7,7 +9,7 @@ from hypothesis import strategies as st
 
 from comeback.llm.alignment import align_chain
 from comeback.llm.chaining import GAP_COST, best_predecessors, merge_anchors
-from comeback.llm.seeds import anchors, winnowed_seeds
+from comeback.llm.seeds import anchors, seed_table, winnowed_seeds
 from comeback.llm.substring_dedup import cut_passages, repeated_passages
 from tests.llm.support import NO_BROADCASTS, by_id, documents, prose, with_extras, words
 
@@ -59,12 +61,13 @@ def test_alignments_never_claim_more_than_is_true(steps):
 
 def test_every_seed_points_at_its_first_occurrence(spark):
     texts = {n: between(n, PASSAGE[n % 7 :], OTHER[: n % 50]) for n in range(60)}
-    seeds, ids, places = winnowed_seeds(pa.array(texts.values()), 5, 8)
+    seeds, ids, places, _ = winnowed_seeds(pa.array(texts.values()), 5, 8)
     first, expected = {}, []
     for seed, doc_id, place in zip(seeds.tolist(), ids.tolist(), places.tolist()):
         if first.setdefault(seed, (doc_id, place))[0] < doc_id:
             expected.append((doc_id, place, *first[seed]))
-    assert sorted(map(tuple, anchors(documents(spark, texts), 5, 8).collect())) == expected
+    found = anchors(seed_table(documents(spark, texts), 5, 8))
+    assert sorted(map(tuple, found.collect())) == expected
 
 
 @pytest.fixture(scope="module")
@@ -120,6 +123,28 @@ def test_a_repeat_is_found_although_older_documents_hold_all_its_pieces(spark, p
     assert sorted(map(tuple, found.collect())) == [(600 + n, 500 + n, 30, 80) for n in repeats]
 
 
+def test_every_document_with_a_verbatim_repeat_is_found_among_stutters_and_edited_copies(spark):
+    draw, texts = random.Random(0), {}
+    # Made-up junk that says a few words over and over.
+    for number in range(1, 200):
+        stutters = ([f"w{draw.randrange(25)}"] * draw.randint(10, 60) for _ in range(3))
+        texts[number] = between(number, sum(stutters, []))
+    # An original, its edited copy, and 50 words of that copy which end in the edit.
+    for number in range(200, 230):
+        original = words(number, 120)
+        edited = [*original[:69], "edit", *original[70:]]
+        for later, passage in enumerate([original, edited, edited[20:70]]):
+            texts[number + 100 * later] = between(number + 100 * later, passage)
+
+    first_holder, expected = {}, set()
+    for doc_id, own in sorted((doc_id, text.split()) for doc_id, text in texts.items()):
+        for start in range(len(own) - 49):
+            if first_holder.setdefault(tuple(own[start : start + 50]), doc_id) < doc_id:
+                expected.add(doc_id)
+    assert len(expected) > 60
+    assert expected <= set(by_id(repeated_passages(documents(spark, texts))))
+
+
 def test_passages_do_not_depend_on_layout_or_broadcasts(docs, passages, session_settings):
     with session_settings(NO_BROADCASTS | {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
         few = with_extras(docs.where("doc_id < 10").repartition(5), "seed", "words", "runs")
