@@ -7,10 +7,15 @@ number of links and one link that keeps its group connected. Three things keep h
 - A *clique* is the vectors within half the linking angle of one centre. They all link with each
   other, so they are counted and only compared with outsiders.
 - A large bucket is cut into blocks, and each two blocks are a *tile* that any task can check.
+
+Every hash table takes its own copy of the vectors, so the tables are searched in passes. A pass
+stores its findings and frees its shuffle: disk use does not grow with the number of tables, and a
+lost executor costs only part of one pass.
 """
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from math import acos, cos
 
 import numpy as np
@@ -24,14 +29,17 @@ from comeback.functions.draws import random_bits
 from comeback.functions.sql import finite_or_null
 from comeback.llm.batches import gathered, sorted_groups
 from comeback.llm.components import connected_components, smallest_connected
+from comeback.llm.shuffles import short_lived_shuffles
 from comeback.llm.stable_hashing import StableHashing
-from comeback.operators.frames import aggregate
+from comeback.operators.frames import aggregate, union_all
 from comeback.operators.joins import attach_salted, broadcast_if_small
 from comeback.sources.workspace import materialize, scratch_scope
 
 LEAST_COSINE = 0.9
 RECALL = 0.995
 BLOCK_SIZE = 512
+# A pass takes as many tables as this much shuffle holds, and at least one.
+PASS_BYTES = 2**28
 
 # This many vectors show where cliques are and how close unrelated vectors lie. That only saves
 # work: every vector is indexed, and a group that gets no clique goes through the tiles.
@@ -55,16 +63,19 @@ def _units(embeddings: pa.Array) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _by_length(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    lengths = pc.list_value_length(batch["embedding"]).to_numpy()
-    return (batch.filter(lengths == length) for length in np.unique(lengths))
+def _by_length(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each vector length, which rows have it and their unit vectors."""
+    lengths = pc.list_value_length(embeddings).to_numpy()
+    for length in np.unique(lengths):
+        rows = lengths == length
+        yield rows, _units(embeddings.filter(rows))
 
 
 def _sample(nodes: DataFrame, seed: int) -> list[np.ndarray]:
     """Unit vectors drawn by a hash, as one matrix per vector length."""
     drawn = nodes.orderBy(F.expr(random_bits(seed, "sample", ["node"]))).limit(SAMPLE_SIZE)
     batches = drawn.select("embedding").toArrow().combine_chunks().to_batches()
-    return [_units(part["embedding"]) for batch in batches for part in _by_length(batch)]
+    return [units for batch in batches for _, units in _by_length(batch["embedding"])]
 
 
 def _unrelated(sample: list[np.ndarray], size: int, least_cosine: float) -> dict[float, float]:
@@ -89,38 +100,68 @@ def _clique_centres(sample: list[np.ndarray], within: float) -> dict[int, np.nda
     return {length: np.array(own) for length, own in centres.items()}
 
 
-def _index(
-    nodes: DataFrame, least_cosine: float, recall: float, seed: int
-) -> tuple[DataFrame, StableHashing]:
-    """The vectors with their ``clique`` and ``buckets``, one per table, and the hashing used."""
-    sample = _sample(nodes, seed)
-    unrelated = _unrelated(sample, nodes.count(), least_cosine)
-    hashing = StableHashing.cheapest(unrelated, least_cosine, recall, seed)
-    within = cos(acos(least_cosine) / 2) + 1e-9
-    centres = _clique_centres(sample, within)
+@dataclass(frozen=True)
+class _Index:
+    """The distinct vectors with their ``copies`` and ``clique``, their size, and their hashing."""
 
-    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        buckets_of = hashing.bucket_function()
-        for part in (part for batch in batches for part in _by_length(batch)):
-            units = _units(part["embedding"])
-            clique = np.full(len(units), _NO_CLIQUE)
-            if (length := units.shape[1]) in centres:
-                near = units @ centres[length].T >= within
-                own = length * SAMPLE_SIZE + near.argmax(axis=1)
-                clique = np.where(near.any(axis=1), own, _NO_CLIQUE)
-            buckets = pa.array(list(buckets_of(units)))
-            yield part.append_column("buckets", buckets).append_column("clique", pa.array(clique))
+    nodes: DataFrame
+    size_in_bytes: int
+    hashing: StableHashing
+
+    def passes(self, pass_bytes: int) -> list[range]:
+        """All tables, in groups whose copies of the vectors take about ``pass_bytes``."""
+        tables, step = range(self.hashing.tables), max(pass_bytes // max(self.size_in_bytes, 1), 1)
+        return [tables[first : first + step] for first in tables[::step]]
+
+    def entries(self, tables: range) -> DataFrame:
+        """A row for each vector in each of the tables, with its ``table_no`` and ``bucket``."""
+        hashing = self.hashing
+
+        @F.arrow_udf("array<long>")
+        def buckets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            buckets_of = hashing.bucket_function()
+            for embeddings in batches:
+                ids = np.empty((len(embeddings), len(tables)), np.int64)
+                for rows, units in _by_length(embeddings):
+                    ids[rows] = buckets_of(units, tables)
+                yield pa.ListArray.from_arrays(np.arange(len(ids) + 1) * len(tables), ids.ravel())
+
+        placed = F.posexplode_outer(buckets("embedding")).alias("table_no", "bucket")
+        numbered = F.col("table_no") + tables.start
+        return self.nodes.select("*", placed).withColumn("table_no", numbered)
 
-    schema = nodes.selectExpr("*", "array(0L, NULL) AS buckets", "0L AS clique").schema
-    return materialize(nodes.mapInArrow(place, schema), "vector-index"), hashing
+
+def _index(nodes: DataFrame, least_cosine: float, recall: float, seed: int) -> _Index:
+    """Shape the hashing to the vectors, and store each with its clique."""
+    within = cos(acos(least_cosine) / 2) + 1e-9
+    component_bytes = 4 if dict(nodes.dtypes)["embedding"] == "array<float>" else 8
+    with scratch_scope() as scratch:
+        nodes = materialize(nodes, "distinct-vectors")
+        count, components = nodes.selectExpr("count(*)", "nvl(sum(size(embedding)), 0)").first()
+        sample = _sample(nodes, seed)
+        centres = _clique_centres(sample, within)
+
+        @F.arrow_udf("long")
+        def clique_of(embeddings: pa.Array) -> pa.Array:
+            cliques = np.full(len(embeddings), _NO_CLIQUE)
+            for rows, units in _by_length(embeddings):
+                if (length := units.shape[1]) in centres:
+                    near = units @ centres[length].T >= within
+                    own = length * SAMPLE_SIZE + near.argmax(axis=1)
+                    cliques[rows] = np.where(near.any(axis=1), own, _NO_CLIQUE)
+            return pa.array(cliques)
+
+        placed = scratch.result(nodes.withColumn("clique", clique_of("embedding")), "vector-index")
+    unrelated = _unrelated(sample, count, least_cosine)
+    hashing = StableHashing.cheapest(unrelated, least_cosine, recall, seed)
+    return _Index(placed, components * component_bytes, hashing)
 
 
-def _tiles(index: DataFrame, block_size: int) -> DataFrame:
+def _tiles(entries: DataFrame, block_size: int) -> DataFrame:
     """Copy each vector to its tiles, with the ``side`` that it takes there: 1, 2, or 0 for both.
 
     The blocks of a bucket's main clique are numbered last, and no tile is made of two of them.
     """
-    entries = index.selectExpr("* EXCEPT (buckets)", "posexplode(buckets) AS (table_no, bucket)")
     main = f"max(IF(clique = {_NO_CLIQUE}, NULL, struct(count, clique)))"
     per_clique = entries.groupBy("bucket", "clique").count()
     sizes = aggregate(per_clique, ["bucket"], {"size": "sum(count)", "main": main})
@@ -148,7 +189,7 @@ def _tiles(index: DataFrame, block_size: int) -> DataFrame:
 
 
 def _check_tile(
-    tile: pa.RecordBatch, least_cosine: float, buckets_of: Callable[[np.ndarray], np.ndarray]
+    tile: pa.RecordBatch, least_cosine: float, buckets_of: Callable[..., np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
     """For each vector with new links here: their number, and a ``root`` that they lead to."""
     units = _units(tile["embedding"])
@@ -161,9 +202,14 @@ def _check_tile(
     left, right = left[is_new], right[is_new]
     if len(left):
         # A pair counts in the first table where it meets, and only there.
-        for earlier in buckets_of(units).T[: tile["table_no"][0].as_py()]:
-            apart = earlier[left] != earlier[right]
+        is_linked = np.zeros(len(units), bool)
+        is_linked[left] = is_linked[right] = True
+        place = np.cumsum(is_linked) - 1
+        for earlier in buckets_of(units[is_linked], range(tile["table_no"][0].as_py())).T:
+            apart = earlier[place[left]] != earlier[place[right]]
             left, right = left[apart], right[apart]
+            if not len(left):
+                break
     if len(left):
         nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
         links = np.zeros(len(nodes), np.int64)
@@ -172,10 +218,9 @@ def _check_tile(
         yield pa.record_batch({"node": nodes, "root": roots, "links": links}).filter(links > 0)
 
 
-def _findings(
-    index: DataFrame, hashing: StableHashing, cosine: float, block_size: int
-) -> DataFrame:
-    """Rows of ``node``, ``root`` and ``links``. A node's links are the sum over its rows."""
+def _links_in_tables(index: _Index, tables: range, cosine: float, block_size: int) -> DataFrame:
+    """One pass: stored rows of ``node``, ``root`` and ``links`` for the pairs first met in it."""
+    hashing = index.hashing
 
     def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buckets_of = hashing.bucket_function()
@@ -183,14 +228,20 @@ def _findings(
         found = (rows for tile in tiles for rows in _check_tile(tile, cosine, buckets_of))
         return gathered(found, _ROWS_PER_BATCH)
 
-    tiles = _tiles(index, block_size).repartition("tile").sortWithinPartitions("tile")
-    in_tiles = tiles.mapInArrow(check, "node long, root long, links long")
+    with scratch_scope() as scratch:
+        tiles = _tiles(index.entries(tables), block_size)
+        in_order = tiles.repartition("tile").sortWithinPartitions("tile")
+        found = in_order.mapInArrow(check, "node long, root long, links long")
+        return scratch.result(found, "vector-links")
+
 
-    members = index.where(f"clique <> {_NO_CLIQUE}").select("node", "copies", "clique")
+def _links_in_cliques(index: _Index) -> DataFrame:
+    """``node``, ``root`` and ``links`` for the pairs within a clique."""
+    members = index.nodes.where(f"clique <> {_NO_CLIQUE}").select("node", "copies", "clique")
     # There are fewer cliques than sampled vectors, so their totals are always small.
     totals = aggregate(members, ["clique"], {"root": "min(node)", "size": "sum(copies)"})
     in_cliques = members.join(totals.hint("broadcast"), "clique")
-    return in_tiles.unionByName(in_cliques.selectExpr("node", "root", "size - copies AS links"))
+    return in_cliques.selectExpr("node", "root", "size - copies AS links")
 
 
 def embedding_components(
@@ -199,13 +250,14 @@ def embedding_components(
     recall: float = RECALL,
     block_size: int = BLOCK_SIZE,
     seed: int = SEED,
+    pass_bytes: int = PASS_BYTES,
 ) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for rows of ``vec_id``, ``embedding``.
 
     Two vectors link if their cosine, in double precision, is at least ``least_cosine``. No pair
     below it ever links. A pair right at it is found with probability ``recall``, whatever the size
     of the table, and closer ones more surely. The component is the smallest id reachable by links,
-    and that vector is the one ``kept``.
+    and that vector is the one ``kept``. ``block_size`` and ``pass_bytes`` only arrange the work.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and neither do vectors of different lengths. Repeated rows are one vector and give one row. Rows
@@ -219,16 +271,19 @@ def embedding_components(
         .selectExpr("CAST(vec_id AS BIGINT) AS vec_id", "embedding", f"{_IS_USABLE} AS usable")
         .selectExpr("*", *values)
     )
-    with scratch_scope() as scratch:
+    with short_lived_shuffles(vectors.sparkSession), scratch_scope() as scratch:
         ids = materialize(rows.select("vec_id", *_VALUE).distinct(), "vector-ids")
         classes = aggregate(ids, _VALUE, {"node": "min(vec_id)", "copies": "count(*)"})
+        classes = materialize(classes.dropna(), "vector-classes")
         distinct = rows.where("usable").select(*_VALUE, "embedding").dropDuplicates(_VALUE)
-        nodes = materialize(distinct.join(classes, list(_VALUE)), "distinct-vectors")
+        nodes = distinct.join(classes, list(_VALUE)).drop(*_VALUE)
 
-        index, hashing = _index(nodes.drop(*_VALUE), least_cosine, recall, seed)
-        found = materialize(_findings(index, hashing, least_cosine, block_size), "vector-links")
+        index = _index(nodes, least_cosine, recall, seed)
+        passes = index.passes(pass_bytes)
+        in_tables = [_links_in_tables(index, own, least_cosine, block_size) for own in passes]
+        found = union_all([_links_in_cliques(index), *in_tables])
         per_value = (
-            nodes.join(aggregate(found, ["node"], {"links": "sum(links)"}), "node", "left")
+            classes.join(aggregate(found, ["node"], {"links": "sum(links)"}), "node", "left")
             .join(connected_components(found.select("node", "root")), "node", "left")
             .selectExpr(
                 *_VALUE,

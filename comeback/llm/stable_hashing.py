@@ -60,8 +60,11 @@ class StableHashing:
         shapes = (cls(ceil(log(1 - recall, 1 - related**k)), k, width, seed) for k in _PROJECTIONS)
         return min(shapes, key=work)
 
-    def bucket_function(self) -> Callable[[np.ndarray], np.ndarray]:
-        """A function from unit vectors of one length to their bucket ids, a column per table."""
+    def bucket_function(self) -> Callable[..., np.ndarray]:
+        """A function from unit vectors of one length to their bucket ids, a column per table.
+
+        Its second argument can name a range of the tables.
+        """
 
         @cache
         def draws(dimensions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -70,11 +73,12 @@ class StableHashing:
             directions = np.round(random.standard_normal((dimensions, count)) * _GRID)
             return directions, random.random(count), random.integers(2**64, size=count, dtype="u8")
 
-        def buckets(units: np.ndarray) -> np.ndarray:
-            directions, shifts, salts = draws(units.shape[1])
+        def buckets(units: np.ndarray, tables: range = range(self.tables)) -> np.ndarray:
+            own = slice(tables.start * self.projections, tables.stop * self.projections)
+            directions, shifts, salts = (drawn[..., own] for drawn in draws(units.shape[1]))
             projected = np.round(units * _GRID) @ directions / _GRID**2
             cells = np.floor(projected / self.width + shifts).astype(np.int64).view(np.uint64)
-            mixed = scramble(cells + salts).reshape(len(units), self.tables, self.projections)
+            mixed = scramble(cells + salts).reshape(len(units), len(tables), self.projections)
             return mixed.sum(axis=2).view(np.int64)
 
         return buckets

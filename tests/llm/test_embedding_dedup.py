@@ -5,7 +5,8 @@ from math import inf, nan
 import numpy as np
 import pytest
 
-from comeback.llm.embedding_dedup import embedding_components
+from comeback.llm.embedding_dedup import PASS_BYTES, embedding_components
+from comeback.llm.shuffles import CLEANUP_SETTING
 from comeback.llm.stable_hashing import StableHashing
 from comeback.operators.frames import small_table
 from tests.llm.support import NO_BROADCASTS, by_id, smallest_reachable, with_extras
@@ -55,7 +56,8 @@ def test_links_at_the_threshold_are_found_and_none_below(spark):
     assert sum(row.n_links for row in rows.values()) >= 0.97 * 600
 
 
-def test_copies_cliques_and_tiles_count_every_link_once(spark, session_settings):
+@pytest.mark.parametrize("pass_bytes", [PASS_BYTES, 2**20], ids=["one pass", "several passes"])
+def test_copies_cliques_and_tiles_count_every_link_once(spark, session_settings, pass_bytes):
     draw = np.random.default_rng(2)
     centres = unit(draw.standard_normal((3, 16)))
     cloud = at_cosine(np.repeat(centres, [250, 60, 40], 0), draw.uniform(0.9, 1, (350, 1)), draw)
@@ -64,7 +66,9 @@ def test_copies_cliques_and_tiles_count_every_link_once(spark, session_settings)
     vectors = draw.permutation(np.vstack([cloud, tight, loose, np.repeat(cloud[:5], 40, 0)]))
     with session_settings(NO_BROADCASTS):
         table = small_table(spark, enumerate(vectors), VECTORS)
-        rows = embedding_components(table, recall=1 - 1e-7, block_size=120).collect()
+        found = embedding_components(table, recall=1 - 1e-7, block_size=120, pass_bytes=pass_bytes)
+        rows = found.collect()
+    assert spark.conf.get(CLEANUP_SETTING) == "false"
     assert {row.vec_id: (row.n_links, row.component_id) for row in rows} == brute_force(vectors)
     assert all(row.kept == (row.vec_id == row.component_id) for row in rows)
 
