@@ -1,10 +1,13 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from comeback.operators.frames import pick, unused_name
+from comeback.functions.sql import quoted
+from comeback.operators.frames import aggregate, pick, unused_name
 from comeback.sources.workspace import materialize
 
 SALTS = 256
@@ -12,6 +15,13 @@ SALTS = 256
 BROADCAST_BYTES_SETTING = "spark.comeback.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
+# A key sets a few bits in one 64-bit word of a Bloom filter. At the usual load, one stranger in 200
+# passes; at the heaviest, more than half do, and a fuller filter is not worth building.
+_BITS_PER_KEY = 4
+_KEYS_PER_WORD = 4
+_MOST_KEYS_PER_WORD = 32
+_WORDS_PER_ROW = 1024
+
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a table with one row per key, keeping repeats of ``rows``.
@@ -38,10 +48,13 @@ def attach_salted(
     return salted.join(copies, [*keys, salt], "left").drop(salt)
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def fits_broadcast(table: DataFrame, row_bytes: str = "64") -> bool:
     """Whether a stored table is within the broadcast limit, given each row's size in memory."""
-    conf = table.sparkSession.conf
-    limit = int(conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    limit = _broadcast_limit(table.sparkSession)
     return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
 
 
@@ -50,14 +63,61 @@ def broadcast_if_small(table: DataFrame, row_bytes: str = "64") -> DataFrame:
     return table.hint("broadcast") if fits_broadcast(table, row_bytes) else table
 
 
-def restrict(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose keys occur in ``wanted``.
+def bloom_screen(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that drops, without a shuffle, most rows whose key is not in a stored table of keys.
+
+    Rows with one of the keys always stay. The filter never exceeds the broadcast limit, within
+    which it serves some 250 times more keys than their own table would. Beyond that, all rows stay.
+    """
+    spark, count = keys.sparkSession, keys.count()
+    words = min(math.ceil(max(count, 1) / _KEYS_PER_WORD), _broadcast_limit(spark) // 8)
+    if count >= words * _MOST_KEYS_PER_WORD:
+        return lambda rows: rows
+
+    # Hashes depend on the type, so a key that is stored narrower or wider is cast first.
+    typed = (f"try_cast({quoted(name)} AS {kind})" for name, kind in keys.dtypes)
+    hashed = f"xxhash64({', '.join(typed)})"
+    word = f"pmod(xxhash64({hashed}), {words})"
+    bits = (f"CAST(({hashed} >> {6 * n}) & 63 AS INT)" for n in range(_BITS_PER_KEY))
+    mask = " | ".join(f"shiftleft(1L, {bit})" for bit in bits)
+
+    blank = spark.range(words).selectExpr("id AS word", "0L AS mask")
+    marked = aggregate(blank.union(keys.selectExpr(word, mask)), ["word"], {"mask": "bit_or(mask)"})
+    packed = aggregate(
+        marked.selectExpr("*", f"word DIV {_WORDS_PER_ROW} AS part"),
+        ["part"],
+        {"masks": "sort_array(collect_list((word, mask))).mask"},
+    )
+    packed = materialize(packed, "key-filter")
+
+    def screen(rows: DataFrame) -> DataFrame:
+        part, masks = (unused_name(name, rows) for name in packed.columns)
+        in_part = f"{part} = {word} DIV {_WORDS_PER_ROW}"
+        all_set = f"(({mask}) & ~{masks}[CAST({word} % {_WORDS_PER_ROW} AS INT)]) = 0"
+        bloom_filter = packed.toDF(part, masks).hint("broadcast")
+        return rows.join(bloom_filter, F.expr(f"{in_part} AND {all_set}"), "left_semi")
+
+    return screen
+
+
+def restriction(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps the rows of a large table whose keys occur in ``wanted``.
 
     The keys are counted. Few of them are broadcast, so that the table is filtered as it is scanned.
-    Many need a shuffle, whose result is stored: a following aggregation would otherwise keep Spark
-    from splitting a hot key's partition.
+    Many need a shuffle, of the rows that pass a Bloom filter. Its result is stored: a following
+    aggregation would otherwise keep Spark from splitting a hot key's partition.
     """
     wanted_keys = materialize(pick(wanted, keys).distinct(), "wanted-keys")
     if fits_broadcast(wanted_keys):
-        return rows.join(wanted_keys.hint("broadcast"), list(keys), "left_semi")
-    return materialize(rows.join(wanted_keys, list(keys), "left_semi"), "wanted-rows")
+        return lambda rows: rows.join(wanted_keys.hint("broadcast"), list(keys), "left_semi")
+    screen = bloom_screen(wanted_keys)
+
+    def keep(rows: DataFrame) -> DataFrame:
+        return materialize(screen(rows).join(wanted_keys, list(keys), "left_semi"), "wanted-rows")
+
+    return keep
+
+
+def restrict(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose keys occur in ``wanted``; see :func:`restriction`."""
+    return restriction(wanted, keys)(rows)

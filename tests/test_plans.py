@@ -9,7 +9,7 @@ from comeback.jobs import activity, activity_sql, balancing, evaluation, feature
 from comeback.operators import features, sampling
 from comeback.operators.cleaning import clean_log
 from comeback.operators.frames import aggregate, small_table
-from comeback.operators.joins import BROADCAST_BYTES_SETTING, attach, restrict
+from comeback.operators.joins import BROADCAST_BYTES_SETTING, attach, bloom_screen, restrict
 from comeback.operators.measures import summarize
 from comeback.operators.skew import HotUsers, probe_users
 from comeback.plans.feature_table import ALL_FEATURES, candidate_pairs, join_features
@@ -140,3 +140,20 @@ def test_keys_are_broadcast_only_up_to_a_limit(spark, capsys, session_settings,
         kept = restrict(rows, rows.where("key < 3"), ["key"])
     assert kept.count() == 30
     assert ("Broadcast" in plan_of(kept, capsys)) == (most_keys == 3)
+
+
+def test_a_bloom_screen_keeps_every_wanted_row_and_few_others_without_a_shuffle(spark):
+    rows = spark.range(200_000).selectExpr("CAST(id AS INT) AS part", "id % 7 AS masks")
+    keys = spark.range(0, 200_000, 20).selectExpr("id AS part", "id % 7 AS masks")
+    passed = bloom_screen(keys)(rows)
+    assert passed.where("part % 20 = 0").count() == 10_000
+    assert passed.where("part % 20 <> 0").count() < 0.01 * 190_000
+    assert "hashpartitioning" not in passed._jdf.queryExecution().executedPlan().toString()
+    assert bloom_screen(keys.limit(0))(rows).count() == 0
+
+
+def test_keys_too_many_for_a_bloom_screen_leave_the_rows_to_the_join(spark, session_settings):
+    rows = spark.range(1000)
+    with session_settings({BROADCAST_BYTES_SETTING: "64"}):
+        assert bloom_screen(rows.where("id < 500"))(rows) is rows
+        assert restrict(rows, rows.where("id < 500"), ["id"]).count() == 500
