@@ -23,6 +23,7 @@ from comeback.llm.batches import pieces, text_function
 from comeback.llm.chaining import chains, merge_anchors
 from comeback.llm.rewriting import rewrite_texts
 from comeback.llm.seeds import anchors, seed_table
+from comeback.llm.shuffles import short_lived_shuffles
 from comeback.llm.tables import identified_texts
 from comeback.llm.tokens import tokenize
 from comeback.operators.frames import aggregate
@@ -186,7 +187,7 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     an id take no part.
     """
     texts = identified_texts(docs)
-    with scratch_scope() as scratch:
+    with short_lived_shuffles(docs.sparkSession), scratch_scope() as scratch:
         with scratch_scope() as seeding:
             seeds = seed_table(texts, rules.seed_words, rules.seed_spacing)
             found = seeding.result(anchors(seeds), "anchors")
