@@ -30,19 +30,22 @@ class Seeds(NamedTuple):
     is_echo: np.ndarray
 
 
-def winnowed_seeds(texts: pa.Array, k: int, spacing: int) -> Seeds:
-    """The seeds of the texts, with their positions in words."""
+def winnowed_seeds(texts: pa.Array, k: int, spacing: int, number_echoes: bool = True) -> Seeds:
+    """The seeds of the texts, with their positions in words.
+
+    With ``number_echoes``, the n-th echo of a k-mer equals only another n-th echo, so that two
+    repetitive stretches match in order.
+    """
     tokens = tokenize(texts)
     hashes, firsts = ngrams(tokens, k)
     text_no = tokens.text_no[firsts]
 
-    # Within a repetitive stretch a k-mer is numbered, so that two such stretches match in order.
     order = np.argsort(hashes, kind="stable")
     far_apart = np.cumsum(np.diff(firsts[order], prepend=0) > _TANDEM_WORDS)
     stretches = run_starts(hashes[order], text_no[order], far_apart)
     numbers = np.empty_like(hashes)
     numbers[order] = places_in_runs(np.diff(stretches, append=len(order)))
-    hashes = scramble(hashes + numbers).view(np.int64)
+    hashes = scramble(hashes + numbers if number_echoes else hashes).view(np.int64)
 
     chosen = np.zeros(len(hashes), bool)
     if len(hashes) >= spacing:
@@ -53,13 +56,15 @@ def winnowed_seeds(texts: pa.Array, k: int, spacing: int) -> Seeds:
     return Seeds(hashes[chosen], text_no[chosen], positions, numbers[chosen] > 0)
 
 
-def seed_table(texts: DataFrame, k: int, spacing: int) -> DataFrame:
+def seed_table(texts: DataFrame, k: int, spacing: int, number_echoes: bool = True) -> DataFrame:
     """All seeds. Within a batch, a seed's first occurrence is the ``leader`` of the others."""
 
     def seeds_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in (batch[rows] for batch in batches for rows in pieces(batch["text"])):
             piece = piece.sort_by("doc_id")
-            seeds, text_no, positions, is_echo = winnowed_seeds(piece["text"], k, spacing)
+            seeds, text_no, positions, is_echo = winnowed_seeds(
+                piece["text"], k, spacing, number_echoes
+            )
             doc_ids = piece["doc_id"].to_numpy()[text_no]
             _, first, group, sizes = np.unique(seeds, True, True, True)
             leads = first[group] == np.arange(len(seeds))

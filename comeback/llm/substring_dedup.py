@@ -158,8 +158,12 @@ def _spans(passages: DataFrame) -> DataFrame:
 
 
 def _exact_repeats(texts: DataFrame, length: int) -> DataFrame:
-    """The passages in which every window of ``length`` words is in one earlier document."""
-    found = anchors(seed_table(texts, length, spacing=1))
+    """The passages in which every window of ``length`` words is in one earlier document.
+
+    A repetitive stretch matches the same words of its source at many shifts. Of the runs that begin
+    within one block of ``length`` words, the first and the last cover all that the others do.
+    """
+    found = anchors(seed_table(texts, length, spacing=1, number_echoes=False))
     windows = found.selectExpr("*", "source_position - position AS shift")
     in_order = "dense_rank() OVER (PARTITION BY doc_id ORDER BY source_id, shift, position)"
     runs = aggregate(
@@ -167,8 +171,11 @@ def _exact_repeats(texts: DataFrame, length: int) -> DataFrame:
         ["doc_id", "source_id", "shift", "run"],
         {"start": "min(position)", "end": f"max(position) + {length}"},
     )
-    return runs.selectExpr(
-        "* EXCEPT (shift, run)",
+    in_block = f"OVER (PARTITION BY doc_id, source_id, start DIV {length})"
+    is_outer = f"start IN (min(start) {in_block}, max(start) {in_block}) AS is_outer"
+    outer = runs.selectExpr("*", is_outer).where("is_outer")
+    return outer.selectExpr(
+        "* EXCEPT (shift, run, is_outer)",
         "start + shift AS source_start",
         "`end` + shift AS source_end",
         "1D AS similarity",

@@ -145,6 +145,25 @@ def test_every_document_with_a_verbatim_repeat_is_found_among_stutters_and_edite
     assert expected <= set(by_id(repeated_passages(documents(spark, texts))))
 
 
+def test_a_stutter_is_cut_whole_although_its_source_is_shorter(spark):
+    # Made-up junk that says a phrase of 1, 3 or 20 words over and over.
+    phrases = {size: [f"p{size}w{n}" for n in range(size)] for size in (1, 3, 20)}
+    texts = {size: between(size, own * (120 // size)) for size, own in phrases.items()}
+    texts |= {50 + size: between(50 + size, own * (900 // size)) for size, own in phrases.items()}
+    docs = documents(spark, texts)
+    passages = repeated_passages(docs)
+    after = by_id(cut_passages(docs, passages))
+    for size in phrases:
+        assert after[size].text == texts[size]
+        assert after[50 + size].text == between(50 + size, [])
+
+    found = passages.collect()
+    assert len(found) <= len(phrases) * 2 * 900 // 50
+    for row in found:
+        own, source = texts[row.doc_id].split(), texts[row.source_id].split()
+        assert own[row.start : row.end] == source[row.source_start : row.source_end]
+
+
 def test_passages_do_not_depend_on_layout_or_broadcasts(docs, passages, session_settings):
     with session_settings(NO_BROADCASTS | {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
         few = with_extras(docs.where("doc_id < 10").repartition(5), "seed", "words", "runs")
