@@ -4,6 +4,9 @@ Both sides are reduced to templates, whose windows are hashed and joined. Window
 same offset form one occurrence of an item. It counts if it is long enough and fills the item's
 slots consistently: where the item names the same person twice, the document must do so too. Only
 built-in functions are used.
+
+A document's windows that some item has too are its excerpt. Equal excerpts are matched only once,
+so a phrase that many documents share with many items does not pair each of them with each.
 """
 
 from dataclasses import dataclass
@@ -13,10 +16,17 @@ from pyspark.sql import DataFrame
 from comeback.functions.sql import array, double
 from comeback.llm.tables import identified_texts
 from comeback.llm.templating import is_slot, template_of, tokens_of
-from comeback.operators.frames import aggregate, pick
-from comeback.operators.joins import broadcast_if_small
+from comeback.operators.frames import aggregate, assign, pick
+from comeback.operators.joins import attach_salted, broadcast_if_small
 from comeback.sources.workspace import materialize, scratch_scope
 
+_SUMMARY = {
+    "n_matches": "count(*)",
+    "matched_tokens": "sum(matched_tokens)",
+    "changed_slots": "sum(changed_slots)",
+    "coverage": "max(coverage)",
+}
+
 
 @dataclass(frozen=True)
 class MatchRules:
@@ -68,41 +78,45 @@ def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     return windows.distinct()
 
 
-def _document_windows(docs: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
-    """The windows of documents that some item has too, with their ``values``.
+def _excerpts(docs: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
+    """Each document's ``windows`` that some item has too, and their digest as ``excerpt``.
 
-    The pass over the corpus handles hashes only. The few documents with a hit are read again.
+    Their starts count from the first one, the ``origin``. The pass over the corpus handles hashes
+    only. The few documents with a hit are read again.
     """
     widths = [width for (width,) in items.select("width").distinct().collect()] or [rules.window]
     texts = identified_texts(docs)
     templates = texts.selectExpr("doc_id", f"{template_of(tokens_of('text'))} AS template")
     sized = templates.selectExpr("*", f"explode({array(widths)}) AS width")
     keys = broadcast_if_small(materialize(items.select("key").distinct(), "item-keys"), "32")
-    hits = _windows(sized, rules.window).select("doc_id", "start", "key").join(keys, "key", "semi")
-    hits = materialize(aggregate(hits, ["doc_id"], {"hits": "collect_set((start, key))"}), "hits")
-
-    values = f"transform(slice(tokens, start + 1, {rules.window}), token -> lower(token))"
+    keyed = _windows(sized, rules.window).select("doc_id", "start", "width", "key")
+    listed = {"hits": "sort_array(collect_set((start, width, key)))"}
+    hits = materialize(aggregate(keyed.join(keys, "key", "semi"), ["doc_id"], listed), "hits")
+
+    values = "transform(slice(tokens, hit.start + 1, hit.width), token -> lower(token))"
+    window = f"named_struct('start', hit.start - origin, 'key', hit.key, 'doc_values', {values})"
+    # Using the tokens twice has Spark compute them once per document, not once per hit.
+    windows = f"IF(size(tokens) > 0, transform(hits, hit -> {window}), NULL)"
     return (
-        texts.join(broadcast_if_small(hits, "64 + 32 * size(hits)"), "doc_id")
-        .selectExpr("doc_id", "hits", f"{tokens_of('text')} AS tokens")
-        # Using the tokens here has Spark compute them once per document, not once per hit.
-        .selectExpr("doc_id", "tokens", "inline(IF(size(tokens) > 0, hits, NULL))")
-        .selectExpr("doc_id", "start", "key", f"{values} AS doc_values")
+        texts.join(broadcast_if_small(hits, "64 + 40 * size(hits)"), "doc_id")
+        .selectExpr("doc_id", "hits", "hits[0].start AS origin", f"{tokens_of('text')} AS tokens")
+        .selectExpr("doc_id", "origin", f"{windows} AS windows")
+        .selectExpr("*", "unhex(sha2(to_json(windows), 256)) AS excerpt")
     )
 
 
 def _occurrences(windows: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per document, item and offset, with a ``cells`` entry for each matched token."""
+    """One row per excerpt, item and offset, with a ``cells`` entry for each matched token."""
     row_bytes = "128 + 24 * width + octet_length(concat_ws(' ', entries, item_values))"
     met = windows.join(broadcast_if_small(items, row_bytes), "key").selectExpr(
-        "*", "start - item_start AS shift", "slice(doc_values, 1, width) = item_values AS verbatim"
+        "*", "start - item_start AS shift", "doc_values = item_values AS verbatim"
     )
     # A window of mostly placeholders fits any table of figures, so it has to be there verbatim.
     telling = met.where(f"verbatim OR 2 * size(filter(entries, e -> {is_slot('e')})) <= width")
     tokens = telling.selectExpr("*", "posexplode(entries) AS (step, entry)").selectExpr(
         "*", "item_start + step AS place"
     )
-    occurrence = ["doc_id", "item_id", "wording", "item_tokens", "shift"]
+    occurrence = ["excerpt", "item_id", "wording", "item_tokens", "shift"]
     cell = {
         "is_slot": f"bool_or({is_slot('entry')})",
         "verbatim": "bool_or(verbatim)",
@@ -114,6 +128,46 @@ def _occurrences(windows: DataFrame, items: DataFrame) -> DataFrame:
     return aggregate(cells, occurrence, {"cells": f"collect_list((place, {', '.join(cell)}))"})
 
 
+def _accepted(occurrences: DataFrame, rules: MatchRules) -> DataFrame:
+    """The occurrences that are long enough and consistent, with their measures."""
+
+    def enough(tokens: str) -> str:
+        share_of_item = f"{double(rules.enough_share)} * item_tokens"
+        return f"{tokens} >= least({rules.enough_tokens}, {share_of_item})"
+
+    # Each repeat of a slot value either keeps to an earlier binding or adds a further one.
+    kept, repeats = (f"size(slots) - size(array_distinct(slots.{v}))" for v in ("binding", "asked"))
+    measured = occurrences.selectExpr(
+        "*",
+        "filter(cells, cell -> cell.is_slot) AS slots",
+        "size(cells) AS matched_tokens",
+        "size(filter(cells, cell -> cell.verbatim)) AS verbatim_tokens",
+    ).selectExpr("*", f"coalesce(try_divide({kept}, {repeats}), 1D) AS consistency")
+    consistent = f"consistency >= {double(rules.least_consistency)}"
+    return measured.where(
+        f"{enough('verbatim_tokens')} OR ({enough('matched_tokens')} AND {consistent})"
+    ).selectExpr(
+        "excerpt",
+        "item_id",
+        "shift + array_min(cells.place) AS first_token",
+        "shift + array_max(cells.place) AS last_token",
+        "matched_tokens",
+        "matched_tokens / item_tokens AS coverage",
+        "size(filter(slots, slot -> slot.changed)) AS changed_slots",
+        "consistency",
+    )
+
+
+def _holders_and_matches(
+    docs: DataFrame, benchmark: DataFrame, rules: MatchRules
+) -> tuple[DataFrame, DataFrame]:
+    """The documents that hold each ``excerpt``, and the occurrences of items in each."""
+    items = materialize(_item_windows(benchmark, rules), "item-windows")
+    held = materialize(_excerpts(docs, items, rules), "excerpts")
+    windows = held.dropDuplicates(["excerpt"]).selectExpr("excerpt", "inline(windows)")
+    return held.drop("windows").distinct(), _accepted(_occurrences(windows, items), rules)
+
+
 def benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
 ) -> DataFrame:
@@ -121,49 +175,40 @@ def benchmark_matches(
 
     The columns are ``doc_id``, ``item_id``, ``first_token`` and ``last_token`` in the document,
     ``matched_tokens``, their ``coverage`` of the item, the number of ``changed_slots`` and their
-    ``consistency``. A verbatim stretch that is long enough counts whatever surrounds it.
+    ``consistency``. A verbatim stretch that is long enough counts whatever surrounds it. To judge a
+    whole corpus without listing these pairs, use :func:`contaminated_documents`.
 
     Null and empty texts match nothing. Documents without an id are not searched, whereas items
     without one are. Repeated rows on either side count once.
     """
+    with scratch_scope() as scratch:
+        holders, matches = _holders_and_matches(docs, benchmark, rules)
+        found = attach_salted(holders, matches, ["excerpt"], spread_by="doc_id")
+        placed = assign(found, {name: f"origin + {name}" for name in ("first_token", "last_token")})
+        placed = placed.where("matched_tokens > 0").drop("excerpt", "origin")
+        return scratch.result(placed, "benchmark-matches")
 
-    def enough(tokens: str) -> str:
-        share_of_item = f"{double(rules.enough_share)} * item_tokens"
-        return f"{tokens} >= least({rules.enough_tokens}, {share_of_item})"
 
-    # Each repeat of a slot value either keeps to an earlier binding or adds a further one.
-    kept, repeats = (f"size(slots) - size(array_distinct(slots.{v}))" for v in ("binding", "asked"))
+def contaminated_documents(
+    docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
+) -> DataFrame:
+    """One row for each ``doc_id`` in which :func:`benchmark_matches` would find anything.
+
+    It has ``n_matches``, their total ``matched_tokens`` and ``changed_slots``, and their best
+    ``coverage``. An id with several different texts gets the largest of each.
+    """
     with scratch_scope() as scratch:
-        items = materialize(_item_windows(benchmark, rules), "item-windows")
-        measured = (
-            _occurrences(_document_windows(docs, items, rules), items)
-            .selectExpr("*", "filter(cells, cell -> cell.is_slot) AS slots")
-            .selectExpr(
-                "*",
-                "size(cells) AS matched_tokens",
-                "size(filter(cells, cell -> cell.verbatim)) AS verbatim_tokens",
-                f"coalesce(try_divide({kept}, {repeats}), 1D) AS consistency",
-            )
-        )
-        consistent = f"consistency >= {double(rules.least_consistency)}"
-        matches = measured.where(
-            f"{enough('verbatim_tokens')} OR ({enough('matched_tokens')} AND {consistent})"
-        ).selectExpr(
-            "doc_id",
-            "item_id",
-            "shift + array_min(cells.place) AS first_token",
-            "shift + array_max(cells.place) AS last_token",
-            "matched_tokens",
-            "matched_tokens / item_tokens AS coverage",
-            "size(filter(slots, slot -> slot.changed)) AS changed_slots",
-            "consistency",
-        )
-        return scratch.result(matches, "benchmark-matches")
+        holders, matches = _holders_and_matches(docs, benchmark, rules)
+        summaries = aggregate(matches, ["excerpt"], _SUMMARY)
+        found = attach_salted(holders, summaries, ["excerpt"], spread_by="doc_id")
+        largest = {name: f"max({name})" for name in _SUMMARY}
+        contaminated = aggregate(found.where("n_matches > 0"), ["doc_id"], largest)
+        return scratch.result(contaminated, "contaminated-documents")
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, whose ``doc_id`` has no match with the benchmark."""
-    contaminated = benchmark_matches(docs, benchmark, rules).select("doc_id")
+    contaminated = contaminated_documents(docs, benchmark, rules).select("doc_id")
     return pick(docs.join(broadcast_if_small(contaminated), "doc_id", "left_anti"), docs.columns)

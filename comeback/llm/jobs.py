@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from comeback.llm.decontamination import benchmark_matches
+from comeback.llm.decontamination import contaminated_documents
 from comeback.llm.embedding_dedup import embedding_components
 from comeback.llm.language import fit_profiles, identify_languages
 from comeback.llm.licenses import label_list, scan_licenses
@@ -60,17 +60,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, how many, and how much of them."""
     docs = read(spark, data_dir, "documents")
-    matches = benchmark_matches(docs, read(spark, data_dir, "benchmark"))
-    summary = {
-        "n_matches": "count(*)",
-        "matched_tokens": "sum(matched_tokens)",
-        "changed_slots": "sum(changed_slots)",
-        "coverage": "max(coverage)",
-    }
-    report = docs.select("doc_id").join(aggregate(matches, ["doc_id"], summary), "doc_id", "left")
-    return report.fillna(0, list(summary)).selectExpr(
-        "doc_id", "n_matches > 0 AS contaminated", *summary
-    )
+    found = contaminated_documents(docs, read(spark, data_dir, "benchmark"))
+    measures = found.drop("doc_id").columns
+    report = docs.select("doc_id").join(found, "doc_id", "left").fillna(0, measures)
+    return report.selectExpr("doc_id", "n_matches > 0 AS contaminated", *measures)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,11 @@
 import pytest
 
 from comeback.functions.sql import text
-from comeback.llm.decontamination import benchmark_matches, drop_contaminated
+from comeback.llm.decontamination import (
+    benchmark_matches,
+    contaminated_documents,
+    drop_contaminated,
+)
 from comeback.llm.templating import template_of, tokens_of
 from comeback.operators.frames import small_table
 from tests.llm.support import NO_BROADCASTS, by_id, documents, prose, with_extras, words
@@ -77,6 +81,24 @@ def test_copies_and_reparameterised_questions_are_found(spark, benchmark):
     assert (rows[4].first_token, rows[4].last_token, rows[4].coverage) == (30, 44, 0.25)
 
 
+def test_documents_with_the_same_excerpt_keep_their_own_places(spark, benchmark):
+    docs = documents(spark, {n: f"{prose(200 + n, n)} {prose(5, 20)}" for n in range(6)})
+    found = benchmark_matches(docs, benchmark).select("doc_id", "first_token", "last_token")
+    assert sorted(map(tuple, found.collect())) == [(n, n, n + 19) for n in range(6)]
+
+
+def test_an_instruction_shared_by_all_documents_and_items_is_counted_in_full(spark):
+    instruction = "read the text below and pick the one best answer to the question after it"
+    items = [(n, f"{instruction} {prose(n, 20, 'bb')}") for n in range(1_000)]
+    texts = [(n, f"{prose(n, n % 30)} {instruction} {prose(n, 10)}") for n in range(5_000)]
+    found = contaminated_documents(
+        documents(spark, [*texts, texts[0], (-1, None)]),
+        small_table(spark, items, "item_id long, text string"),
+    )
+    expected = [(n, 1_000, 15_000, 0, 15 / 35) for n in range(5_000)]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_only_contaminated_rows_go_also_without_broadcasts(spark, benchmark, session_settings):
     docs = with_extras(documents(spark, LEAKS | CLEAN), "key", "tokens", "item_id", "hits")
     with session_settings(NO_BROADCASTS):
