@@ -87,12 +87,22 @@ class Switches:
         return _tag_of(vars(self))
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class ArchivedSwitches(Switches):
-    """Switches that keep the tag of their archived run, even if its strategy is unknown here."""
+    """Switches that keep the tag of their archived run, even if its strategy is unknown here.
+
+    The tag is only a name: they equal any switches that make a run do the same.
+    """
 
     archived_tag: str = ""
 
+    __hash__ = Switches.__hash__
+
+    def __eq__(self, other: object) -> bool:
+        if not isinstance(other, Switches):
+            return NotImplemented
+        return all(vars(self)[field.name] == vars(other)[field.name] for field in fields(Switches))
+
     @property
     def tag(self) -> str:
         """The name under which the run was archived."""

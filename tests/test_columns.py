@@ -94,3 +94,6 @@ def test_switches_make_a_tag_and_reject_unknown_choices():
     assert Switches.from_archive(archived) == Switches(
         imbalance_strategy="none", tuning_method="GridSearch"
     )
+    assert len({Switches(), Switches.from_archive(vars(Switches()))}) == 1
+    assert Switches() != Switches.from_archive(archived)
+    assert "_Imb?_" in Switches.from_archive(archived).tag
