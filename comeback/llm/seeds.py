@@ -13,13 +13,25 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from comeback.llm.batches import pieces, places_in_runs, run_starts, scramble
+from comeback.llm.batches import (
+    gathered,
+    pieces,
+    places_in_runs,
+    run_starts,
+    scramble,
+    sorted_groups,
+)
 from comeback.llm.tokens import ngrams, tokenize
+from comeback.operators.joins import bloom_screen
 from comeback.sources.workspace import materialize
 
 # A k-mer that comes again within this many words is part of a repetitive stretch.
 _TANDEM_WORDS = 40
 
+_LEAST_BUCKETS = 512
+_TEXT_BYTES_PER_BUCKET = 2**25
+_HASHES_PER_SORT = 2**20
+
 
 class Seeds(NamedTuple):
     """The seeds of several texts in reading order. A seed is an echo if its k-mer has just come."""
@@ -56,8 +68,51 @@ def winnowed_seeds(texts: pa.Array, k: int, spacing: int, number_echoes: bool =
     return Seeds(hashes[chosen], text_no[chosen], positions, numbers[chosen] > 0)
 
 
-def seed_table(texts: DataFrame, k: int, spacing: int, number_echoes: bool = True) -> DataFrame:
-    """All seeds. Within a batch, a seed's first occurrence is the ``leader`` of the others."""
+def repeated_seeds(texts: DataFrame, k: int) -> DataFrame:
+    """The ``seed`` of every k-mer that occurs more than once or is an echo.
+
+    Most k-mers are unique, so they travel as bare hashes, packed by range. A batch sends a hash at
+    most twice, however common it is.
+    """
+    text_bytes = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
+    buckets = max(text_bytes // _TEXT_BYTES_PER_BUCKET, _LEAST_BUCKETS)
+
+    def hashes_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in (batch["text"][rows] for batch in batches for rows in pieces(batch["text"])):
+            seeds = winnowed_seeds(piece, k, spacing=1)
+            yield pa.record_batch({"hash": np.append(seeds.hashes, seeds.hashes[seeds.is_echo])})
+
+    def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in gathered(hashes_of(batches), _HASHES_PER_SORT):
+            hashes = np.sort(batch["hash"].to_numpy().view(np.uint64))
+            hashes = np.append(hashes[:2], hashes[2:][hashes[2:] != hashes[:-2]])
+            bucket = ((hashes >> 32) * buckets >> 32).view(np.int64)
+            cuts = run_starts(bucket)
+            packets = [part.tobytes() for part in np.split(hashes, cuts[1:])]
+            yield pa.record_batch({"bucket": bucket[cuts], "hashes": packets})
+
+    def repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for packets in sorted_groups(batches, "bucket"):
+            hashes = np.sort(np.frombuffer(b"".join(packets["hashes"].to_pylist()), np.int64))
+            again = hashes[1:][hashes[1:] == hashes[:-1]]
+            yield pa.record_batch({"seed": again[run_starts(again)]})
+
+    packets = texts.select("text").mapInArrow(packed, "bucket long, hashes binary")
+    by_bucket = packets.repartition("bucket").sortWithinPartitions("bucket")
+    return materialize(by_bucket.mapInArrow(repeated, "seed long"), "repeated-seeds")
+
+
+def seed_table(
+    texts: DataFrame,
+    k: int,
+    spacing: int = 1,
+    number_echoes: bool = True,
+    wanted: DataFrame | None = None,
+) -> DataFrame:
+    """All seeds, or those in the stored table ``wanted`` and a few others.
+
+    Within a batch, a seed's first occurrence is the ``leader`` of the others.
+    """
 
     def seeds_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in (batch[rows] for batch in batches for rows in pieces(batch["text"])):
@@ -82,7 +137,8 @@ def seed_table(texts: DataFrame, k: int, spacing: int, number_echoes: bool = Tru
     schema = (
         "seed long, doc_id long, position int, is_echo boolean, leader long, is_followed boolean"
     )
-    return materialize(texts.mapInArrow(seeds_of, schema), "seeds")
+    seeds = texts.mapInArrow(seeds_of, schema)
+    return materialize(seeds if wanted is None else bloom_screen(wanted)(seeds), "seeds")
 
 
 def anchors(seeds: DataFrame) -> DataFrame:

@@ -20,9 +20,9 @@ from pyspark.sql.types import DataType
 
 from comeback.llm.alignment import align_chain
 from comeback.llm.batches import pieces, text_function
-from comeback.llm.chaining import chains, merge_anchors
+from comeback.llm.chaining import Run, chains
 from comeback.llm.rewriting import rewrite_texts
-from comeback.llm.seeds import anchors, seed_table
+from comeback.llm.seeds import anchors, repeated_seeds, seed_table
 from comeback.llm.shuffles import short_lived_shuffles
 from comeback.llm.tables import identified_texts
 from comeback.llm.tokens import tokenize
@@ -36,31 +36,43 @@ _WORD_BYTES = _WORD_HASH.itemsize
 
 @dataclass(frozen=True)
 class PassageRules:
-    """What makes a repeated passage, and how densely it is looked for.
+    """What makes a repeated passage.
 
-    Similarity is one minus the word edits per word. One k-mer of ``seed_words`` in every
-    ``seed_spacing`` is a seed; a smaller spacing finds heavily edited short passages more surely.
+    Similarity is one minus the word edits per word. Every k-mer of ``seed_words`` is a seed, since
+    edits that are spread out leave no longer run intact.
     """
 
     least_words: int = 50
     least_similarity: float = 0.8
     seed_words: int = 5
-    seed_spacing: int = 8
 
 
-def _chains(found: DataFrame, rules: PassageRules) -> DataFrame:
+def _runs(found: DataFrame, k: int) -> DataFrame:
+    """The words ``start`` to ``end`` of unbroken anchors, and their ``shift`` in the source."""
+    shifted = found.selectExpr("*", "source_position - position AS shift")
+    in_order = "dense_rank() OVER (PARTITION BY doc_id ORDER BY source_id, shift, position)"
+    return aggregate(
+        shifted.selectExpr("*", f"position - {in_order} AS run"),
+        ["doc_id", "source_id", "shift", "run"],
+        {"start": "min(position)", "end": f"max(position) + {k}"},
+    ).drop("run")
+
+
+def _chains(runs: DataFrame, rules: PassageRules) -> DataFrame:
     """``doc_id``, ``source_id`` and ``runs`` of each chain that is worth two seeds or more."""
     k = rules.seed_words
 
-    def chain(positions: pa.Array, source_positions: pa.Array) -> pa.Array:
-        pairs = (zip(own.as_py(), other.as_py()) for own, other in zip(positions, source_positions))
-        runs = (merge_anchors(pair, k, rules.seed_spacing) for pair in pairs)
-        return pa.array([chains(own, k, 2 * k) for own in runs], to_arrow_type(result_type))
+    def chain(listed: pa.Array) -> pa.Array:
+        of_pairs = (sorted(Run(*run) for run in own) for own in listed.to_pylist())
+        return pa.array([chains(own, k, 2 * k) for own in of_pairs], to_arrow_type(result_type))
 
     result_type = DataType.fromDDL("array<array<struct<start int, source_start int, length int>>>")
-    listed = {"anchors": "collect_set((position, source_position))"}
-    pairs = aggregate(found, ["doc_id", "source_id"], listed).where("size(anchors) > 1")
-    chained = F.arrow_udf(chain, result_type)("anchors.position", "anchors.source_position")
+    listed = {
+        "runs": "collect_set(array(start, start + shift, `end` - start))",
+        "words": "sum(`end` - start)",
+    }
+    pairs = aggregate(runs, ["doc_id", "source_id"], listed).where(f"words >= {2 * k}")
+    chained = F.arrow_udf(chain, result_type)("runs")
     return pairs.select("doc_id", "source_id", F.explode(chained).alias("runs"))
 
 
@@ -132,7 +144,7 @@ def _doubtful_documents(
     can point at its true source without a chain. An anchor is loose unless it lies in a verbatim
     passage: an edited one has wording of its own to lend.
     """
-    many = max((rules.least_words - 2 * rules.seed_words + 1) // rules.seed_spacing - 1, 1)
+    many = max(rules.least_words - 2 * rules.seed_words, 1)
     seeds = found.selectExpr("doc_id", "position AS anchor").unionByName(
         echoes.selectExpr("doc_id", "position AS echo"), allowMissingColumns=True
     )
@@ -163,19 +175,12 @@ def _exact_repeats(texts: DataFrame, length: int) -> DataFrame:
     A repetitive stretch matches the same words of its source at many shifts. Of the runs that begin
     within one block of ``length`` words, the first and the last cover all that the others do.
     """
-    found = anchors(seed_table(texts, length, spacing=1, number_echoes=False))
-    windows = found.selectExpr("*", "source_position - position AS shift")
-    in_order = "dense_rank() OVER (PARTITION BY doc_id ORDER BY source_id, shift, position)"
-    runs = aggregate(
-        windows.selectExpr("*", f"position - {in_order} AS run"),
-        ["doc_id", "source_id", "shift", "run"],
-        {"start": "min(position)", "end": f"max(position) + {length}"},
-    )
+    runs = _runs(anchors(seed_table(texts, length, number_echoes=False)), length)
     in_block = f"OVER (PARTITION BY doc_id, source_id, start DIV {length})"
     is_outer = f"start IN (min(start) {in_block}, max(start) {in_block}) AS is_outer"
     outer = runs.selectExpr("*", is_outer).where("is_outer")
     return outer.selectExpr(
-        "* EXCEPT (shift, run, is_outer)",
+        "* EXCEPT (shift, is_outer)",
         "start + shift AS source_start",
         "`end` + shift AS source_end",
         "1D AS similarity",
@@ -193,13 +198,13 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     Null, empty and short texts have no passages. Repeated rows are one document, and rows without
     an id take no part.
     """
-    texts = identified_texts(docs)
+    texts, k = identified_texts(docs), rules.seed_words
     with short_lived_shuffles(docs.sparkSession), scratch_scope() as scratch:
         with scratch_scope() as seeding:
-            seeds = seed_table(texts, rules.seed_words, rules.seed_spacing)
+            seeds = seed_table(texts, k, wanted=repeated_seeds(texts, k))
             found = seeding.result(anchors(seeds), "anchors")
             echoes = seeding.result(seeds.where("is_echo").select("doc_id", "position"), "echoes")
-        chained = materialize(_chains(found, rules), "chains")
+        chained = materialize(_chains(_runs(found, k), rules), "chains")
         excerpts = _with_excerpts(chained, texts, margin=rules.least_words)
         aligned = materialize(_aligned(excerpts, rules).distinct(), "aligned")
 

@@ -123,6 +123,17 @@ def test_a_repeat_is_found_although_older_documents_hold_all_its_pieces(spark, p
     assert sorted(map(tuple, found.collect())) == [(600 + n, 500 + n, 30, 80) for n in repeats]
 
 
+def test_short_passages_with_every_sixth_word_changed_are_found(spark):
+    texts = {}
+    for number in range(1, 31):
+        original = words(700 + number, 60)
+        # The edits are made up for the test.
+        edited = [f"edit{number}" if n % 6 == 5 else word for n, word in enumerate(original)]
+        texts |= {number: between(number, original), 100 + number: between(100 + number, edited)}
+    found = repeated_passages(documents(spark, texts)).select("doc_id", "source_id", "start", "end")
+    assert sorted(map(tuple, found.collect())) == [(100 + n, n, 30, 89) for n in range(1, 31)]
+
+
 def test_every_document_with_a_verbatim_repeat_is_found_among_stutters_and_edited_copies(spark):
     draw, texts = random.Random(0), {}
     # Made-up junk that says a few words over and over.
