@@ -5,7 +5,7 @@ fetched and aligned. A passage that many documents share costs one alignment for
 
 A seed leads only to its first holder. If older documents hold the pieces of a passage, its seeds
 scatter over them and form no chain. Nor need the seeds of a stretch that says one phrase over and
-over meet their like. Documents with many seeds of either kind are therefore joined once more, on
+over meet their like. Stretches of such seeds are therefore looked up in all documents once more, by
 every window of a passage's least length, which finds their exact repeats.
 """
 
@@ -135,30 +135,35 @@ def _aligned(excerpts: DataFrame, rules: PassageRules) -> DataFrame:
     return excerpts.select("doc_id", "source_id", F.inline(found))
 
 
-def _doubtful_documents(
-    found: DataFrame, echoes: DataFrame, aligned: DataFrame, rules: PassageRules
+def _merged(ranges: DataFrame) -> DataFrame:
+    """Each document's ranges from ``start`` to ``end``, joined where they touch or overlap."""
+    in_order = "PARTITION BY doc_id ORDER BY start, `end`"
+    reached = f"max(`end`) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    marked = ranges.selectExpr("doc_id", "start", "`end`", f"start > {reached} AS is_apart")
+    numbered = marked.selectExpr("*", f"count_if(is_apart) OVER ({in_order}) AS part")
+    bounds = {"start": "min(start)", "end": "max(`end`)"}
+    return aggregate(numbered, ["doc_id", "part"], bounds).drop("part")
+
+
+def _doubtful_stretches(
+    runs: DataFrame, echoes: DataFrame, aligned: DataFrame, rules: PassageRules
 ) -> DataFrame:
-    """The documents that may repeat or lend a passage for which there is no chain.
+    """The word ranges that may hold a verbatim repeat which is not within an aligned passage.
 
-    They have as many echoes and loose anchors close by as a passage has seeds, less the one that
-    can point at its true source without a chain. An anchor is loose unless it lies in a verbatim
-    passage: an edited one has wording of its own to lend.
+    Every k-mer of a verbatim repeat is an anchor or an echo, whichever document it leads to.
     """
-    many = max(rules.least_words - 2 * rules.seed_words, 1)
-    seeds = found.selectExpr("doc_id", "position AS anchor").unionByName(
-        echoes.selectExpr("doc_id", "position AS echo"), allowMissingColumns=True
-    )
-    places = {"anchors": "collect_set(anchor)", "echoes": "collect_set(echo)"}
-    loose = f"filter(anchors, p -> NOT {_is_within_a_span('p', 'p + 1')})"
-    crowded = f"filter(places, (p, n) -> get(places, n + {many - 1}) < p + {rules.least_words})"
-    return (
-        aggregate(seeds, ["doc_id"], places)
-        .where(f"size(anchors) + size(echoes) >= {many}")
-        .join(_spans(aligned.where("similarity = 1")), "doc_id", "left")
-        .selectExpr("doc_id", f"sort_array(array_union({loose}, echoes)) AS places")
-        .selectExpr("doc_id", f"explode(slice({crowded}, 1, 1))")
-        .select("doc_id")
+    tail = rules.seed_words - 1
+    seeds = runs.selectExpr("doc_id", "start", f"`end` - {tail} AS `end`").union(
+        echoes.selectExpr("doc_id", "position", "position + 1")
     )
+    stretches = _merged(seeds).selectExpr("doc_id", "start", f"`end` + {tail} AS `end`")
+    return _not_within(stretches.where(f"`end` - start >= {rules.least_words}"), aligned)
+
+
+def _not_within(ranges: DataFrame, passages: DataFrame) -> DataFrame:
+    """The ranges that none of the passages contains."""
+    spanned = ranges.join(_spans(passages), "doc_id", "left")
+    return spanned.where(f"NOT {_is_within_a_span('start', '`end`')}").drop("spans")
 
 
 def _is_within_a_span(start: str, end: str) -> str:
@@ -169,13 +174,24 @@ def _spans(passages: DataFrame) -> DataFrame:
     return aggregate(passages, ["doc_id"], {"spans": "collect_set(array(start, `end`))"})
 
 
-def _exact_repeats(texts: DataFrame, length: int) -> DataFrame:
+def _exact_repeats(texts: DataFrame, doubtful: DataFrame, length: int) -> DataFrame:
     """The passages in which every window of ``length`` words is in one earlier document.
 
+    The windows of the ``doubtful`` stretches are looked up in all documents.
+
     A repetitive stretch matches the same words of its source at many shifts. Of the runs that begin
     within one block of ``length`` words, the first and the last cover all that the others do.
     """
-    runs = _runs(anchors(seed_table(texts, length, number_echoes=False)), length)
+    spans = broadcast_if_small(materialize(_spans(doubtful), "doubtful"), "64 + 32 * size(spans)")
+
+    def in_doubt(windows: DataFrame) -> DataFrame:
+        is_inside = _is_within_a_span("position", f"position + {length}")
+        return windows.join(spans, "doc_id").where(is_inside).drop("spans")
+
+    probes = seed_table(texts.join(spans, "doc_id", "left_semi"), length, number_echoes=False)
+    wanted = materialize(in_doubt(probes).select("seed").distinct(), "doubtful-windows")
+    windows = seed_table(texts, length, number_echoes=False, wanted=wanted)
+    runs = _runs(in_doubt(anchors(windows)), length)
     in_block = f"OVER (PARTITION BY doc_id, source_id, start DIV {length})"
     is_outer = f"start IN (min(start) {in_block}, max(start) {in_block}) AS is_outer"
     outer = runs.selectExpr("*", is_outer).where("is_outer")
@@ -202,16 +218,14 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     with short_lived_shuffles(docs.sparkSession), scratch_scope() as scratch:
         with scratch_scope() as seeding:
             seeds = seed_table(texts, k, wanted=repeated_seeds(texts, k))
-            found = seeding.result(anchors(seeds), "anchors")
+            runs = seeding.result(_runs(anchors(seeds), k), "runs")
             echoes = seeding.result(seeds.where("is_echo").select("doc_id", "position"), "echoes")
-        chained = materialize(_chains(_runs(found, k), rules), "chains")
+        chained = materialize(_chains(runs, rules), "chains")
         excerpts = _with_excerpts(chained, texts, margin=rules.least_words)
         aligned = materialize(_aligned(excerpts, rules).distinct(), "aligned")
 
-        doubtful = materialize(_doubtful_documents(found, echoes, aligned, rules), "doubtful")
-        again = texts.join(broadcast_if_small(doubtful), "doc_id", "left_semi")
-        exact = _exact_repeats(again, rules.least_words).join(_spans(aligned), "doc_id", "left")
-        further = exact.where(f"NOT {_is_within_a_span('start', '`end`')}").drop("spans")
+        doubtful = _doubtful_stretches(runs, echoes, aligned, rules)
+        further = _not_within(_exact_repeats(texts, doubtful, rules.least_words), aligned)
         return scratch.result(aligned.unionByName(further), "passages")
 
 

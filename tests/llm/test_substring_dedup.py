@@ -134,6 +134,18 @@ def test_short_passages_with_every_sixth_word_changed_are_found(spark):
     assert sorted(map(tuple, found.collect())) == [(100 + n, n, 30, 89) for n in range(1, 31)]
 
 
+def test_a_repeat_is_found_although_its_lender_only_joins_two_older_passages(spark):
+    texts, cases = {}, range(10, 130, 10)
+    for n in cases:
+        first, second = words(800 + n, 60), words(801 + n, 60)
+        # The oldest document takes the seeds at the junction away from the lender.
+        held = [first[-4:] + second[:4], first, second, first + second, first[20:] + second[:40]]
+        texts |= {n + later: between(n + later, own) for later, own in enumerate(held)}
+    found = repeated_passages(documents(spark, texts)).where("doc_id % 10 = 4")
+    found = found.select("doc_id", "source_id", "start", "end", "source_start")
+    assert sorted(map(tuple, found.collect())) == [(n + 4, n + 3, 30, 110, 50) for n in cases]
+
+
 def test_every_document_with_a_verbatim_repeat_is_found_among_stutters_and_edited_copies(spark):
     draw, texts = random.Random(0), {}
     # Made-up junk that says a few words over and over.
