@@ -42,6 +42,22 @@ class Seeds(NamedTuple):
     is_echo: np.ndarray
 
 
+def _winnowed(hashes: np.ndarray, text_no: np.ndarray, spacing: int) -> np.ndarray:
+    """Whether each hash is the smallest of some ``spacing`` consecutive ones of its text."""
+    chosen = np.full(len(hashes), spacing == 1)
+    if len(hashes) >= spacing > 1:
+        smallest = sliding_window_view(hashes, spacing).argmin(axis=1)
+        within_text = np.flatnonzero(text_no[: len(smallest)] == text_no[spacing - 1 :])
+        chosen[within_text + smallest[within_text]] = True
+    return chosen
+
+
+def _neighbours(hashes: np.ndarray, text_no: np.ndarray, step: int) -> np.ndarray:
+    """A short hash of the seed that lies ``step`` further on, or 0 beyond the text."""
+    in_text = np.roll(np.append(text_no, -1), -step)[:-1] == text_no
+    return np.where(in_text, np.roll(hashes, -step), 0).astype(np.int32)
+
+
 def winnowed_seeds(texts: pa.Array, k: int, spacing: int, number_echoes: bool = True) -> Seeds:
     """The seeds of the texts, with their positions in words.
 
@@ -59,11 +75,7 @@ def winnowed_seeds(texts: pa.Array, k: int, spacing: int, number_echoes: bool =
     numbers[order] = places_in_runs(np.diff(stretches, append=len(order)))
     hashes = scramble(hashes + numbers if number_echoes else hashes).view(np.int64)
 
-    chosen = np.zeros(len(hashes), bool)
-    if len(hashes) >= spacing:
-        smallest = sliding_window_view(hashes, spacing).argmin(axis=1)
-        within_text = np.flatnonzero(text_no[: len(smallest)] == text_no[spacing - 1 :])
-        chosen[within_text + smallest[within_text]] = True
+    chosen = _winnowed(hashes, text_no, spacing)
     positions = places_in_runs(tokens.per_text)[firsts[chosen]]
     return Seeds(hashes[chosen], text_no[chosen], positions, numbers[chosen] > 0)
 
@@ -108,10 +120,12 @@ def seed_table(
     spacing: int = 1,
     number_echoes: bool = True,
     wanted: DataFrame | None = None,
+    landmark_spacing: int = 1,
 ) -> DataFrame:
     """All seeds, or those in the stored table ``wanted`` and a few others.
 
-    Within a batch, a seed's first occurrence is the ``leader`` of the others.
+    Within a batch, a seed's first occurrence is the ``leader`` of the others. ``before`` and
+    ``after`` stand for its neighbours, and one seed in every ``landmark_spacing`` is a landmark.
     """
 
     def seeds_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,11 +145,15 @@ def seed_table(
                     "is_echo": is_echo,
                     "leader": pa.array(doc_ids[first[group]], mask=leads),
                     "is_followed": leads & (sizes[group] > 1),
+                    "before": _neighbours(seeds, text_no, -1),
+                    "after": _neighbours(seeds, text_no, 1),
+                    "is_landmark": _winnowed(seeds, text_no, landmark_spacing),
                 }
             )
 
     schema = (
-        "seed long, doc_id long, position int, is_echo boolean, leader long, is_followed boolean"
+        "seed long, doc_id long, position int, is_echo boolean, leader long, is_followed boolean, "
+        "before int, after int, is_landmark boolean"
     )
     seeds = texts.mapInArrow(seeds_of, schema)
     return materialize(seeds if wanted is None else bloom_screen(wanted)(seeds), "seeds")
@@ -150,7 +168,7 @@ def anchors(seeds: DataFrame) -> DataFrame:
     """
     earliest = "OVER (PARTITION BY seed ORDER BY doc_id, position ROWS UNBOUNDED PRECEDING)"
     leaders = seeds.where("leader IS NULL").selectExpr(
-        "* EXCEPT (is_echo, leader)",
+        "* EXCEPT (is_echo, leader, before, after, is_landmark)",
         f"first(doc_id) {earliest} AS source_id",
         f"first(position) {earliest} AS source_position",
     )

@@ -6,7 +6,8 @@ fetched and aligned. A passage that many documents share costs one alignment for
 A seed leads only to its first holder. If older documents hold the pieces of a passage, its seeds
 scatter over them and form no chain. Nor need the seeds of a stretch that says one phrase over and
 over meet their like. Stretches of such seeds are therefore looked up in all documents once more, by
-every window of a passage's least length, which finds their exact repeats.
+every window of a passage's least length, which finds their exact repeats. What is still left is
+looked up by pairs of seeds, among all their earlier holders, which finds the edited ones.
 """
 
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ from comeback.llm.alignment import align_chain
 from comeback.llm.batches import pieces, text_function
 from comeback.llm.chaining import Run, chains
 from comeback.llm.rewriting import rewrite_texts
+from comeback.llm.seed_pairs import first_holders, paired_stretches, possible_sources, run_borders
 from comeback.llm.seeds import anchors, repeated_seeds, seed_table
 from comeback.llm.shuffles import short_lived_shuffles
 from comeback.llm.tables import identified_texts
@@ -58,20 +60,19 @@ def _runs(found: DataFrame, k: int) -> DataFrame:
     ).drop("run")
 
 
-def _chains(runs: DataFrame, rules: PassageRules) -> DataFrame:
-    """``doc_id``, ``source_id`` and ``runs`` of each chain that is worth two seeds or more."""
-    k = rules.seed_words
+def _chains(runs: DataFrame, k: int, words: int) -> DataFrame:
+    """``doc_id``, ``source_id`` and ``runs`` of each chain that matches so many ``words``."""
 
     def chain(listed: pa.Array) -> pa.Array:
         of_pairs = (sorted(Run(*run) for run in own) for own in listed.to_pylist())
-        return pa.array([chains(own, k, 2 * k) for own in of_pairs], to_arrow_type(result_type))
+        return pa.array([chains(own, k, words) for own in of_pairs], to_arrow_type(result_type))
 
     result_type = DataType.fromDDL("array<array<struct<start int, source_start int, length int>>>")
     listed = {
         "runs": "collect_set(array(start, start + shift, `end` - start))",
         "words": "sum(`end` - start)",
     }
-    pairs = aggregate(runs, ["doc_id", "source_id"], listed).where(f"words >= {2 * k}")
+    pairs = aggregate(runs, ["doc_id", "source_id"], listed).where(f"words >= {words}")
     chained = F.arrow_udf(chain, result_type)("runs")
     return pairs.select("doc_id", "source_id", F.explode(chained).alias("runs"))
 
@@ -135,6 +136,14 @@ def _aligned(excerpts: DataFrame, rules: PassageRules) -> DataFrame:
     return excerpts.select("doc_id", "source_id", F.inline(found))
 
 
+def _passages_along(
+    chained: DataFrame, texts: DataFrame, rules: PassageRules, margin: int
+) -> DataFrame:
+    with scratch_scope() as scratch:
+        excerpts = _with_excerpts(materialize(chained, "chains"), texts, margin)
+        return scratch.result(_aligned(excerpts, rules).distinct(), "aligned")
+
+
 def _merged(ranges: DataFrame) -> DataFrame:
     """Each document's ranges from ``start`` to ``end``, joined where they touch or overlap."""
     in_order = "PARTITION BY doc_id ORDER BY start, `end`"
@@ -203,6 +212,51 @@ def _exact_repeats(texts: DataFrame, doubtful: DataFrame, length: int) -> DataFr
     )
 
 
+def _with_later_holders(
+    passages: DataFrame, texts: DataFrame, runs: DataFrame, borders: DataFrame, rules: PassageRules
+) -> DataFrame:
+    """Add the edited passages whose anchors are too few for a chain, or lead to other documents.
+
+    A stretch with an anchored word outside all passages is aligned with the first holder of both
+    its ends, which settles a group of copies at one alignment each. If it stays loose, it meets all
+    their other holders. A single anchor is enough for an alignment here.
+    """
+    k, similarity = rules.seed_words, rules.least_similarity
+    ranges = (
+        borders.join(_spans(runs).toDF("doc_id", "anchored"), "doc_id")
+        .join(_spans(passages), "doc_id", "left")
+        .where(f"exists(anchored, run -> NOT {_is_within_a_span('run[0]', 'run[1]')})")
+        .selectExpr("* EXCEPT (spans)", "coalesce(spans, array()) AS covered")
+    )
+    loose = paired_stretches(texts, materialize(ranges, "ranges"), k, rules.least_words, similarity)
+    if loose.isEmpty():
+        return passages
+    stretches = paired_stretches(texts, borders, k, rules.least_words, similarity, probes=loose)
+
+    def extended(known: DataFrame, probes: DataFrame, holders: DataFrame) -> DataFrame:
+        met = possible_sources(probes, holders, similarity)
+        both_ends = f"stack(2, start, source_start, `end` - {k}, source_end - {k})"
+        found = met.selectExpr("doc_id", "source_id", f"{both_ends} AS (position, source_position)")
+        found = materialize(found.distinct(), "later-anchors")
+        if found.isEmpty():
+            return known
+        chained = _chains(_runs(found, k), k, k)
+        aligned = _passages_along(chained, texts, rules, 3 * rules.least_words)
+        further = _outermost(_not_within(aligned, _merged(known)))
+        return materialize(known.unionByName(further), "passages")
+
+    passages = extended(passages, loose, first_holders(stretches))
+    return extended(passages, _not_within(loose, _merged(passages)), stretches)
+
+
+def _outermost(passages: DataFrame) -> DataFrame:
+    """The passages that lie within no other. Of equal ones, that with the earliest source stays."""
+    order = "start, `end` DESC, source_id, source_start, source_end, similarity DESC"
+    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    reached = f"max(`end`) OVER (PARTITION BY doc_id ORDER BY {order} {before}) AS reached"
+    return passages.selectExpr("*", reached).where("`end` > coalesce(reached, 0)").drop("reached")
+
+
 def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """The passages of each document that repeat one with a smaller id.
 
@@ -217,16 +271,19 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     texts, k = identified_texts(docs), rules.seed_words
     with short_lived_shuffles(docs.sparkSession), scratch_scope() as scratch:
         with scratch_scope() as seeding:
-            seeds = seed_table(texts, k, wanted=repeated_seeds(texts, k))
+            spacing = max(rules.least_words - k + 1, 1)
+            seeds = seed_table(texts, k, wanted=repeated_seeds(texts, k), landmark_spacing=spacing)
+            borders = seeding.result(run_borders(seeds), "borders")
             runs = seeding.result(_runs(anchors(seeds), k), "runs")
             echoes = seeding.result(seeds.where("is_echo").select("doc_id", "position"), "echoes")
-        chained = materialize(_chains(runs, rules), "chains")
-        excerpts = _with_excerpts(chained, texts, margin=rules.least_words)
-        aligned = materialize(_aligned(excerpts, rules).distinct(), "aligned")
-
-        doubtful = _doubtful_stretches(runs, echoes, aligned, rules)
-        further = _not_within(_exact_repeats(texts, doubtful, rules.least_words), aligned)
-        return scratch.result(aligned.unionByName(further), "passages")
+        aligned = _passages_along(_chains(runs, k, 2 * k), texts, rules, rules.least_words)
+
+        with scratch_scope() as windowing:
+            doubtful = _doubtful_stretches(runs, echoes, aligned, rules)
+            further = _not_within(_exact_repeats(texts, doubtful, rules.least_words), aligned)
+            passages = windowing.result(aligned.unionByName(further), "passages")
+        passages = _with_later_holders(passages, texts, runs, borders, rules)
+        return scratch.result(passages, "passages")
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

@@ -146,6 +146,22 @@ def test_a_repeat_is_found_although_its_lender_only_joins_two_older_passages(spa
     assert sorted(map(tuple, found.collect())) == [(n + 4, n + 3, 30, 110, 50) for n in cases]
 
 
+def test_an_edited_repeat_is_found_although_older_documents_hold_its_pieces_and_ends(spark):
+    repeats = {number: words(300 + number, 50) for number in range(6)}
+    older = [own[at : at + (6, 45)[n % 2]] for n, own in repeats.items() for at in range(1, 46, 2)]
+    older += [own[:6] for own in repeats.values()]
+    # These have the same ends and the same words, each in an order of its own.
+    for n, own in enumerate([*repeats.values()] * 3):
+        older.append(own[:5] + random.Random(n).sample(own[5:45], 40) + own[45:])
+    texts = {number: between(number, piece) for number, piece in enumerate(older, start=1)}
+    for n, own in repeats.items():
+        texts[500 + n] = between(500 + n, own)
+        # The edit is made up for the test.
+        texts[600 + n] = between(600 + n, [*own[:25], "edit", *own[26:]])
+    found = repeated_passages(documents(spark, texts)).select("doc_id", "source_id", "start", "end")
+    assert sorted(map(tuple, found.collect())) == [(600 + n, 500 + n, 30, 80) for n in repeats]
+
+
 def test_every_document_with_a_verbatim_repeat_is_found_among_stutters_and_edited_copies(spark):
     draw, texts = random.Random(0), {}
     # Made-up junk that says a few words over and over.
