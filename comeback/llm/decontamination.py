@@ -111,12 +111,15 @@ def _occurrences(windows: DataFrame, items: DataFrame) -> DataFrame:
     met = windows.join(broadcast_if_small(items, row_bytes), "key").selectExpr(
         "*", "start - item_start AS shift", "doc_values = item_values AS verbatim"
     )
-    # A window of mostly placeholders fits any table of figures, so it has to be there verbatim.
-    telling = met.where(f"verbatim OR 2 * size(filter(entries, e -> {is_slot('e')})) <= width")
-    tokens = telling.selectExpr("*", "posexplode(entries) AS (step, entry)").selectExpr(
+    occurrence = ["excerpt", "item_id", "wording", "item_tokens", "shift"]
+    # A window of mostly placeholders fits any table of figures, so it has to be there verbatim, or
+    # at the same offset as a telling window of its item.
+    is_telling = f"verbatim OR 2 * size(filter(entries, e -> {is_slot('e')})) <= width"
+    is_backed = f"bool_or({is_telling}) OVER (PARTITION BY {', '.join(occurrence)}) AS is_backed"
+    backed = met.selectExpr("*", is_backed).where("is_backed")
+    tokens = backed.selectExpr("*", "posexplode(entries) AS (step, entry)").selectExpr(
         "*", "item_start + step AS place"
     )
-    occurrence = ["excerpt", "item_id", "wording", "item_tokens", "shift"]
     cell = {
         "is_slot": f"bool_or({is_slot('entry')})",
         "verbatim": "bool_or(verbatim)",

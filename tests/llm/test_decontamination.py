@@ -81,6 +81,19 @@ def test_copies_and_reparameterised_questions_are_found(spark, benchmark):
     assert (rows[4].first_token, rows[4].last_token, rows[4].coverage) == (30, 44, 0.25)
 
 
+def test_windows_of_mostly_placeholders_count_beside_a_telling_one(spark):
+    item = "Ann has $5, Bob has $7 and Cy has $9. How much in all?"
+    amounts = "Di has $2, Ed has $4 and Flo has $6."
+    texts = {
+        1: inside(f"{amounts} How much in all?"),
+        2: inside(amounts),
+        3: inside(f"{amounts} {prose(3, 10)} and Flo has $6. How much in all?"),
+    }
+    items = small_table(spark, [(1, item)], "item_id long, text string")
+    found = benchmark_matches(documents(spark, texts), items)
+    assert [(row.doc_id, row.matched_tokens) for row in found.collect()] == [(1, 17)]
+
+
 def test_documents_with_the_same_excerpt_keep_their_own_places(spark, benchmark):
     docs = documents(spark, {n: f"{prose(200 + n, n)} {prose(5, 20)}" for n in range(6)})
     found = benchmark_matches(docs, benchmark).select("doc_id", "first_token", "last_token")
