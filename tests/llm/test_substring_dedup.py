@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from comeback.llm.alignment import align_chain
 from comeback.llm.chaining import GAP_COST, best_predecessors, merge_anchors
+from comeback.llm.seed_pairs import first_holders, in_parts, paired_stretches, possible_sources
 from comeback.llm.seeds import anchors, seed_table, winnowed_seeds
 from comeback.llm.substring_dedup import cut_passages, repeated_passages
 from tests.llm.support import NO_BROADCASTS, by_id, documents, prose, with_extras, words
@@ -70,6 +71,27 @@ def test_every_seed_points_at_its_first_occurrence(spark):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_seeds_travel_in_packets_and_meet_their_first_holder_across_batches(spark, monkeypatch):
+    monkeypatch.setattr("comeback.llm.seeds._SEEDS_PER_BATCH", 1)
+    seeds = seed_table(documents(spark, dict.fromkeys(range(30), prose(5, 20_004))).coalesce(1), 5)
+    assert seeds.count() < 30 * 20_000 / 50
+    found = anchors(seeds).selectExpr("count(*)", "max(source_id)").first()
+    assert tuple(found) == (29 * 20_000, 0)
+
+
+def test_a_stutter_meets_each_wording_once_and_only_if_its_word_counts_fit(spark, monkeypatch):
+    monkeypatch.setattr("comeback.llm.seed_pairs._HOLDERS_PER_GROUP", 1)
+    # Made-up junk with the same ends and the same two words, in different proportions.
+    shares = {1: 10, 2: 45, 3: 45, 4: 44, 5: 20, 6: 46}
+    texts = {n: "ha " * 5 + "ho " * share + "ha " * (55 - share) for n, share in shares.items()}
+    docs = documents(spark, texts).select("doc_id", "text")
+    borders = docs.selectExpr("doc_id", "array(0) AS opens", "array(55) AS closes")
+    whole = "array(array(0, 60)) AS anchored", "array(array(0, 0)) AS covered"
+    stretches = paired_stretches(docs, borders.selectExpr("*", *whole), 5, 50, 0.8)
+    parts = in_parts(stretches.where("doc_id = 6"), first_holders(stretches, "wording"))
+    assert sorted(row.source_id for row in possible_sources(*parts, 0.8).collect()) == [2, 4]
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     edited = [*PASSAGE[:15], "x", *PASSAGE[16:35], *PASSAGE[36:55], "y", "z", *PASSAGE[55:]]
