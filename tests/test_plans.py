@@ -11,7 +11,7 @@ from comeback.operators.cleaning import clean_log
 from comeback.operators.frames import aggregate, small_table
 from comeback.operators.joins import BROADCAST_BYTES_SETTING, attach, bloom_screen, restrict
 from comeback.operators.measures import summarize
-from comeback.operators.skew import HotUsers, probe_users
+from comeback.operators.skew import HotUsers, aggregate_by_route, probe_users
 from comeback.plans.feature_table import ALL_FEATURES, candidate_pairs, join_features
 from comeback.schemas import PAIR, USER
 from comeback.sources.tables import read_inputs, read_table
@@ -89,6 +89,15 @@ def test_any_number_of_users_can_be_hot(spark):
     assert HotUsers.from_probe(probe).ids.count() == 30_000
 
 
+def test_the_tasks_of_a_summary_grow_with_its_events(spark, monkeypatch):
+    monkeypatch.setattr("comeback.operators.skew.ROWS_PER_TASK", 2_000)
+    for size in (100_000, 300_000):
+        rows = spark.range(size).selectExpr("id DIV 10 AS user_id")
+        placed = aggregate_by_route(rows, lambda df: df.selectExpr("spark_partition_id() AS task"))
+        loads = [load for _, load in placed.groupBy("task").count().collect()]
+        assert sum(loads) == size and max(loads) < 4_000
+
+
 def declared_hot(spark, *users: int) -> HotUsers:
     return HotUsers(small_table(spark, zip(users), "user_id long").hint("broadcast"))
 
