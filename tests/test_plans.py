@@ -134,6 +134,22 @@ def test_no_shuffle_of_the_folds_is_keyed_on_vectors(spark, capsys):
     assert rows_of(dealt.drop("row_no", "fold")) == rows_of(vectors)
 
 
+def test_dealing_folds_shuffles_the_vectors_once(spark, capsys, session_settings):
+    vectors = spark.range(50).selectExpr("id % 20 AS id", "1 AS label", "array(id % 20) AS inputs")
+    with session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        # The other exchange is that of the row numbers.
+        assert plan_of(sampling.stratified_folds(vectors), capsys).count("Exchange") == 2
+
+
+def test_rows_with_many_copies_get_the_same_vectors_and_folds(spark, monkeypatch):
+    ids = spark.range(50).selectExpr("IF(id < 30, NULL, id DIV 2) AS id")
+    vectors = ids.selectExpr("id", "1 AS label", "array(coalesce(id, -1)) AS inputs")
+    plain = sampling.stratified_folds(vectors).orderBy("row_no").collect()
+    monkeypatch.setattr("comeback.operators.sampling._COPIES_PER_VECTOR", 4)
+    assert sampling.stratified_folds(vectors).orderBy("row_no").collect() == plain
+    assert len(plain) == 50 and all(row.inputs == [row.id or -1] for row in plain)
+
+
 def test_the_route_for_hot_users_gives_the_same_features(spark, odd_dir):
     events = clean_log(read_table(spark, odd_dir, "user_log"))
     block = features.USER_SEASON | features.user_windows(features.day_span(events).last)
