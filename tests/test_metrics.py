@@ -8,7 +8,7 @@ from comeback.jobs import activity, activity_sql, evaluation, evaluation_sql
 from comeback.operators import estimates, importance, metrics
 from comeback.operators.frames import small_table
 from comeback.operators.screening import kept_features
-from tests.support import rows_of, run_sql
+from tests.support import rank_auc, rows_of, run_sql
 
 SCORED = "label int, prob double"
 
@@ -77,3 +77,17 @@ def test_estimated_reach_is_close_to_the_exact_counts(spark, medium_dir):
 def test_importance_selection(spark, splits, kept):
     table = small_table(spark, zip("abcde", splits), "feature string, importance long")
     assert kept_features(importance.select_by_importance(table)) == set(kept)
+
+
+@pytest.mark.parametrize("cuts", [[], [0.5], [-1, 0.2, 0.2, 0.7, 9]])
+def test_the_aucs_of_an_array_are_exact_wherever_it_is_cut(spark, session_settings, cuts):
+    rng = np.random.default_rng(3)
+    labels, scores = rng.integers(2, size=400), rng.random((400, 3))
+    scores[:, 1], scores[:, 2] = scores[:, 1].round(1), 0.5
+    rows = small_table(spark, zip(labels.tolist(), scores.tolist()), "label int, s array<double>")
+    cuts = np.array([cuts] * 3)
+    with session_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = metrics.roc_aucs(rows.repartition(3), "s", cuts)
+    assert found == approx([rank_auc(labels, column) for column in scores.T], abs=1e-12)
+    for unjudgeable in ("label = 1", "label = 2"):
+        assert metrics.roc_aucs(rows.where(unjudgeable), "s", cuts) == [0.5] * 3
