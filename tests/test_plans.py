@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from comeback.jobs import activity, activity_sql, balancing, evaluation, feature_tables
 from comeback.operators import features, sampling
 from comeback.operators.cleaning import clean_log
+from comeback.operators.copies import once_per_distinct_row
 from comeback.operators.frames import aggregate, small_table
 from comeback.operators.joins import BROADCAST_BYTES_SETTING, attach, bloom_screen, restrict
 from comeback.operators.measures import summarize
@@ -127,6 +128,16 @@ def test_a_pair_that_is_a_third_of_the_candidates_is_spread(spark, odd_dir, sess
     assert sum(loads) == 500_000 and len(loads) >= 3
 
 
+def test_enriched_rows_with_few_copies_are_not_shuffled_again(spark, capsys):
+    def enrich(df: DataFrame) -> DataFrame:
+        return df.selectExpr("*", "2 * id AS twice")
+
+    rows = spark.range(0, 50, 1, 2).selectExpr("nullif(id % 20, 0) AS id")
+    enriched = once_per_distinct_row(rows, enrich)
+    assert plan_of(enriched, capsys).count("Exchange") == 1
+    assert rows_of(enriched) == rows_of(enrich(rows))
+
+
 def test_no_shuffle_of_the_folds_is_keyed_on_vectors(spark, capsys):
     vectors = spark.range(50).selectExpr("id % 20 AS id", "1 AS label", "array(id % 20) AS inputs")
     dealt = sampling.stratified_folds(vectors)
