@@ -14,6 +14,7 @@ from comeback.operators.frames import small_table
 from comeback.sources import csv_files, delivery, files, matrices, predictions, workspace
 from comeback.sources.stored_table import StoredTable
 from comeback.sources.tables import read_table
+from comeback.streaming import inbox
 from tests.support import assert_same_rows, rows_of
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
@@ -226,3 +227,15 @@ def test_a_cluster_never_gets_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_replay_passes_the_rows_on_in_stretches_without_regrouping_them(spark, tmp_path):
+    pairs = spark.range(0, 90, 1, 1).selectExpr("id AS user_id", "1L AS merchant_id")
+    batches = []
+    stream = inbox.replay(pairs, "test_pairs", str(tmp_path)).select("user_id")
+    sink = stream.writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch)))
+    inbox.start(sink, str(tmp_path)).awaitTermination()
+    assert len(batches) == 3 and sorted(sum(batches, [])) == rows_of(pairs.select("user_id"))
+    for path in tmp_path.glob("inbox-*/**/*.parquet"):
+        ids = [row.user_id for row in spark.read.parquet(str(path)).collect()]
+        assert ids == list(range(ids[0], ids[0] + 10))
