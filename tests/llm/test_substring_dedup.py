@@ -9,7 +9,13 @@ from hypothesis import strategies as st
 
 from comeback.llm.alignment import align_chain
 from comeback.llm.chaining import GAP_COST, best_predecessors, merge_anchors
-from comeback.llm.seed_pairs import first_holders, in_parts, paired_stretches, possible_sources
+from comeback.llm.seed_pairs import (
+    first_holders,
+    in_parts,
+    in_passes,
+    paired_stretches,
+    possible_sources,
+)
 from comeback.llm.seeds import anchors, seed_table, winnowed_seeds
 from comeback.llm.substring_dedup import cut_passages, repeated_passages
 from tests.llm.support import NO_BROADCASTS, by_id, documents, prose, with_extras, words
@@ -92,6 +98,19 @@ def test_a_stutter_meets_each_wording_once_and_only_if_its_word_counts_fit(spark
     assert sorted(row.source_id for row in possible_sources(*parts, 0.8).collect()) == [2, 4]
 
 
+def test_a_crowded_key_is_joined_in_bounded_passes_that_lose_no_pair(spark, monkeypatch):
+    monkeypatch.setattr("comeback.llm.seed_pairs._HOLDERS_PER_GROUP", 2)
+    monkeypatch.setattr("comeback.llm.seed_pairs._LEAST_PROBES_PER_PASS", 1)
+    alike = "0 AS start", "60 AS `end`", *(f"1L AS sketch{n}" for n in range(8))
+    stretches = spark.range(300).selectExpr("id % 50 AS key", "id AS doc_id", *alike)
+    loads, pairs = [], []
+    for probes, holders in in_passes(stretches, stretches):
+        loads.append(probes.count())
+        pairs += possible_sources(probes, holders, 0.8).select("doc_id", "source_id").collect()
+    assert sum(loads) == 900 and max(loads) < 450
+    assert sorted(pairs) == [(n, older) for n in range(300) for older in range(n % 50, n, 50)]
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     edited = [*PASSAGE[:15], "x", *PASSAGE[16:35], *PASSAGE[36:55], "y", "z", *PASSAGE[55:]]
