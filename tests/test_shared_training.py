@@ -62,3 +62,8 @@ def test_both_passes_of_a_run_share_one_arrangement(training, arrangements, tmp_
     config = prediction.RunConfig(settings=SETTINGS)
     _, report = prediction._fit_models(training, config, str(tmp_path))
     assert len(report["best_rounds"]) == 2 and arrangements == [400]
+
+
+def test_all_variants_of_an_ablation_share_one_arrangement(training, arrangements):
+    rows = experiments.ablate_feature_blocks(training, SETTINGS).collect()
+    assert [row.input_count for row in rows] == [4, 4, 4, 4, 3] and arrangements == [400]
