@@ -70,3 +70,19 @@ def test_stored_pairs_that_nobody_wants_are_not_shuffled(events, monkeypatch, tm
     found = built_store(events, tmp_path).features_of(events.where("user_id < 25"))
     assert found.where("um_log_count IS NOT NULL").count() == 100
     assert len(looked_up) == 2 and max(looked_up) < 200
+
+
+def test_stored_merchants_count_their_shoppers_in_the_pairs(spark, events, monkeypatch, tmp_path):
+    counted = set()
+
+    def noting_the_features(rows, keys, block, **options):
+        counted.update(block)
+        return summarize(rows, keys, block, **options)
+
+    for module in ("plans.feature_store", "operators.features"):
+        monkeypatch.setattr(f"comeback.{module}.summarize", noting_the_features)
+    store, so_far = built_store(events, tmp_path), events_between(spark, 0, 2005)
+    store.update(so_far, events_between(spark, 2000, 2005), 1)
+    expected = summarize(so_far, MERCHANT, features.MERCHANT_FEATURES)
+    assert_same_rows(store.features_of(so_far).select(*expected.columns).distinct(), expected)
+    assert "m_item_nunique" in counted and "m_user_nunique" not in counted
