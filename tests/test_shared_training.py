@@ -67,3 +67,9 @@ def test_both_passes_of_a_run_share_one_arrangement(training, arrangements, tmp_
 def test_all_variants_of_an_ablation_share_one_arrangement(training, arrangements):
     rows = experiments.ablate_feature_blocks(training, SETTINGS).collect()
     assert [row.input_count for row in rows] == [4, 4, 4, 4, 3] and arrangements == [400]
+
+
+def test_all_steps_of_an_elimination_share_one_arrangement(training, arrangements):
+    survivors, dropped = elimination.eliminate(training, keep=2, effort=ONE_TREE)
+    assert "signal" in survivors.layout.used and dropped["flat"] == (1, 0)
+    assert arrangements == [400]
