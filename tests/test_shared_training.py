@@ -73,3 +73,12 @@ def test_all_steps_of_an_elimination_share_one_arrangement(training, arrangement
     survivors, dropped = elimination.eliminate(training, keep=2, effort=ONE_TREE)
     assert "signal" in survivors.layout.used and dropped["flat"] == (1, 0)
     assert arrangements == [400]
+
+
+def test_a_search_shares_the_arrangement_of_its_run(training, arrangements, monkeypatch, tmp_path):
+    monkeypatch.setattr(tuning, "random_settings", lambda base: [replace(base, row_share=0.7)])
+    config = prediction.RunConfig(Switches(do_hyperparam_tuning=True), SETTINGS)
+    _, report = prediction._fit_models(training, config, str(tmp_path))
+    assert arrangements == [400]
+    (alone,) = tuning.search(training, tuning.random_settings(SETTINGS))
+    assert report["search_mean_auc"] == alone.mean_auc
