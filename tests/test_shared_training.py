@@ -82,3 +82,32 @@ def test_a_search_shares_the_arrangement_of_its_run(training, arrangements, monk
     assert arrangements == [400]
     (alone,) = tuning.search(training, tuning.random_settings(SETTINGS))
     assert report["search_mean_auc"] == alone.mean_auc
+
+
+def test_swept_runs_on_the_same_inputs_share_their_elimination(
+    spark, training, monkeypatch, tmp_path
+):
+    eliminated = []
+
+    def eliminate(rows, effort):
+        eliminated.append(rows)
+        return rows.using(["signal"]), {}
+
+    def train_and_submit(prepared, rows, *_):
+        metrics = dict.fromkeys(METRIC_NAMES, 0.5)
+        report = {"elimination_trees": 1, "metrics": metrics, "refit_auc": None}
+        models = SimpleNamespace(inputs=rows.layout.used, settings=SETTINGS)
+        return SimpleNamespace(models=models, report=report)
+
+    monkeypatch.setattr(experiments.CandidateFeatures, "build", lambda _: None)
+    monkeypatch.setattr(experiments, "audit_inputs", lambda *_: None)
+    monkeypatch.setattr(experiments, "_prepare_for", lambda *_: {Switches(): (None, training)})
+    monkeypatch.setattr(experiments, "eliminate", eliminate)
+    monkeypatch.setattr(experiments, "train_and_submit", train_and_submit)
+    narrow = Switches(apply_rfe=True)
+    switches = [Switches(), narrow, replace(narrow, imbalance_strategy="none")]
+    archive = [(run_id, *vars(each).values()) for run_id, each in enumerate(switches)]
+    runs = small_table(spark, archive, ddl("past_runs"))
+    results = experiments.sweep_switches(None, runs, str(tmp_path), ONE_TREE)
+    assert dict(results.select("run_id", "input_count").collect()) == {0: 4, 1: 1, 2: 1}
+    assert len(eliminated) == 1
