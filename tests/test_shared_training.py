@@ -111,3 +111,10 @@ def test_swept_runs_on_the_same_inputs_share_their_elimination(
     results = experiments.sweep_switches(None, runs, str(tmp_path), ONE_TREE)
     assert dict(results.select("run_id", "input_count").collect()) == {0: 4, 1: 1, 2: 1}
     assert len(eliminated) == 1
+
+
+def test_retraining_shuffles_the_vectors_once(spark, training, arrangements, monkeypatch, tmp_path):
+    prepared = SimpleNamespace(training_set=lambda: training, test_vectors=training.rows)
+    monkeypatch.setattr(jobs, "_prepared", lambda *_: prepared)
+    row = jobs.retrain_on_selected(spark, "unused", str(tmp_path), ONE_TREE).first()
+    assert row.second_auc > 0.5 and arrangements == [400]
