@@ -86,3 +86,14 @@ def test_stored_merchants_count_their_shoppers_in_the_pairs(spark, events, monke
     expected = summarize(so_far, MERCHANT, features.MERCHANT_FEATURES)
     assert_same_rows(store.features_of(so_far).select(*expected.columns).distinct(), expected)
     assert "m_item_nunique" in counted and "m_user_nunique" not in counted
+
+
+def test_exported_vectors_are_shuffled_once_to_meet_their_labels(spark, capsys, tmp_path):
+    rows = spark.range(30).selectExpr(
+        "id % 20 AS user_id", "1L AS merchant_id", "int(id DIV 20) AS label", "id % 20 AS visits"
+    )
+    export_matrices(rows, rows, str(tmp_path))
+    vectors, _ = read_training_vectors(spark, str(tmp_path))
+    # The other two are those of the labels.
+    assert len(shuffle_keys(vectors, capsys)) == 3
+    assert_same_rows(vectors, rows.selectExpr(*PAIR, "label", "array(double(visits)) AS inputs"))
