@@ -97,3 +97,12 @@ def test_exported_vectors_are_shuffled_once_to_meet_their_labels(spark, capsys,
     # The other two are those of the labels.
     assert len(shuffle_keys(vectors, capsys)) == 3
     assert_same_rows(vectors, rows.selectExpr(*PAIR, "label", "array(double(visits)) AS inputs"))
+
+
+def test_measured_shoppers_and_pairs_are_not_shuffled_again(events, capsys):
+    pairs = events.where("user_id < 25").select(*PAIR)
+    names = ["user_merchant_nunique", "um_cat_nunique"]
+    joined = join_features(pairs, events, names, hot_users=HotUsers(None))
+    # One is that of the log; the bare pairs are made distinct and follow it, for each of two joins.
+    assert sorted(shuffle_keys(joined, capsys)) == 3 * ["user_id"] + 2 * ["user_id, merchant_id"]
+    assert_same_rows(joined, pairs.selectExpr("*", f"4L AS {names[0]}", f"1L AS {names[1]}"))
