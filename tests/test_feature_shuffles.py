@@ -106,3 +106,7 @@ def test_measured_shoppers_and_pairs_are_not_shuffled_again(events, capsys):
     # One is that of the log; the bare pairs are made distinct and follow it, for each of two joins.
     assert sorted(shuffle_keys(joined, capsys)) == 3 * ["user_id"] + 2 * ["user_id, merchant_id"]
     assert_same_rows(joined, pairs.selectExpr("*", f"4L AS {names[0]}", f"1L AS {names[1]}"))
+
+
+def test_pairs_meet_their_shopper_s_days_where_they_are_measured(events, capsys):
+    assert shuffle_keys(features.pair_activity(events), capsys) == ["user_id", "user_id"]
