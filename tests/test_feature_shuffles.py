@@ -110,3 +110,13 @@ def test_measured_shoppers_and_pairs_are_not_shuffled_again(events, capsys):
 
 def test_pairs_meet_their_shopper_s_days_where_they_are_measured(events, capsys):
     assert shuffle_keys(features.pair_activity(events), capsys) == ["user_id", "user_id"]
+
+
+def test_a_merchant_s_shoppers_are_told_apart_in_the_tasks_by_shopper(events, capsys):
+    block = features.subset(features.MERCHANT_FEATURES, "m_user_nunique", "m_buy_user_nunique")
+    pairs = events.groupBy(*PAIR).agg({"action_type": "max"}).toDF(*PAIR, "action")
+    counts = pairs.selectExpr(*MERCHANT, "1L AS visitor", "bigint(action = 2) AS buyer")
+    merchants = summarize(events, MERCHANT, block)
+    assert "user_id" in shuffle_keys(merchants, capsys)
+    expected = counts.groupBy(*MERCHANT).sum("visitor", "buyer").toDF(*merchants.columns)
+    assert_same_rows(merchants, expected)
