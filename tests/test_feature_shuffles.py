@@ -120,3 +120,22 @@ def test_a_merchant_s_shoppers_are_told_apart_in_the_tasks_by_shopper(events, ca
     assert "user_id" in shuffle_keys(merchants, capsys)
     expected = counts.groupBy(*MERCHANT).sum("visitor", "buyer").toDF(*merchants.columns)
     assert_same_rows(merchants, expected)
+
+
+def test_many_late_shoppers_are_refreshed_without_a_join_of_the_log(
+    spark, events, monkeypatch, session_settings, tmp_path
+):
+    histories, user_features = [], features.user_features
+
+    def noting_the_shoppers(rows, end):
+        histories.append(rows.select("user_id").distinct().count())
+        return user_features(rows, end)
+
+    store = UserStore(spark, str(tmp_path))
+    store.build(events)
+    monkeypatch.setattr(features, "user_features", noting_the_shoppers)
+    with session_settings({BROADCAST_BYTES_SETTING: "48"}):
+        store.refresh(events, events_between(spark, 2000, 2100))
+    assert 100 < histories[0] < 500
+    rebuilt = user_features(events_between(spark, 0, 2100), features.day_span(events).last)
+    assert_same_rows(store.read(), rebuilt.selectExpr("*", "bigint(user_id < 100) AS late_events"))
