@@ -139,3 +139,12 @@ def test_many_late_shoppers_are_refreshed_without_a_join_of_the_log(
     assert 100 < histories[0] < 500
     rebuilt = user_features(events_between(spark, 0, 2100), features.day_span(events).last)
     assert_same_rows(store.read(), rebuilt.selectExpr("*", "bigint(user_id < 100) AS late_events"))
+
+
+def test_the_tasks_of_a_neighbour_search_grow_with_its_visitors(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "_VISITORS_PER_TASK", 10)
+    tasks = max(spark.sparkContext.defaultParallelism, 8) + 4
+    points = spark.range(10 * tasks).selectExpr("id", "string(id DIV 2) AS cell")
+    met = neighbors._meet(points, points, ["id"], lambda visitors, _: visitors, points.schema)
+    assert met.rdd.getNumPartitions() == tasks
+    assert_same_rows(met, points)
