@@ -203,6 +203,28 @@ def test_an_edited_repeat_is_found_although_older_documents_hold_its_pieces_and_
     assert sorted(map(tuple, found.collect())) == [(600 + n, 500 + n, 30, 80) for n in repeats]
 
 
+def test_stretches_are_shuffled_a_share_at_a_time_without_losing_a_passage(spark, monkeypatch):
+    loads, texts = [], {}
+
+    def noting_the_load(stretches, *alike):
+        if alike:
+            loads.append(stretches.count())
+        return first_holders(stretches, *alike)
+
+    monkeypatch.setattr("comeback.llm.seed_pairs._LEAST_STRETCHES_PER_SHARE", 1)
+    monkeypatch.setattr("comeback.llm.seed_pairs._MOST_SHARES", 2)
+    monkeypatch.setattr("comeback.llm.substring_dedup.first_holders", noting_the_load)
+    for n in range(12):
+        own = words(300 + n, 50)
+        texts |= {50 * n + at: between(50 * n + at, own[at - 1 : at + 5]) for at in range(1, 47, 2)}
+        texts[700 + n] = between(700 + n, own)
+        # The edit is made up for the test.
+        texts[800 + n] = between(800 + n, [*own[:25], "edit", *own[26:]])
+    found = repeated_passages(documents(spark, texts)).select("doc_id", "source_id", "start", "end")
+    assert sorted(map(tuple, found.collect())) == [(800 + n, 700 + n, 30, 80) for n in range(12)]
+    assert len(loads) == 2 and min(loads) > 0
+
+
 def test_every_document_with_a_verbatim_repeat_is_found_among_stutters_and_edited_copies(spark):
     draw, texts = random.Random(0), {}
     # Made-up junk that says a few words over and over.
